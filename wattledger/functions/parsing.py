@@ -5,19 +5,22 @@ Spark's casts alone are too lenient for this: they accept "1d", "0x1p3", "NaN" a
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName, as_column
-from wattledger.functions.numbers import finite_or_null
 
 # Quantifiers are possessive, so a long run of digits is never scanned twice.
 _INTEGER = r"[+-]?\d++"
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_SHORT_DECIMAL = r"-?\d{1,30}+(?:\.\d++)?"
+_DECIMAL = r"[+-]?(?:\d++{point}?\d*+|{point}\d++)(?:[eE][+-]?\d++)?"
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
+# The form of nearly all numbers. It cannot overflow, so it is known to be finite unconverted.
+_SHORT_DECIMAL = r"-?\d{{1,30}}+(?:{point}\d++)?"
+
 _PATTERNS = {
     "int": _INTEGER,
     "bigint": _INTEGER,
@@ -31,9 +34,10 @@ def parse_as(text: ColumnOrName, type_name: str) -> Column:
     text = as_column(text)
     if type_name == "string":
         return text
+    value = text.try_cast(type_name)
     if type_name == "double":
-        return _finite_number(text, _DECIMAL)
-    return F.when(_matches(text, _PATTERNS[type_name]), text.try_cast(type_name))
+        return F.when(_is_finite_number(text, value, point=r"\."), value)
+    return F.when(_matches(text, _PATTERNS[type_name]), value)
 
 
 def decimal_comma_number(text: ColumnOrName) -> Column:
@@ -41,16 +45,24 @@ def decimal_comma_number(text: ColumnOrName) -> Column:
 
     "123,34", "222.", ",5" and "1,5E2" are numbers; "1.234,56", "12,5 MW" and "NaN" are not.
     """
-    return _finite_number(F.replace(text, F.lit(","), F.lit(".")), rf"\s*+{_DECIMAL}\s*+")
+    return F.when(is_decimal_comma_number(text), cast_decimal_comma(text))
+
+
+def is_decimal_comma_number(text: ColumnOrName) -> Column:
+    """Whether ``decimal_comma_number`` can read the text; null for null."""
+    return _is_finite_number(text, cast_decimal_comma(text), point="[.,]", padding=r"\s*+")
+
+
+def cast_decimal_comma(text: ColumnOrName) -> Column:
+    """``decimal_comma_number`` without the check, for texts that have passed it already."""
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
 
 
-def _finite_number(text: Column, pattern: str) -> Column:
-    number = text.try_cast("double")
-    # Nearly all values take the first branch, which cannot overflow and so converts only once.
-    return F.when(_matches(text, _SHORT_DECIMAL), number).when(
-        _matches(text, pattern), finite_or_null(number)
-    )
+def _is_finite_number(text: ColumnOrName, value: Column, point: str, padding: str = "") -> Column:
+    is_short = _matches(text, _SHORT_DECIMAL.format(point=point))
+    is_decimal = _matches(text, padding + _DECIMAL.format(point=point) + padding)
+    return is_short | (is_decimal & (F.abs(value) < math.inf))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+def _matches(text: ColumnOrName, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A{pattern}\z"))

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName, as_column
 
+HOURS_PER_DAY = 24
+HOURS_PER_WEEK = 7 * HOURS_PER_DAY
+
 _EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
     """A constant timestamp without a time zone."""
-    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def day_of(timestamp: ColumnOrName) -> Column:
@@ -33,26 +36,32 @@ def month_start(timestamp: ColumnOrName) -> Column:
 
 def add_hours(timestamp: ColumnOrName, hours: Column | int) -> Column:
     """The timestamp moved by a whole number of hours."""
-    return as_column(timestamp) + F.make_dt_interval(hours=F.lit(hours).cast("int"))
+    return as_column(timestamp) + F.lit(hours).cast("interval hour")
+
+
+def hour_number(timestamp: ColumnOrName) -> Column:
+    """Whole hours since 1970."""
+    return _first_hour_number(timestamp) + F.hour(timestamp)
 
 
 def hour_start(timestamp: ColumnOrName) -> Column:
     """The timestamp cut to the hour."""
-    return add_hours(_midnight(timestamp), F.hour(timestamp))
+    return add_hours(moment(_EPOCH), hour_number(timestamp))
 
 
-def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
-    """The day at the hour in the first two characters of ``hour``, or null outside 0 to 23.
+def leading_hour(clock: ColumnOrName) -> Column:
+    """The hour in the first two characters of an integer, or null outside 0 to 23.
 
     Some senders write clock times, so 1300 means 13 o'clock.
     """
-    leading = F.substring(as_column(hour).cast("string"), 1, 2).try_cast("int")
-    return F.when(leading.between(0, 23), add_hours(_midnight(day), leading))
+    clock = as_column(clock)
+    leading = F.substring(clock.cast("string"), 1, 2).cast("int")
+    return F.when(clock.between(0, 23), clock).when(leading.between(0, 23), leading)
 
 
-def hour_number(timestamp: ColumnOrName) -> Column:
-    """Whole hours since 1970."""
-    return F.unix_date(day_of(timestamp)).cast("bigint") * 24 + F.hour(timestamp)
+def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
+    """The start of an hour on the day of a date or timestamp."""
+    return add_hours(moment(_EPOCH), _first_hour_number(day) + as_column(hour))
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -70,8 +79,8 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", micros, moment(_EPOCH))
 
 
-def _midnight(timestamp: ColumnOrName) -> Column:
-    return day_of(timestamp).cast("timestamp_ntz")
+def _first_hour_number(day: ColumnOrName) -> Column:
+    return F.unix_date(day_of(day)).cast("bigint") * HOURS_PER_DAY
 
 
 def _seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -1,4 +1,7 @@
-"""Equi-joins arranged for skewed keys and for inputs that grow."""
+"""Equi-joins arranged for skewed keys and for inputs that grow.
+
+No join here forces a broadcast. Spark picks one only for a side whose size it knows to be small.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,31 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wattledger.functions import quoted
 from wattledger.operators.frames import union_all
 
 
-def join_all(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The inner join of all sides on the same keys, which shuffles each side once."""
-    return reduce(lambda left, right: left.join(right, list(keys)), sides)
+def join_all(sides: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join all sides from left to right on the same keys, which shuffles each side once."""
+    return reduce(lambda left, right: left.join(right, list(keys), how), sides)
+
+
+def full_join(skewed: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of all sides, in which Spark can split a hot key of ``skewed``.
+
+    Adaptive execution splits the left side of a left join but no side of a full one. So ``skewed``
+    gets an empty row for each key that only the others have, and then left joins lose nothing.
+    Keys must not be null.
+    """
+    owners = union_all(
+        side.select(*keys, F.lit(position == 0).alias("_in_skewed"))
+        for position, side in enumerate([skewed, *others])
+    )
+    lacking = owners.groupBy(*keys).agg(F.bool_or("_in_skewed").alias("_in_skewed"))
+    padded = union_all([skewed, lacking.where("NOT _in_skewed").select(*keys)])
+    return join_all([padded, *others], keys, "left")
 
 
 def new_matches(
@@ -30,11 +51,18 @@ def new_matches(
     )
 
 
-def full_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A full outer join in which Spark can split a hot key of ``skewed`` over many tasks.
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``others``, nulls counting as equal."""
+    return _filtered_by_keys(rows, others, keys, "left_semi")
 
-    Adaptive execution splits the left side of a left join but no side of a full one. So the rows
-    that only ``other`` has are found apart, against the distinct keys of ``skewed``.
-    """
-    unmatched = other.join(skewed.select(*keys).distinct(), list(keys), "left_anti")
-    return union_all([skewed.join(other, list(keys), "left"), unmatched])
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``others``, nulls counting as equal."""
+    return _filtered_by_keys(rows, others, keys, "left_anti")
+
+
+def _filtered_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    same_key = " AND ".join(f"own.{key} <=> other.{key}" for key in map(quoted, keys))
+    return rows.alias("own").join(others.alias("other"), F.expr(same_key), how)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.frames import union_all
+from wattledger.operators.joins import with_keys_of, without_keys_of
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,6 +39,21 @@ def latest_side_by_side(
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in sources))
 
 
+def merge_by_key(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Merge two frames that are each unique by key.
+
+    Where both have a key, the greater ``order`` wins; without an order, the change does. If Spark
+    knows the changes to be few, the stored rows that they leave alone are not shuffled at all.
+    """
+    winners = changes
+    if order:
+        rivals = with_keys_of(stored, changes, keys).unionByName(changes)
+        winners = latest_per_key(rivals, keys, order)
+    return without_keys_of(stored, changes, keys).unionByName(winners)
+
+
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     remaining = [name for name in rows.columns if name not in (*keys, *order)]
     return F.struct(*order, *remaining)

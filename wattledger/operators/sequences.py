@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import hour_number
-from wattledger.operators.frames import union_all
+from wattledger.functions.times import HOURS_PER_WEEK, hour_number
+from wattledger.operators.joins import with_keys_of, without_keys_of
 from wattledger.session import materialize
 
 # The largest key that one task sorts alone.
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_KEY_ROWS = 200_000
 
 # Hourly series are cut into blocks of twelve weeks.
-BLOCK_HOURS = 12 * 7 * 24
+BLOCK_HOURS = 12 * HOURS_PER_WEEK
 
 
 def hour_block(timestamp: str, hours: int = BLOCK_HOURS) -> Column:
@@ -32,59 +32,72 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
-    block: Column | None = None,
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    max_key_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
     """Add ``previous_<column>``: its value in the key's preceding row, null in the first.
 
-    Rows are ordered ascending, nulls first. ``block`` cuts a key into blocks and must never
-    decrease along that order, as the week of a timestamp does. Without it the largest key is
-    counted, and if it exceeds ``max_rows_per_task`` the blocks are ranges of equal size.
+    Rows are ordered ascending, nulls first, and the remaining columns break ties. The keys are
+    counted first, and those with more than ``max_key_rows`` are cut into ranges of equal size.
     """
-    if block is not None:
-        blocked = rows.withColumn("_block", block)
-    elif rows.groupBy(*keys).count().where(F.col("count") > max_rows_per_task).isEmpty():
-        return _lagged(rows, keys, order, columns)
-    else:
-        # The source partition parts even equal rows. The ranges come from a sample, so they are
-        # written out for both readers below to see the same ones.
-        ranged = rows.repartitionByRange(*keys, *order, F.spark_partition_id())
-        blocked = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-
-    # Each block's last row is lent to the key's next block, where it sorts first.
-    last_row = F.max(F.struct(*dict.fromkeys([*order, *columns])))
-    next_block = F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block"))
-    lent = (
-        blocked.groupBy(*keys, "_block")
-        .agg(last_row.alias("_last"))
-        .select(*keys, next_block.alias("_block"), "_last.*", F.lit(True).alias("_lent"))
-        .where(F.col("_block").isNotNull())
-    )
-    lagged = _lagged(union_all([blocked, lent]), [*keys, "_block"], order, columns)
-    return lagged.where(F.col("_lent").isNull()).drop("_block", "_lent")
+    order = _total_order(rows, keys, order)
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot_keys = sizes.where(F.col("_rows") > max_key_rows)
+    if hot_keys.isEmpty():
+        return rows.withColumns(_previous(columns, in_key))
+
+    hot_keys = materialize(hot_keys)
+    ordinary = without_keys_of(rows, hot_keys, keys).withColumns(_previous(columns, in_key))
+    # The source partition parts even equal rows. The ranges are drawn anew for every reader, so
+    # they are written out for all readers to see the same ones.
+    hot = with_keys_of(rows, hot_keys, keys)
+    ranged = hot.repartitionByRange(*keys, *order, F.spark_partition_id())
+    ranges = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    linked = with_previous_by_block(ranges, keys, order, columns, F.col("_range"))
+    return ordinary.unionByName(linked.drop("_range"))
+
+
+def with_previous_by_block(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    block: Column,
+) -> DataFrame:
+    """``with_previous`` for keys that ``block`` cuts into pieces of bounded size.
 
+    ``block`` must never decrease along the order, as the week of a timestamp does. Only the first
+    and the last row of each block meet those of the key's other blocks.
+    """
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*_total_order(rows, keys, order))
+    across_blocks = Window.partitionBy(*keys).orderBy("_block", "_position")
+    marks = {
+        "_position": F.row_number().over(in_block),
+        "_is_last": F.lead(F.lit(False), default=True).over(in_block),
+    }
+    inside = rows.withColumn("_block", block).withColumns(marks | _previous(columns, in_block))
+    edges = inside.where("_position = 1 OR _is_last").withColumns(_previous(columns, across_blocks))
+    linked = inside.where("_position > 1").unionByName(edges.where("_position = 1"))
+    return linked.drop("_block", *marks)
 
-def _lagged(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({f"previous_{name}": F.lag(name).over(window) for name in columns})
+
+def _total_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+
+
+def _previous(columns: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    return {f"previous_{name}": F.lag(name).over(window) for name in columns}
 
 
 def row_distance(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    distances: Mapping[str, str],
-    block: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], distances: Mapping[str, str]
 ) -> DataFrame:
     """Add columns that hold a value minus its value in the key's preceding row.
 
     ``distances`` maps each new column to the one it is taken from. A distance is null in a key's
-    first row and wherever either value is null. See ``with_previous`` for the other arguments.
+    first row and wherever either value is null. Rows are ordered as in ``with_previous``.
     """
-    sources = list(distances.values())
-    return with_previous(rows, keys, order, sources, block).select(
+    return with_previous(rows, keys, order, list(distances.values())).select(
         *rows.columns,
         *((F.col(old) - F.col(f"previous_{old}")).alias(new) for new, old in distances.items()),
     )
@@ -137,26 +150,42 @@ def consecutive_runs(
     return merged(pieces, F.when(~at_edge, F.col("first_hour"))).where(long_enough)
 
 
-def with_trailing(
+def trailing_totals(
     rows: DataFrame,
     keys: Sequence[str],
     timestamp: str,
+    value: str,
     hours: int,
-    aggregates: Mapping[str, Column],
-    block_hours: int = BLOCK_HOURS,
+    periods_per_block: int = 12,
 ) -> DataFrame:
-    """Add aggregates over the key's rows in the ``hours`` clock hours that end with each row's.
+    """Add ``trailing_count``, ``trailing_sum`` and ``trailing_max`` of a non-null ``value``.
 
-    Rows near the end of a block are copied into the next one, which needs them as its past.
+    They cover the key's rows, at most one per hour, in the ``hours`` clock hours that end with each
+    row's. A sliding frame would visit every row ``hours`` times. Here time is cut into periods of
+    that length, so that each frame is the head of one period plus the tail of the one before, and
+    both are running totals (van Herk, 1992). Nothing is subtracted, so a spike leaves no residue.
     """
-    block_hours = max(block_hours, hours)
-    own_block = F.floor(F.col("_hour") / block_hours)
-    last_block = F.floor((F.col("_hour") + (hours - 1)) / block_hours)
-    period = Window.partitionBy(*keys, "_block").orderBy("_hour").rangeBetween(1 - hours, 0)
+    hour = hour_number(timestamp)
+    own, past = F.when(~F.col("_past"), F.col(value)), F.when(F.col("_past"), F.col(value))
+    period = Window.partitionBy(*keys, "_block", "_period")
+    head = period.orderBy("_offset").rowsBetween(Window.unboundedPreceding, 0)
+    tail = period.orderBy(F.desc("_offset"), "_past").rowsBetween(Window.unboundedPreceding, 0)
+    own_block, next_block = (F.floor((F.col("_own") + step) / periods_per_block) for step in (0, 1))
     return (
-        rows.withColumn("_hour", hour_number(timestamp))
-        .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-        .withColumns({name: value.over(period) for name, value in aggregates.items()})
-        .where(F.col("_block") == own_block)
-        .drop("_hour", "_block")
+        rows.withColumns({"_own": F.floor(hour / hours), "_offset": F.pmod(hour, hours)})
+        # A row serves two periods, but travels twice only if they lie in different blocks.
+        .withColumn("_block", F.explode(F.sequence(own_block, next_block)))
+        .repartition(*keys, "_block")
+        .withColumn("_period", F.explode(F.array("_own", F.col("_own") + 1)))
+        .where(F.floor(F.col("_period") / periods_per_block) == F.col("_block"))
+        .withColumn("_past", F.col("_period") > F.col("_own"))
+        .select(
+            *rows.columns,
+            "_past",
+            (F.count(own).over(head) + F.count(past).over(tail)).alias("trailing_count"),
+            (F.sum(own).over(head) + F.zeroifnull(F.sum(past).over(tail))).alias("trailing_sum"),
+            F.greatest(F.max(own).over(head), F.max(past).over(tail)).alias("trailing_max"),
+        )
+        .where("NOT _past")
+        .drop("_past")
     )

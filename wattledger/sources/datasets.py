@@ -3,65 +3,68 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from wattledger.session import SMALLEST_SPLIT_SETTING
 from wattledger.sources.filesystem import FileSystem
 
 FILES_PER_BATCH_SETTING = "spark.wattledger.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 20_000
 
-# Fewer rows than this are not worth a task of their own.
-_MIN_ROWS_PER_TASK = 50_000
+# The file that a row came in, and when it was delivered.
+LINEAGE_COLUMNS = "file_path string, modification_date timestamp_ntz"
 
+# Unless a session says otherwise, Spark cuts no file into smaller pieces than this.
+_DEFAULT_SMALLEST_SPLIT = 4 * 1024 * 1024
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for file streams that takes a backlog in bounded batches and skips no file.
 
-    By default Spark ignores files that are a week older than the newest it has seen, which would
-    lose late deliveries.
-    """
-    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d")
+@dataclass(frozen=True)
+class Dataset:
+    """A raw table, with its columns as DDL."""
 
+    name: str
+    columns: str
 
-def dataset_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
 
+    def read(self, spark: SparkSession, data_dir: str, spread_by: Sequence[str] = ()) -> DataFrame:
+        """All rows.
 
-def read_dataset(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """Read a raw table.
-
-    With ``spread_by``, a single file that has too few row groups to occupy the cores is dealt out
-    by these columns. That pays where much work per row follows. Any other table is left as it is.
-    """
-    path = dataset_path(data_dir, name)
-    rows = spark.read.parquet(path)
-    return _spread(rows, path, spread_by)
+        With ``spread_by``, a single file that the session would read with less than half of its
+        cores is dealt out by these columns. That pays where every row is parsed next.
+        """
+        path = self.path(data_dir)
+        rows = spark.read.schema(self.columns).parquet(path)
+        if spread_by and _leaves_cores_idle(spark, path):
+            return rows.repartition(spark.sparkContext.defaultParallelism, *spread_by)
+        return rows
 
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows as a stream, which later files in the table's folder continue."""
+        path = self.path(data_dir)
+        if FileSystem(spark, path).is_file(path):
+            # A stream takes no single file as its path, but it takes a pattern that matches one.
+            path = f"{data_dir}/{{{self.name}}}.parquet"
+        return file_stream(spark).schema(self.columns).parquet(path)
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """Read a raw table as a stream of its files; otherwise like ``read_dataset``."""
-    path = dataset_path(data_dir, name)
-    reader = file_stream(spark).schema(spark.read.parquet(path).schema)
-    # A stream takes no single file as its path, but it takes a pattern that matches one.
-    pattern = dataset_path(data_dir, f"{{{name}}}") if _is_file(spark, path) else path
-    return _spread(reader.parquet(pattern), path, spread_by)
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for file streams that takes a backlog in bounded batches and skips no file.
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    return FileSystem(spark, path).is_file(path)
+    By default Spark ignores files that are a week older than the newest it has seen, which would
+    lose late deliveries.
+    """
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d")
 
 
-def _spread(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    spark = rows.sparkSession
-    if not columns or not _is_file(spark, path):
-        return rows
-    row_groups, row_count = FileSystem(spark, path).parquet_shape(path)
-    tasks = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks, *columns) if tasks > 2 * row_groups else rows
+def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    if spark.conf.get(SMALLEST_SPLIT_SETTING, None):
+        return False
+    files = FileSystem(spark, path)
+    enough = _DEFAULT_SMALLEST_SPLIT * (spark.sparkContext.defaultParallelism // 2)
+    return files.is_file(path) and files.size(path) < enough

@@ -11,10 +11,9 @@ class FileSystem:
     """The Hadoop file system that holds ``path``. It offers no way to delete or overwrite."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(path).getFileSystem(self._settings)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(path).getFileSystem(settings)
 
     @property
     def is_mounted(self) -> bool:
@@ -35,6 +34,9 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists(folder):
@@ -58,10 +60,3 @@ class FileSystem:
         # If the target appeared in the meantime, Hadoop has moved the source into it.
         if self.exists(f"{target}/{source.rpartition('/')[2]}"):
             raise FileExistsError(target)
-
-    def parquet_shape(self, path: str) -> tuple[int, int]:
-        """The numbers of row groups and of rows in a Parquet file, from its footer."""
-        files = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(readers.open(files.fromPath(self._path(path), self._settings))) as reader:
-            return reader.getRowGroups().size(), reader.getRecordCount()
