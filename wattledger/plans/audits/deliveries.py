@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.times import day_of, hours_between, month_start
 from wattledger.operators.frames import union_labelled
 from wattledger.plans.plants.readings import FEEDS, RAW_TABLES, read_readings, usable
-from wattledger.plans.yearly.feeds import YEARLY_FEEDS
-from wattledger.sources.datasets import read_dataset
+from wattledger.plans.yearly.feeds import YEARLY_FEEDS, raw_table
 
 # A sketch keeps 2**14 hashes. It is exact below that, and has a standard error of 0.8% above.
 SKETCH_SIZE_LOG2 = 14
@@ -87,8 +86,8 @@ def _dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivery behind the raw rows, and whether a later one superseded it."""
     tables = {
-        name: deliveries(read_dataset(spark, data_dir, name, spread_by=["file_path"]))
-        for name in (*RAW_TABLES.values(), *YEARLY_FEEDS)
+        table.name: deliveries(table.read(spark, data_dir, spread_by=["file_path"]))
+        for table in (*RAW_TABLES.values(), *map(raw_table, YEARLY_FEEDS))
     }
     return union_labelled(tables, "table_name")
 

@@ -19,7 +19,6 @@ from wattledger.plans.plants.readings import RAW_TABLES
 from wattledger.plans.yearly.dimension import ENTITY_RULES
 from wattledger.plans.yearly.feeds import read_feeds
 from wattledger.session import materialize
-from wattledger.sources.datasets import read_dataset
 
 
 def spelling_counts(tables: Iterable[DataFrame], name: str) -> DataFrame:
@@ -76,7 +75,7 @@ def alias_groups(spellings: DataFrame) -> DataFrame:
 
 
 def _plant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = (read_dataset(spark, data_dir, name) for name in RAW_TABLES.values())
+    tables = (table.read(spark, data_dir) for table in RAW_TABLES.values())
     return spelling_counts(tables, "nombre")
 
 

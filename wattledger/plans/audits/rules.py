@@ -22,7 +22,6 @@ from wattledger.plans.plants.readings import (
 from wattledger.plans.yearly.dimension import DIMENSION, keyed_entities, raw_entities
 from wattledger.plans.yearly.facts import FACTS, YEAR_RULES
 from wattledger.plans.yearly.feeds import read_feeds
-from wattledger.sources.datasets import read_dataset
 
 
 def reading_outcomes(raw: DataFrame, run_time: datetime) -> DataFrame:
@@ -49,7 +48,7 @@ def expectation_metrics(
 ) -> DataFrame:
     """Count the rows that pass and fail each named quality rule of both jobs."""
     plants = {
-        table: reading_outcomes(read_dataset(spark, data_dir, table), run_time)
+        table.name: reading_outcomes(table.read(spark, data_dir), run_time)
         for table in RAW_TABLES.values()
     }
     return union_labelled(plants | yearly_outcomes(read_feeds(spark, data_dir)), "dataset")

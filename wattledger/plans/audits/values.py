@@ -12,7 +12,6 @@ from wattledger.functions.parsing import decimal_comma_number
 from wattledger.operators.frames import computed_once, union_labelled
 from wattledger.plans.plants.readings import FEEDS, RAW_TABLES, read_raw, reading_hour
 from wattledger.session import concurrently, new_workspace
-from wattledger.sources.datasets import read_dataset
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import publish
 
@@ -72,4 +71,4 @@ def plant_quarantine(spark: SparkSession, data_dir: str, location: str | None =
 
 def decimal_comma_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every distinct value text of the plant feeds as a number, showing which are lost."""
-    return value_texts({feed: read_dataset(spark, data_dir, RAW_TABLES[feed]) for feed in FEEDS})
+    return value_texts({feed: RAW_TABLES[feed].read(spark, data_dir) for feed in FEEDS})

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.frames import union_all
 from wattledger.plans.plants.readings import COORDINATED, REAL, REDUCTIONS
-from wattledger.plans.yearly.feeds import MEASURES, YEARLY_FEEDS, double_columns
+from wattledger.plans.yearly.feeds import MEASURES, YEARLY_FEEDS, raw_table
 from wattledger.session import new_workspace
 from wattledger.sources.csv_records import CsvFormat
-from wattledger.sources.datasets import read_dataset
+from wattledger.sources.datasets import LINEAGE_COLUMNS, Dataset
 from wattledger.sources.landing import land_files
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import StoredTable
-from wattledger.streaming.ingest import LINEAGE_COLUMNS, Feed, FeedGroup, ingest
+from wattledger.streaming.ingest import Feed, FeedGroup, ingest
 
 # Plant files land in <resource>/<subfolder>/. "eolic" is wind.
 RESOURCES = ("solar", "eolic")
@@ -45,7 +45,7 @@ def yearly_bronze_table(feed: str) -> TableSpec:
         name=f"bronze_{feed}",
         layer="bronze",
         comment=f"Every line of the {feed} files, as delivered.",
-        columns=f"entity string, year int, {double_columns(MEASURES[feed])}, {LINEAGE_COLUMNS}",
+        columns=raw_table(feed).columns,
         open_schema=True,
         cluster_by=("entity", "year"),
     )
@@ -72,7 +72,7 @@ YEARLY_FILES = FeedGroup(
 
 def read_archive(spark: SparkSession, data_dir: str, group: FeedGroup) -> DataFrame:
     """The raw table that holds the group's CSV files, one per row."""
-    return read_dataset(spark, data_dir, group.name)
+    return Dataset(group.name, f"{LINEAGE_COLUMNS}, csv_text string").read(spark, data_dir)
 
 
 def load_archive(

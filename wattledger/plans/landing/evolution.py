@@ -12,9 +12,10 @@ from wattledger.functions.fields import inferred_type
 from wattledger.plans.landing.bronze import PLANT_FILES, YEARLY_FILES, load_archive
 from wattledger.plans.landing.profiling import read_records
 from wattledger.sources.csv_records import cells
+from wattledger.sources.datasets import LINEAGE_COLUMNS
 from wattledger.sources.landing import folder_of
 from wattledger.sources.specs import WIDENING_ORDER
-from wattledger.streaming.ingest import LINEAGE_COLUMNS, FeedGroup, storable_type
+from wattledger.streaming.ingest import FeedGroup, storable_type
 
 _ARRIVAL = ("modification_date", "file_path")
 

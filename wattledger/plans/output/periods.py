@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import sum_or_zero
-from wattledger.functions.times import day_of
-from wattledger.operators.sequences import with_trailing
+from wattledger.functions.times import add_hours, day_of
 from wattledger.plans.output.current import read_current
 from wattledger.plans.plants.averages import average_columns
 from wattledger.plans.plants.readings import REAL
@@ -57,13 +56,10 @@ def fleet_balance(hours: DataFrame) -> DataFrame:
         sum_or_zero("reduction_value").alias("reduced_mwh"),
         sum_or_zero(F.col("real_value") - F.col("coordinated_value")).alias("imbalance_mwh"),
     )
-    last_two_hours = {"hours_present": F.count("*"), "earlier_mwh": F.first("real_mwh")}
-    ramp = F.when(F.col("hours_present") == 2, F.col("real_mwh") - F.col("earlier_mwh"))
-    return (
-        with_trailing(totals, ["resource"], "value_date", 2, last_two_hours)
-        .withColumn("ramp_mwh", ramp)
-        .drop(*last_two_hours)
-    )
+    in_time = Window.partitionBy("resource").orderBy("value_date")
+    follows = F.lag("value_date").over(in_time) == add_hours("value_date", -1)
+    ramp = F.when(follows, F.col("real_mwh") - F.lag("real_mwh").over(in_time))
+    return totals.withColumn("ramp_mwh", ramp)
 
 
 def calendar_day_measure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import NEGLIGIBLE
-from wattledger.functions.times import add_hours, hour_number
+from wattledger.functions.times import HOURS_PER_WEEK, add_hours, hour_number
 from wattledger.operators.sequences import (
     consecutive_runs,
     hour_block,
-    with_previous,
-    with_trailing,
+    trailing_totals,
+    with_previous_by_block,
 )
 from wattledger.plans.output.current import read_current
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import REAL, read_readings, usable
 
-HOURS_PER_WEEK = 168
-
 
 def _with_missing_hours(hours: DataFrame, *values: str) -> DataFrame:
     """Add the previous hour, its ``values``, and the number of ``missing_hours`` since then."""
-    neighbours = with_previous(
+    neighbours = with_previous_by_block(
         hours.select(*PLANT_HOUR, *values),
         keys=["plant_name"],
         order=["value_date"],
@@ -81,13 +79,13 @@ def stuck_runs(metered: DataFrame, min_hours: int) -> DataFrame:
 
 def moving_output(metered: DataFrame, hours: int) -> DataFrame:
     """At each metered hour, the count, mean and peak of the plant's last ``hours`` clock hours."""
-    aggregates = {
-        "hour_count": F.count("real_value"),
-        "mean_value": F.avg("real_value"),
-        "peak_value": F.max("real_value"),
-    }
-    moving = with_trailing(metered, ["plant_name"], "value_date", hours, aggregates)
-    return moving.select(*PLANT_HOUR, *aggregates)
+    values = metered.select(*PLANT_HOUR, "real_value")
+    return trailing_totals(values, ["plant_name"], "value_date", "real_value", hours).select(
+        *PLANT_HOUR,
+        F.col("trailing_count").alias("hour_count"),
+        (F.col("trailing_sum") / F.col("trailing_count")).alias("mean_value"),
+        F.col("trailing_max").alias("peak_value"),
+    )
 
 
 def clipped_outliers(metered: DataFrame, deviations: float, max_passes: int) -> DataFrame:

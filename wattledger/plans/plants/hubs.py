@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.frames import computed_once
 from wattledger.operators.latest import latest_per_key
-from wattledger.operators.sequences import hour_block, row_distance
+from wattledger.operators.sequences import row_distance
 from wattledger.plans.plants.readings import (
     COORDINATED,
     DEFAULT_RUN_TIME,
@@ -116,11 +116,7 @@ def _updated(
 
 
 def reading_row_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading of the plant hub, with its difference from the plant's previous one.
-
-    A plant that every sender repeats has many rows per hour, so plants are worked on day by day.
-    """
+    """Each reading of the plant hub, with its difference from the plant's previous one."""
     order = ["value_date", "record_source", "hash_key"]
     hub = PLANT_HUB.of(read_readings(spark, data_dir, REAL)).select("plant_name", *order, "value")
-    day = hour_block("value_date", 24)
-    return row_distance(hub, ["plant_name"], order, {"distance": "value"}, block=day)
+    return row_distance(hub, ["plant_name"], order, {"distance": "value"})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.keys import sha256_key
 from wattledger.functions.names import plant_name
 from wattledger.operators.frames import union_all
-from wattledger.operators.joins import full_join
+from wattledger.operators.joins import join_all
 from wattledger.plans.plants.hubs import COORDINATED_HUB, PER_SPELLING, PLANT_HUB, REDUCTIONS_HUB
 from wattledger.plans.plants.readings import (
     COORDINATED,
@@ -22,7 +22,6 @@ from wattledger.plans.plants.readings import (
     REDUCTIONS,
     read_readings,
 )
-from wattledger.sources.datasets import read_dataset
 from wattledger.sources.specs import TableSpec, by_month
 from wattledger.sources.tables import publish
 
@@ -83,12 +82,12 @@ def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) ->
         distinct = hub.select(*PLANT_HOUR, F.col("value").alias(value)).distinct()
         return distinct.withColumn(name, F.col("plant_name"))
 
-    cuts_and_plans = full_join(
+    sides = [
+        values(real, "real_name", "plant_value"),
         values(reductions, "reduction_name", "reduction_value"),
         values(coordinated, "coordinated_name", "coordinated_value"),
-        PLANT_HOUR,
-    )
-    combined = full_join(values(real, "real_name", "plant_value"), cuts_and_plans, PLANT_HOUR)
+    ]
+    combined = join_all(sides, PLANT_HOUR, "full")
     names = ["real_name", "reduction_name", "coordinated_name"]
     hour = F.col("value_date")
     return combined.select(
@@ -120,7 +119,7 @@ def silver_link_measure(
 
     # A hub keeps a row for every spelling in its feed, so the raw names are all that is needed.
     def names(feed: str) -> DataFrame:
-        spellings = read_dataset(spark, data_dir, RAW_TABLES[feed]).select("nombre").dropna()
+        spellings = RAW_TABLES[feed].read(spark, data_dir).select("nombre").dropna()
         return spellings.distinct().select(plant_name("nombre").alias("plant_name"))
 
     linked = link(names(REAL), names(REDUCTIONS), names(COORDINATED), run_date)

@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.names import plant_name
 from wattledger.functions.parsing import decimal_comma_number
-from wattledger.functions.times import at_hour, hour_start, moment
+from wattledger.functions.times import at_hour, hour_start, leading_hour, moment
 from wattledger.operators.frames import computed_once, union_labelled
-from wattledger.sources.datasets import read_dataset, stream_dataset
+from wattledger.sources.datasets import LINEAGE_COLUMNS, Dataset
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import StoredTable
 from wattledger.streaming.sinks import append_stream
 
-# Metered output, the day-ahead plan, and output cut on the grid's order, with their raw tables.
+# Metered output, the day-ahead plan, and output cut on the grid's order.
 REAL, COORDINATED, REDUCTIONS = FEEDS = ("real", "coordinated", "reductions")
-RAW_TABLES = {REAL: "plant_real", COORDINATED: "plant_coordinated", REDUCTIONS: "plant_reductions"}
+
+_SHARED = f"valor string, resource string, {LINEAGE_COLUMNS}"
+RAW_TABLES = {
+    REAL: Dataset("plant_real", f"nombre string, fecha date, hora int, {_SHARED}"),
+    COORDINATED: Dataset("plant_coordinated", f"nombre string, fecha timestamp_ntz, {_SHARED}"),
+    REDUCTIONS: Dataset("plant_reductions", f"nombre string, fecha timestamp_ntz, {_SHARED}"),
+}
 
 # The run time of queries that are given none. It is fixed so that their results can be repeated.
 DEFAULT_RUN_TIME = datetime(2025, 3, 1)
@@ -49,7 +55,7 @@ _PLANT_DAY = ("nombre", "fecha")
 
 def reading_hour(feed: str) -> Column:
     """The hour of a raw row. The metered feed has a column for it; the others give a timestamp."""
-    return at_hour("fecha", "hora") if feed == REAL else hour_start("fecha")
+    return at_hour("fecha", leading_hour("hora")) if feed == REAL else hour_start("fecha")
 
 
 def identity_columns(run_time: datetime = DEFAULT_RUN_TIME) -> dict[str, Column]:
@@ -81,7 +87,7 @@ def usable(readings: DataFrame, needed: Sequence[str] = ("value_date", "value"))
 
 def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The raw rows of a feed, laid out for work on every row."""
-    return read_dataset(spark, data_dir, RAW_TABLES[feed], spread_by=_PLANT_DAY)
+    return RAW_TABLES[feed].read(spark, data_dir, spread_by=_PLANT_DAY)
 
 
 def read_readings(
@@ -95,8 +101,7 @@ def stream_readings(
     spark: SparkSession, data_dir: str, feed: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """``read_readings`` as a stream."""
-    raw = stream_dataset(spark, data_dir, RAW_TABLES[feed], spread_by=_PLANT_DAY)
-    return clean_readings(raw, feed, run_time)
+    return clean_readings(RAW_TABLES[feed].stream(spark, data_dir), feed, run_time)
 
 
 def plant_readings(

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.sources.datasets import read_dataset, stream_dataset
+from wattledger.sources.datasets import LINEAGE_COLUMNS, Dataset
 
 HYDROPOWER = "hydropower_consumption"
 RENEWABLE_CONSUMPTION = "renewable_energy_consumption"
@@ -43,15 +43,21 @@ def double_columns(names: Iterable[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
+def raw_table(feed: str) -> Dataset:
+    """The raw table of a feed."""
+    measures = double_columns(MEASURES[feed])
+    return Dataset(feed, f"entity string, year int, {measures}, {LINEAGE_COLUMNS}")
+
+
 def read_feeds(
     spark: SparkSession, data_dir: str, feeds: Iterable[str] = YEARLY_FEEDS
 ) -> dict[str, DataFrame]:
     """The raw rows by feed."""
-    return {feed: read_dataset(spark, data_dir, feed) for feed in feeds}
+    return {feed: raw_table(feed).read(spark, data_dir) for feed in feeds}
 
 
 def stream_feeds(
     spark: SparkSession, data_dir: str, feeds: Iterable[str] = YEARLY_FEEDS
 ) -> dict[str, DataFrame]:
     """The raw rows by feed, as streams."""
-    return {feed: stream_dataset(spark, data_dir, feed) for feed in feeds}
+    return {feed: raw_table(feed).stream(spark, data_dir) for feed in feeds}

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.plans.landing.bronze import yearly_bronze_table
-from wattledger.plans.yearly.feeds import RENEWABLE_PRODUCTION
-from wattledger.sources.datasets import read_dataset
+from wattledger.plans.yearly.feeds import RENEWABLE_PRODUCTION, raw_table
 from wattledger.sources.tables import publish
 
 
@@ -26,5 +25,5 @@ def clustered_entity_lookup(
     all the others.
     """
     spec = replace(yearly_bronze_table(feed), name=f"clustered_{feed}")
-    stored = publish(read_dataset(spark, data_dir, feed), spec, location)
+    stored = publish(raw_table(feed).read(spark, data_dir), spec, location)
     return stored.where(F.col("entity") == entity)

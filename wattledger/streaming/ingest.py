@@ -25,8 +25,6 @@ from wattledger.sources.specs import WIDENING_ORDER, TableSpec, widened
 from wattledger.sources.tables import StoredTable
 from wattledger.streaming.runs import batch_progress, has_batch, run_stream
 
-LINEAGE_COLUMNS = "file_path string, modification_date timestamp_ntz"
-
 
 @dataclass(frozen=True)
 class Feed:
