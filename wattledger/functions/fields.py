@@ -46,17 +46,21 @@ def field_at(fields: ColumnOrName, position: Column) -> Column:
     return F.nullif(F.get(fields, position.cast("int") - 1), F.lit(""))
 
 
-def inferred_type(field: ColumnOrName) -> Column:
-    """Aggregate: the name of the narrowest type that fits all non-null fields, null if none.
-
-    Numbers widen from int over bigint to double, and dates widen to timestamps. A mix of the two
-    families, like anything else, is a string.
-    """
-    rank = F.coalesce(
+def type_rank(field: ColumnOrName) -> Column:
+    """A number that stands for the narrowest type that fits the field; null for null."""
+    return F.coalesce(
         *(
-            F.when(parse_as(field, spark_type).isNotNull(), position)
-            for position, spark_type in enumerate(_CANDIDATES.values())
+            F.when(parse_as(field, spark_type).isNotNull(), rank)
+            for rank, spark_type in enumerate(_CANDIDATES.values())
         )
     )
+
+
+def common_type(rank: ColumnOrName) -> Column:
+    """Aggregate of ``type_rank``: the name of the narrowest type that fits all fields.
+
+    Numbers widen from int over bigint to double, and dates widen to timestamps. A mix of the two
+    families, like anything else, is a string. Without any field the result is null.
+    """
     mixed = (F.min(rank) <= _WIDEST_NUMBER) & (F.max(rank) > _WIDEST_NUMBER)
     return F.when(mixed, "string").otherwise(F.get(F.lit(list(_CANDIDATES)), F.max(rank)))

@@ -23,9 +23,14 @@ def to_hundredths(number: ColumnOrName) -> Column:
     """Round half-even to two decimals: 8.915 and 8.925 both give 8.92.
 
     Rounding to six decimals first removes floating-point residue, which would otherwise let the
-    order of a sum decide a tie.
+    order of a sum decide a tie. Spark's own rounding goes through text, which takes longer than
+    the rest of a query, so it is left to numbers too large for exact whole millionths.
     """
-    return F.bround(F.round(number, 6), 2)
+    number = as_column(number)
+    millionths = (number * 1e6 + F.signum(number) * 0.5).cast("bigint")
+    hundredths = F.rint(millionths / 1e4).cast("bigint")
+    exact_in_doubles = F.abs(number) < 1e9
+    return F.when(exact_in_doubles, hundredths / 100).otherwise(F.bround(F.round(number, 6), 2))
 
 
 def mean_or_zero(number: ColumnOrName) -> Column:

@@ -32,9 +32,10 @@ def fit_line(x: ColumnOrName, y: ColumnOrName) -> Line:
     """
     x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
     slope = F.try_divide(F.covar_pop(x, y), F.var_pop(x))
+    explained = F.try_divide(slope * F.covar_pop(x, y), F.var_pop(y))
     return Line(
         slope=F.when(x_varies, F.when(y_varies, slope).otherwise(0.0)),
         mean_x=F.avg(x),
         mean_y=F.when(y_varies, F.avg(y)).otherwise(F.min(y)),
-        r_squared=F.when(x_varies & y_varies, F.try_divide(slope * F.covar_pop(x, y), F.var_pop(y))),
+        r_squared=F.when(x_varies & y_varies, explained),
     )

@@ -16,7 +16,7 @@ from wattledger.functions import ColumnOrName, as_column
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
@@ -46,7 +46,7 @@ def hour_number(timestamp: ColumnOrName) -> Column:
 
 def hour_start(timestamp: ColumnOrName) -> Column:
     """The timestamp cut to the hour."""
-    return add_hours(moment(_EPOCH), hour_number(timestamp))
+    return add_hours(moment(EPOCH), hour_number(timestamp))
 
 
 def leading_hour(clock: ColumnOrName) -> Column:
@@ -61,7 +61,7 @@ def leading_hour(clock: ColumnOrName) -> Column:
 
 def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
     """The start of an hour on the day of a date or timestamp."""
-    return add_hours(moment(_EPOCH), _first_hour_number(day) + as_column(hour))
+    return add_hours(moment(EPOCH), _first_hour_number(day) + as_column(hour))
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -71,12 +71,12 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def to_epoch_micros(timestamp: ColumnOrName) -> Column:
     """Microseconds since 1970, taking the timestamp as UTC."""
-    return (_seconds_between(moment(_EPOCH), timestamp) * 1_000_000).cast("bigint")
+    return (_seconds_between(moment(EPOCH), timestamp) * 1_000_000).cast("bigint")
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
     """The UTC timestamp that lies ``micros`` microseconds after the start of 1970."""
-    return F.timestamp_add("MICROSECOND", micros, moment(_EPOCH))
+    return F.timestamp_add("MICROSECOND", micros, moment(EPOCH))
 
 
 def _first_hour_number(day: ColumnOrName) -> Column:

@@ -1,24 +1,29 @@
-"""Checks of primary and foreign keys, which Parquet tables can declare but not enforce."""
+"""Checks of primary and foreign keys, which Parquet tables can declare but not enforce.
+
+For pre-aggregated input, ``weight`` is the number of rows that each row stands for.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import sum_or_zero
 from wattledger.operators.frames import union_all, union_labelled
 
 
-def key_violations(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
+def key_violations(
+    rows: DataFrame, *keys: Sequence[str], weight: Column | None = None
+) -> DataFrame:
     """The values of each candidate key that several rows hold or that contain a null.
 
     Gives ``key_name`` (the key's columns joined by commas), the columns of all keys, null where a
     key does not use them, and ``row_count``.
     """
     columns = list(dict.fromkeys(name for key in keys for name in key))
-    finest = rows.groupBy(*columns).count()
+    finest = rows.groupBy(*columns).agg(_count(weight))
 
     def violations(key: Sequence[str]) -> DataFrame:
         broken = F.col("row_count") > 1
@@ -30,17 +35,17 @@ def key_violations(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
     return found.select("key_name", *columns, "row_count")
 
 
-def orphan_counts(children: Mapping[str, DataFrame], parent: DataFrame, key: str) -> DataFrame:
+def orphan_counts(
+    children: Mapping[str, DataFrame], parent: DataFrame, key: str, weight: Column | None = None
+) -> DataFrame:
     """One row per child table, counting its rows whose ``key`` is null or not in ``parent``.
 
     Gives ``table_name``, ``row_count``, ``null_key_rows``, ``orphan_rows`` and the number of
     distinct ``orphan_keys``. Children are counted per key first, so the join sees no hot key.
     """
-    references = union_labelled(
-        {name: rows.select(key) for name, rows in children.items()}, "table_name"
-    )
+    references = union_labelled(children, "table_name").groupBy("table_name", key)
     known = parent.select(key, F.lit(True).alias("known")).distinct()
-    counted = references.groupBy("table_name", key).count().join(known, key, "left")
+    counted = references.agg(_count(weight)).join(known, key, "left")
     # A row that counts for nothing keeps an empty child in the report.
     placeholders = parent.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(children))).alias("table_name")
@@ -56,3 +61,7 @@ def orphan_counts(children: Mapping[str, DataFrame], parent: DataFrame, key: str
             F.count_if(orphan).alias("orphan_keys"),
         )
     )
+
+
+def _count(weight: Column | None) -> Column:
+    return (F.count("*") if weight is None else F.sum(weight)).alias("count")

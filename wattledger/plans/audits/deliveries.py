@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.times import day_of, hours_between, month_start
 from wattledger.operators.frames import union_labelled
+from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import FEEDS, RAW_TABLES, read_readings, usable
 from wattledger.plans.yearly.feeds import YEARLY_FEEDS, raw_table
 
@@ -61,7 +62,7 @@ def coverage(readings: DataFrame) -> DataFrame:
     The distinct counts come from theta sketches. These keep the smallest hashes, so repeats and
     row order cannot move an estimate, and the monthly sketches merge into the overall one.
     """
-    counted = {"plants": F.xxhash64("plant_name"), "plant_hours": F.xxhash64("plant_name", "value_date")}
+    counted = {"plants": F.xxhash64("plant_name"), "plant_hours": F.xxhash64(*PLANT_HOUR)}
     months = readings.groupBy("feed", month_start("value_date").alias("month")).agg(
         F.count("*").alias("readings"),
         *(F.theta_sketch_agg(key, SKETCH_SIZE_LOG2).alias(name) for name, key in counted.items()),

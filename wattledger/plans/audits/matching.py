@@ -15,9 +15,8 @@ from wattledger.operators.frames import union_labelled
 from wattledger.plans.countries.current import read_current_years
 from wattledger.plans.plants.hubs import HUBS
 from wattledger.plans.plants.measures import PLANT_HOUR
-from wattledger.plans.plants.readings import read_readings
-from wattledger.plans.yearly.dimension import in_dimension
-from wattledger.plans.yearly.facts import ENTITY_YEAR, FACTS, YEAR_RULES
+from wattledger.plans.plants.readings import read_raw
+from wattledger.plans.yearly.facts import ENTITY_YEAR, FACTS, YEAR_RULES, rows_per_entity_year
 from wattledger.plans.yearly.feeds import (
     HYDROPOWER,
     RENEWABLE_CONSUMPTION,
@@ -37,7 +36,7 @@ def satellite_fanout(real: DataFrame, reductions: DataFrame, coordinated: DataFr
     in_hub = {name: F.col("hub") == name for name in hubs}
     rows = {name: sum_or_zero(F.when(in_hub[name], F.col("count"))) for name in hubs}
     return (
-        union_labelled({name: hub.select(*PLANT_HOUR, "value") for name, hub in hubs.items()}, "hub")
+        union_labelled(hubs, "hub")
         .dropna(subset="value_date")
         .groupBy(*PLANT_HOUR, "hub", "value")
         .count()
@@ -55,16 +54,6 @@ def _combinations(counts: Iterable[Column]) -> Column:
     return reduce(mul, (F.greatest(count, F.lit(1)) for count in counts))
 
 
-def rows_per_entity_year(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Per entity of the dimension and non-null year, each feed's number of rows under its name."""
-    keys = union_labelled({feed: rows.select(*ENTITY_YEAR) for feed, rows in feeds.items()}, "feed")
-    return (
-        in_dimension(keys.where(F.col("year").isNotNull()))
-        .groupBy(*ENTITY_YEAR)
-        .agg(*(F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds))
-    )
-
-
 def join_losses(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per valid entity-year and feed that lacks it, with the other feeds' stranded rows."""
     return (
@@ -87,7 +76,7 @@ def hydro_disagreements(years: DataFrame) -> DataFrame:
 
 def satellite_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the plant-hours that multiply in the satellite, and so weigh more in its averages."""
-    return satellite_fanout(*(hub.of(read_readings(spark, data_dir, hub.feed)) for hub in HUBS))
+    return satellite_fanout(*(hub.of(read_raw(spark, data_dir, hub.feed)) for hub in HUBS))
 
 
 def fact_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,42 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.expectations import rule_outcomes
 from wattledger.operators.frames import union_labelled
-from wattledger.plans.audits.matching import rows_per_entity_year
-from wattledger.plans.plants.readings import (
-    DEFAULT_RUN_TIME,
-    RAW_TABLES,
-    READING_RULES,
-    identity_columns,
-)
+from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, RAW_TABLES, reading_outcomes
 from wattledger.plans.yearly.dimension import DIMENSION, keyed_entities, raw_entities
 from wattledger.plans.yearly.facts import FACTS, YEAR_RULES
 from wattledger.plans.yearly.feeds import read_feeds
 
 
-def reading_outcomes(raw: DataFrame, run_time: datetime) -> DataFrame:
-    """The outcomes of the reading rules on raw plant rows, tested once per spelling."""
-    spellings = raw.groupBy("nombre").count().withColumns(identity_columns(run_time))
-    return rule_outcomes(spellings, READING_RULES, weight=F.col("count"))
-
-
 def yearly_outcomes(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """By table, the outcomes of the rules of the dimension and of the facts.
-
-    A fact's matches are counted by multiplying its feeds' rows per entity-year, not formed.
-    """
+    """By table, the outcomes of the rules of the dimension and of the facts."""
     outcomes = {DIMENSION.name: rule_outcomes(keyed_entities(raw_entities(feeds)), DIMENSION.rules)}
     for fact in FACTS:
-        counts = rows_per_entity_year({feed: feeds[feed] for feed in fact.feeds})
-        matches = reduce(mul, map(F.col, fact.feeds))
-        outcomes[fact.table.name] = rule_outcomes(counts, YEAR_RULES, weight=matches)
+        counts = fact.match_counts(feeds)
+        outcomes[fact.table.name] = rule_outcomes(counts, YEAR_RULES, weight=F.col("matches"))
     return outcomes
 
 

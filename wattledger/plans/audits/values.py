@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.parsing import decimal_comma_number
+from wattledger.functions.parsing import decimal_comma_number, is_decimal_comma_number
 from wattledger.operators.frames import computed_once, union_labelled
 from wattledger.plans.plants.readings import FEEDS, RAW_TABLES, read_raw, reading_hour
 from wattledger.session import concurrently, new_workspace
@@ -39,8 +39,11 @@ def with_defects(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The raw rows of the plant feeds, each with its ``feed`` and a flag per possible defect."""
 
     def flagged(feed: str) -> DataFrame:
-        needs = (F.col("nombre"), reading_hour(feed), decimal_comma_number("valor"))
-        flags = {defect: need.isNull() for defect, need in zip(DEFECTS, needs, strict=True)}
+        flags = {
+            "no_name": F.col("nombre").isNull(),
+            "no_time": reading_hour(feed).isNull(),
+            "no_value": ~F.coalesce(is_decimal_comma_number("valor"), F.lit(False)),
+        }
         return feeds[feed].withColumns(flags | {"fecha": F.col("fecha").cast("timestamp_ntz")})
 
     return computed_once(union_labelled({feed: flagged(feed) for feed in feeds}, "feed"), DEFECTS)

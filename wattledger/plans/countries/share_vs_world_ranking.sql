@@ -1,7 +1,9 @@
 -- Each entity's renewable share against the world's, with its rank and the places gained.
 -- uses: entity_year_current
 WITH ranked AS (
-    SELECT entity, year, renewables, rank() OVER (PARTITION BY year ORDER BY renewables DESC) AS place
+    SELECT
+        entity, year, renewables,
+        rank() OVER (PARTITION BY year ORDER BY renewables DESC) AS place
     FROM entity_year_current
     WHERE renewables IS NOT NULL AND entity <> 'world'
 )

@@ -76,21 +76,25 @@ def read_archive(spark: SparkSession, data_dir: str, group: FeedGroup) -> DataFr
 
 
 def load_archive(
-    spark: SparkSession, data_dir: str, group: FeedGroup, location: str | None
-) -> dict[str, StoredTable]:
-    """Land the group's archived files under ``location`` and load them; gives tables by folder."""
+    spark: SparkSession,
+    data_dir: str,
+    group: FeedGroup,
+    location: str | None,
+    layer: str = "bronze",
+) -> str:
+    """Land the group's archived files under ``location``, load them, and tell where to."""
     location = location or new_workspace(spark)
-    landing_root, bronze = f"{location}/landing", f"{location}/bronze"
+    landing_root, tables = f"{location}/landing", f"{location}/{layer}"
     land_files(read_archive(spark, data_dir, group), landing_root, group.folders)
-    ingest(spark, group, landing_root, bronze)
-    return group.tables(spark, bronze)
+    ingest(spark, group, landing_root, tables)
+    return tables
 
 
 def bronze_plant_ingest(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Load the semicolon-separated plant files into six bronze tables, and list all their rows."""
-    tables = load_archive(spark, data_dir, PLANT_FILES, location)
+    tables = PLANT_FILES.tables(spark, load_archive(spark, data_dir, PLANT_FILES, location))
     feeds = {plant_feed(feed, one).folder: feed for feed in SUBFOLDERS for one in RESOURCES}
     return _stacked(tables, feeds, ["resource", *PLANT_FILES.csv.known_types])
 
@@ -99,7 +103,7 @@ def bronze_yearly_ingest(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Load the comma-separated yearly files into five bronze tables, and list all their rows."""
-    tables = load_archive(spark, data_dir, YEARLY_FILES, location)
+    tables = YEARLY_FILES.tables(spark, load_archive(spark, data_dir, YEARLY_FILES, location))
     return _stacked(tables, {feed: feed for feed in tables}, list(YEARLY_FILES.csv.known_types))
 
 
@@ -108,5 +112,5 @@ def _stacked(
 ) -> DataFrame:
     wanted = ["feed", *columns, "file_path", "modification_date"]
     labelled = [tables[folder].read().withColumn("feed", F.lit(feeds[folder])) for folder in feeds]
-    narrowed = (rows.select(*(name for name in wanted if name in rows.columns)) for rows in labelled)
+    narrowed = (rows.select([name for name in wanted if name in rows.columns]) for rows in labelled)
     return union_all(narrowed).select(*wanted)

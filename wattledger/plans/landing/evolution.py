@@ -1,82 +1,62 @@
-"""How the bronze tables' schemas grow: when columns appear, and when their types widen."""
+"""How the bronze tables' schemas grew, as told by the column log that loading keeps."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.fields import inferred_type
 from wattledger.plans.landing.bronze import PLANT_FILES, YEARLY_FILES, load_archive
-from wattledger.plans.landing.profiling import read_records
-from wattledger.sources.csv_records import cells
 from wattledger.sources.datasets import LINEAGE_COLUMNS
-from wattledger.sources.landing import folder_of
 from wattledger.sources.specs import WIDENING_ORDER
-from wattledger.streaming.ingest import FeedGroup, storable_type
+from wattledger.streaming.ingest import FeedGroup, type_width
 
 _ARRIVAL = ("modification_date", "file_path")
 
 
-def column_history(records: DataFrame, folders: Sequence[str]) -> DataFrame:
+def column_history(log: DataFrame) -> DataFrame:
     """Per folder and column: the first file that names it, how many do, and how full it is."""
-    records = _in_folders(records, folders)
-    header = F.col("is_header")
-    named = (
-        cells(records.where(header))
-        .groupBy("folder", "column_name")
-        .agg(F.min(F.struct(*_ARRIVAL)).alias("first"), F.count("*").alias("file_count"))
+    files = log.select("folder", "file_path", "data_lines").distinct()
+    folders = files.groupBy("folder").agg(F.sum("data_lines").alias("all_rows"))
+    columns = log.groupBy("folder", "column_name").agg(
+        F.min(F.struct(*_ARRIVAL)).alias("first"),
+        F.count("*").alias("file_count"),
+        F.sum("filled_fields").alias("filled_rows"),
     )
-    # Every record has exactly one first cell, so a folder's first cells count its lines.
-    lines = F.sum("first_cells").over(Window.partitionBy("folder"))
-    filled = (
-        cells(records)
-        .groupBy("folder", "column_name")
-        .agg(
-            F.count("field").alias("filled_rows"),
-            F.count_if(~header & (F.col("column_position") == 1)).alias("first_cells"),
-        )
-        .withColumn("null_rows", lines - F.col("filled_rows"))
-    )
-    return named.join(filled, ["folder", "column_name"]).select(
+    return columns.join(folders, "folder").select(
         "folder",
         "column_name",
         F.col("first.file_path").alias("first_file"),
         F.col("first.modification_date").alias("first_seen"),
         "file_count",
         "filled_rows",
-        "null_rows",
+        (F.col("all_rows") - F.col("filled_rows")).alias("null_rows"),
     )
 
 
-def type_changes(records: DataFrame, folders: Sequence[str]) -> DataFrame:
+def type_changes(log: DataFrame) -> DataFrame:
     """One row each time that a file, in order of delivery, gives a column a first or wider type.
 
     Only the first file with each type can cause a change, so at most four files per column are
     ever put in order.
     """
-    types = F.lit(list(WIDENING_ORDER))
     before = (
         Window.partitionBy("folder", "column_name")
         .orderBy("first")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        cells(_in_folders(records, folders))
-        .dropna(subset="field")
-        .groupBy("folder", "column_name", *_ARRIVAL)
-        .agg(storable_type(inferred_type("field")).alias("new_type"))
-        .groupBy("folder", "column_name", "new_type")
+        log.dropna(subset="needed_type")
+        .groupBy("folder", "column_name", F.col("needed_type").alias("new_type"))
         .agg(F.min(F.struct(*_ARRIVAL)).alias("first"))
-        .withColumn("width", F.array_position(types, F.col("new_type")).cast("int"))
+        .withColumn("width", type_width("new_type"))
         .withColumn("old_width", F.coalesce(F.max("width").over(before), F.lit(0)))
         .where(F.col("width") > F.col("old_width"))
         .select(
             F.col("folder").alias("feed"),
             "column_name",
-            F.get(types, F.col("old_width") - 1).alias("old_type"),
+            F.get(F.lit(list(WIDENING_ORDER)), F.col("old_width") - 1).alias("old_type"),
             "new_type",
             "first.file_path",
             "first.modification_date",
@@ -84,18 +64,10 @@ def type_changes(records: DataFrame, folders: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_folders(records: DataFrame, folders: Sequence[str]) -> DataFrame:
-    return records.withColumn("folder", folder_of("file_path", folders)).dropna(subset="folder")
-
-
 def without_known_types(group: FeedGroup) -> FeedGroup:
     """The same landing folders, loaded into tables that infer and widen every column."""
     feeds = tuple(
-        replace(
-            feed,
-            table=replace(feed.table, name=f"{feed.table.name}_inferred", columns=LINEAGE_COLUMNS),
-        )
-        for feed in group.feeds
+        replace(feed, table=replace(feed.table, columns=LINEAGE_COLUMNS)) for feed in group.feeds
     )
     return replace(group, csv=replace(group.csv, known_types={}), feeds=feeds)
 
@@ -104,13 +76,14 @@ def plant_schema_evolution(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Load the plant files with all their columns, and report when each came and how full it is."""
-    load_archive(spark, data_dir, PLANT_FILES, location)
-    return column_history(read_records(spark, data_dir, PLANT_FILES), PLANT_FILES.folders)
+    bronze = load_archive(spark, data_dir, PLANT_FILES, location)
+    return column_history(PLANT_FILES.column_log(spark, bronze).read())
 
 
 def yearly_type_widening(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Load the yearly files with each column in its widest type, and log every change of type."""
-    load_archive(spark, data_dir, without_known_types(YEARLY_FILES), location)
-    return type_changes(read_records(spark, data_dir, YEARLY_FILES), YEARLY_FILES.folders)
+    group = without_known_types(YEARLY_FILES)
+    bronze = load_archive(spark, data_dir, group, location, layer="bronze_inferred")
+    return type_changes(group.column_log(spark, bronze).read())

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.fields import inferred_type
-from wattledger.operators.frames import union_all
+from wattledger.operators.frames import computed_once, union_all
 from wattledger.plans.landing.bronze import PLANT_FILES, YEARLY_FILES, read_archive
-from wattledger.sources.csv_records import CsvFormat, archived_records, cells
+from wattledger.sources.csv_records import CsvFormat, archived_records, column_profiles, with_values
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import publish
 from wattledger.streaming.ingest import FeedGroup
@@ -29,23 +28,17 @@ def read_records(spark: SparkSession, data_dir: str, group: FeedGroup) -> DataFr
 
 def file_column_types(records: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that fits all its values, and their number."""
-    return (
-        cells(records, repeats=True)
-        .groupBy("file_path", "column_position", "column_name")
-        .agg(
-            F.coalesce(inferred_type("field"), F.lit("string")).alias("inferred_type"),
-            F.count("field").alias("filled_fields"),
-        )
+    inferred = F.coalesce("inferred_type", F.lit("string")).alias("inferred_type")
+    return column_profiles(records).select(
+        "file_path", "column_position", "column_name", inferred, "filled_fields"
     )
 
 
 def malformed_lines(records: DataFrame, csv: CsvFormat) -> DataFrame:
     """The data lines with too few or too many fields or an unreadable value, and which it is."""
-    return (
-        records.where(~F.col("is_header"))
-        .select("file_path", "line_number", csv.line_problem().alias("problem"), "raw_line")
-        .dropna(subset="problem")
-    )
+    checked = with_values(records.where(~F.col("is_header")), csv.known_types)
+    lines = checked.select("file_path", "line_number", "problem", "raw_line")
+    return computed_once(lines, ["problem"]).dropna(subset="problem")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import NEGLIGIBLE
+from wattledger.functions.times import HOURS_PER_DAY
 from wattledger.plans.output.current import read_current
 from wattledger.plans.output.periods import hourly_profiles
 from wattledger.plans.plants.readings import REAL
 from wattledger.session import cached, materialize
 
-HOURS_PER_DAY = 24
-
 _PLANTS_PER_TASK = 200_000
 _MAX_ITERATIONS = 200
 _SEED = 7

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import month_start
+from wattledger.operators.latest import latest_per_key
 from wattledger.plans.output.current import PRECEDENCE
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import REAL, stream_readings, usable
 from wattledger.session import cached
 from wattledger.sources.specs import TableSpec, by_month
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.runs import batch_progress, has_batch, run_into_table
-from wattledger.streaming.sinks import append_distinct_stream, overwrite_keys, upsert
+from wattledger.sources.tables import Progress, StoredTable
+from wattledger.streaming.runs import has_batch, run_into_table
+from wattledger.streaming.sinks import append_distinct_stream, upsert
 
 _PLANT_MONTH = ["plant_name", "month_start"]
 
@@ -38,7 +39,7 @@ MONTHLY_ENERGY = TableSpec(
 )
 
 _METERED_HOURS = TableSpec(
-    name="_hours",
+    name="hours",
     layer="silver",
     comment="The current reading of each plant-hour, which a correction has to beat.",
     columns="""
@@ -50,30 +51,35 @@ _METERED_HOURS = TableSpec(
 )
 
 
+def monthly_energy(hours: DataFrame) -> DataFrame:
+    """From one ``value`` per plant-hour: each plant-month's number of hours, energy and mean."""
+    return hours.groupBy(*_plant_month()).agg(
+        F.count("*").alias("hour_count"),
+        F.sum("value").alias("real_mwh"),
+        F.avg("value").alias("avg_real"),
+    )
+
+
+def _plant_month() -> list[Column]:
+    return [F.col("plant_name"), month_start("value_date").alias("month_start")]
+
+
 def track_monthly_energy(readings: DataFrame, table: StoredTable) -> None:
-    """Keep each plant's monthly energy current, summing up only the plant-months a batch touches.
+    """Keep each plant's monthly energy current, upserting only the plant-months a batch touches.
 
     The sums are taken afresh from the current hours, so corrections leave no residue behind.
     """
     hours = StoredTable(table.spark, _METERED_HOURS, table.path)
-    month = month_start("value_date").alias("month_start")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if not has_batch(hours, batch_id):
-            upsert(hours, batch, PRECEDENCE, batch_progress(batch_id))
-        with cached(batch.select("plant_name", month).distinct()) as touched:
-            totals = (
-                hours.read(table.partitions_of(touched))
-                .groupBy("plant_name", month)
-                .agg(
-                    F.count("*").alias("hour_count"),
-                    F.sum("value").alias("real_mwh"),
-                    F.avg("value").alias("avg_real"),
-                )
-                .join(touched, _PLANT_MONTH)
-            )
-            with cached(totals):
-                overwrite_keys(table, totals, batch_progress(batch_id))
+
+    def write_batch(batch: DataFrame, progress: Progress) -> None:
+        if not has_batch(hours, progress):
+            upsert(hours, latest_per_key(batch, PLANT_HOUR, PRECEDENCE), progress, PRECEDENCE)
+        if not table.has_files():
+            table.replace(monthly_energy(hours.read()), progress)
+            return
+        with cached(batch.select(*_plant_month()).distinct()) as touched:
+            totals = monthly_energy(hours.read(table.partitions_of(touched)))
+            upsert(table, totals.join(touched, _PLANT_MONTH), progress)
 
     run_into_table(usable(readings).select(*PLANT_HOUR, *PRECEDENCE), table, write_batch)
 

@@ -15,8 +15,8 @@ from wattledger.plans.output.current import PRECEDENCE
 from wattledger.plans.plants.readings import FEEDS, REAL, stream_readings, usable
 from wattledger.session import cached
 from wattledger.sources.specs import TableSpec
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.runs import batch_progress, run_into_table
+from wattledger.sources.tables import Progress, StoredTable
+from wattledger.streaming.runs import run_into_table
 from wattledger.streaming.sinks import aggregate_stream
 
 FEED_HEALTH = TableSpec(
@@ -74,11 +74,11 @@ def track_status(readings: DataFrame, table: StoredTable, silent_after_hours: in
     One plant's reading can make any other plant silent, so every batch restates all plants.
     """
 
-    def write_batch(activity: DataFrame, batch_id: int) -> None:
+    def write_batch(activity: DataFrame, progress: Progress) -> None:
         with cached(activity):
             newest = activity.agg(F.max("last_hour")).scalar()
             silent = add_hours("last_hour", silent_after_hours) < newest
-            table.replace(activity.withColumn("silent", silent), batch_progress(batch_id))
+            table.replace(activity.withColumn("silent", silent), progress)
 
     run_into_table(plant_activity(readings), table, write_batch, "complete")
 

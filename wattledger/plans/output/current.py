@@ -24,7 +24,11 @@ from wattledger.plans.plants.readings import (
 from wattledger.sources.specs import TableSpec, by_month
 from wattledger.sources.tables import publish
 
-VALUE_COLUMNS = {REAL: "real_value", COORDINATED: "coordinated_value", REDUCTIONS: "reduction_value"}
+VALUE_COLUMNS = {
+    REAL: "real_value",
+    COORDINATED: "coordinated_value",
+    REDUCTIONS: "reduction_value",
+}
 
 # Among a feed's readings of one plant-hour, the greatest in these columns is the current one.
 PRECEDENCE = ["modification_date", "record_source", "value", "resource"]

@@ -33,7 +33,9 @@ def curtailment_totals(hours: DataFrame) -> DataFrame:
     share = F.when(possible > NEGLIGIBLE, 100 * F.col("reduced_mwh") / possible)
     return (
         plant_months.rollup(*levels)
-        .agg(grain.alias("grain"), F.sum("real").alias("real_mwh"), F.sum("cut").alias("reduced_mwh"))
+        .agg(
+            grain.alias("grain"), F.sum("real").alias("real_mwh"), F.sum("cut").alias("reduced_mwh")
+        )
         .select("grain", *levels, "real_mwh", "reduced_mwh", share.alias("curtailed_percentage"))
     )
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import sum_or_zero
 from wattledger.functions.times import add_hours, day_of
+from wattledger.operators.sequences import hour_block, with_previous_by_block
 from wattledger.plans.output.current import read_current
 from wattledger.plans.plants.averages import average_columns
 from wattledger.plans.plants.readings import REAL
@@ -56,10 +57,12 @@ def fleet_balance(hours: DataFrame) -> DataFrame:
         sum_or_zero("reduction_value").alias("reduced_mwh"),
         sum_or_zero(F.col("real_value") - F.col("coordinated_value")).alias("imbalance_mwh"),
     )
-    in_time = Window.partitionBy("resource").orderBy("value_date")
-    follows = F.lag("value_date").over(in_time) == add_hours("value_date", -1)
-    ramp = F.when(follows, F.col("real_mwh") - F.lag("real_mwh").over(in_time))
-    return totals.withColumn("ramp_mwh", ramp)
+    linked = with_previous_by_block(
+        totals, ["resource"], ["value_date"], ["value_date", "real_mwh"], hour_block("value_date")
+    )
+    follows = F.col("previous_value_date") == add_hours("value_date", -1)
+    ramp = F.when(follows, F.col("real_mwh") - F.col("previous_real_mwh"))
+    return linked.select(*totals.columns, ramp.alias("ramp_mwh"))
 
 
 def calendar_day_measure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,8 @@ def clipped_outliers(metered: DataFrame, deviations: float, max_passes: int) ->
     group = Window.partitionBy("plant_name", "hour_of_day")
     removed_in = F.col("removed_in_round")
     remaining = F.when(removed_in.isNull(), F.col("real_value"))
-    reach = deviations * F.stddev_pop(remaining).over(group) + NEGLIGIBLE
-    too_far = F.abs(remaining - F.avg(remaining).over(group)) > reach
+    mean, spread = F.avg(remaining).over(group), F.stddev_pop(remaining).over(group)
+    too_far = (spread > 0) & (F.abs(remaining - mean) > deviations * spread + NEGLIGIBLE)
 
     rows = metered.select(*PLANT_HOUR, "real_value").withColumns(
         {"hour_of_day": F.hour("value_date"), "removed_in_round": F.lit(None).cast("int")}

@@ -12,22 +12,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators.frames import computed_once
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.sequences import row_distance
 from wattledger.plans.plants.readings import (
     COORDINATED,
     DEFAULT_RUN_TIME,
+    RAW_TABLES,
     READING_COLUMNS,
     READING_RULES,
     REAL,
     REDUCTIONS,
-    read_readings,
-    stream_readings,
+    admitted,
+    identify,
+    parse_rows,
+    read_raw,
+    reading_outcomes,
 )
+from wattledger.session import materialize
 from wattledger.sources.specs import TableSpec, by_month
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.sinks import upsert_stream
+from wattledger.sources.tables import Progress, StoredTable
+from wattledger.streaming.runs import run_into_table
+from wattledger.streaming.sinks import upsert, with_outcomes
 
 PER_FILE_AND_HOUR = ("hash_key", "plant_name", "record_source", "value_date")
 PER_SPELLING = ("hash_key",)
@@ -44,6 +49,10 @@ class Hub:
     feed: str
     key: Sequence[str]
 
+    def __post_init__(self) -> None:
+        if "hash_key" not in self.key:
+            raise ValueError(f"The key of {self.name} must include hash_key.")
+
     @property
     def order(self) -> list[str]:
         return [column for column in DELIVERY_ORDER if column not in self.key]
@@ -60,15 +69,24 @@ class Hub:
             rules=READING_RULES,
         )
 
-    def of(self, readings: DataFrame) -> DataFrame:
-        """What the hub would hold after these readings, computed in one batch and not stored."""
-        named = computed_once(readings, ["plant_name", "value_date"]).dropna(subset="plant_name")
-        return latest_per_key(named, self.key, self.order)
+    def of(self, raw: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+        """What the hub would hold after these raw rows, computed in one batch and not stored.
+
+        The hash and the name follow from the spelling, so only the spelling is shuffled.
+        """
+        key = ["nombre", *(name for name in self.key if name not in ("hash_key", "plant_name"))]
+        winners = latest_per_key(parse_rows(raw, self.feed), key, self.order)
+        return admitted(identify(winners, run_time))
+
+    def update(self, raw: DataFrame, location: str | None, run_time: datetime) -> StoredTable:
+        """Upsert what is new in a stream of raw rows into the stored hub."""
+        table = StoredTable(raw.sparkSession, self.table, location)
+
+        def write_batch(batch: DataFrame, progress: Progress) -> None:
+            counted = with_outcomes(progress, reading_outcomes(batch, run_time))
+            upsert(table, self.of(batch, run_time), counted, self.order)
 
-    def update(self, readings: DataFrame, location: str | None) -> StoredTable:
-        """Upsert what is new in a stream of readings into the stored hub."""
-        table = StoredTable(readings.sparkSession, self.table, location)
-        upsert_stream(readings, table, self.order)
+        run_into_table(raw, table, write_batch)
         return table
 
 
@@ -111,12 +129,12 @@ def silver_hub_coordinated(
 def _updated(
     hub: Hub, spark: SparkSession, data_dir: str, location: str | None, run_time: datetime
 ) -> DataFrame:
-    table = hub.update(stream_readings(spark, data_dir, hub.feed, run_time), location)
+    table = hub.update(RAW_TABLES[hub.feed].stream(spark, data_dir), location, run_time)
     return table.read().drop("modification_date")
 
 
 def reading_row_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of the plant hub, with its difference from the plant's previous one."""
     order = ["value_date", "record_source", "hash_key"]
-    hub = PLANT_HUB.of(read_readings(spark, data_dir, REAL)).select("plant_name", *order, "value")
-    return row_distance(hub, ["plant_name"], order, {"distance": "value"})
+    hub = PLANT_HUB.of(read_raw(spark, data_dir, REAL)).select("plant_name", *order, "value")
+    return row_distance(materialize(hub), ["plant_name"], order, {"distance": "value"})

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.keys import sha256_key
 from wattledger.functions.names import plant_name
+from wattledger.functions.times import EPOCH, moment
 from wattledger.operators.frames import union_all
-from wattledger.operators.joins import join_all
+from wattledger.operators.joins import full_join
 from wattledger.plans.plants.hubs import COORDINATED_HUB, PER_SPELLING, PLANT_HUB, REDUCTIONS_HUB
 from wattledger.plans.plants.readings import (
     COORDINATED,
@@ -20,7 +21,7 @@ from wattledger.plans.plants.readings import (
     RAW_TABLES,
     REAL,
     REDUCTIONS,
-    read_readings,
+    read_raw,
 )
 from wattledger.sources.specs import TableSpec, by_month
 from wattledger.sources.tables import publish
@@ -58,9 +59,10 @@ def link(
     Grouping the stacked names does the work of two full outer joins in one small shuffle.
     """
     hubs = {"plant_key": real, "reductions_key": reductions, "coordinated_key": coordinated}
-    stacked = union_all(hub.select("plant_name", F.lit(True).alias(key)) for key, hub in hubs.items())
+    names = (hub.select("plant_name", F.lit(True).alias(key)) for key, hub in hubs.items())
     return (
-        stacked.groupBy("plant_name")
+        union_all(names)
+        .groupBy("plant_name")
         .agg(*(F.when(F.bool_or(key), F.col("plant_name")).alias(key) for key in hubs))
         .withColumn("record_date", F.lit(run_date))
         .withColumn("hash_key", sha256_key(*sorted(hubs), separator="||"))
@@ -78,18 +80,26 @@ def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) ->
     multiply, and the result needs no pass to remove repeats.
     """
 
-    def values(hub: DataFrame, name: str, value: str) -> DataFrame:
+    def values(hub: DataFrame, name: str, value: str, number: int) -> DataFrame:
+        # Join keys cannot be null. Rows without an hour are kept apart by their hub's number.
+        keys = {
+            "undated_in": F.when(F.col("value_date").isNull(), number).otherwise(0),
+            "value_date": F.coalesce("value_date", moment(EPOCH)),
+        }
         distinct = hub.select(*PLANT_HOUR, F.col("value").alias(value)).distinct()
-        return distinct.withColumn(name, F.col("plant_name"))
-
-    sides = [
-        values(real, "real_name", "plant_value"),
-        values(reductions, "reduction_name", "reduction_value"),
-        values(coordinated, "coordinated_name", "coordinated_value"),
-    ]
-    combined = join_all(sides, PLANT_HOUR, "full")
+        return distinct.withColumns({**keys, name: F.lit(True)})
+
+    combined = full_join(
+        values(real, "real_name", "plant_value", 1),
+        [
+            values(reductions, "reduction_name", "reduction_value", 2),
+            values(coordinated, "coordinated_name", "coordinated_value", 3),
+        ],
+        [*PLANT_HOUR, "undated_in"],
+    )
     names = ["real_name", "reduction_name", "coordinated_name"]
-    hour = F.col("value_date")
+    combined = combined.withColumns({n: F.when(F.col(n), F.col("plant_name")) for n in names})
+    hour = F.when(F.col("undated_in") == 0, F.col("value_date"))
     return combined.select(
         sha256_key(*names).alias("hash_measure_key"),
         F.when(hour.isNotNull(), sha256_key(*names, hour)).alias("diff_key"),
@@ -106,7 +116,7 @@ def read_satellite(
 ) -> DataFrame:
     """The satellite of the raw tables, with the coordinated hub kept per ``coordinated_key``."""
     hubs = (PLANT_HUB, REDUCTIONS_HUB, replace(COORDINATED_HUB, key=coordinated_key))
-    return satellite(*(hub.of(read_readings(spark, data_dir, hub.feed)) for hub in hubs))
+    return satellite(*(hub.of(read_raw(spark, data_dir, hub.feed)) for hub in hubs))
 
 
 def silver_link_measure(

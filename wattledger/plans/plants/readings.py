@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from wattledger.functions.names import plant_name
 from wattledger.functions.parsing import decimal_comma_number
 from wattledger.functions.times import at_hour, hour_start, leading_hour, moment
+from wattledger.operators.expectations import keep_passing, rule_outcomes
 from wattledger.operators.frames import computed_once, union_labelled
 from wattledger.sources.datasets import LINEAGE_COLUMNS, Dataset
 from wattledger.sources.specs import TableSpec
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.sinks import append_stream
+from wattledger.sources.tables import Progress, StoredTable
+from wattledger.streaming.runs import run_into_table
+from wattledger.streaming.sinks import with_outcomes
 
 # Metered output, the day-ahead plan, and output cut on the grid's order.
 REAL, COORDINATED, REDUCTIONS = FEEDS = ("real", "coordinated", "reductions")
@@ -58,19 +60,10 @@ def reading_hour(feed: str) -> Column:
     return at_hour("fecha", leading_hour("hora")) if feed == REAL else hour_start("fecha")
 
 
-def identity_columns(run_time: datetime = DEFAULT_RUN_TIME) -> dict[str, Column]:
-    """The columns that the quality rules test. They follow from ``nombre`` and the run time."""
-    return {
-        "hash_key": F.sha2("nombre", 256),
-        "plant_name": plant_name("nombre"),
-        "load_date": moment(run_time),
-    }
-
-
-def clean_readings(raw: DataFrame, feed: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """One reading per raw row of a feed, as a batch or a stream. What cannot be read is null."""
+def parse_rows(raw: DataFrame, feed: str) -> DataFrame:
+    """Read the hour and the number of each raw row of a feed. What cannot be read is null."""
     return raw.select(
-        *(column.alias(name) for name, column in identity_columns(run_time).items()),
+        "nombre",
         reading_hour(feed).alias("value_date"),
         decimal_comma_number("valor").alias("value"),
         F.col("file_path").alias("record_source"),
@@ -79,6 +72,32 @@ def clean_readings(raw: DataFrame, feed: str, run_time: datetime = DEFAULT_RUN_T
     )
 
 
+def identify(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Put the columns that the quality rules test in the place of the spelling ``nombre``."""
+    identity = {
+        "hash_key": F.sha2("nombre", 256),
+        "plant_name": plant_name("nombre"),
+        "load_date": moment(run_time),
+    }
+    return rows.withColumns(identity).drop("nombre")
+
+
+def clean_readings(raw: DataFrame, feed: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """One reading per raw row of a feed, as a batch or a stream, before any rule."""
+    return identify(parse_rows(raw, feed), run_time)
+
+
+def admitted(readings: DataFrame) -> DataFrame:
+    """The readings that pass the quality rules."""
+    return keep_passing(computed_once(readings, ["hash_key", "plant_name"]), READING_RULES)
+
+
+def reading_outcomes(raw: DataFrame, run_time: datetime) -> DataFrame:
+    """The outcomes of the quality rules on raw rows, tested once per spelling."""
+    spellings = identify(raw.groupBy("nombre").count(), run_time)
+    return rule_outcomes(spellings, READING_RULES, weight=F.col("count"))
+
+
 def usable(readings: DataFrame, needed: Sequence[str] = ("value_date", "value")) -> DataFrame:
     """The readings that have a plant name and the ``needed`` columns."""
     columns = ["plant_name", *needed]
@@ -114,7 +133,12 @@ def plant_readings(
 
     Rows that fail a rule are dropped and counted. Unreadable hours and numbers stay, as nulls.
     """
-    streams = {feed: stream_readings(spark, data_dir, feed, run_time) for feed in FEEDS}
     table = StoredTable(spark, READINGS, location)
-    append_stream(union_labelled(streams, "feed"), table)
+
+    def write_batch(batch: DataFrame, progress: Progress) -> None:
+        counted = with_outcomes(progress, reading_outcomes(batch, run_time))
+        table.append(admitted(identify(batch, run_time)), counted)
+
+    streams = {feed: parse_rows(RAW_TABLES[feed].stream(spark, data_dir), feed) for feed in FEEDS}
+    run_into_table(union_labelled(streams, "feed"), table, write_batch)
     return table.read()

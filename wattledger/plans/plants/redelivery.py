@@ -1,6 +1,6 @@
 """A plant hub in which a file that is sent again replaces all rows of its earlier versions.
 
-A delivery is all readings with one ``record_source`` and ``modification_date``.
+A delivery is all raw rows with one ``file_path`` and ``modification_date``.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.plans.plants.hubs import PLANT_HUB
-from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, REAL, read_readings
-from wattledger.session import cached
+from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, REAL, read_raw
+from wattledger.session import cached, materialize
+from wattledger.sources.datasets import LINEAGE_COLUMNS
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import StoredTable
 from wattledger.streaming.sinks import upsert
 
-_DELIVERY = ["record_source", "modification_date"]
+_DELIVERY = ["file_path", "modification_date"]
 
 FILE_HUB = replace(
     PLANT_HUB.table,
@@ -27,32 +28,36 @@ FILE_HUB = replace(
 )
 
 _LATEST_DELIVERIES = TableSpec(
-    name="_deliveries",
+    name="deliveries",
     layer="silver",
     comment="The latest delivery of each file, also where it left no row in the hub.",
-    columns="record_source string, modification_date timestamp_ntz",
-    primary_key=("record_source",),
+    columns=LINEAGE_COLUMNS,
+    primary_key=("file_path",),
 )
 
 
-def apply_deliveries(hub: StoredTable, readings: DataFrame) -> None:
-    """Merge deliveries into the hub, inserting, updating and deleting rows of their files.
+def apply_deliveries(hub: StoredTable, raw: DataFrame, run_time: datetime) -> None:
+    """Merge whole deliveries into the hub, inserting, updating and deleting rows of their files.
 
     The order of deliveries does not matter, and applying one again changes nothing, so a call that
     was interrupted is simply repeated. Only months that hold rows of these files are rewritten.
     """
     ledger = StoredTable(hub.spark, _LATEST_DELIVERIES, hub.path)
-    with cached(readings.select(*_DELIVERY).distinct()) as deliveries:
-        upsert(ledger, deliveries, ["modification_date"])
-        months = None
-        if hub.snapshot().parts:
-            affected = hub.read().join(deliveries, "record_source", "left_semi")
-            months = hub.partitions_of(affected.unionByName(readings))
-        stored = hub.read(months)
-        other_files = stored.join(deliveries, "record_source", "left_anti")
-        candidates = stored.join(deliveries, "record_source", "left_semi").unionByName(readings)
-        latest = PLANT_HUB.of(candidates.join(ledger.read(), _DELIVERY, "left_semi"))
-        hub.replace(other_files.unionByName(latest), partitions=months)
+    newest = F.max("modification_date").alias("modification_date")
+    offered = materialize(raw.groupBy("file_path").agg(newest))
+    upsert(ledger, offered, order=["modification_date"])
+    accepted = offered.join(ledger.read(), _DELIVERY, "left_semi")
+    fresh = PLANT_HUB.of(raw.join(accepted, _DELIVERY, "left_semi"), run_time)
+    if not hub.has_files():
+        hub.replace(fresh)
+        return
+
+    files = accepted.select(F.col("file_path").alias("record_source"))
+    with cached(fresh):
+        outdated = hub.read().join(files, "record_source", "left_semi")
+        months = hub.partitions_of(outdated.unionByName(fresh))
+        other_files = hub.read(months).join(files, "record_source", "left_anti")
+        hub.replace(other_files.unionByName(fresh), partitions=months)
 
 
 def redelivered_file_replace(
@@ -62,10 +67,10 @@ def redelivered_file_replace(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Store each file's first delivery as a hub, then merge the later ones as full replacements."""
-    readings = read_readings(spark, data_dir, REAL, run_time)
+    raw = read_raw(spark, data_dir, REAL)
     earliest = F.min("modification_date").alias("modification_date")
+    first = materialize(raw.groupBy("file_path").agg(earliest))
     hub = StoredTable(spark, FILE_HUB, location)
-    with cached(readings.groupBy("record_source").agg(earliest)) as first:
-        apply_deliveries(hub, readings.join(first, _DELIVERY, "left_semi"))
-        apply_deliveries(hub, readings.join(first, _DELIVERY, "left_anti"))
+    apply_deliveries(hub, raw.join(first, _DELIVERY, "left_semi"), run_time)
+    apply_deliveries(hub, raw.join(first, _DELIVERY, "left_anti"), run_time)
     return hub.read().drop("modification_date")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.keys import sha1_key
 from wattledger.functions.names import reduced_name
-from wattledger.operators.expectations import keep_passing
+from wattledger.operators.expectations import keep_passing, rule_outcomes
 from wattledger.operators.frames import computed_once, union_all
 from wattledger.plans.yearly.feeds import stream_feeds
+from wattledger.session import cached
 from wattledger.sources.specs import TableSpec
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.sinks import upsert_stream
+from wattledger.sources.tables import Progress, StoredTable
+from wattledger.streaming.runs import run_into_table
+from wattledger.streaming.sinks import upsert, with_outcomes
 
 # The quality rule for reduced names. A null name fails it, too.
 ENTITY_RULES = {"valid_values": "NOT entity RLIKE '[0-9]'"}
@@ -58,7 +60,13 @@ def update_dimension(streams: Mapping[str, DataFrame], location: str | None) ->
     """Upsert the entities that are new in the streams into the stored dimension."""
     entities = raw_entities(streams)
     table = StoredTable(entities.sparkSession, DIMENSION, location)
-    upsert_stream(entities, table, ["entity"], prepare=keyed_entities)
+
+    def write_batch(batch: DataFrame, progress: Progress) -> None:
+        with cached(keyed_entities(batch)) as names:
+            counted = with_outcomes(progress, rule_outcomes(names, ENTITY_RULES))
+            upsert(table, keep_passing(names, ENTITY_RULES), counted)
+
+    run_into_table(entities, table, write_batch)
     return table
 
 

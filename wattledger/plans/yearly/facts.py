@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.functions.keys import sha1_key
 from wattledger.operators.expectations import keep_passing
+from wattledger.operators.frames import union_labelled
 from wattledger.operators.joins import join_all
 from wattledger.plans.yearly.dimension import DIMENSION, in_dimension
 from wattledger.plans.yearly.feeds import (
@@ -36,6 +40,16 @@ ENTITY_YEAR = ["entity", "year"]
 YEAR_RULES = {"valid_year": f"year < {YEAR_LIMIT}"}
 
 
+def rows_per_entity_year(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per entity of the dimension and non-null year, each feed's number of rows under its name."""
+    keys = union_labelled({feed: rows.select(*ENTITY_YEAR) for feed, rows in feeds.items()}, "feed")
+    return (
+        in_dimension(keys.where(F.col("year").isNotNull()))
+        .groupBy(*ENTITY_YEAR)
+        .agg(*(F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds))
+    )
+
+
 @dataclass(frozen=True)
 class Fact:
     """The fact about ``subject`` that has one row per match of a row from each of ``feeds``."""
@@ -66,6 +80,15 @@ class Fact:
         matches = self._keyed(join_all(list(self._sides(feeds).values()), ENTITY_YEAR))
         return self.table.conform(keep_passing(matches, self.table.rules))
 
+    def match_counts(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
+        """Per matched entity-year, before the rules: its keys and its number of ``matches``.
+
+        The matches are counted by multiplying the feeds' rows, not formed.
+        """
+        counts = rows_per_entity_year({feed: feeds[feed] for feed in self.feeds})
+        counts = counts.withColumn("matches", reduce(mul, map(F.col, self.feeds)))
+        return self._keyed(counts.where(F.col("matches") > 0))
+
     def update(self, streams: Mapping[str, DataFrame], location: str | None) -> StoredTable:
         """Append the matches that the new rows of the streams complete to the stored fact."""
         table = StoredTable(streams[self.feeds[0]].sparkSession, self.table, location)

@@ -10,14 +10,14 @@ fields, and ``is_header``, which is true for the first record of a file.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.fields import field_at, split_fields
+from wattledger.functions.fields import common_type, field_at, split_fields, type_rank
 from wattledger.functions.parsing import parse_as
 from wattledger.operators.frames import computed_once
 from wattledger.session import cached
@@ -33,37 +33,51 @@ class CsvFormat:
     separator: str
     known_types: Mapping[str, str]
 
-    def line_problem(self) -> Column:
-        """Why a record does not fit its header or the known types, or null if it does."""
-        unreadable = F.lit(False)
-        for name, type_name in self.known_types.items():
-            if type_name != "string":
-                field = named_field(name)
-                unreadable |= field.isNotNull() & parse_as(field, type_name).isNull()
-        return (
-            F.when(F.size("fields") < F.size("header"), "too_few_fields")
-            .when(F.size("fields") > F.size("header"), "too_many_fields")
-            .when(unreadable, "bad_type")
-        )
 
+def with_values(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add ``values``, a struct of the named fields read as their types, and ``problem``.
 
-def named_field(name: str) -> Column:
-    """A record's field under the header ``name``, or null if it is empty or absent."""
-    return field_at("fields", F.array_position("header", name))
+    A value is null if its field is empty, absent or unreadable. Of a name that a header repeats,
+    the first field counts. ``problem`` says why a record does not fit, and is null if it does.
+    """
+    texts, values, unreadable = {}, {}, F.lit(False)
+    for number, (name, type_name) in enumerate(types.items()):
+        text, value = f"_text_{number}", f"_value_{number}"
+        texts[text] = field_at("fields", F.array_position("header", name))
+        values[value] = parse_as(text, type_name)
+        unreadable |= F.col(text).isNotNull() & F.col(value).isNull()
+    named = F.struct(*(F.col(value).alias(name) for value, name in zip(values, types, strict=True)))
+    problem = (
+        F.when(F.size("fields") < F.size("header"), "too_few_fields")
+        .when(F.size("fields") > F.size("header"), "too_many_fields")
+        .when(unreadable, "bad_type")
+    )
+    parsed = records.withColumns(texts).withColumns(values)
+    return parsed.select(*records.columns, named.alias("values"), problem.alias("problem"))
 
 
-def cells(records: DataFrame, repeats: bool = False) -> DataFrame:
-    """One row per record and header field, adding ``column_position``, ``column_name``, ``field``.
+def column_profiles(records: DataFrame, uninferred: Sequence[str] = ()) -> DataFrame:
+    """One row per file and header field, also for a file that has only its header.
 
-    ``field`` is null in a header record, so a file without data still shows its columns. Of a name
-    that a header repeats only the first is given, as in ``named_field``, unless ``repeats`` is set.
+    Gives the file's lineage, ``column_position`` from 1, ``column_name``, whether that name is
+    ``repeated`` from an earlier field, the file's ``data_lines``, the column's ``filled_fields``,
+    and their ``inferred_type``. That is null without any, and for the ``uninferred`` names.
     """
-    exploded = records.select("*", F.posexplode("header").alias("_index", "column_name"))
-    position = F.col("_index") + 1
-    if not repeats:
-        exploded = exploded.where(F.array_position("header", F.col("column_name")) == position)
-    field = F.when(~F.col("is_header"), field_at("fields", position))
-    return exploded.withColumns({"column_position": position, "field": field})
+    header, name, position = F.col("is_header"), F.col("column_name"), F.col("column_position")
+    field = F.when(~header, field_at("fields", position))
+    return (
+        records.select("*", F.posexplode("header").alias("_index", "column_name"))
+        .withColumn("column_position", F.col("_index") + 1)
+        .withColumn("field", field)
+        .withColumn("rank", F.when(~name.isin(*uninferred), type_rank("field")))
+        .groupBy("file_path", "modification_date", position, name)
+        .agg(
+            F.bool_or(header & (F.array_position("header", name) < position)).alias("repeated"),
+            F.count_if(~header).alias("data_lines"),
+            F.count("field").alias("filled_fields"),
+            common_type("rank").alias("inferred_type"),
+        )
+    )
 
 
 def archived_records(archive: DataFrame, separator: str) -> DataFrame:

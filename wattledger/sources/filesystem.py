@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -43,20 +44,19 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the files that match a glob pattern."""
+        matches = self._hadoop.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
-        with closing(self._hadoop.create(self._path(path), False)) as stream:
+        """Make a file appear with its whole text at once, failing if the path is taken."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}")
+        with closing(self._hadoop.create(draft, False)) as stream:
             stream.write(text.encode())
-
-    def rename_folder(self, source: str, target: str) -> None:
-        """Rename a folder in one step, failing if ``target`` is taken."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not rename {source} to {target}")
-        # If the target appeared in the meantime, Hadoop has moved the source into it.
-        if self.exists(f"{target}/{source.rpartition('/')[2]}"):
-            raise FileExistsError(target)
+        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+            raise FileExistsError(path)

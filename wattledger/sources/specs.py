@@ -19,6 +19,11 @@ WIDENING_ORDER = ("int", "bigint", "double", "string")
 # The partition of the rows that have no date.
 UNDATED = 0
 
+PARTITION_COLUMN = "part"
+
+# Up to this many tasks may each write a file of their own into every partition.
+_MAX_SCATTERED_WRITERS = 200
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -73,6 +78,21 @@ class TableSpec:
             selected += [quoted(name) for name in rows.columns if name.lower() not in self.types]
         return rows.select(*selected)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay the rows out for writing, adding ``PARTITION_COLUMN`` if the table has partitions."""
+        partitioning = [PARTITION_COLUMN] if self.partition_by else []
+        if partitioning:
+            rows = rows.withColumn(PARTITION_COLUMN, F.expr(self.partition_by))
+        if clustering := [name for name in self.cluster_by if name in rows.columns]:
+            order = [*partitioning, *clustering]
+            # The source partition as the last range column spreads a hot value over many files.
+            ranged = rows.repartitionByRange(*order, F.spark_partition_id())
+            return ranged.sortWithinPartitions(*order)
+        writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if partitioning and writers > _MAX_SCATTERED_WRITERS:
+            return rows.hint("rebalance", PARTITION_COLUMN)
+        return rows
+
 
 def by_month(column: str) -> str:
     """A ``partition_by`` expression that numbers the months of a date or timestamp as yyyymm."""

@@ -1,24 +1,22 @@
 """Parquet tables whose every write appears completely or not at all.
 
-A write goes to a staging folder, together with a small JSON note that lists the folders of which
-the table consists afterwards. Renaming the staging folder to the next version number publishes
-both at once::
+Overwriting a Parquet folder leaves half a table if the job stops. So each write goes to a new
+folder, and then adds a small JSON note that lists the folders of which the table now consists::
 
     silver_hub_plant/
-        v00000001/part=202412/  v00000001/part=202501/  v00000001/_snapshot.json
-        v00000002/part=202501/  v00000002/_snapshot.json
+        data/1-5f0c/part=202412/   data/1-5f0c/part=202501/   versions/00000001.json
+                                   data/2-a81e/part=202501/   versions/00000002.json
 
-Like Spark's streaming checkpoints, this needs a file system that renames folders atomically, and
-one writer per table at a time. Nothing is overwritten or deleted, so running readers are safe.
+Readers go by the newest note. No data is moved, overwritten or deleted, so this works on object
+stores too and never disturbs a running reader. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +24,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import quoted
 from wattledger.operators.frames import union_all
-from wattledger.session import new_workspace
+from wattledger.session import new_workspace, tuned
 from wattledger.sources.datasets import file_stream
 from wattledger.sources.filesystem import FileSystem
-from wattledger.sources.specs import TableSpec, widened
-
-_SNAPSHOT_FILE = "_snapshot.json"
-_PARTITION_COLUMN = "part"
+from wattledger.sources.specs import PARTITION_COLUMN, TableSpec, widened
 
 
 @dataclass(frozen=True)
@@ -40,12 +35,14 @@ class Progress:
     """What a write has consumed. It is published with the rows, so the two cannot disagree.
 
     Attributes:
-        positions: The last batch of a stream, or the version of a table, that the rows include.
+        batches: By the id of a stream, the last of its batches that the rows include.
+        sources: By the name of an input, the version of it that the rows were built from.
         passed: The number of rows that passed each quality rule.
         failed: The number of rows that failed each quality rule.
     """
 
-    positions: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+    sources: dict[str, int] = field(default_factory=dict)
     passed: dict[str, int] = field(default_factory=dict)
     failed: dict[str, int] = field(default_factory=dict)
 
@@ -56,7 +53,8 @@ class Progress:
             return {rule: first.get(rule, 0) + second.get(rule, 0) for rule in first | second}
 
         return Progress(
-            self.positions | later.positions,
+            self.batches | later.batches,
+            self.sources | later.sources,
             total(self.passed, later.passed),
             total(self.failed, later.failed),
         )
@@ -64,17 +62,17 @@ class Progress:
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of Parquet files, with the column types in which they were written."""
+    """The files that one write put into one partition, with the column types that they have."""
 
-    version: int
+    write: str
     partition: int | None
     types: dict[str, str] = field(compare=False)
 
     @property
     def folder(self) -> str:
         if self.partition is None:
-            return _version_folder(self.version)
-        return f"{_version_folder(self.version)}/{_PARTITION_COLUMN}={self.partition}"
+            return self.write
+        return f"{self.write}/{PARTITION_COLUMN}={self.partition}"
 
 
 @dataclass(frozen=True)
@@ -86,15 +84,13 @@ class Snapshot:
     parts: list[Part]
     progress: Progress
 
-    def folders_by_types(
-        self, partitions: Collection[int] | None = None
-    ) -> list[tuple[dict[str, str], list[str]]]:
-        """The folders of all or some partitions, in groups that can be read with one schema."""
-        groups = defaultdict(list)
-        for part in self.parts:
-            if partitions is None or part.partition in partitions:
-                groups[tuple(part.types.items())].append(part.folder)
-        return [(dict(types), folders) for types, folders in groups.items()]
+
+def folders_by_types(parts: Iterable[Part]) -> list[tuple[dict[str, str], list[str]]]:
+    """The parts' folders, in groups that can be read with one schema."""
+    groups = defaultdict(list)
+    for part in parts:
+        groups[tuple(part.types.items())].append(part.folder)
+    return [(dict(types), folders) for types, folders in groups.items()]
 
 
 class StoredTable:
@@ -104,41 +100,49 @@ class StoredTable:
         """Without a location, the table starts empty in a new part of the shared folder."""
         self.spark = spark
         self.spec = spec
-        self.location = (location or new_workspace(spark)).rstrip("/")
-        self.path = f"{self.location}/{spec.name}"
+        self.path = f"{(location or new_workspace(spark)).rstrip('/')}/{spec.name}"
+        self.data_path = f"{self.path}/data"
         self._files = FileSystem(spark, self.path)
 
     def version(self) -> int:
         """The number of writes published so far."""
-        names = self._files.names(self.path)
-        return max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), default=0)
+        newest = self._files.last_name(f"{self.path}/versions/[0-9]*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest snapshot, or that of an earlier version."""
         version = self.version() if version is None else version
         if version == 0:
             return Snapshot(0, self.spec.types, [], Progress())
-        path = f"{self.path}/{_version_folder(version)}/{_SNAPSHOT_FILE}"
-        note = json.loads(self._files.read_text(path))
+        note = json.loads(self._files.read_text(self._note_path(version)))
         parts = [Part(**part) for part in note["parts"]]
         return Snapshot(version, note["types"], parts, Progress(**note["progress"]))
 
+    def has_files(self) -> bool:
+        """Whether the table can hold any rows, told without running a job."""
+        return bool(self.snapshot().parts)
+
     def read(
         self, partitions: Collection[int] | None = None, version: int | None = None
     ) -> DataFrame:
         """All rows, or those of some partitions, in the table's current columns and types."""
         snapshot = self.snapshot(version)
-        frames = [
-            self.spark.read.schema(_ddl(types)).parquet(*(f"{self.path}/{one}" for one in folders))
-            for types, folders in snapshot.folders_by_types(partitions)
-        ]
-        frames = frames or [self.spark.range(0).where(F.lit(False)).select()]
-        return union_all(_in_types(rows, snapshot.types) for rows in frames)
+        parts = (one for one in snapshot.parts if partitions is None or one.partition in partitions)
+        return self._read(parts, snapshot.types)
+
+    def read_added_since(self, version: int) -> DataFrame:
+        """The rows that were written after ``version``."""
+        snapshot, earlier = self.snapshot(), set(self.snapshot(version).parts)
+        return self._read((part for part in snapshot.parts if part not in earlier), snapshot.types)
 
     def read_stream(self) -> DataFrame:
-        """The declared columns of all rows ever written; for tables that are only appended to."""
+        """For a table that is only appended to: the declared columns of its rows so far.
+
+        A query on this stream that starts from its checkpoint gets just the rows appended since.
+        """
+        published = ",".join(part.write for part in self.snapshot().parts) or "none"
         reader = file_stream(self.spark).schema(self.spec.schema)
-        return reader.option("recursiveFileLookup", True).parquet(f"{self.path}/v[0-9]*")
+        return reader.parquet(f"{self.data_path}/{{{published}}}", recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
         """The partitions into which the rows fall; ``None``, meaning all, without partitioning."""
@@ -151,17 +155,19 @@ class StoredTable:
         changed = set(self.snapshot().parts) ^ set(self.snapshot(version).parts)
         return {part.partition for part in changed}
 
-    def superseded_folders(self) -> list[str]:
-        """The version folders that the table no longer reads, for a retention policy to remove."""
-        snapshot = self.snapshot()
-        versions = {snapshot.version, *(part.version for part in snapshot.parts)}
-        unused = {_version_folder(old) for old in range(snapshot.version) if old not in versions}
-        return [f"{self.path}/{name}" for name in sorted(unused & {*self._files.names(self.path)})]
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and of unfinished writes, for a retention policy to remove."""
+        parts = self.snapshot().parts
+        folders = set(self._files.names(self.data_path)) - {part.write for part in parts}
+        for write in {part.write for part in parts if part.partition is not None}:
+            folders |= {Part(write, number, {}).folder for number in self._partitions_in(write)}
+        unused = folders - {part.folder for part in parts}
+        return [f"{self.data_path}/{folder}" for folder in sorted(unused)]
 
     def create(self) -> None:
         """Publish the table without rows, unless it exists."""
         if self.version() == 0:
-            self._publish(self._staging_folder(), Snapshot(1, self.spec.types, [], Progress()))
+            self._publish(Snapshot(1, self.spec.types, [], Progress()))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows to the table."""
@@ -174,7 +180,7 @@ class StoredTable:
         progress: Progress | None = None,
         partitions: Collection[int] | None = None,
     ) -> None:
-        """Replace all rows of the table, or only some partitions with the rows that fall in them."""
+        """Replace all rows of the table, or only some partitions by the rows that fall in them."""
         base = self.snapshot()
         kept = []
         if partitions is not None:
@@ -182,42 +188,39 @@ class StoredTable:
             rows = rows.where(F.expr(self.spec.partition_by).isin(*partitions))
         self._write(rows, base, kept, progress)
 
+    def _read(self, parts: Iterable[Part], types: dict[str, str]) -> DataFrame:
+        frames = []
+        for stored_types, folders in folders_by_types(parts):
+            paths = (f"{self.data_path}/{folder}" for folder in folders)
+            frames.append(self.spark.read.schema(_ddl(stored_types)).parquet(*paths))
+        frames = frames or [self.spark.range(0).where(F.lit(False)).select()]
+        return union_all(_in_types(rows, types) for rows in frames)
+
     def _write(
         self, rows: DataFrame, base: Snapshot, kept: list[Part], progress: Progress | None
     ) -> None:
         rows = self.spec.conform(rows)
         types = widened(base.types, dict(rows.dtypes))
-        version, staging = base.version + 1, self._staging_folder()
-        added = [
-            Part(version, partition, dict(rows.dtypes))
-            for partition in self._write_files(rows, staging)
-        ]
+        write = f"{base.version + 1}-{uuid.uuid4().hex}"
+        partitioning = [PARTITION_COLUMN] if self.spec.partition_by else []
+        with tuned(rows.sparkSession):
+            writer = self.spec.arrange(rows).write.partitionBy(partitioning)
+            writer.parquet(f"{self.data_path}/{write}")
+        filled = self._partitions_in(write) if partitioning else [None]
+        added = [Part(write, partition, dict(rows.dtypes)) for partition in filled]
         progress = base.progress.then(progress or Progress())
-        self._publish(staging, Snapshot(version, types, kept + added, progress))
-
-    def _write_files(self, rows: DataFrame, folder: str) -> list[int | None]:
-        """Write the rows in the declared layout, and tell which partitions they filled."""
-        partitioning = [_PARTITION_COLUMN] if self.spec.partition_by else []
-        if partitioning:
-            rows = rows.withColumn(_PARTITION_COLUMN, F.expr(self.spec.partition_by))
-        if clustering := [name for name in self.spec.cluster_by if name in rows.columns]:
-            order = [*partitioning, *clustering]
-            # The source partition as the last range column spreads a hot value over many files.
-            ranged = rows.repartitionByRange(*order, F.spark_partition_id())
-            rows = ranged.sortWithinPartitions(*order)
-        rows.write.parquet(folder, partitionBy=partitioning)
-        if not partitioning:
-            return [None]
-        names = (name.partition("=") for name in self._files.names(folder))
-        return sorted(int(value) for column, _, value in names if column == _PARTITION_COLUMN)
-
-    def _staging_folder(self) -> str:
-        return f"{self.path}/_staging-{uuid.uuid4().hex}"
-
-    def _publish(self, staging: str, snapshot: Snapshot) -> None:
+        self._publish(Snapshot(base.version + 1, types, kept + added, progress))
+
+    def _partitions_in(self, write: str) -> list[int]:
+        names = (name.partition("=") for name in self._files.names(f"{self.data_path}/{write}"))
+        return sorted(int(value) for column, _, value in names if column == PARTITION_COLUMN)
+
+    def _note_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:08d}.json"
+
+    def _publish(self, snapshot: Snapshot) -> None:
         note = {"table": asdict(self.spec), **asdict(snapshot)}
-        self._files.create_text(f"{staging}/{_SNAPSHOT_FILE}", json.dumps(note))
-        self._files.rename_folder(staging, f"{self.path}/{_version_folder(snapshot.version)}")
+        self._files.create_text(self._note_path(snapshot.version), json.dumps(note))
 
 
 def publish(rows: DataFrame, spec: TableSpec, location: str | None = None) -> DataFrame:
@@ -227,10 +230,6 @@ def publish(rows: DataFrame, spec: TableSpec, location: str | None = None) -> Da
     return table.read()
 
 
-def _version_folder(version: int) -> str:
-    return f"v{version:08d}"
-
-
 def _ddl(types: dict[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {type_name}" for name, type_name in types.items())
 

@@ -3,7 +3,7 @@
 Columns of a known type keep that type for good, so that the streams out of the tables never break.
 A value that does not fit becomes null, and its whole line is kept in ``rescued_line``. Every other
 column is added when a header first names it, with the type that its values need, and is widened
-when later values need more.
+when later values need more. A *column log* beside the tables records what each file brought.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.fields import inferred_type
-from wattledger.functions.parsing import parse_as
 from wattledger.session import cached, concurrently
-from wattledger.sources.csv_records import CsvFormat, cells, landed_records, named_field
+from wattledger.sources.csv_records import CsvFormat, column_profiles, landed_records, with_values
+from wattledger.sources.datasets import LINEAGE_COLUMNS
 from wattledger.sources.landing import folder_of, stream_landed_lines
 from wattledger.sources.specs import WIDENING_ORDER, TableSpec, widened
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.runs import batch_progress, has_batch, run_stream
+from wattledger.sources.tables import Progress, StoredTable
+from wattledger.streaming.runs import checkpoint_of, has_batch, run_stream
 
 
 @dataclass(frozen=True)
@@ -51,69 +50,92 @@ class FeedGroup:
         """The bronze tables by landing folder."""
         return {feed.folder: StoredTable(spark, feed.table, location) for feed in self.feeds}
 
+    def column_log(self, spark: SparkSession, location: str) -> StoredTable:
+        """The log of loaded columns. ``needed_type`` is null for known and for empty ones."""
+        spec = TableSpec(
+            name=f"_{self.name}_columns",
+            layer="bronze",
+            comment="Each column of each loaded file: how full it is, and the type that it needs.",
+            columns=f"""
+                folder string, {LINEAGE_COLUMNS}, column_name string, data_lines bigint,
+                filled_fields bigint, needed_type string
+            """,
+        )
+        return StoredTable(spark, spec, location)
+
 
 def ingest(spark: SparkSession, group: FeedGroup, landing_root: str, location: str) -> None:
     """Append the files that landed since the last call to the group's tables in ``location``."""
-    tables = group.tables(spark, location)
-
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        with landed_records(lines, landing_root, group.csv.separator) as landed:
-            with cached(landed.withColumn("folder", folder_of("file_path", tables))) as records:
-                types = _column_types(records, group.csv)
-                appends = [
-                    partial(_append, records, group.csv, feed, types[feed.folder], table, batch_id)
-                    for feed, table in zip(group.feeds, tables.values(), strict=True)
-                    if feed.folder in types and not has_batch(table, batch_id)
-                ]
-                concurrently(spark, *appends)
+    tables, log = group.tables(spark, location), group.column_log(spark, location)
+
+    def write_batch(lines: DataFrame, progress: Progress) -> None:
+        with (
+            landed_records(lines, landing_root, group.csv.separator) as records,
+            cached(_log_entries(records, group)) as entries,
+        ):
+            types = _column_types(entries, group.csv)
+            writes = [] if has_batch(log, progress) else [partial(log.append, entries, progress)]
+            writes += [
+                partial(_append, table, records, feed, types[feed.folder], progress)
+                for feed, table in zip(group.feeds, tables.values(), strict=True)
+                if feed.folder in types and not has_batch(table, progress)
+            ]
+            concurrently(spark, *writes)
 
     lines = stream_landed_lines(spark, landing_root, group.folders)
-    run_stream(lines, f"{location}/_checkpoint_{group.feeds[0].table.name}", write_batch)
+    run_stream(lines, checkpoint_of(log), write_batch)
     for table in tables.values():
         table.create()
 
 
-def _column_types(records: DataFrame, csv: CsvFormat) -> dict[str, dict[str, str]]:
-    """By folder, the columns that the headers name and the types in which to store them."""
-    unknown_field = F.when(~F.col("column_name").isin(*csv.known_types), F.col("field"))
-    found = (
-        cells(records)
-        .withColumn("field", unknown_field)
-        .where(F.col("is_header") | F.col("field").isNotNull())
-        .groupBy("folder", "column_name")
-        .agg(F.coalesce(storable_type(inferred_type("field")), F.lit(WIDENING_ORDER[0])))
+def type_width(type_name: str) -> Column:
+    """The place of a type's name in the order of widening, counted from 1."""
+    return F.array_position(F.lit(list(WIDENING_ORDER)), F.col(type_name)).cast("int")
+
+
+def _log_entries(records: DataFrame, group: FeedGroup) -> DataFrame:
+    """Dates and timestamps are stored as strings, since no number type widens into them."""
+    inferred = F.col("inferred_type")
+    storable = F.when(~inferred.isin(*WIDENING_ORDER), "string").otherwise(inferred)
+    return (
+        column_profiles(records, uninferred=list(group.csv.known_types))
+        .where(~F.col("repeated"))
+        .withColumns({"folder": folder_of("file_path", group.folders), "needed_type": storable})
     )
-    types = defaultdict(dict)
-    for folder, name, inferred in sorted(found.collect()):
-        types[folder][name] = csv.known_types.get(name, inferred)
-    return dict(types)
 
 
-def storable_type(type_name: Column) -> Column:
-    """The name of an inferred type, with dates and timestamps counted as strings."""
-    return F.when(~type_name.isin(*WIDENING_ORDER), "string").otherwise(type_name)
+def _column_types(entries: DataFrame, csv: CsvFormat) -> dict[str, dict[str, str]]:
+    """By folder, the columns that the headers name and the types in which to store them.
+
+    A column without any value starts with the narrowest type, from which it can still widen.
+    """
+    widest = F.coalesce(F.max(type_width("needed_type")), F.lit(1))
+    columns = entries.groupBy("folder", "column_name").agg(widest)
+    types = defaultdict(dict)
+    for folder, name, width in sorted(columns.collect()):
+        types[folder][name] = csv.known_types.get(name, WIDENING_ORDER[width - 1])
+    return dict(types)
 
 
 def _append(
+    table: StoredTable,
     records: DataFrame,
-    csv: CsvFormat,
     feed: Feed,
     needed: Mapping[str, str],
-    table: StoredTable,
-    batch_id: int,
+    progress: Progress,
 ) -> None:
+    """Append the feed's data records, whose headers name the columns ``needed``."""
     added = {
-        "file_path": F.col("file_path"),
-        "modification_date": F.col("modification_date"),
-        "rescued_line": F.when(csv.line_problem().isNotNull(), F.col("raw_line")),
+        **{name: F.col(name) for name in ("file_path", "modification_date", "line_number")},
+        "rescued_line": F.when(F.col("problem").isNotNull(), F.col("raw_line")),
         **{name: F.lit(value) for name, value in feed.constants.items()},
     }
     # A header field that is empty or clashes with an added column gets a trailing underscore.
-    headers = {f"{name}_" if name.rstrip("_") in ("", *added) else name: name for name in needed}
-    types = widened(table.snapshot().types, {name: needed[headers[name]] for name in headers})
-    parsed = {name: parse_as(named_field(headers[name]), types[name]) for name in headers}
-    rows = records.where((F.col("folder") == feed.folder) & ~F.col("is_header"))
-    table.append(
-        rows.select(*(value.alias(name) for name, value in (parsed | added).items())),
-        batch_progress(batch_id),
-    )
+    stored_as = {name: f"{name}_" if name.rstrip("_") in ("", *added) else name for name in needed}
+    types = widened(table.snapshot().types, {stored_as[name]: needed[name] for name in needed})
+
+    own = records.where(F.col("file_path").startswith(f"{feed.folder}/") & ~F.col("is_header"))
+    typed = with_values(own, {name: types[stored_as[name]] for name in needed})
+    absent = {name: F.lit(None) for name in table.spec.types}
+    columns = absent | {stored_as[name]: F.col("values")[name] for name in needed} | added
+    table.append(typed.select(*(value.alias(name) for name, value in columns.items())), progress)

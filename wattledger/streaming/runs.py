@@ -2,69 +2,73 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from wattledger.session import tuned
+from wattledger.sources.filesystem import FileSystem
 from wattledger.sources.tables import Progress, StoredTable
 
-_BATCH = "batch"
+# Takes the rows of a batch, and the progress to publish with each write of them.
+WriteBatch = Callable[[DataFrame, Progress], None]
 
 
 def run_stream(
-    stream: DataFrame,
-    checkpoint: str,
-    write_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    stream: DataFrame, checkpoint: str, write_batch: WriteBatch, output_mode: str = "append"
 ) -> None:
     """Pass everything that arrived since the last run through ``write_batch``, then stop.
 
-    After a failure the next run offers the unfinished batch again, under the same number.
+    After a failure the next run offers the unfinished batch again, with the same progress.
     """
-    query = (
+    files = FileSystem(stream.sparkSession, checkpoint)
+
+    def with_progress(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
+        write_batch(batch, Progress(batches={stream_id: batch_id}))
+
+    writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(with_progress)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with tuned(stream.sparkSession):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def run_into_table(
-    stream: DataFrame,
-    table: StoredTable,
-    write_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    stream: DataFrame, table: StoredTable, write_batch: WriteBatch, output_mode: str = "append"
 ) -> None:
     """Like ``run_stream``, for a stream that feeds one table and keeps its checkpoint there.
 
-    ``write_batch`` must publish ``batch_progress`` with its write to the table. It is not called
-    for a batch that the table holds already.
+    ``write_batch`` is not called for a batch that the table holds already.
     """
 
-    def write_once(batch: DataFrame, batch_id: int) -> None:
-        if not has_batch(table, batch_id):
-            write_batch(batch, batch_id)
+    def write_once(batch: DataFrame, progress: Progress) -> None:
+        if not has_batch(table, progress):
+            write_batch(batch, progress)
 
-    run_stream(stream, f"{table.path}/_checkpoint", write_once, output_mode)
+    run_stream(stream, checkpoint_of(table), write_once, output_mode)
     table.create()
 
 
-def batch_progress(batch_id: int) -> Progress:
-    """The mark that a write leaves to say that the table holds this batch."""
-    return Progress({_BATCH: batch_id})
+def checkpoint_of(table: StoredTable) -> str:
+    """Where the stream into the table remembers what it has read."""
+    return f"{table.path}/checkpoint"
 
 
-def has_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether the batch was written to the table before a stop."""
-    last = table.snapshot().progress.positions.get(_BATCH, -1)
-    if last > batch_id:
+def has_batch(table: StoredTable, progress: Progress) -> bool:
+    """Whether the batch with this progress was written to the table before a stop."""
+    stored = table.snapshot().progress.batches
+    if any(last > progress.batches.get(stream_id, -1) for stream_id, last in stored.items()):
         raise RuntimeError(
-            f"{table.path} holds batch {last}, but its stream is at batch {batch_id}: "
-            "the stream's checkpoint was lost or replaced."
+            f"{table.path} holds batches that its stream does not know of: the checkpoint was "
+            "lost or replaced, and going on would load rows twice."
         )
-    return last == batch_id
+    return stored == progress.batches

@@ -1,7 +1,7 @@
-"""Ways of writing a stream to a stored table: append, deduplicate, upsert and join.
+"""Ways of writing a stream's batches to a stored table: upsert, deduplicate, aggregate and join.
 
-Deliveries come weeks late and must still count, so no watermark could ever drop state. These sinks
-therefore keep what they must remember in Parquet rather than in a state store. There a batch reads
+Deliveries come weeks late and must still count, so no watermark could ever drop state. What grows
+with the rows is therefore remembered in Parquet rather than in a state store. There a batch reads
 only the partitions it touches, and adaptive execution can split a hot key.
 """
 
@@ -14,63 +14,50 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.expectations import keep_passing, rule_outcomes
 from wattledger.operators.frames import union_labelled
-from wattledger.operators.joins import new_matches
-from wattledger.operators.latest import latest_per_key
+from wattledger.operators.joins import new_matches, without_keys_of
+from wattledger.operators.latest import merge_by_key
 from wattledger.session import cached
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import Progress, StoredTable
-from wattledger.streaming.runs import batch_progress, has_batch, run_into_table
+from wattledger.streaming.runs import has_batch, run_into_table
 
-Transform = Callable[[DataFrame], DataFrame]
+
+def with_outcomes(progress: Progress, outcomes: DataFrame) -> Progress:
+    """Add the counts of ``rule_outcomes``, one row per rule, to the progress of a batch.
+
+    They are an aggregation of their own, because observed metrics count rows twice whenever a
+    stage is repeated for a lost executor.
+    """
+    rules = outcomes.collect()
+    passed = {rule.rule_name: rule.passed for rule in rules}
+    failed = {rule.rule_name: rule.failed for rule in rules}
+    return progress.then(Progress(passed=passed, failed=failed))
 
 
 def upsert(
-    table: StoredTable, rows: DataFrame, order: Sequence[str], progress: Progress | None = None
+    table: StoredTable,
+    changes: DataFrame,
+    progress: Progress | None = None,
+    order: Sequence[str] = (),
 ) -> None:
-    """Merge rows into the table by its primary key, keeping the greatest ``order`` of each key.
+    """Merge rows that are unique by the table's primary key into it, as ``merge_by_key`` does.
 
     Only the partitions that the rows touch are rewritten, so the key must determine the partition.
     """
-    touched = _stored_partitions(table, rows)
-    merged = latest_per_key(table.read(touched).unionByName(rows), table.spec.primary_key, order)
-    table.replace(merged, progress, touched)
-
-
-def overwrite_keys(table: StoredTable, rows: DataFrame, progress: Progress | None = None) -> None:
-    """Like ``upsert``, for rows that are unique by key and always win over the stored ones."""
-    touched = _stored_partitions(table, rows)
-    others = _without(table.read(touched), rows, table.spec.primary_key)
-    table.replace(others.unionByName(rows), progress, touched)
-
-
-def append_stream(stream: DataFrame, table: StoredTable) -> None:
-    """Append the stream's rows that pass the table's rules."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(*_screen(batch, table, batch_id))
-
-    run_into_table(stream, table, write_batch)
+    if not table.has_files():
+        table.replace(changes, progress)
+        return
+    with cached(changes):
+        touched = table.partitions_of(changes)
+        merged = merge_by_key(table.read(touched), changes, table.spec.primary_key, order)
+        table.replace(merged, progress, touched)
 
 
 def append_distinct_stream(stream: DataFrame, table: StoredTable) -> None:
     """Append each distinct row of the stream the first time that it is seen."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, progress = _screen(batch, table, batch_id)
-        stored = table.read(_stored_partitions(table, rows))
-        table.append(_without(rows.distinct(), stored, rows.columns), progress)
-
-    run_into_table(stream, table, write_batch)
-
-
-def upsert_stream(
-    stream: DataFrame, table: StoredTable, order: Sequence[str], prepare: Transform | None = None
-) -> None:
-    """``upsert`` the stream's rows that pass the table's rules, after ``prepare`` if given."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, progress = _screen(prepare(batch) if prepare else batch, table, batch_id)
-        upsert(table, rows, order, progress)
+    def write_batch(batch: DataFrame, progress: Progress) -> None:
+        table.append(_unseen(batch, _stored_near(table, batch)), progress)
 
     run_into_table(stream, table, write_batch)
 
@@ -78,9 +65,8 @@ def upsert_stream(
 def aggregate_stream(aggregates: DataFrame, table: StoredTable) -> None:
     """Keep the table equal to a streaming aggregation that groups by its primary key."""
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        with cached(updates):
-            overwrite_keys(table, updates, batch_progress(batch_id))
+    def write_batch(updates: DataFrame, progress: Progress) -> None:
+        upsert(table, updates, progress)
 
     run_into_table(aggregates, table, write_batch, "update")
 
@@ -89,7 +75,7 @@ def join_streams(
     sides: Mapping[str, DataFrame],
     keys: Sequence[str],
     table: StoredTable,
-    finish: Transform,
+    finish: Callable[[DataFrame], DataFrame],
     partition_by: str,
     distinct: bool = False,
 ) -> None:
@@ -98,7 +84,7 @@ def join_streams(
     Args:
         sides: The streams by name. They share no columns but the keys.
         keys: The columns that must be equal.
-        table: The target, whose rules apply to the finished rows.
+        table: The target. Finished rows that fail its rules are dropped and counted.
         finish: Turns matches into rows of the table, each on its own.
         partition_by: An integer SQL expression of the keys. Rows wait for later partners in a
             table partitioned by it, of which a batch reads only its own partitions.
@@ -106,7 +92,7 @@ def join_streams(
     """
     stream = union_labelled(sides, "side").dropna(subset=list(keys))
     spec = TableSpec(
-        name="_partners",
+        name="partners",
         layer=table.spec.layer,
         comment=f"Rows that later arrivals to {table.spec.name} can still match.",
         columns=stream.schema.toNullable().toDDL(),
@@ -117,42 +103,26 @@ def join_streams(
     def by_side(rows: DataFrame) -> list[DataFrame]:
         return [rows.where(F.col("side") == name).select(sides[name].columns) for name in sides]
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = partners.read(_stored_partitions(partners, batch))
-        arrived = _without(batch.distinct(), earlier, batch.columns) if distinct else batch
-        with cached(arrived):
-            # The partners are written last, so a repeated batch never finds itself among them.
-            if not has_batch(table, batch_id):
-                matches = finish(new_matches(by_side(earlier), by_side(arrived), keys))
-                with cached(matches):
-                    table.append(*_screen(matches, table, batch_id))
-            partners.append(arrived, batch_progress(batch_id))
+    def write_batch(batch: DataFrame, progress: Progress) -> None:
+        # The batch becomes the partners' last write first, so a repeat finds the same two halves.
+        if not has_batch(partners, progress):
+            fresh = _unseen(batch, _stored_near(partners, batch)) if distinct else batch
+            partners.append(fresh, progress)
+        before = partners.version() - 1
+        earlier = partners.read(partners.partitions_changed_since(before), before)
+        arrived = partners.read_added_since(before)
+        matches = finish(new_matches(by_side(earlier), by_side(arrived), keys))
+        if rules := table.spec.rules:
+            progress = with_outcomes(progress, rule_outcomes(matches, rules))
+        table.append(keep_passing(matches, rules), progress)
 
-    run_into_table(stream, partners, write_batch)
-    table.create()
-
-
-def _screen(rows: DataFrame, table: StoredTable, batch_id: int) -> tuple[DataFrame, Progress]:
-    """The rows that pass the table's rules, and the batch's progress with the rules' counts.
-
-    The counts are an aggregation of their own. Observed metrics would count rows twice whenever a
-    stage is repeated for a lost executor.
-    """
-    rules, progress = table.spec.rules, batch_progress(batch_id)
-    if rules:
-        outcomes = rule_outcomes(rows, rules).collect()
-        passed = {outcome.rule_name: outcome.passed for outcome in outcomes}
-        failed = {outcome.rule_name: outcome.failed for outcome in outcomes}
-        progress = progress.then(Progress(passed=passed, failed=failed))
-    return keep_passing(rows, rules), progress
+    run_into_table(stream, table, write_batch)
 
 
-def _stored_partitions(table: StoredTable, rows: DataFrame) -> set[int] | None:
-    """The partitions in which the rows can meet stored ones. An empty table needs no search."""
-    return table.partitions_of(rows) if table.snapshot().parts else None
+def _stored_near(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The stored rows in the partitions of ``rows``. An empty table needs no search for these."""
+    return table.read(table.partitions_of(rows) if table.has_files() else None)
 
 
-def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``others``, nulls counting as equal."""
-    same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
-    return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
+def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    return without_keys_of(rows.distinct(), seen, rows.columns)
