@@ -30,25 +30,29 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def run_definition(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns with their Spark types, and the rows, of a SQL definition."""
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns with their Spark types, and the rows, of a DuckDB query on the raw tables."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-        result = connection.execute(definition(name))
+        result = connection.execute(sql)
         columns = [(column[0], _SPARK_TYPES[str(column[1])]) for column in result.description]
         return columns, result.fetchall()
 
 
 def defined_rows(name: str, data_dir: str) -> list[tuple]:
-    return run_definition(name, data_dir)[1]
+    return run_sql(definition(name), data_dir)[1]
 
 
-def assert_matches_definition(frame: DataFrame, name: str, data_dir: str) -> None:
-    columns, rows = run_definition(name, data_dir)
+def assert_matches_definition(
+    frame: DataFrame, name: str, data_dir: str, substitutes: dict[str, str] | None = None
+) -> int:
+    """Compare columns, types and rows, and tell how many rows there were."""
+    columns, rows = run_sql(definition(name, substitutes), data_dir)
     assert frame.dtypes == columns
     assert_same_rows(frame, rows)
+    return len(rows)
 
 
 def assert_same_rows(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ from tests.failing import Stops
 from tests.odd_rows import odd_tables, write_tables
 from wattledger.session import build_session
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -68,6 +71,24 @@ def stops(monkeypatch: pytest.MonkeyPatch) -> Stops:
     return Stops(monkeypatch)
 
 
+@pytest.fixture
+def all_cases_at_once(request: pytest.FixtureRequest) -> Callable[[Callable], None]:
+    """Runs a check for all selected cases of a parametrized test side by side.
+
+    On tables this small a query mostly waits. Each case still passes or fails on its own.
+    """
+
+    def run(check: Callable) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """Sets session settings for the length of a test."""

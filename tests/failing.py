@@ -7,26 +7,27 @@ from contextlib import contextmanager
 
 import pytest
 
-from wattledger.sources.tables import StoredTable
+from wattledger.sources.tables import Snapshot, StoredTable
 
 
 class Stops:
     def __init__(self, monkeypatch: pytest.MonkeyPatch) -> None:
-        self._monkeypatch = monkeypatch
+        self._planned: dict[str, bool] = {}
+        publish = StoredTable._publish
 
-    @contextmanager
-    def at(self, table_name: str, published: bool) -> Iterator[pytest.ExceptionInfo]:
-        """Expect the block to fail at its next write to the table, whose files are then on disk."""
-        publish, reached = StoredTable._publish, []
-
-        def publish_and_stop(table, snapshot):
-            if table.spec.name != table_name or published:
+        def publish_or_stop(table: StoredTable, snapshot: Snapshot) -> None:
+            published = self._planned.pop(table.path, None)
+            if published is not False:
                 publish(table, snapshot)
-            if table.spec.name == table_name:
-                reached.append(snapshot)
+            if published is not None:
                 raise OSError("stopped by the test")
 
-        with self._monkeypatch.context() as patch, pytest.raises(Exception) as failure:
-            patch.setattr(StoredTable, "_publish", publish_and_stop)
+        monkeypatch.setattr(StoredTable, "_publish", publish_or_stop)
+
+    @contextmanager
+    def at(self, table_path: str, published: bool) -> Iterator[pytest.ExceptionInfo]:
+        """Expect the block to fail at its next write to the table, whose files are then on disk."""
+        self._planned[table_path] = published
+        with pytest.raises(Exception) as failure:
             yield failure
-        assert reached, f"failed before writing to {table_name}: {failure.value}"
+        assert table_path not in self._planned, f"failed for another reason: {failure.value}"

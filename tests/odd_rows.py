@@ -75,12 +75,12 @@ def odd_tables() -> dict[str, pa.Table]:
         "plant_coordinated": _plant_table(random, 300),
         "plant_reductions": _plant_table(random, 150),
         **{feed: _yearly_table(random, measures) for feed, measures in MEASURES.items()},
-        "plant_files": archive_table(PLANT_FILES),
-        "yearly_files": archive_table(YEARLY_FILES),
+        "plant_files": _archive_table(PLANT_FILES),
+        "yearly_files": _archive_table(YEARLY_FILES),
     }
 
 
-def archive_table(files: dict[str, str]) -> pa.Table:
+def _archive_table(files: dict[str, str]) -> pa.Table:
     rows = [(path, ARRIVALS[number % 3], files[path]) for number, path in enumerate(files)]
     return _table(rows, {**_LINEAGE, "csv_text": pa.string()})
 

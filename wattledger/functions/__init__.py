@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,5 +17,15 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def quoted(name: str) -> str:
-    """An identifier that stands for exactly ``name``, whatever characters it holds."""
+    """An identifier for ``name``. In SQL text, Spark still takes ``${...}`` for a variable."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(value: str) -> str:
+    """A SQL literal that stands for exactly ``value``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+
+
+def struct_of(names: Iterable[str]) -> str:
+    """SQL for a struct of the named columns."""
+    return f"struct({', '.join(map(quoted, names))})"

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnOrName, as_column
+from wattledger.functions import ColumnOrName, as_column, quoted
 from wattledger.functions.parsing import parse_as
 
 # Reported names of the types that inference tries, narrowest first, with their Spark types.
@@ -41,12 +41,12 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def field_at(fields: ColumnOrName, position: Column) -> Column:
-    """The field at a position counted from 1, or null if it is empty or absent."""
-    return F.nullif(F.get(fields, position.cast("int") - 1), F.lit(""))
+def field_at(fields: str, position: str) -> Column:
+    """The field at a position, given as SQL and counted from 1; null if it is empty or absent."""
+    return F.expr(f"nullif(get({quoted(fields)}, int({position}) - 1), '')")
 
 
-def type_rank(field: ColumnOrName) -> Column:
+def type_rank(field: str) -> Column:
     """A number that stands for the narrowest type that fits the field; null for null."""
     return F.coalesce(
         *(

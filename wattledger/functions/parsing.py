@@ -1,16 +1,14 @@
-"""Strict readers of text. Each gives null for what it cannot read, and none ever raises.
+"""Strict readers of a text column, given by name. Each gives null for what it cannot read.
 
 Spark's casts alone are too lenient for this: they accept "1d", "0x1p3", "NaN" and "2025-1-5".
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnOrName, as_column
+from wattledger.functions import quoted
 
 # Quantifiers are possessive, so a long run of digits is never scanned twice.
 _INTEGER = r"[+-]?\d++"
@@ -29,40 +27,44 @@ _PATTERNS = {
 }
 
 
-def parse_as(text: ColumnOrName, type_name: str) -> Column:
+def parse_as(column: str, type_name: str) -> Column:
     """Read untrimmed text as int, bigint, double, date, timestamp_ntz or string."""
-    text = as_column(text)
+    text = quoted(column)
     if type_name == "string":
-        return text
-    value = text.try_cast(type_name)
+        return F.col(text)
+    value = f"try_cast({text} AS {type_name})"
     if type_name == "double":
-        return F.when(_is_finite_number(text, value, point=r"\."), value)
-    return F.when(_matches(text, _PATTERNS[type_name]), value)
+        readable = _is_finite_number(text, value, point="[.]")
+    else:
+        readable = _matches(text, _PATTERNS[type_name])
+    return F.expr(f"CASE WHEN {readable} THEN {value} END")
 
 
-def decimal_comma_number(text: ColumnOrName) -> Column:
+def decimal_comma_number(column: str) -> Column:
     """Read a finite number with a decimal comma or point, ignoring white space around it.
 
     "123,34", "222.", ",5" and "1,5E2" are numbers; "1.234,56", "12,5 MW" and "NaN" are not.
     """
-    return F.when(is_decimal_comma_number(text), cast_decimal_comma(text))
+    readable, value = _decimal_comma(quoted(column))
+    return F.expr(f"CASE WHEN {readable} THEN {value} END")
 
 
-def is_decimal_comma_number(text: ColumnOrName) -> Column:
-    """Whether ``decimal_comma_number`` can read the text; null for null."""
-    return _is_finite_number(text, cast_decimal_comma(text), point="[.,]", padding=r"\s*+")
+def is_decimal_comma_number(column: str) -> Column:
+    """Whether ``decimal_comma_number`` can read the text, mostly told without converting it."""
+    readable, _ = _decimal_comma(quoted(column))
+    return F.expr(f"({readable}) IS TRUE")
 
 
-def cast_decimal_comma(text: ColumnOrName) -> Column:
-    """``decimal_comma_number`` without the check, for texts that have passed it already."""
-    return F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+def _decimal_comma(text: str) -> tuple[str, str]:
+    value = f"try_cast(replace({text}, ',', '.') AS double)"
+    return _is_finite_number(text, value, point="[.,]", padding=r"\s*+"), value
 
 
-def _is_finite_number(text: ColumnOrName, value: Column, point: str, padding: str = "") -> Column:
+def _is_finite_number(text: str, value: str, point: str, padding: str = "") -> str:
     is_short = _matches(text, _SHORT_DECIMAL.format(point=point))
     is_decimal = _matches(text, padding + _DECIMAL.format(point=point) + padding)
-    return is_short | (is_decimal & (F.abs(value) < math.inf))
+    return f"{is_short} OR ({is_decimal} AND abs({value}) < double('Infinity'))"
 
 
-def _matches(text: ColumnOrName, pattern: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A{pattern}\z"))
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions import quoted, struct_of
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matching columns by name. A column that a frame lacks is null."""
@@ -26,8 +28,9 @@ def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     column parsed from text that saves no reading and parses every row twice. Filters are not
     pushed into a generator, and this one emits each row exactly once.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+    others = [quoted(name) for name in rows.columns if name not in columns]
+    generated = rows.selectExpr(*others, f"inline(array({struct_of(columns)}))")
+    return generated.selectExpr(*map(quoted, rows.columns))
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions import quoted, struct_of
 from wattledger.operators.frames import union_all
 from wattledger.operators.joins import with_keys_of, without_keys_of
 
@@ -22,7 +23,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     does not depend on the order of the input.
     """
     winners = rows.groupBy(*keys).agg(F.max(_ranked(rows, keys, order)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    return winners.selectExpr("*", "_winner.*").selectExpr(*map(quoted, rows.columns))
 
 
 def latest_side_by_side(
@@ -56,4 +57,4 @@ def merge_by_key(
 
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     remaining = [name for name in rows.columns if name not in (*keys, *order)]
-    return F.struct(*order, *remaining)
+    return F.expr(struct_of([*order, *remaining]))

@@ -42,7 +42,7 @@ def with_defects(feeds: Mapping[str, DataFrame]) -> DataFrame:
         flags = {
             "no_name": F.col("nombre").isNull(),
             "no_time": reading_hour(feed).isNull(),
-            "no_value": ~F.coalesce(is_decimal_comma_number("valor"), F.lit(False)),
+            "no_value": ~is_decimal_comma_number("valor"),
         }
         return feeds[feed].withColumns(flags | {"fecha": F.col("fecha").cast("timestamp_ntz")})
 

@@ -3,13 +3,14 @@
 The ``.sql`` file beside a query's code defines its result in the most direct way, with no regard
 for scale. The tests compare the two. A file builds on others by naming them in a line such as::
 
-    -- uses: plant_readings, landed_plant_rows as plant_rows
+    -- uses: bronze_plant_ingest as plant_rows, plant_readings
 
 ``a as b`` puts the file ``a`` in the place of ``b`` for everything that is named after it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from pathlib import Path
 
 _USES = "-- uses:"
@@ -20,8 +21,11 @@ def definition_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parents[1].rglob("*.sql"))}
 
 
-def definition(name: str) -> str:
-    """One self-contained statement over views that are named like the raw tables."""
+def definition(name: str, substitutes: Mapping[str, str] | None = None) -> str:
+    """One self-contained statement over views that are named like the raw tables.
+
+    ``substitutes`` maps files that it builds on to others that take their place.
+    """
     files = definition_files()
     steps: dict[str, str] = {}
 
@@ -35,6 +39,7 @@ def definition(name: str) -> str:
                     add(used.split()[0], used.split()[-1])
         steps[alias] = text
 
-    add(name, name)
+    for alias, source in {**(substitutes or {}), name: name}.items():
+        add(source, alias)
     clauses = ",\n".join(f"{alias} AS (\n{text})" for alias, text in steps.items())
     return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -57,11 +57,11 @@ def _assigned(shapes: DataFrame, clusters: int) -> DataFrame:
         "features", array_to_vector(F.transform("shape", lambda share: F.round(share, 9)))
     )
     arranged = points.repartition(math.ceil(plants / _PLANTS_PER_TASK), "plant_name")
-    k_means = KMeans(
-        k=clusters, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, tol=NEGLIGIBLE, seed=_SEED
-    )
+    # Unlike the default solver, this one copes with fewer distinct shapes than clusters.
+    k_means = KMeans(k=clusters, solver="row", maxIter=_MAX_ITERATIONS, tol=NEGLIGIBLE, seed=_SEED)
     with cached(arranged.sortWithinPartitions("plant_name")) as training:
-        return k_means.fit(training).transform(points).drop("features")
+        model = k_means.setPredictionCol("cluster_id").fit(training)
+    return model.transform(points).drop("features")
 
 
 def plant_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:

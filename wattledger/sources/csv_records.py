@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions import quoted_text
 from wattledger.functions.fields import common_type, field_at, split_fields, type_rank
 from wattledger.functions.parsing import parse_as
 from wattledger.operators.frames import computed_once
@@ -35,25 +36,26 @@ class CsvFormat:
 
 
 def with_values(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add ``values``, a struct of the named fields read as their types, and ``problem``.
+    """Add ``problem``, and the named fields read as their types in ``value_0``, ``value_1``, ...
 
     A value is null if its field is empty, absent or unreadable. Of a name that a header repeats,
     the first field counts. ``problem`` says why a record does not fit, and is null if it does.
     """
-    texts, values, unreadable = {}, {}, F.lit(False)
+    texts, values, unreadable = {}, {}, []
     for number, (name, type_name) in enumerate(types.items()):
-        text, value = f"_text_{number}", f"_value_{number}"
-        texts[text] = field_at("fields", F.array_position("header", name))
+        text, value = f"_text_{number}", f"value_{number}"
+        texts[text] = field_at("fields", f"array_position(header, {quoted_text(name)})")
         values[value] = parse_as(text, type_name)
-        unreadable |= F.col(text).isNotNull() & F.col(value).isNull()
-    named = F.struct(*(F.col(value).alias(name) for value, name in zip(values, types, strict=True)))
-    problem = (
-        F.when(F.size("fields") < F.size("header"), "too_few_fields")
-        .when(F.size("fields") > F.size("header"), "too_many_fields")
-        .when(unreadable, "bad_type")
-    )
+        unreadable.append(f"({text} IS NOT NULL AND {value} IS NULL)")
+    problem = f"""
+        CASE
+            WHEN size(fields) < size(header) THEN 'too_few_fields'
+            WHEN size(fields) > size(header) THEN 'too_many_fields'
+            WHEN {" OR ".join(unreadable)} THEN 'bad_type'
+        END
+    """
     parsed = records.withColumns(texts).withColumns(values)
-    return parsed.select(*records.columns, named.alias("values"), problem.alias("problem"))
+    return parsed.withColumn("problem", F.expr(problem)).drop(*texts)
 
 
 def column_profiles(records: DataFrame, uninferred: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +66,7 @@ def column_profiles(records: DataFrame, uninferred: Sequence[str] = ()) -> DataF
     and their ``inferred_type``. That is null without any, and for the ``uninferred`` names.
     """
     header, name, position = F.col("is_header"), F.col("column_name"), F.col("column_position")
-    field = F.when(~header, field_at("fields", position))
+    field = F.when(~header, field_at("fields", "column_position"))
     return (
         records.select("*", F.posexplode("header").alias("_index", "column_name"))
         .withColumn("column_position", F.col("_index") + 1)
@@ -87,7 +89,7 @@ def archived_records(archive: DataFrame, separator: str) -> DataFrame:
     files = (
         archive.select("file_path", "modification_date", lines.alias("lines"))
         .withColumn("header_number", header_number)
-        .withColumn("header", _header(field_at("lines", F.col("header_number")), separator))
+        .withColumn("header", _header(field_at("lines", "header_number"), separator))
     )
     numbered = files.select("*", F.posexplode("lines").alias("index", "raw_line"))
     return _records(numbered.withColumn("line_number", F.col("index") + 1), separator)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.functions import quoted
+from wattledger.functions import quoted, quoted_text
 from wattledger.operators.expectations import Rules
 
 # The types that an undeclared column can have, each able to hold the values of those before it.
@@ -70,13 +70,14 @@ class TableSpec:
         """
         selected = []
         for column in self.schema:
-            value = F.col(quoted(column.name)).cast(column.dataType.simpleString())
+            value = f"CAST({quoted(column.name)} AS {column.dataType.simpleString()})"
             if not column.nullable:
-                value = F.coalesce(value, F.raise_error(f"{self.name}.{column.name} is null"))
-            selected.append(value.alias(column.name))
+                message = quoted_text(f"{self.name}.{column.name} is null")
+                value = f"coalesce({value}, raise_error({message}))"
+            selected.append(f"{value} AS {quoted(column.name)}")
         if self.open_schema:
             selected += [quoted(name) for name in rows.columns if name.lower() not in self.types]
-        return rows.select(*selected)
+        return rows.selectExpr(*selected)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay the rows out for writing, adding ``PARTITION_COLUMN`` if the table has partitions."""

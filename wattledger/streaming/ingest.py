@@ -8,14 +8,16 @@ when later values need more. A *column log* beside the tables records what each
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions import quoted, quoted_text
 from wattledger.session import cached, concurrently
 from wattledger.sources.csv_records import CsvFormat, column_profiles, landed_records, with_values
 from wattledger.sources.datasets import LINEAGE_COLUMNS
@@ -126,16 +128,22 @@ def _append(
 ) -> None:
     """Append the feed's data records, whose headers name the columns ``needed``."""
     added = {
-        **{name: F.col(name) for name in ("file_path", "modification_date", "line_number")},
-        "rescued_line": F.when(F.col("problem").isNotNull(), F.col("raw_line")),
-        **{name: F.lit(value) for name, value in feed.constants.items()},
+        **{name: name for name in ("file_path", "modification_date", "line_number")},
+        "rescued_line": "CASE WHEN problem IS NOT NULL THEN raw_line END",
+        **{name: quoted_text(value) for name, value in feed.constants.items()},
     }
-    # A header field that is empty or clashes with an added column gets a trailing underscore.
-    stored_as = {name: f"{name}_" if name.rstrip("_") in ("", *added) else name for name in needed}
+    stored_as = {name: _column_name(name, added) for name in needed}
     types = widened(table.snapshot().types, {stored_as[name]: needed[name] for name in needed})
 
     own = records.where(F.col("file_path").startswith(f"{feed.folder}/") & ~F.col("is_header"))
     typed = with_values(own, {name: types[stored_as[name]] for name in needed})
-    absent = {name: F.lit(None) for name in table.spec.types}
-    columns = absent | {stored_as[name]: F.col("values")[name] for name in needed} | added
-    table.append(typed.select(*(value.alias(name) for name, value in columns.items())), progress)
+    parsed = {stored_as[name]: f"value_{number}" for number, name in enumerate(needed)}
+    columns = dict.fromkeys(table.spec.types, "NULL") | parsed | added
+    rows = typed.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+    table.append(rows, progress)
+
+
+def _column_name(header_field: str, taken: Collection[str]) -> str:
+    """An underscore sets apart a field that is empty or taken, or that SQL takes for a variable."""
+    name = re.sub(r"(\$_*)\{", r"\1_{", header_field)
+    return f"{name}_" if name.rstrip("_") in ("", *taken) else name

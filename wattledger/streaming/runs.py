@@ -53,6 +53,9 @@ def run_into_table(
     def write_once(batch: DataFrame, progress: Progress) -> None:
         if not has_batch(table, progress):
             write_batch(batch, progress)
+        elif output_mode != "append":
+            # An aggregating stream saves its state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     run_stream(stream, checkpoint_of(table), write_once, output_mode)
     table.create()
