@@ -70,15 +70,6 @@ def test_merge_by_key(spark, order, winner):
     assert_same_rows(latest.merge_by_key(stored, changes, ["k"], order), expected)
 
 
-def test_full_join_equals_sparks_own(spark):
-    sides = [
-        spark.createDataFrame(drawn(seed, 12, [0, 0, *range(9)], [None, 1]), f"k int, v{seed} int")
-        for seed in range(3)
-    ]
-    expected = joins.join_all(sides, ["k"], "full")
-    assert_same_rows(joins.full_join(sides[0], sides[1:], ["k"]), expected)
-
-
 def test_new_matches_are_what_the_join_gains(spark):
     def side(seed):
         return spark.createDataFrame(drawn(seed, 6, KEYS, [1, 2]), f"k string, v{seed % 3} int")

@@ -20,22 +20,6 @@ def join_all(sides: Sequence[DataFrame], keys: Sequence[str], how: str = "inner"
     return reduce(lambda left, right: left.join(right, list(keys), how), sides)
 
 
-def full_join(skewed: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The full outer join of all sides, in which Spark can split a hot key of ``skewed``.
-
-    Adaptive execution splits the left side of a left join but no side of a full one. So ``skewed``
-    gets an empty row for each key that only the others have, and then left joins lose nothing.
-    Keys must not be null.
-    """
-    owners = union_all(
-        side.select(*keys, F.lit(position == 0).alias("_in_skewed"))
-        for position, side in enumerate([skewed, *others])
-    )
-    lacking = owners.groupBy(*keys).agg(F.bool_or("_in_skewed").alias("_in_skewed"))
-    padded = union_all([skewed, lacking.where("NOT _in_skewed").select(*keys)])
-    return join_all([padded, *others], keys, "left")
-
-
 def new_matches(
     earlier: Sequence[DataFrame], arrived: Sequence[DataFrame], keys: Sequence[str]
 ) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.keys import sha256_key
 from wattledger.functions.names import plant_name
-from wattledger.functions.times import EPOCH, moment
 from wattledger.operators.frames import union_all
-from wattledger.operators.joins import full_join
+from wattledger.operators.joins import join_all
 from wattledger.plans.plants.hubs import COORDINATED_HUB, PER_SPELLING, PLANT_HUB, REDUCTIONS_HUB
 from wattledger.plans.plants.readings import (
     COORDINATED,
@@ -76,30 +75,25 @@ def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) ->
     A hub that lacks the hour gives nulls, and rows without an hour stand alone. The measure key
     hashes the names of the hubs present, so one plant has up to three keys.
 
-    Each hub is reduced to its distinct values before the joins. Copies of a reading therefore never
-    multiply, and the result needs no pass to remove repeats.
+    Each hub is reduced to its distinct values before the joins. So a plant that every sender
+    repeats is spread by the hour, its copies never multiply, and the result has no repeats.
     """
 
-    def values(hub: DataFrame, name: str, value: str, number: int) -> DataFrame:
-        # Join keys cannot be null. Rows without an hour are kept apart by their hub's number.
-        keys = {
-            "undated_in": F.when(F.col("value_date").isNull(), number).otherwise(0),
-            "value_date": F.coalesce("value_date", moment(EPOCH)),
-        }
+    def values(hub: DataFrame, name: str, value: str) -> DataFrame:
         distinct = hub.select(*PLANT_HOUR, F.col("value").alias(value)).distinct()
-        return distinct.withColumns({**keys, name: F.lit(True)})
-
-    combined = full_join(
-        values(real, "real_name", "plant_value", 1),
-        [
-            values(reductions, "reduction_name", "reduction_value", 2),
-            values(coordinated, "coordinated_name", "coordinated_value", 3),
-        ],
-        [*PLANT_HOUR, "undated_in"],
-    )
+        return distinct.withColumn(f"has_{name}", F.lit(True))
+
+    # Every full join shuffles its inputs anew, so the largest hub goes last.
+    sides = [
+        values(coordinated, "coordinated_name", "coordinated_value"),
+        values(reductions, "reduction_name", "reduction_value"),
+        values(real, "real_name", "plant_value"),
+    ]
     names = ["real_name", "reduction_name", "coordinated_name"]
-    combined = combined.withColumns({n: F.when(F.col(n), F.col("plant_name")) for n in names})
-    hour = F.when(F.col("undated_in") == 0, F.col("value_date"))
+    combined = join_all(sides, PLANT_HOUR, "full").withColumns(
+        {name: F.when(F.col(f"has_{name}"), F.col("plant_name")) for name in names}
+    )
+    hour = F.col("value_date")
     return combined.select(
         sha256_key(*names).alias("hash_measure_key"),
         F.when(hour.isNotNull(), sha256_key(*names, hour)).alias("diff_key"),

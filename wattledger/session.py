@@ -20,6 +20,8 @@ SMALLEST_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
 TUNING = {
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition has been measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Landed files have a few kilobytes, and a megabyte of Parquet holds 250,000 readings.
     SMALLEST_SPLIT_SETTING: "256k",
