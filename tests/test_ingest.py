@@ -8,9 +8,10 @@ import pytest
 from tests.comparing import assert_matches_definition, assert_same_rows
 from wattledger.plans.landing.bronze import bronze_plant_ingest
 from wattledger.sources.csv_records import CsvFormat
-from wattledger.sources.datasets import FILES_PER_BATCH_SETTING, LINEAGE_COLUMNS
-from wattledger.sources.landing import land_files
+from wattledger.sources.datasets import LINEAGE_COLUMNS
+from wattledger.sources.landing import FILES_PER_BATCH_SETTING, land_files
 from wattledger.sources.specs import TableSpec
+from wattledger.sources.tables import StoredTable
 from wattledger.streaming.ingest import Feed, FeedGroup, ingest
 
 METERS = TableSpec("meters", "bronze", "", f"name string, n int, {LINEAGE_COLUMNS}", True)
@@ -78,6 +79,21 @@ def test_a_file_read_by_many_tasks_has_one_header_and_true_line_numbers(load, co
     assert_same_rows(rows, [*((n, n, "x") for n in range(402, 700)), (700, None, "name")])
 
 
+def test_losing_cached_lines_as_with_an_executor_changes_nothing(spark, load, monkeypatch):
+    append, context = StoredTable.append, spark.sparkContext._jsc
+    before = set(context.getPersistentRDDs())
+
+    def lose_lines_and_append(*arguments):
+        lines = min(set(context.getPersistentRDDs()) - before)
+        context.env().blockManager().master().removeRdd(lines, True)
+        append(*arguments)
+
+    monkeypatch.setattr(StoredTable, "append", lose_lines_and_append)
+    rows = load(first="n;name\n1;a\n\n2;b", second="\nname;n\nc;3").read()
+    expected = [(2, "a", 1), (4, "b", 2), (3, "c", 3)]
+    assert_same_rows(rows.select("line_number", "name", "n"), expected)
+
+
 def test_a_backlog_is_taken_in_batches(load, configure):
     configure({FILES_PER_BATCH_SETTING: "2"})
     table = load(**{f"file{number}": f"n\n{number}" for number in range(3)})

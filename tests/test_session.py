@@ -25,7 +25,7 @@ def test_only_a_local_session_may_lack_a_shared_folder():
 
 
 def test_tuning_yields_to_the_sessions_own_settings_and_is_undone(spark, configure):
-    lacking, chosen = list(TUNING)[:2]
+    lacking, chosen = [name for name, value in TUNING.items() if value == "true"][:2]
     configure({lacking: "false", chosen: "false"})
     spark.conf.unset(lacking)
     with tuned(spark):

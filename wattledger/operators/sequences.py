@@ -38,6 +38,7 @@ def with_previous(
 
     Rows are ordered ascending, nulls first, and the remaining columns break ties. The keys are
     counted first, and those with more than ``max_key_rows`` are cut into ranges of equal size.
+    So the rows are read more than once, and are best taken from a stored table.
     """
     order = _total_order(rows, keys, order)
     in_key = Window.partitionBy(*keys).orderBy(*order)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import add_hours
-from wattledger.plans.models.yields import refine_yield, yield_histogram
+from wattledger.plans.models.yields import refine_yield, typical_yield, yield_histogram
 from wattledger.plans.output.current import read_current
 from wattledger.plans.output.series import stuck_runs
 from wattledger.plans.plants.measures import PLANT_HOUR
@@ -53,20 +53,30 @@ def with_expected_output(hours: DataFrame) -> DataFrame:
             "weather": F.lit(1.0),
         }
     )
-    plant, peers = ["plant_name"], ["resource", "value_date"]
-    habits = yield_histogram(hours, plant, available, plan)
-    hours = refine_yield(hours, "habit", habits, plant, _HABIT_PRIOR_HOURS)
+
+    def learn(rows: DataFrame, name: str, keys: list[str], due: Column, prior: int) -> DataFrame:
+        typical = typical_yield(yield_histogram(rows, keys, available, due), keys)
+        return refine_yield(rows, name, materialize(typical), keys, prior)
+
     habitual = plan * F.col("habit")
-    weather = yield_histogram(hours, peers, available, habitual)
-    hours = refine_yield(hours, "weather", weather, peers, _WEATHER_PRIOR_PLANTS)
+    hours = learn(hours, "habit", ["plant_name"], plan, _HABIT_PRIOR_HOURS)
+    hours = learn(hours, "weather", ["resource", "value_date"], habitual, _WEATHER_PRIOR_PLANTS)
     return hours.withColumn("expected_value", habitual * F.col("weather")).drop("habit", "weather")
 
 
+def full_outputs(metered: DataFrame) -> DataFrame:
+    """Each plant's ``full_output``, read off a histogram whose steps are half a percent wide."""
+    step = F.floor(F.log("real_value") * 200)
+    histogram = metered.groupBy("plant_name", step).agg(
+        F.max("real_value").alias("top"), F.count("*").alias("hours")
+    )
+    full_output = F.percentile("top", 0.99, F.col("hours")).alias("full_output")
+    return histogram.groupBy("plant_name").agg(full_output)
+
+
 def faults(hours: DataFrame, limits: FaultLimits = FaultLimits()) -> DataFrame:
     """The current plant-hours with a ``fault``: 'outage', 'spike' or 'stuck_meter'."""
     metered = materialize(hours.dropna(subset="real_value"))
-    # A plant has one value per hour here, so its history bounds what the percentile holds.
-    sizes = metered.groupBy("plant_name").agg(F.percentile("real_value", 0.99).alias("full_output"))
     repeats = (
         stuck_runs(metered, limits.stuck_hours)
         .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("hour_count") - 1)))
@@ -82,8 +92,8 @@ def faults(hours: DataFrame, limits: FaultLimits = FaultLimits()) -> DataFrame:
     fault = F.when(stuck, "stuck_meter").when(spike, "spike").when(outage, "outage")
     return (
         with_expected_output(metered)
-        .join(sizes.where(full > 0), "plant_name")
-        .join(repeats, PLANT_HOUR, "left")
+        .join(materialize(full_outputs(metered).where(full > 0)), "plant_name")
+        .join(materialize(repeats), PLANT_HOUR, "left")
         .select(*PLANT_HOUR, "resource", fault.alias("fault"), real, expected)
         .dropna(subset="fault")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import finite_or_null
 from wattledger.functions.times import moment
-from wattledger.plans.models.yields import refine_yield, yield_histogram
+from wattledger.plans.models.yields import refine_yield, typical_yield, yield_histogram
 from wattledger.plans.output.current import read_current
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import COORDINATED, REAL
@@ -39,7 +39,7 @@ def forecast(history: DataFrame, planned: DataFrame) -> DataFrame:
 
     rows = planned.withColumns({"hour_of_day": hour_of_day, "share": F.lit(1.0)})
     for level, prior_hours in _LEVELS:
-        rows = refine_yield(rows, "share", histogram, level, prior_hours)
+        rows = refine_yield(rows, "share", typical_yield(histogram, level), level, prior_hours)
     predicted = F.coalesce(finite_or_null(plan * F.col("share")), plan)
     return rows.select(*planned.columns, predicted.alias("predicted_value"))
 

@@ -36,16 +36,16 @@ def typical_yield(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def refine_yield(
-    rows: DataFrame, name: str, histogram: DataFrame, keys: Sequence[str], prior_hours: float
+    rows: DataFrame, name: str, typical: DataFrame, keys: Sequence[str], prior_hours: float
 ) -> DataFrame:
-    """Move the column ``name`` towards the key's typical yield, the further the more hours show it.
+    """Move the column ``name`` towards the key's ``typical_yield``, further with more evidence.
 
     The column's present value weighs as much as ``prior_hours`` hours, and stays for unseen keys.
     """
     trust = F.col("evidence") / (F.col("evidence") + prior_hours)
     refined = F.col(name) + trust * (F.col("median_yield") - F.col(name))
     return (
-        rows.join(typical_yield(histogram, keys), list(keys), "left")
+        rows.join(typical, list(keys), "left")
         .withColumn(name, F.coalesce(refined, F.col(name)))
         .drop("median_yield", "evidence")
     )

@@ -88,9 +88,13 @@ def weekly_averages(satellite: DataFrame) -> DataFrame:
 
 def _labelled_averages(satellite: DataFrame, period: Column, rounded: bool) -> DataFrame:
     """Rows without an hour get the empty label."""
-    label = F.concat_ws("/", period, F.year("record_date")).alias("date_")
-    return satellite.groupBy("hash_measure_key", label).agg(
-        *average_columns("plant_value", rounded)
+    calendar = {"date_": period, "year": F.year("record_date")}
+    return (
+        satellite.withColumns(calendar)
+        .groupBy("hash_measure_key", *calendar)
+        .agg(*average_columns("plant_value", rounded))
+        .withColumn("date_", F.concat_ws("/", *calendar))
+        .drop("year")
     )
 
 

@@ -35,6 +35,7 @@ LINK = TableSpec(
         plant_key string, reductions_key string, coordinated_key string, record_date date,
         hash_key string
     """,
+    primary_key=("plant_key", "reductions_key", "coordinated_key"),
 )
 
 SATELLITE = TableSpec(
@@ -59,12 +60,13 @@ def link(
     """
     hubs = {"plant_key": real, "reductions_key": reductions, "coordinated_key": coordinated}
     names = (hub.select("plant_name", F.lit(True).alias(key)) for key, hub in hubs.items())
+    hash_key = sha256_key("coordinated_key", "plant_key", "reductions_key", separator="||")
     return (
         union_all(names)
         .groupBy("plant_name")
         .agg(*(F.when(F.bool_or(key), F.col("plant_name")).alias(key) for key in hubs))
         .withColumn("record_date", F.lit(run_date))
-        .withColumn("hash_key", sha256_key(*sorted(hubs), separator="||"))
+        .withColumn("hash_key", hash_key)
         .drop("plant_name")
     )
 

@@ -77,7 +77,9 @@ class Fact:
 
     def of(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         """What the fact would hold after these rows, computed in one batch and not stored."""
-        matches = self._keyed(join_all(list(self._sides(feeds).values()), ENTITY_YEAR))
+        # Every feed grows with the entities, however small its compressed files make it look.
+        sides = [side.hint("merge") for side in self._sides(feeds).values()]
+        matches = self._keyed(join_all(sides, ENTITY_YEAR))
         return self.table.conform(keep_passing(matches, self.table.rules))
 
     def match_counts(self, feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,9 +11,6 @@ from pyspark.sql.streaming import DataStreamReader
 from wattledger.session import SMALLEST_SPLIT_SETTING
 from wattledger.sources.filesystem import FileSystem
 
-FILES_PER_BATCH_SETTING = "spark.wattledger.filesPerBatch"
-DEFAULT_FILES_PER_BATCH = 20_000
-
 # The file that a row came in, and when it was delivered.
 LINEAGE_COLUMNS = "file_path string, modification_date timestamp_ntz"
 
@@ -53,13 +50,12 @@ class Dataset:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for file streams that takes a backlog in bounded batches and skips no file.
+    """A reader for file streams that skips no file.
 
     By default Spark ignores files that are a week older than the newest it has seen, which would
     lose late deliveries.
     """
-    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d")
+    return spark.readStream.option("maxFileAge", "3650000d")
 
 
 def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
