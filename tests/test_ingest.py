@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_matches_definition, assert_same_rows
 from wattledger.plans.landing.bronze import bronze_plant_ingest
-from wattledger.sources.csv_records import CsvFormat
+from wattledger.sources.csv_records import SLICE_LINES, CsvFormat, archived_records
 from wattledger.sources.datasets import LINEAGE_COLUMNS
 from wattledger.sources.landing import FILES_PER_BATCH_SETTING, land_files
 from wattledger.sources.specs import TableSpec
@@ -79,6 +79,18 @@ def test_a_file_read_by_many_tasks_has_one_header_and_true_line_numbers(load, co
     assert_same_rows(rows, [*((n, n, "x") for n in range(402, 700)), (700, None, "name")])
 
 
+def test_a_large_archived_file_keeps_its_header_and_line_numbers_across_slices(spark):
+    numbers = range(3, 2 * SLICE_LINES + 2)
+    texts = {"large": "\r\nN\n" + "\n".join(map(str, numbers)), "small": "N\n2"}
+    files = [(path, datetime(2025, 1, 1), text) for path, text in texts.items()]
+    archive = spark.createDataFrame(files, f"{LINEAGE_COLUMNS}, csv_text string")
+    records = archived_records(archive, ";", large_file_bytes=100).where("NOT is_header")
+    assert_same_rows(
+        records.select("line_number", "header", "fields"),
+        [(number, ["n"], [str(number)]) for number in (2, *numbers)],
+    )
+
+
 def test_losing_cached_lines_as_with_an_executor_changes_nothing(spark, load, monkeypatch):
     append, context = StoredTable.append, spark.sparkContext._jsc
     before = set(context.getPersistentRDDs())

@@ -72,7 +72,8 @@ YEARLY_FILES = FeedGroup(
 
 def read_archive(spark: SparkSession, data_dir: str, group: FeedGroup) -> DataFrame:
     """The raw table that holds the group's CSV files, one per row."""
-    return Dataset(group.name, f"{LINEAGE_COLUMNS}, csv_text string").read(spark, data_dir)
+    archive = Dataset(group.name, f"{LINEAGE_COLUMNS}, csv_text string")
+    return archive.read(spark, data_dir, spread_by=["file_path"])
 
 
 def load_archive(

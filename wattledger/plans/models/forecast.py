@@ -48,7 +48,8 @@ def output_forecast(
     spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
     """Learn from the hours before ``split``, and predict every planned hour from then on."""
-    current = read_current(spark, data_dir, REAL, COORDINATED)
+    # The plan goes first, so that not even the resource comes from a reading yet to be predicted.
+    current = read_current(spark, data_dir, COORDINATED, REAL)
     hours = materialize(current.dropna(subset="coordinated_value"))
     past = F.col("value_date") < moment(split)
     predictions = forecast(hours.where(past), hours.where(~past))

@@ -49,9 +49,10 @@ CURRENT_HOURS = TableSpec(
 def current_hours(readings: Mapping[str, DataFrame]) -> DataFrame:
     """From cleaned readings by feed: each plant-hour with its resource and each feed's value.
 
-    A correction replaces the earlier figure whatever its file, unless it is unreadable.
+    A correction replaces the earlier figure whatever its file, unless it is unreadable. The
+    resource is that of the first feed that has the hour.
     """
-    feeds = [feed for feed in FEEDS if feed in readings]
+    feeds = list(readings)
     sources = {feed: usable(readings[feed]).select(*PLANT_HOUR, *PRECEDENCE) for feed in feeds}
     return latest_side_by_side(sources, PLANT_HOUR, PRECEDENCE).select(
         *PLANT_HOUR,

@@ -24,6 +24,9 @@ from wattledger.operators.frames import computed_once
 from wattledger.session import cached
 from wattledger.sources.landing import lineage_columns
 
+LARGE_FILE_BYTES = 1024 * 1024
+SLICE_LINES = 10_000
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -82,17 +85,43 @@ def column_profiles(records: DataFrame, uninferred: Sequence[str] = ()) -> DataF
     )
 
 
-def archived_records(archive: DataFrame, separator: str) -> DataFrame:
-    """The records of files held as rows of ``file_path``, ``modification_date``, ``csv_text``."""
-    lines = F.split(F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", ""), r"\r?\n|\r\z")
+def archived_records(
+    archive: DataFrame, separator: str, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """The records of files held as rows of ``file_path``, ``modification_date``, ``csv_text``.
+
+    A large file is dealt out in slices of lines, so that no task has to parse it alone.
+    """
+    is_large = F.octet_length("csv_text") > large_file_bytes
+    dealt = _slices(archive.where(is_large), separator).repartition("file_path", "first_line")
+    slices = _slices(archive.where(~is_large), separator).unionByName(dealt)
+    lines = slices.select("*", F.posexplode("lines").alias("index", "raw_line"))
+    line_number = F.col("first_line") + F.col("index")
+    return _records(lines.withColumn("line_number", line_number), separator)
+
+
+def _slices(archive: DataFrame, separator: str) -> DataFrame:
+    """Per slice of a file: the file's lineage and header, the ``lines`` and the ``first_line``."""
+    text = F.concat("csv_text", F.lit("\n"))
+    text = F.substr(text, F.when(F.col("csv_text").startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     header_number = F.array_position(F.transform("lines", lambda line: line != ""), True)
-    files = (
-        archive.select("file_path", "modification_date", lines.alias("lines"))
+    slices = F.transform(
+        F.sequence(F.lit(1), F.size("lines"), F.lit(SLICE_LINES)),
+        lambda first: F.struct(first, F.slice("lines", first, SLICE_LINES)),
+    )
+    return (
+        archive.withColumn("lines", lines)
         .withColumn("header_number", header_number)
-        .withColumn("header", _header(field_at("lines", "header_number"), separator))
+        .select(
+            "file_path",
+            "modification_date",
+            "header_number",
+            _header(field_at("lines", "header_number"), separator).alias("header"),
+            # Given a column of their own, the slices would each split the whole text again.
+            F.inline(slices).alias("first_line", "lines"),
+        )
     )
-    numbered = files.select("*", F.posexplode("lines").alias("index", "raw_line"))
-    return _records(numbered.withColumn("line_number", F.col("index") + 1), separator)
 
 
 @contextmanager
