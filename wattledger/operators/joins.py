@@ -1,6 +1,6 @@
-"""Equi-joins arranged for skewed keys and for inputs that grow.
+"""Equi-joins of several sides, of inputs that grow, and on keys that can be null.
 
-No join here forces a broadcast. Spark picks one only for a side whose size it knows to be small.
+No join here forces a broadcast. Spark picks one only below its size threshold.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from wattledger.operators.frames import union_all
 
 
 def join_all(sides: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join all sides from left to right on the same keys, which shuffles each side once."""
+    """Join all sides from left to right on the same keys."""
     return reduce(lambda left, right: left.join(right, list(keys), how), sides)
 
 
