@@ -11,7 +11,6 @@ from wattledger.plans.plants.measures import link, read_satellite
 from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, REAL, read_raw, read_readings
 from wattledger.plans.yearly.facts import PRODUCTION
 from wattledger.plans.yearly.feeds import read_feeds
-from wattledger.session import SMALLEST_SPLIT_SETTING
 
 
 @pytest.fixture
@@ -74,11 +73,3 @@ def test_the_worst_deviations_are_picked_before_a_day_is_gathered(spark, small_d
 )
 def test_filters_reach_the_scan(spark, small_dir, plan_of, name, pushed):
     assert pushed in plan_of(getattr(queries, name)(spark, small_dir))
-
-
-def test_a_small_file_is_dealt_out_only_if_the_session_leaves_it_whole(spark, small_dir, configure):
-    configure({SMALLEST_SPLIT_SETTING: "256k"})
-    assert read_raw(spark, small_dir, REAL).rdd.getNumPartitions() == 1
-    spark.conf.unset(SMALLEST_SPLIT_SETTING)
-    tasks = read_raw(spark, small_dir, REAL).rdd.getNumPartitions()
-    assert tasks == spark.sparkContext.defaultParallelism

@@ -1,10 +1,10 @@
-"""The shared folder, temporary settings and concurrent actions."""
+"""The shared folder, settings and concurrent actions."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from wattledger.session import TUNING, cached, concurrently, materialize, shared_folder, tuned
+from wattledger.session import cached, concurrently, materialize, shared_folder
 
 
 def session_without_shared_folder(master):
@@ -24,13 +24,11 @@ def test_only_a_local_session_may_lack_a_shared_folder():
         shared_folder(session_without_shared_folder("yarn"))
 
 
-def test_tuning_yields_to_the_sessions_own_settings_and_is_undone(spark, configure):
-    lacking, chosen = [name for name, value in TUNING.items() if value == "true"][:2]
-    configure({lacking: "false", chosen: "false"})
-    spark.conf.unset(lacking)
-    with tuned(spark):
-        assert (spark.conf.get(lacking), spark.conf.get(chosen)) == (TUNING[lacking], "false")
-    assert (spark.conf.get(lacking, None), spark.conf.get(chosen)) == (None, "false")
+def test_actions_leave_the_sessions_settings_alone(spark, configure):
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    configure({name: "false"})
+    spark.conf.unset(name)
+    assert concurrently(spark, lambda: spark.conf.get(name, None)) == [None]
 
 
 def test_a_cache_is_released_after_a_failure(spark):

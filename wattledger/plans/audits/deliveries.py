@@ -87,7 +87,7 @@ def _dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivery behind the raw rows, and whether a later one superseded it."""
     tables = {
-        table.name: deliveries(table.read(spark, data_dir, spread_by=["file_path"]))
+        table.name: deliveries(table.read(spark, data_dir))
         for table in (*RAW_TABLES.values(), *map(raw_table, YEARLY_FEEDS))
     }
     return union_labelled(tables, "table_name")

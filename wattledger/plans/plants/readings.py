@@ -52,8 +52,6 @@ READINGS = TableSpec(
     rules=READING_RULES,
 )
 
-_PLANT_DAY = ("nombre", "fecha")
-
 
 def reading_hour(feed: str) -> Column:
     """The hour of a raw row. The metered feed has a column for it; the others give a timestamp."""
@@ -105,8 +103,8 @@ def usable(readings: DataFrame, needed: Sequence[str] = ("value_date", "value"))
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The raw rows of a feed, laid out for work on every row."""
-    return RAW_TABLES[feed].read(spark, data_dir, spread_by=_PLANT_DAY)
+    """The raw rows of a feed."""
+    return RAW_TABLES[feed].read(spark, data_dir)
 
 
 def read_readings(

@@ -14,23 +14,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALLEST_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
 
-# Settings that can change while a session runs. They affect speed, and never a result.
-TUNING = {
+# No result depends on these settings.
+SESSION_DEFAULTS = {
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Landed files have a few kilobytes, and a megabyte of Parquet holds 250,000 readings.
-    SMALLEST_SPLIT_SETTING: "256k",
+    "spark.sql.files.openCostInBytes": "256k",
     # Left alone, Spark spends a whole task on looking up each file of a stream's batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
-
-SESSION_DEFAULTS = {
-    **TUNING,
     "spark.sql.session.timeZone": "UTC",
     # With these two, the streams and batches of a run share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -57,19 +52,6 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """For the length of the block, apply those ``TUNING`` settings that the session lacks."""
-    lacking = [name for name in TUNING if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, TUNING[name])
-    try:
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -101,8 +83,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_workspace(spark)
-    with tuned(spark):
-        rows.write.parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -118,6 +99,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, and raise the first failure once all ended."""
-    with tuned(spark), ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from wattledger.session import SMALLEST_SPLIT_SETTING
 from wattledger.sources.filesystem import FileSystem
 
 # The file that a row came in, and when it was delivered.
 LINEAGE_COLUMNS = "file_path string, modification_date timestamp_ntz"
 
-# Unless a session says otherwise, Spark cuts no file into smaller pieces than this.
-_DEFAULT_SMALLEST_SPLIT = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -28,17 +23,8 @@ class Dataset:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """All rows.
-
-        With ``spread_by``, a single file that the session would read with less than half of its
-        cores is dealt out by these columns. That pays where every row is parsed next.
-        """
-        path = self.path(data_dir)
-        rows = spark.read.schema(self.columns).parquet(path)
-        if spread_by and _leaves_cores_idle(spark, path):
-            return rows.repartition(spark.sparkContext.defaultParallelism, *spread_by)
-        return rows
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.schema(self.columns).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows as a stream, which later files in the table's folder continue."""
@@ -56,11 +42,3 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     lose late deliveries.
     """
     return spark.readStream.option("maxFileAge", "3650000d")
-
-
-def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
-    if spark.conf.get(SMALLEST_SPLIT_SETTING, None):
-        return False
-    files = FileSystem(spark, path)
-    enough = _DEFAULT_SMALLEST_SPLIT * (spark.sparkContext.defaultParallelism // 2)
-    return files.is_file(path) and files.size(path) < enough

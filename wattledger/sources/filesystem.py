@@ -35,9 +35,6 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.getFileStatus(self._path(path)).isFile()
 
-    def size(self, path: str) -> int:
-        return self._hadoop.getFileStatus(self._path(path)).getLen()
-
     def names(self, folder: str) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists(folder):

@@ -7,7 +7,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wattledger.session import tuned
 from wattledger.sources.filesystem import FileSystem
 from wattledger.sources.tables import Progress, StoredTable
 
@@ -34,12 +33,11 @@ def run_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    with tuned(stream.sparkSession):
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def run_into_table(
