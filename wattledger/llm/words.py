@@ -53,11 +53,12 @@ class Words(NamedTuple):
         """A hash of each word's length and its first and last eight bytes."""
         size = np.minimum(self.sizes, 8)
         tails = self._packed(self.starts + self.sizes - size, size)
-        return scrambled(self.stem_hashes(8) + self.sizes.astype(np.uint64) ^ tails)
+        return scrambled((self.stem_hashes(8) + self.sizes.astype(np.uint64)) ^ tails)
 
     def stem_hashes(self, size: int) -> np.ndarray:
-        """A hash of each word's first ``size`` bytes, at most eight."""
-        return scrambled(self._packed(self.starts, np.minimum(self.sizes, size)) + size)
+        """A hash of each word's first ``size`` bytes, at most eight, and of whether more follow."""
+        stems = self._packed(self.starts, np.minimum(self.sizes, size))
+        return scrambled(stems + 2 * size + (self.sizes > size))
 
     def _packed(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         octets = np.ndarray(len(self.folded) - 7, "<u8", self.folded, strides=(1,))
