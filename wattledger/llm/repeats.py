@@ -174,7 +174,7 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
 
         return F.transform("wanted", filled)
 
-    joined = pieces.join(segments.groupBy(*_PIECE).agg(wanted), _PIECE)
+    joined = pieces.join(segments.groupBy(*_PIECE).agg(wanted), _PIECE).dropDuplicates(_PIECE)
     return joined.select(*_TEXT, F.inline(F.flatten(F.transform(F.array("data"), cut_from))))
 
 

@@ -58,10 +58,11 @@ def cut(
 def compare(segments: np.ndarray, max_rivals: float) -> np.ndarray:
     """The segments in their order, with ``rivals`` set from those that share their anchor.
 
-    A segment equal to an earlier one is a ``COPY``. The others are ``CROWDED`` if there are more
-    than ``max_rivals``, or if one of them is already. A segment listed twice is returned once.
+    A segment equal to an earlier one is a ``COPY`` for good. The others are ``CROWDED`` if there
+    are more than ``max_rivals``, or if one of them is already. One listed twice is returned once.
     """
     by_anchor = np.argsort(segments["anchor"])
+    by_anchor = by_anchor[segments["rivals"][by_anchor] != COPY]
     _, sizes = runs(changes(segments["anchor"][by_anchor]))
     rows = np.sort(by_anchor[(sizes > 1).repeat(sizes)])
     keys = [segments[name][rows] for name in ("anchor", "digest", "document", "version", "start")]
