@@ -165,11 +165,12 @@ def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
     placed = passes.join(materialize(layouts.where(F.col("open_blocks") > 0)), "filter")
 
     draw, open_blocks = F.xxhash64("vec_id"), F.col("open_blocks")
-    block = F.when(
-        F.col("clique") == F.col("largest"), open_blocks + F.pmod(draw, "clique_blocks")
-    ).otherwise(F.pmod(draw, open_blocks))
+    in_largest = F.col("clique") == F.col("largest")
+    block = F.when(in_largest, open_blocks + F.pmod(draw, "clique_blocks"))
+    block = block.otherwise(F.pmod(draw, open_blocks))
+    partners = F.when(in_largest, open_blocks).otherwise(open_blocks + F.col("clique_blocks"))
     counted_at = F.array_compact(F.array_append(F.slice("filters", 1, "earlier"), F.col("clique")))
-    return in_tiles(placed, block, open_blocks).select(
+    return in_tiles(placed, block, partners).select(
         "filter", "low_block", "high_block", "block", "vec_id", "unit", counted_at.alias("counted_at")
     )
 
