@@ -40,7 +40,7 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, block_rows: int = 4096
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``documents``.
 
@@ -48,12 +48,20 @@ def near_duplicate_groups(
     smallest id that links lead to. Null and wordless texts have fingerprint 0 and link like any
     other. Rows that repeat an id each get a result, and share a component. A row without an id
     links nothing, and takes the component of an equal fingerprint, if any. Other columns are
-    ignored. An anchor with over ``block_rows`` fingerprints is spread over many tasks.
+    ignored.
+    """
+    prints = with_fingerprints(documents, shingle_words).select("doc_id", "fingerprint")
+    return fingerprint_groups(materialize(prints), max_distance)
+
+
+def fingerprint_groups(prints: DataFrame, max_distance: int, block_rows: int = 4096) -> DataFrame:
+    """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``.
+
+    Equal fingerprints are joined as one. An anchor with over ``block_rows`` different ones is
+    spread over many tasks.
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must lie between 0 and 31.")
-    prints = with_fingerprints(documents, shingle_words).select("doc_id", "fingerprint")
-    prints = materialize(prints)
     distinct = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = materialize(distinct)
 
