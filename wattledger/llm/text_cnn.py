@@ -28,14 +28,14 @@ _SPAN = max(FILTER_WIDTHS)
 _PADDING = 0
 _POSITIONS_AT_ONCE = 1 << 15
 
-_STEPS = 500
+_STEPS = 300
 _BATCH = 32
 _RATE = 0.02
 _DECAY = 0.05
-_EMBEDDING_RATE = 0.1
+_EMBEDDING_RATE = 0.01
 
-# By chance alone, about one bucket in 50,000 has a G statistic above this.
-_CHANCE_EVIDENCE = 18.0
+# By chance alone, about one bucket in 2,000 has a G statistic above this.
+_CHANCE_EVIDENCE = 12.0
 
 
 class TextCnn:
