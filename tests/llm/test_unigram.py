@@ -1,6 +1,8 @@
 """The trie against searching, Viterbi against plain dynamic programming, and round trips."""
 
 import os
+import struct
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -78,12 +80,16 @@ def test_the_best_path_is_found_also_in_ties(scores, texts):
     assert ids_of(small, *texts) == [plain_viterbi(text, scores) for text in texts]
 
 
-def test_words_are_cut_as_sentencepiece_cuts_them_in_unigram_mode(model):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE), "rb") as file:
-        # A protobuf field given again overrides the first: this one sets the model type to Unigram.
-        library = SentencePieceProcessor(model_proto=file.read() + b"\x12\x02\x18\x01")
+def test_words_are_cut_as_sentencepiece_cuts_them_in_unigram_mode(tmp_path):
+    proto = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE).read_bytes()
+    # That library adds scores in single precision, where those of -1e9 would drown all others.
+    proto = proto.replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000))
+    # A protobuf field given again overrides the first: this one sets the model type to Unigram.
+    (path := tmp_path / "unigram.model").write_bytes(proto + b"\x12\x02\x18\x01")
+
     words = [*made_up_words(Random(6), 2000), "Straße", "tokenization,", "a\nb", "x𓀀"]
-    assert ids_of(model, *(f" {word}" for word in words)) == library.encode(words)
+    expected = SentencePieceProcessor(model_file=str(path)).encode(words)
+    assert ids_of(load_model(str(path)), *(f" {word}" for word in words)) == expected
 
 
 def test_decoding_gives_every_text_back(spark, model):
