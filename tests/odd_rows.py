@@ -75,16 +75,38 @@ def odd_tables() -> dict[str, pa.Table]:
         "plant_coordinated": _plant_table(random, 300),
         "plant_reductions": _plant_table(random, 150),
         **{feed: _yearly_table(random, measures) for feed, measures in MEASURES.items()},
-        "plant_files": _archive_table(PLANT_FILES),
-        "yearly_files": _archive_table(YEARLY_FILES),
+        "plant_files": _arriving_in_turn(PLANT_FILES),
+        "yearly_files": _arriving_in_turn(YEARLY_FILES),
     }
 
 
-def _archive_table(files: dict[str, str]) -> pa.Table:
+def _arriving_in_turn(files: dict[str, str]) -> pa.Table:
     rows = [(path, ARRIVALS[number % 3], files[path]) for number, path in enumerate(files)]
+    return archive_table(rows)
+
+
+def archive_table(rows: list[tuple[str, datetime, str]]) -> pa.Table:
+    """Archived files from their paths, delivery times and texts."""
     return _table(rows, {**_LINEAGE, "csv_text": pa.string()})
 
 
+def tables_with(**rows: list[tuple]) -> dict[str, pa.Table]:
+    """All ten raw tables, empty but for the given rows."""
+    types = {name: dict(zip(t.column_names, t.schema.types)) for name, t in odd_tables().items()}
+    return {name: _table(rows.get(name, []), types[name]) for name in types}
+
+
+def hourly_tables(hours: list[tuple]) -> dict[str, pa.Table]:
+    """The raw tables for rows of plant, hour, and real, planned and cut output, None if absent."""
+    origin = ("eolic", "file", ARRIVALS[0])
+
+    def given(column: int) -> list[tuple]:
+        return [(*row[:2], str(row[column]), *origin) for row in hours if row[column] is not None]
+
+    real = [(name, time.date(), time.hour, *rest) for name, time, *rest in given(2)]
+    return tables_with(plant_real=real, plant_coordinated=given(3), plant_reductions=given(4))
+
+
 def write_tables(tables: dict[str, pa.Table], data_dir: Path) -> str:
     """Add one Parquet file to the folder of each table."""
     for name, table in tables.items():

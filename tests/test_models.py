@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.comparing import assert_same_rows, defined_rows, rows_of
-from tests.odd_rows import odd_tables, write_tables
+from tests.odd_rows import hourly_tables, odd_tables, write_tables
 from wattledger import queries
 from wattledger.plans.models.clusters import shape_clusters
 from wattledger.plans.models.faults import faults
@@ -122,3 +122,33 @@ def test_planted_faults_are_found_but_calm_weather_and_cuts_are_not(spark):
             rows.append((str(plant), time, "eolic", real, plan, cut))
     found = faults(spark.createDataFrame(rows, CURRENT_HOURS.schema))
     assert_same_rows(found.select("plant_name", "value_date", "fault"), expected)
+
+
+def test_faults_that_last_are_not_taken_for_habits(spark, tmp_path):
+    # A fleet made up for the test. The plant "rated" often runs at its limit, which is no fault.
+    random, rows, expected = Random(9), [], []
+    for step in range(300):
+        time = DEFAULT_SPLIT + timedelta(hours=step)
+        weather = 0.01 if step == 250 else random.uniform(0.8, 1.2)
+        for plant in ["DEAD", "LONG", "STUCK", "RATED", "CUT", *"ABCDEFGHI"]:
+            plan = 10 * random.uniform(0.7, 1.0)
+            real, cut = plan * weather * random.uniform(0.85, 0.95), None
+            if plant == "DEAD" or (plant == "LONG" and step < 180):
+                real = 0.0
+                expected += [(plant, time, "outage")] * (step != 250)
+            elif plant == "STUCK":
+                real = 7.5
+                expected.append((plant, time, "stuck_meter"))
+            elif plant == "RATED":
+                real = min(real, 7.5)
+            elif plant == "CUT" and step < 100:
+                real, cut = 0.0, real
+            rows.append((plant, time, real, plan, cut))
+    found = queries.plant_fault_detection(spark, write_tables(hourly_tables(rows), tmp_path))
+    assert_same_rows(found.select("plant_name", "value_date", "fault"), expected)
+
+
+def test_the_forecast_follows_a_plant_that_yields_ten_times_its_plan(spark, tmp_path):
+    rows = [("A", DEFAULT_SPLIT + timedelta(hours=step), 100, 10, None) for step in range(-2400, 1)]
+    predicted = queries.output_forecast(spark, write_tables(hourly_tables(rows), tmp_path))
+    assert predicted.first().predicted_value == pytest.approx(100, rel=0.01)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import logging
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,8 +16,10 @@ from wattledger.plans.output.periods import hourly_profiles
 from wattledger.plans.plants.readings import REAL
 from wattledger.session import cached, materialize
 
-_PLANTS_PER_TASK = 200_000
-_MAX_ITERATIONS = 200
+logger = logging.getLogger(__name__)
+
+_PARTITIONS = 16
+_MAX_ITERATIONS = 1000
 _SEED = 7
 
 
@@ -48,19 +50,20 @@ def shape_clusters(shapes: DataFrame, clusters: int) -> DataFrame:
 
 def _assigned(shapes: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_id`` by k-means, run until no plant changes its cluster."""
-    plants = shapes.count()
-    if min(plants, clusters) < 2:
+    if min(shapes.count(), clusters) < 2:
         return shapes.withColumn("cluster_id", F.lit(0))
     # Seeding draws by partition and position, so both are fixed by the plants alone. Rounding hides
     # the last digits, in which means differ from run to run.
     points = shapes.withColumn(
         "features", array_to_vector(F.transform("shape", lambda share: F.round(share, 9)))
     )
-    arranged = points.repartition(math.ceil(plants / _PLANTS_PER_TASK), "plant_name")
+    arranged = points.repartition(_PARTITIONS, "plant_name")
     # Unlike the default solver, this one copes with fewer distinct shapes than clusters.
     k_means = KMeans(k=clusters, solver="row", maxIter=_MAX_ITERATIONS, tol=NEGLIGIBLE, seed=_SEED)
     with cached(arranged.sortWithinPartitions("plant_name")) as training:
         model = k_means.setPredictionCol("cluster_id").fit(training)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        logger.warning("The clusters had not settled after %d iterations.", _MAX_ITERATIONS)
     return model.transform(points).drop("features")
 
 

@@ -3,6 +3,9 @@
 What a plant should have delivered is its plan, times the yield that it usually gets from its plan,
 times the weather: how the other plants of its resource did against their own habit in that hour.
 Ordered cuts are added back to the reading before the two are compared.
+
+A plant's habit and full output are learnt only from hours in which it produced and its meter moved,
+so that a long fault does not become normal. Without such hours, its peers and its plan stand in.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import add_hours
-from wattledger.plans.models.yields import refine_yield, typical_yield, yield_histogram
+from wattledger.plans.models.yields import refine_yield, to_step, typical_yield, yield_histogram
 from wattledger.plans.output.current import read_current
 from wattledger.plans.output.series import stuck_runs
 from wattledger.plans.plants.measures import PLANT_HOUR
@@ -26,7 +29,7 @@ _WEATHER_PRIOR_PLANTS = 3
 
 @dataclass(frozen=True)
 class FaultLimits:
-    """Where normal behaviour ends. *Full output* is the 99th percentile of a plant's readings.
+    """Where normal behaviour ends. *Full output* is the 99th percentile of a plant's sound readings.
 
     Attributes:
         outage_share: An outage delivers at most this share of what was expected.
@@ -34,6 +37,7 @@ class FaultLimits:
         spike_factor: A spike exceeds both full and expected output by this factor.
         stuck_hours: A stuck meter repeats one value for at least this many hours.
         ceiling_share: From this share of full output on, repeats mean a plant at its rated power.
+        ceiling_support: They do so only where this share of the repeated value was expected.
     """
 
     outage_share: float = 0.02
@@ -41,59 +45,68 @@ class FaultLimits:
     spike_factor: float = 2.0
     stuck_hours: int = 4
     ceiling_share: float = 0.98
+    ceiling_support: float = 0.6
 
 
-def with_expected_output(hours: DataFrame) -> DataFrame:
-    """Add ``available_value``, the reading plus its cut, and ``expected_value``, null unplanned."""
-    available, plan = F.col("available_value"), F.col("coordinated_value")
-    hours = hours.withColumns(
-        {
-            "available_value": F.col("real_value") + F.greatest("reduction_value", F.lit(0.0)),
-            "habit": F.lit(1.0),
-            "weather": F.lit(1.0),
-        }
+def with_soundness(metered: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Add ``available_value``, the reading plus its cut, ``is_repeat`` and ``is_sound``."""
+    repeats = (
+        stuck_runs(metered, limits.stuck_hours)
+        .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("hour_count") - 1)))
+        .select("plant_name", add_hours("run_start", F.col("repeat")).alias("value_date"), "repeat")
     )
+    available = F.col("real_value") + F.greatest("reduction_value", F.lit(0.0))
+    produces = available > limits.outage_share * F.greatest("coordinated_value", F.lit(0.0))
+    is_repeat = F.col("repeat").isNotNull()
+    marks = {"available_value": available, "is_repeat": is_repeat, "is_sound": produces & ~is_repeat}
+    return metered.join(materialize(repeats), PLANT_HOUR, "left").withColumns(marks).drop("repeat")
 
-    def learn(rows: DataFrame, name: str, keys: list[str], due: Column, prior: int) -> DataFrame:
-        typical = typical_yield(yield_histogram(rows, keys, available, due), keys)
-        return refine_yield(rows, name, materialize(typical), keys, prior)
 
-    habitual = plan * F.col("habit")
-    hours = learn(hours, "habit", ["plant_name"], plan, _HABIT_PRIOR_HOURS)
-    hours = learn(hours, "weather", ["resource", "value_date"], habitual, _WEATHER_PRIOR_PLANTS)
+def with_expected_output(hours: DataFrame) -> DataFrame:
+    """Add ``expected_value`` to the rows of ``with_soundness``. It is null without a plan."""
+    available, plan = F.col("available_value"), F.col("coordinated_value")
+    sound = hours.where("is_sound")
+    yields = materialize(yield_histogram(sound, ["resource", "plant_name"], available, plan))
+    hours = hours.withColumns({"habit": F.lit(1.0), "weather": F.lit(1.0)})
+    for keys in (["resource"], ["plant_name"]):
+        habits = materialize(typical_yield(yields, keys))
+        hours = refine_yield(hours, "habit", habits, keys, _HABIT_PRIOR_HOURS)
+
+    habitual, keys = plan * F.col("habit"), ["resource", "value_date"]
+    weather = materialize(typical_yield(yield_histogram(hours, keys, available, habitual), keys))
+    hours = refine_yield(hours, "weather", weather, keys, _WEATHER_PRIOR_PLANTS)
     return hours.withColumn("expected_value", habitual * F.col("weather")).drop("habit", "weather")
 
 
-def full_outputs(metered: DataFrame) -> DataFrame:
-    """Each plant's ``full_output``, read off a histogram whose steps are half a percent wide."""
-    step = F.floor(F.log("real_value") * 200)
-    histogram = metered.groupBy("plant_name", step).agg(
-        F.max("real_value").alias("top"), F.count("*").alias("hours")
+def full_outputs(hours: DataFrame) -> DataFrame:
+    """Each plant's ``full_output``, off a histogram of its sound hours, or else its plan's peak."""
+    reading = F.when(F.col("is_sound"), F.col("available_value"))
+    histogram = hours.groupBy("plant_name", to_step(reading)).agg(
+        F.max(reading).alias("top"),
+        F.count(reading).alias("hours"),
+        F.max("coordinated_value").alias("plan"),
     )
-    full_output = F.percentile("top", 0.99, F.col("hours")).alias("full_output")
-    return histogram.groupBy("plant_name").agg(full_output)
+    full_output = F.coalesce(F.percentile("top", 0.99, F.col("hours")), F.max("plan"))
+    return histogram.groupBy("plant_name").agg(full_output.alias("full_output"))
 
 
 def faults(hours: DataFrame, limits: FaultLimits = FaultLimits()) -> DataFrame:
     """The current plant-hours with a ``fault``: 'outage', 'spike' or 'stuck_meter'."""
-    metered = materialize(hours.dropna(subset="real_value"))
-    repeats = (
-        stuck_runs(metered, limits.stuck_hours)
-        .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("hour_count") - 1)))
-        .select("plant_name", add_hours("run_start", F.col("repeat")).alias("value_date"), "repeat")
-    )
+    metered = materialize(with_soundness(materialize(hours.dropna(subset="real_value")), limits))
 
     real, expected, full = F.col("real_value"), F.col("expected_value"), F.col("full_output")
-    stuck = F.col("repeat").isNotNull() & (real < limits.ceiling_share * full)
-    spike = real > limits.spike_factor * F.greatest(full, expected)
+    at_ceiling = (real >= limits.ceiling_share * full) & (
+        F.coalesce(expected, real) >= limits.ceiling_support * real
+    )
+    stuck = F.col("is_repeat") & ~F.coalesce(at_ceiling, F.lit(False))
+    spike = full.isNotNull() & (real > limits.spike_factor * F.greatest(full, expected))
     outage = (expected >= limits.outage_floor * full) & (
         F.col("available_value") <= limits.outage_share * F.least(expected, full)
     )
     fault = F.when(stuck, "stuck_meter").when(spike, "spike").when(outage, "outage")
     return (
         with_expected_output(metered)
-        .join(materialize(full_outputs(metered).where(full > 0)), "plant_name")
-        .join(materialize(repeats), PLANT_HOUR, "left")
+        .join(materialize(full_outputs(metered).where(full > 0)), "plant_name", "left")
         .select(*PLANT_HOUR, "resource", fault.alias("fault"), real, expected)
         .dropna(subset="fault")
     )

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import NEGLIGIBLE
 
-# Yields are told apart in steps of half a percent, from nothing to four times the plan.
-_STEPS_PER_UNIT = 200
-_MAX_YIELD = 4.0
+# Amounts are told apart in steps of half a percent of their size, however large they are.
+_STEPS_PER_E_FOLD = 200
+
+
+def to_step(amount: Column) -> Column:
+    """The nearest step of a logarithmic scale, or 0 for an amount that is not positive."""
+    step = F.exp(F.rint(F.log(amount) * _STEPS_PER_E_FOLD) / _STEPS_PER_E_FOLD)
+    return F.when(amount > NEGLIGIBLE, step).otherwise(0.0)
 
 
 def yield_histogram(hours: DataFrame, keys: Sequence[str], got: Column, due: Column) -> DataFrame:
@@ -19,10 +24,9 @@ def yield_histogram(hours: DataFrame, keys: Sequence[str], got: Column, due: Col
 
     Histograms are small whatever the number of rows, and can be added up into coarser keys.
     """
-    share = F.least(F.greatest(got / due, F.lit(0.0)), F.lit(_MAX_YIELD))
     return (
         hours.where(got.isNotNull() & (due > NEGLIGIBLE))
-        .groupBy(*keys, F.rint(share * _STEPS_PER_UNIT).cast("int").alias("step"))
+        .groupBy(*keys, to_step(got / due).alias("step"))
         .agg(F.count("*").alias("hours"))
     )
 
@@ -30,7 +34,7 @@ def yield_histogram(hours: DataFrame, keys: Sequence[str], got: Column, due: Col
 def typical_yield(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: the ``median_yield``, which outages and spikes do not move, and its ``evidence``."""
     return histogram.groupBy(*keys).agg(
-        (F.percentile("step", 0.5, F.col("hours")) / _STEPS_PER_UNIT).alias("median_yield"),
+        F.percentile("step", 0.5, F.col("hours")).alias("median_yield"),
         F.sum("hours").alias("evidence"),
     )
 
