@@ -1,15 +1,18 @@
 """Landing CSV files and loading them into bronze tables. All files are made up for the tests."""
 
+import os
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from tests.comparing import assert_matches_definition, assert_same_rows
+from tests.odd_rows import archive_table
+from wattledger.plans.landing.audit import audit_landing
 from wattledger.plans.landing.bronze import bronze_plant_ingest
 from wattledger.sources.csv_records import SLICE_LINES, CsvFormat, archived_records
-from wattledger.sources.datasets import LINEAGE_COLUMNS
-from wattledger.sources.landing import FILES_PER_BATCH_SETTING, land_files
+from wattledger.sources.datasets import BYTES_PER_BATCH_SETTING, LINEAGE_COLUMNS
+from wattledger.sources.landing import land_files
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import StoredTable
 from wattledger.streaming.ingest import Feed, FeedGroup, ingest
@@ -59,7 +62,7 @@ def test_later_files_add_columns_and_widen_them(load):
 
 
 def test_any_header_field_gets_a_column_of_its_own(load):
-    row = load(file="file_path;file_path_;;a.b`;${system:user.dir}\n1;2;3;4;5").read().first()
+    row = load(file="file_path;file_path_;;a.b`;${system:user.dir};n\n1;2;3;4;5").read().first()
     names = ["file_path", "file_path_", "file_path__", "_", "a.b`", "$_{system:user.dir}"]
     assert [row[name] for name in names] == ["in/file", 1, 2, 3, 4, 5]
 
@@ -84,7 +87,7 @@ def test_a_large_archived_file_keeps_its_header_and_line_numbers_across_slices(s
     texts = {"large": "\r\nN\n" + "\n".join(map(str, numbers)), "small": "N\n2"}
     files = [(path, datetime(2025, 1, 1), text) for path, text in texts.items()]
     archive = spark.createDataFrame(files, f"{LINEAGE_COLUMNS}, csv_text string")
-    records = archived_records(archive, ";", large_file_bytes=100).where("NOT is_header")
+    records = archived_records(archive, ";").where("NOT is_header")
     assert_same_rows(
         records.select("line_number", "header", "fields"),
         [(number, ["n"], [str(number)]) for number in (2, *numbers)],
@@ -107,7 +110,7 @@ def test_losing_cached_lines_as_with_an_executor_changes_nothing(spark, load, mo
 
 
 def test_a_backlog_is_taken_in_batches(load, configure):
-    configure({FILES_PER_BATCH_SETTING: "2"})
+    configure({BYTES_PER_BATCH_SETTING: "6"})
     table = load(**{f"file{number}": f"n\n{number}" for number in range(3)})
     assert table.version() == 2
     assert_same_rows(table.read().select("n"), [(0,), (1,), (2,)])
@@ -126,3 +129,69 @@ def test_a_stream_without_its_checkpoint_refuses_to_load_rows_again(load):
     load(first="n\n1")
     with pytest.raises(Exception, match="checkpoint was lost or replaced"):
         load(replace(GROUP, name="renamed"), second="n\n2")
+
+
+def test_widening_loses_no_text_however_the_files_are_batched(spark, load, tmp_path):
+    texts = ["name;z;code\na;1;007", "code;name\n9007199254740993;b", "name;code\nc;12345678.50"]
+    for number, text in enumerate([*texts, "name;code;a\nd;CHL;2"]):
+        one_by_one = load(**{f"file{number}": text}).read()
+    ingest(spark, GROUP, f"{tmp_path}/landing", f"{tmp_path}/together")
+    together = GROUP.tables(spark, f"{tmp_path}/together")["in"].read()
+
+    codes = ["007", "9007199254740993", "12345678.50", "CHL"]
+    assert_same_rows(one_by_one.select("name", "code"), zip("abcd", codes))
+    assert one_by_one.dtypes == together.dtypes
+    assert one_by_one.sort("name").collect() == together.sort("name").collect()
+
+
+def test_odd_names_and_times_survive_landing(spark, any_folder):
+    times = [datetime(2025, 1, 2, 3, 4, 5, 123900), datetime(1950, 1, 1), datetime(2500, 1, 1)]
+    files = [(f"in/{number}.csv", time) for number, time in enumerate(times)]
+    files += [(f"in/a{end}", datetime(2025, 1, 1)) for end in (".gz", "._COPYING_", ".BZ2")]
+    archive = spark.createDataFrame(archive_table([(*file, "n\n1") for file in files]))
+    land_files(archive, f"{any_folder}/landing", ["in"])
+    ingest(spark, GROUP, f"{any_folder}/landing", any_folder)
+
+    rows = GROUP.tables(spark, any_folder)["in"].read()
+    assert_same_rows(rows.select("file_path", "modification_date"), files)
+    assert_same_rows(
+        audit_landing(spark, GROUP, f"{any_folder}/landing", any_folder),
+        [(path, "loaded", time, 1, time, 3) for path, time in files],
+    )
+
+
+def test_files_without_headers_lose_no_value_and_add_no_column(spark, load, tmp_path):
+    columns = load(usual="name;n\na;1").read().columns
+    rows = load(**{f"file{i}": f"A{i};{i}\nB{i};7" for i in range(1000)}).read().where("n IS NULL")
+    first_lines = GROUP.file_ledger(spark, str(tmp_path)).read_added_since(1).select("header_line")
+
+    assert rows.columns == columns
+    assert_same_rows(rows.select("rescued_line"), [(f"B{i};7",) for i in range(1000)])
+    assert_same_rows(first_lines, [(f"A{i};{i}",) for i in range(1000)])
+
+
+def test_the_audit_shows_what_became_of_each_file(spark, load, stops, tmp_path):
+    with stops.at(f"{tmp_path}/_meters_ledger", published=False):
+        load(same="n\n1", longer="n\n1", newer="n\n1", moved="n\n1\n2", void="", blank="\n", top="n")
+    load(_unseen="n\n1")
+    folder = tmp_path / "landing" / "in"
+    delivered = (folder / "longer").stat().st_mtime_ns
+    (folder / "longer").write_text("n\n12")
+    os.utime(folder / "longer", ns=(delivered, delivered))
+    os.utime(folder / "newer", (2e9, 2e9))
+    (folder / "moved").rename(folder.parent / "astray")
+    (folder / "late").write_text("")
+
+    audit = audit_landing(spark, GROUP, str(folder.parent), str(tmp_path))
+    assert {row.file_path: (row.status, row.loaded_rows) for row in audit.collect()} == {
+        "in/same": ("loaded", 1),
+        "in/longer": ("changed", 1),
+        "in/newer": ("changed", 1),
+        "in/moved": ("missing", 2),
+        "in/void": ("empty", 0),
+        "in/blank": ("empty", 0),
+        "in/top": ("empty", 0),
+        "in/_unseen": ("hidden", None),
+        "in/late": ("waiting", None),
+        "astray": ("outside", None),
+    }

@@ -1,29 +1,41 @@
 """The two jobs and the command line, from landed files to all stored tables."""
 
+import os
+import subprocess
+import sys
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
-from tests.comparing import assert_matches_definition, assert_same_rows
-from tests.odd_rows import odd_tables, write_tables
+from tests.comparing import assert_matches_definition, assert_same_rows, rows_of
+from tests.odd_rows import ARRIVALS, odd_tables, tables_with, write_tables
 from wattledger.cli import main
-from wattledger.jobs.daily import JobFailed, run_daily
+from wattledger.jobs.daily import JobFailed, run_daily, withdraw_deliveries
+from wattledger.jobs.operations import (
+    delivery_withdrawal_run,
+    job_rule_counts,
+    published_table_catalog,
+    stored_key_report,
+)
 from wattledger.jobs.replay import Replay, daily_full_run
-from wattledger.jobs.reports import broken_keys, rule_counts, stored_tables
+from wattledger.jobs.reports import key_report, row_counts, rule_counts
 from wattledger.plans.landing.bronze import PLANT_FILES, YEARLY_FILES
 from wattledger.plans.plants.readings import DEFAULT_RUN_TIME
+from wattledger.plans.yearly.dimension import DIMENSION
+from wattledger.sources.tables import StoredTable
 
 # For the SQL definitions: the rows of the landed files stand in for the raw tables.
 LANDED_ROWS = {"plant_rows": "bronze_plant_ingest", "yearly_rows": "bronze_yearly_ingest"}
 
 
-def tables_of(replay):
-    return stored_tables(replay.spark, replay.yearly, replay.plants)
+def location_of(replay):
+    return replay.landing_root.removesuffix("/landing")
 
 
 def versions(replay):
-    return {name: table.version() for name, table in tables_of(replay).items()}
+    return {name: table.version() for name, table in replay.tables().items()}
 
 
 def layer_options(replay):
@@ -31,7 +43,7 @@ def layer_options(replay):
 
 
 def assert_derived_tables_are_right(replay):
-    for name, table in tables_of(replay).items():
+    for name, table in replay.tables().items():
         if table.spec.layer != "bronze":
             rows = table.read().drop("modification_date")
             assert_matches_definition(rows, name, replay.data_dir, LANDED_ROWS)
@@ -60,7 +72,7 @@ def test_a_run_without_new_files_writes_nothing(spark, finished):
 
 
 def test_a_run_records_the_rows_that_fail_each_rule(spark, finished):
-    failures = rule_counts(spark, tables_of(finished)).where("failed > 0").drop("passed")
+    failures = rule_counts(spark, finished.tables()).where("failed > 0").drop("passed")
     expected = [
         ("silver_dim_country", "valid_values", 1),
         ("silver_fact_energy_consumption", "valid_year", 1),
@@ -71,18 +83,67 @@ def test_a_run_records_the_rows_that_fail_each_rule(spark, finished):
 
 
 def test_only_the_keys_that_leave_out_the_year_are_broken(finished):
-    broken = broken_keys(tables_of(finished)).where("broken_values > 0")
-    yearly = [name for name in tables_of(finished) if "_fact_" in name or "_increase_" in name]
-    assert_same_rows(broken, [(name, "primary key (hash_key)", 1) for name in yearly])
-
-
-def test_stored_tables_can_be_registered_and_previewed(spark, finished, capsys):
-    spark.sql("CREATE SCHEMA energy")
-    schema = ["--catalog", "spark_catalog", "--schema", "energy"]
-    main(["register", *schema, *layer_options(finished)])
-    main(["preview", *schema, "--table", "silver_dim_country"])
-    assert "nuisleof" in capsys.readouterr().out
-    assert spark.sql("SHOW VIEWS IN energy").count() == 26
+    report = stored_key_report(finished.spark, finished.data_dir, location_of(finished))
+    yearly = [name for name in finished.tables() if "_fact_" in name or "_increase_" in name]
+    broken = [(*row[:3], row[5]) for row in rows_of(report) if row[6]]
+    assert_same_rows(broken, [(name, "primary", "hash_key", 1) for name in yearly])
+
+
+def test_damage_to_a_stored_table_shows_in_its_keys(spark):
+    tables = Replay(spark, "unused").tables()
+    dimension, increases = tables["silver_dim_country"], tables["gold_increase_consumption"]
+    monthly, keyless = tables["gold_monthly_measure"], tables["gold_different_chile"]
+    damage = {dimension: "a", increases: "abbc", monthly: [None, None, "a"], keyless: [1, 1]}
+    for table, keys in damage.items():
+        rows = [(key, *[None] * (len(table.spec.types) - 1)) for key in keys]
+        table.replace(spark.createDataFrame(rows, table.spec.schema))
+    assert_same_rows(
+        key_report({table.spec.name: table for table in damage}),
+        [
+            ("silver_dim_country", "primary", "hash_key", 1, 0, 0, 0),
+            ("gold_increase_consumption", "primary", "hash_key", 4, 0, 1, 2),
+            ("gold_increase_consumption", "foreign", "hash_key", 4, 0, 2, 3),
+            ("gold_monthly_measure", "primary", "hash_measure_key,date_", 3, 3, 1, 2),
+            ("gold_different_chile", "none", None, 2, 0, 0, 0),
+        ],
+    )
+
+
+def test_another_process_previews_a_table_by_name(finished, tmp_path):
+    command = "-m wattledger preview --catalog spark_catalog --schema s --table silver_dim_country"
+    shown = subprocess.run(
+        [sys.executable, *command.split(), "--location", finished.yearly.silver],
+        env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)},
+        cwd=tmp_path,
+        capture_output=True,
+        check=True,
+        timeout=300,
+    )
+    assert b"nuisleof" in shown.stdout
+
+
+def test_published_names_give_the_rows_of_the_last_run(spark, odd_dir, finished):
+    expected = []
+    for dataset, table in finished.tables().items():
+        rows = table.read().select(*table.spec.types).drop(*table.spec.bookkeeping)
+        for (name, kind), values in zip(rows.dtypes, rows.toArrow().columns):
+            distinct = None if kind == "double" else len(values.drop_null().unique())
+            counts = (len(values), values.null_count, distinct)
+            expected.append((dataset, table.spec.layer, name, kind, *counts))
+    assert_same_rows(published_table_catalog(spark, odd_dir), expected)
+
+    schemas = spark.catalog.listDatabases()
+    main(["register", "--catalog", "spark_catalog", *layer_options(finished)])
+    assert spark.catalog.listDatabases() == schemas
+    assert spark.sql("SHOW VIEWS IN plants_gold").count() == 4
+    hub = spark.table("plants_silver.silver_hub_plant")
+    assert_matches_definition(hub, "silver_hub_plant", odd_dir, LANDED_ROWS)
+
+
+def test_the_audit_command_lists_only_files_that_need_a_look(spark, finished, tmp_path):
+    output = ["--output", f"{tmp_path}/out"]
+    main(["audit", "--landing", finished.landing_root, *layer_options(finished), *output])
+    assert_same_rows(spark.read.parquet(output[1]).select("status"), [("empty",)] * 3)
 
 
 def test_a_first_run_leaves_no_unused_folder(finished, capsys):
@@ -144,17 +205,66 @@ def test_runs_over_waves_with_a_stop_equal_one_run(
     all_cases_at_once(check)
 
 
-def test_a_new_plan_rewrites_only_the_months_that_it_enters_and_leaves(spark, odd_dir):
+def test_small_deliveries_rewrite_only_the_days_that_they_touch(spark, odd_dir):
     replay = Replay(spark, odd_dir)
     replay.land(PLANT_FILES)
     replay.run_plants(DEFAULT_RUN_TIME)
-    # This file is made up for the test. It displaces the plant's plan for September 2024.
+    before = versions(replay)
+    # These files are made up for the test. The plan displaces the plant's plan for 2024-09-08.
     Path(replay.landing_root, "solar/coor/2.csv").write_text("Nombre;Fecha;valor\nAB;2025-02-03;1")
+    Path(replay.landing_root, "solar/real/2.csv").write_text("Nombre;Fecha;Hora\nAB;2025-01-05;1")
     replay.run_plants(DEFAULT_RUN_TIME + timedelta(days=1))
 
-    tables = tables_of(replay)
-    for name in ("silver_sat_measure", "gold_monthly_measure", "gold_different_real_coordinated"):
-        assert tables[name].partitions_changed_since(1) == {202409, 202502}
-    assert tables["silver_hub_plant"].version() == 1
+    days, tables = {20240908, 20250105, 20250203}, replay.tables()
+    rewritten = {
+        "silver_hub_plant": {20250105},
+        "silver_hub_reductions": set(),
+        "silver_sat_measure": days,
+        "gold_daily_measure": days,
+        "gold_different_real_coordinated": days,
+        "gold_weekly_measure": {202436, 202501, 202506},
+        "gold_monthly_measure": {202409, 202501, 202502},
+    }
+    assert {one: tables[one].partitions_changed_since(before[one]) for one in rewritten} == rewritten
     plans = tables["silver_sat_measure"].read().where("coordinated_name = 'AB'")
     assert_same_rows(plans.select("coordinated_value"), [(1,)])
+
+
+def test_withdrawn_files_leave_no_trace_and_later_ones_still_load(spark, tmp_path, stops):
+    # These files are made up for the test. Two of them are delivered in the withdrawn period.
+    start, end = ARRIVALS[1:]
+    plan = ("solar/coor/bad.csv", start, "Nombre;Fecha;valor\nla peña;2030-01-01;1")
+    late = {
+        "plant_files": [
+            ("solar/real/new.csv", end, "Nombre;Fecha;Hora;valor\nNew;2025-01-21;3;1"),
+            ("solar/real/withdrawn.csv", start, "Nombre\nWithdrawn"),
+        ],
+        "yearly_files": [("hydropower_consumption/new.csv", end, "Entity,Year\nChile,2020\nG7,1")],
+    }
+    raw, location = tmp_path / "raw", str(tmp_path)
+    for tables in (odd_tables(), tables_with(plant_files=[plan])):
+        write_tables(tables, raw)
+    replay = Replay(spark, str(raw), location)
+    replay.daily_runs(1, DEFAULT_RUN_TIME)
+    with stops.at(f"{replay.yearly.silver}/silver_fact_energy_consumption", published=False):
+        withdraw_deliveries(spark, replay.yearly, replay.plants, start, end, DEFAULT_RUN_TIME)
+    report = delivery_withdrawal_run(spark, str(raw), location, start=start, end=end)
+    assert ("silver_hub_coordinated", "silver", 3, 1, 0) in rows_of(report)
+
+    before = versions(replay)
+    withdraw_deliveries(spark, replay.yearly, replay.plants, start, end, DEFAULT_RUN_TIME)
+    assert versions(replay) == before
+
+    counts = job_rule_counts(spark, write_tables(tables_with(**late), raw), location, waves=1)
+    for tables in (odd_tables(), tables_with(**late)):
+        kept = {one: rows.filter(pc.field("modification_date") != start) for one, rows in tables.items()}
+        remaining = write_tables(kept, tmp_path / "remaining")
+    assert_derived_tables_are_right(Replay(spark, remaining, location))
+    assert_matches_definition(counts, "job_rule_counts", remaining)
+    assert_matches_definition(row_counts(replay.tables()), "daily_full_run", remaining)
+
+
+def test_a_query_resumes_at_its_location(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        main(["query", "silver_dim_country", "--data-dir", odd_dir, "--location", str(tmp_path)])
+    assert StoredTable(spark, DIMENSION, str(tmp_path)).version() == 1

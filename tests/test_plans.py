@@ -10,7 +10,8 @@ from wattledger.plans.plants.hubs import PLANT_HUB
 from wattledger.plans.plants.measures import link, read_satellite
 from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, REAL, read_raw, read_readings
 from wattledger.plans.yearly.facts import PRODUCTION
-from wattledger.plans.yearly.feeds import read_feeds
+from wattledger.plans.yearly.feeds import YEARLY_FEEDS, read_feeds
+from wattledger.session import materialize
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def test_a_hub_reduces_copies_before_its_only_shuffle_and_hashes_after(spark, sm
 
 def test_the_satellite_reads_each_feed_once_and_never_gathers_a_plant(spark, small_dir, plan_of):
     plan = plan_of(read_satellite(spark, small_dir))
-    assert plan.count("FileScan") == 3
+    assert plan.count("FileScan") == 3 and plan.count("Exchange") <= 7
     assert not re.search(r"hashpartitioning\(plant_name#\d+, \d+\)", plan)
 
 
@@ -73,3 +74,17 @@ def test_the_worst_deviations_are_picked_before_a_day_is_gathered(spark, small_d
 )
 def test_filters_reach_the_scan(spark, small_dir, plan_of, name, pushed):
     assert pushed in plan_of(getattr(queries, name)(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["expectation_metrics", "foreign_key_orphans", "primary_key_violations"]
+)
+def test_an_audit_scans_each_feed_once(spark, small_dir, configure, capsys, monkeypatch, name):
+    configure({"spark.sql.maxMetadataStringLength": "999"})
+    query = getattr(queries, name)
+    monkeypatch.setattr(
+        f"{query.__module__}.materialize", lambda rows: rows.explain() or materialize(rows)
+    )
+    query(spark, small_dir).explain()
+    plans = capsys.readouterr().out
+    assert [plans.count(f"/{feed}.parquet") for feed in YEARLY_FEEDS] == [1] * len(YEARLY_FEEDS)

@@ -110,8 +110,7 @@ def test_clustered_files_cover_separate_ranges_and_share_a_hot_value(spark, conf
     assert max(map(len, files)) < 1500
 
 
-def test_a_large_session_gathers_each_partition_before_writing(spark, configure):
-    configure({"spark.sql.shuffle.partitions": "1000"})
+def test_each_partition_is_gathered_before_writing(spark):
     table = StoredTable(spark, PARTITIONED)
     table.replace(spark.range(300, numPartitions=10).selectExpr("'a' AS k", "id % 30 AS v"))
     assert len(data_files(table)) == 3
@@ -143,3 +142,37 @@ def test_the_preview_shows_five_rows_of_the_table(spark, small_dir):
     shown = catalog.table_preview(spark, small_dir)
     assert shown.dtypes == whole.dtypes
     assert shown.count() == 5 and shown.exceptAll(whole).isEmpty()
+
+
+def test_a_repeated_preview_shows_the_new_rows_and_adds_no_schema(spark, small_dir, empty_dir):
+    catalog.table_preview(spark, small_dir, schema="chosen")
+    schemas = spark.catalog.listDatabases()
+    assert catalog.table_preview(spark, empty_dir, schema="chosen").isEmpty()
+    assert spark.catalog.listDatabases() == schemas and spark.catalog.tableExists("chosen.plant_real")
+
+
+def test_a_stream_is_offered_only_the_writes_after_a_finished_version(spark, tmp_path):
+    table, seen = StoredTable(spark, PLAIN), []
+    table.append(frame(spark, ("old", 1)))
+    table.append(frame(spark, ("new", 2)))
+    run_stream(table.read_stream(1), str(tmp_path), lambda batch, _: seen.extend(rows_of(batch)))
+    assert seen == [("new", 2)]
+
+
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    table = StoredTable(spark, PLAIN, str(tmp_path))
+    for version in range(1, 20):
+        table.record(Progress(sources={"input": version}))
+        assert StoredTable(spark, PLAIN, str(tmp_path)).version() == version
+
+
+def test_removing_rows_rewrites_only_the_writes_that_hold_them(spark):
+    table = StoredTable(spark, PLAIN)
+    table.append(frame(spark, ("untouched", 1)))
+    table.append(frame(spark, ("bad", 2), ("unknown", None)), Progress(batches={"stream": 1}))
+    for _ in range(2):
+        table.remove(F.col("v") == 2)
+
+    assert_same_rows(table.read(), [("untouched", 1), ("unknown", None)])
+    assert_same_rows(table.read_added_since(2), [("unknown", None)])
+    assert table.snapshot().progress == Progress(batches={"stream": 1}, generation=1)

@@ -5,18 +5,26 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import datetime, timezone
+from functools import partial
+from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import queries
-from wattledger.jobs.daily import JobFailed, run_daily
+from wattledger.jobs.daily import JobFailed, run_daily, withdraw_deliveries
 from wattledger.jobs.layers import Layers
-from wattledger.jobs.plants import run_plant_job
-from wattledger.jobs.reports import broken_keys, row_counts, rule_counts, stored_tables
-from wattledger.jobs.yearly import run_yearly_job
+from wattledger.jobs.plants import PLANT_TABLES, run_plant_job
+from wattledger.jobs.publishing import Names, publish_tables
+from wattledger.jobs.reports import key_report, row_counts, rule_counts, stored_tables
+from wattledger.jobs.yearly import YEARLY_TABLES, run_yearly_job
+from wattledger.operators.frames import union_all
+from wattledger.plans.landing.audit import audit_landing
+from wattledger.plans.landing.bronze import PLANT_FILES, YEARLY_FILES
 from wattledger.session import build_session
 from wattledger.sources import catalog
+from wattledger.sources.landing import folder_of
 from wattledger.sources.tables import StoredTable
 
 logger = logging.getLogger("wattledger")
@@ -30,24 +38,46 @@ def _utc_time(text: str) -> datetime:
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
-_LAYERS = {"required": True, "nargs": 3, "metavar": ("BRONZE", "SILVER", "GOLD")}
+_LAYERS = {"nargs": 3, "metavar": ("BRONZE", "SILVER", "GOLD")}
 _OPTIONS = {
-    "--landing": {"required": True, "help": "the root of the landing folders"},
+    "--landing": {"help": "the root of the landing folders"},
     "--yearly": {**_LAYERS, "help": "the folders of the yearly tables"},
     "--plants": {**_LAYERS, "help": "the folders of the plant tables"},
+    "--yearly-schemas": {**_LAYERS, "default": astuple(Names.yearly), "help": "default: %(default)s"},
+    "--plant-schemas": {**_LAYERS, "default": astuple(Names.plants), "help": "default: %(default)s"},
     "--run-time": {"type": _utc_time, "help": "the load date in ISO form (default: now, in UTC)"},
-    "--catalog": {"required": True, "help": "a catalog, such as spark_catalog"},
-    "--schema": {"required": True, "help": "an existing schema of the catalog"},
+    "--start": {"type": _utc_time, "help": "the first delivery time to withdraw, in ISO form"},
+    "--end": {"type": _utc_time, "help": "the first delivery time after those to withdraw"},
+    "--catalog": {"help": "a catalog, such as spark_catalog"},
+    "--schema": {"help": "a schema of the catalog"},
     "--table": {"default": "plant_real", "help": "the table's bare name (default: %(default)s)"},
     "name": {"choices": queries.__all__, "metavar": "NAME", "help": "one of: %(choices)s"},
-    "--data-dir": {"required": True, "help": "the folder of the raw Parquet tables"},
+    "--data-dir": {"help": "the folder of the raw Parquet tables"},
+    "--location": {"help": "the folder that holds the stored table"},
     "--output": {"help": "a new folder for the whole result (default: show its first rows)"},
 }
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
-    """Run the yearly job and, if it succeeded, the plant job."""
-    run_daily(spark, args.landing, Layers(*args.yearly), Layers(*args.plants), _run_time(args))
+    """Run the yearly job and, if it succeeded, the plant job. With a catalog, publish the tables."""
+    names = _names(args) if args.catalog else None
+    run_daily(spark, args.landing, *_layers(args), _run_time(args), names)
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the files delivered in a period back out of all tables."""
+    withdraw_deliveries(spark, *_layers(args), args.start, args.end, _run_time(args))
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List the landed files that were skipped, still wait, or changed or vanished after loading."""
+    files = union_all(
+        audit_landing(spark, group, args.landing, layers.bronze)
+        for group, layers in zip((YEARLY_FILES, PLANT_FILES), _layers(args), strict=True)
+    )
+    # The jobs share the root, and a file is astray only if it is outside the folders of both.
+    astray = folder_of("file_path", YEARLY_FILES.folders + PLANT_FILES.folders).isNull()
+    _deliver(files.where(astray | ~files["status"].isin("loaded", "outside")).distinct(), args)
 
 
 def yearly(spark: SparkSession, args: Namespace) -> None:
@@ -63,7 +93,7 @@ def plants(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show the stored tables' row counts, quality rules and broken keys."""
     tables = _tables(spark, args)
-    for rows in (row_counts(tables), rule_counts(spark, tables), broken_keys(tables)):
+    for rows in (row_counts(tables), rule_counts(spark, tables), key_report(tables)):
         rows.show(_REPORT_ROWS, truncate=False)
 
 
@@ -75,51 +105,85 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
-    """Make the stored tables, as they are now, available to SQL as views in a schema."""
-    for table in _tables(spark, args).values():
-        catalog.register(table, args.catalog, args.schema)
+    """Publish the stored tables, as they are now, in a catalog that outlasts this command."""
+    publish_tables(spark, *_layers(args), _names(args))
 
 
 def preview(spark: SparkSession, args: Namespace) -> None:
-    """Show five rows of a table in a catalog and schema."""
-    catalog.preview(spark, args.catalog, args.schema, args.table).show(truncate=False)
+    """Show five rows of a table in a catalog and schema. Given its folder, name it there first."""
+    if args.data_dir:
+        rows = catalog.table_preview(spark, args.data_dir, args.table, args.catalog, args.schema)
+    else:
+        if args.location:
+            catalog.create_schema(spark, args.catalog, args.schema)
+            catalog.register(_stored_table(spark, args), args.catalog, args.schema)
+        rows = catalog.preview(spark, args.catalog, args.schema, args.table)
+    rows.show(truncate=False)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the library's queries on raw Parquet tables."""
-    result = getattr(queries, args.name)(spark, args.data_dir)
+    """Run one of the library's queries on raw Parquet tables. With a location, a stream resumes."""
+    run = getattr(queries, args.name)
+    if args.location:
+        if "location" not in signature(run).parameters:
+            raise SystemExit(f"{args.name} stores no table, so it takes no --location.")
+        run = partial(run, location=args.location)
+    _deliver(run(spark, args.data_dir), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        result.show(_REPORT_ROWS, truncate=False)
 
 
 def _run_time(args: Namespace) -> datetime:
     return args.run_time or datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _layers(args: Namespace) -> tuple[Layers, Layers]:
+    return Layers(*args.yearly), Layers(*args.plants)
+
+
+def _names(args: Namespace) -> Names:
+    return Names(args.catalog, Layers(*args.yearly_schemas), Layers(*args.plant_schemas))
+
+
 def _tables(spark: SparkSession, args: Namespace) -> dict[str, StoredTable]:
-    return stored_tables(spark, Layers(*args.yearly), Layers(*args.plants))
+    return stored_tables(spark, *_layers(args))
+
+
+def _stored_table(spark: SparkSession, args: Namespace) -> StoredTable:
+    for spec in YEARLY_TABLES + PLANT_TABLES:
+        if spec.name == args.table and (table := StoredTable(spark, spec, args.location)).version():
+            return table
+    raise SystemExit(f"No job has stored a table {args.table} in {args.location}.")
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("wattledger", description="Renewable-energy tables on Spark.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
-    def add(run: Callable[[SparkSession, Namespace], None], *options: str) -> None:
+    def add(run: Callable[..., None], required: str, optional: str = "") -> None:
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
+        for option in required.split():
+            command.add_argument(option, required=True, **_OPTIONS[option])
+        for option in optional.split():
             command.add_argument(option, **_OPTIONS[option])
 
-    add(daily, "--landing", "--yearly", "--plants", "--run-time")
-    add(yearly, "--landing", "--yearly")
-    add(plants, "--landing", "--plants", "--run-time")
-    add(report, "--yearly", "--plants")
-    add(unused, "--yearly", "--plants")
-    add(register, "--yearly", "--plants", "--catalog", "--schema")
-    add(preview, "--catalog", "--schema", "--table")
-    add(query, "name", "--data-dir", "--output")
+    schemas = "--yearly-schemas --plant-schemas"
+    add(daily, "--landing --yearly --plants", f"--run-time --catalog {schemas}")
+    add(yearly, "--landing --yearly")
+    add(plants, "--landing --plants", "--run-time")
+    add(withdraw, "--yearly --plants --start --end", "--run-time")
+    add(audit, "--landing --yearly --plants", "--output")
+    add(report, "--yearly --plants")
+    add(unused, "--yearly --plants")
+    add(register, "--yearly --plants --catalog", schemas)
+    add(preview, "--catalog --schema", "--table --location --data-dir")
+    add(query, "--data-dir", "name --location --output")
     return parser
 
 

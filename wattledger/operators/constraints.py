@@ -35,6 +35,24 @@ def key_violations(
     return found.select("key_name", *columns, "row_count")
 
 
+def repeat_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row on how far a primary key is broken, nulls counting as equal. No key is never broken.
+
+    Gives ``row_count``, ``null_key_rows``, the ``repeated_keys`` and their ``repeated_rows``.
+    """
+    has_null = F.lit(False)
+    for name in key:
+        has_null |= F.col(name).isNull()
+    count = F.col("count")
+    is_repeated = (count > 1) & F.lit(bool(key))
+    return (rows.groupBy(*key).count()).agg(
+        sum_or_zero(count).alias("row_count"),
+        sum_or_zero(F.when(has_null, count)).alias("null_key_rows"),
+        F.count_if(is_repeated).alias("repeated_keys"),
+        sum_or_zero(F.when(is_repeated, count)).alias("repeated_rows"),
+    )
+
+
 def orphan_counts(
     children: Mapping[str, DataFrame], parent: DataFrame, key: str, weight: Column | None = None
 ) -> DataFrame:

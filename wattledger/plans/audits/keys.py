@@ -1,45 +1,47 @@
-"""Whether the yearly tables keep their declared keys."""
+"""Whether the yearly tables keep their declared keys, told from one count of each feed."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.keys import sha1_key
-from wattledger.functions.names import reduced_name
 from wattledger.operators.constraints import key_violations, orphan_counts
 from wattledger.operators.expectations import keep_passing
 from wattledger.operators.frames import union_labelled
-from wattledger.plans.yearly.dimension import DIMENSION, country_dimension
-from wattledger.plans.yearly.facts import FACTS, Fact
-from wattledger.plans.yearly.feeds import read_feeds
+from wattledger.plans.yearly.dimension import DIMENSION, keyed_entities
+from wattledger.plans.yearly.facts import FACTS, Fact, feed_counts
+from wattledger.plans.yearly.feeds import YEARLY_FEEDS, read_feeds
 from wattledger.plans.yearly.increases import increase_table
+from wattledger.session import materialize
 
 # The facts declare hash_key alone as their key, but are meant to hold a row per entity and year.
 FACT_GRAIN = ("hash_key", "year")
 
 
-def _fact_keys(fact: Fact, feeds: Mapping[str, DataFrame]) -> DataFrame:
+def _fact_keys(fact: Fact, counts: DataFrame) -> DataFrame:
     """The fact's entity-years, each with its number of ``rows``."""
-    kept = keep_passing(fact.match_counts(feeds), fact.table.rules)
+    kept = keep_passing(fact.match_counts(counts), fact.table.rules)
     return kept.select("hash_key", F.col("year").cast("smallint"), F.col("matches").alias("rows"))
 
 
-def _feed_keys(feed: DataFrame) -> DataFrame:
-    """The hash key of each spelling in a feed, with its number of ``rows``."""
-    key = F.when(F.col("entity").isNotNull(), sha1_key(reduced_name("entity")))
-    return feed.groupBy("entity").agg(key.alias("hash_key"), F.count("*").alias("rows"))
+def _feed_keys(feed: str, counts: DataFrame) -> DataFrame:
+    """The hash key of each entity-year in a feed, with its number of ``rows``."""
+    key = F.when(F.col("entity").isNotNull(), sha1_key("entity"))
+    return counts.where(F.col(feed) > 0).select(key.alias("hash_key"), F.col(feed).alias("rows"))
+
+
+def _dimension(counts: DataFrame) -> DataFrame:
+    return keep_passing(keyed_entities(counts.select("entity")), DIMENSION.rules)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that repeat in the dimension and the facts, by declared key and by true grain."""
-    feeds = read_feeds(spark, data_dir)
-    found = {DIMENSION.name: key_violations(country_dimension(feeds), DIMENSION.primary_key)}
+    counts = materialize(feed_counts(read_feeds(spark, data_dir)))
+    found = {DIMENSION.name: key_violations(_dimension(counts), DIMENSION.primary_key)}
     for fact in FACTS:
         found[fact.table.name] = key_violations(
-            _fact_keys(fact, feeds), fact.table.primary_key, FACT_GRAIN, weight=F.col("rows")
+            _fact_keys(fact, counts), fact.table.primary_key, FACT_GRAIN, weight=F.col("rows")
         )
     return union_labelled(found, "table_name").select(
         "table_name", "key_name", *FACT_GRAIN, "row_count"
@@ -48,8 +50,8 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the yearly feeds and increase tables whose entity the dimension lacks."""
-    feeds = read_feeds(spark, data_dir)
-    children = {feed: _feed_keys(rows) for feed, rows in feeds.items()}
+    counts = materialize(feed_counts(read_feeds(spark, data_dir)))
+    children = {feed: _feed_keys(feed, counts) for feed in YEARLY_FEEDS}
     # An increase table has one row for each row of its fact, under the same key.
-    children |= {increase_table(fact).name: _fact_keys(fact, feeds) for fact in FACTS}
-    return orphan_counts(children, country_dimension(feeds), "hash_key", weight=F.col("rows"))
+    children |= {increase_table(fact).name: _fact_keys(fact, counts) for fact in FACTS}
+    return orphan_counts(children, _dimension(counts), "hash_key", weight=F.col("rows"))

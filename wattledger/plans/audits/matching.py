@@ -16,7 +16,7 @@ from wattledger.plans.countries.current import read_current_years
 from wattledger.plans.plants.hubs import HUBS
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import read_raw
-from wattledger.plans.yearly.facts import ENTITY_YEAR, FACTS, YEAR_RULES, rows_per_entity_year
+from wattledger.plans.yearly.facts import ENTITY_YEAR, FACTS, YEAR_RULES, feed_counts, matchable
 from wattledger.plans.yearly.feeds import (
     HYDROPOWER,
     RENEWABLE_CONSUMPTION,
@@ -57,7 +57,7 @@ def _combinations(counts: Iterable[Column]) -> Column:
 def join_losses(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per valid entity-year and feed that lacks it, with the other feeds' stranded rows."""
     return (
-        keep_passing(rows_per_entity_year(feeds), YEAR_RULES)
+        keep_passing(matchable(feed_counts(feeds)), YEAR_RULES)
         .withColumn("stranded_rows", reduce(add, map(F.col, feeds)))
         .unpivot([*ENTITY_YEAR, "stranded_rows"], list(feeds), "missing_feed", "own_rows")
         .where(F.col("own_rows") == 0)

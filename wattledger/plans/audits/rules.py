@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from wattledger.operators.expectations import rule_outcomes
 from wattledger.operators.frames import union_labelled
 from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, RAW_TABLES, reading_outcomes
-from wattledger.plans.yearly.dimension import DIMENSION, keyed_entities, raw_entities
-from wattledger.plans.yearly.facts import FACTS, YEAR_RULES
+from wattledger.plans.yearly.dimension import DIMENSION, keyed_entities
+from wattledger.plans.yearly.facts import FACTS, YEAR_RULES, feed_counts
 from wattledger.plans.yearly.feeds import read_feeds
+from wattledger.session import materialize
 
 
 def yearly_outcomes(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """By table, the outcomes of the rules of the dimension and of the facts."""
-    outcomes = {DIMENSION.name: rule_outcomes(keyed_entities(raw_entities(feeds)), DIMENSION.rules)}
+    counts = materialize(feed_counts(feeds))
+    names = keyed_entities(counts.select("entity"))
+    outcomes = {DIMENSION.name: rule_outcomes(names, DIMENSION.rules)}
     for fact in FACTS:
-        counts = fact.match_counts(feeds)
-        outcomes[fact.table.name] = rule_outcomes(counts, YEAR_RULES, weight=F.col("matches"))
+        matched = fact.match_counts(counts)
+        outcomes[fact.table.name] = rule_outcomes(matched, YEAR_RULES, weight=F.col("matches"))
     return outcomes
 
 

@@ -11,7 +11,7 @@ from wattledger.plans.output.current import PRECEDENCE
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import REAL, stream_readings, usable
 from wattledger.session import cached
-from wattledger.sources.specs import TableSpec, by_month
+from wattledger.sources.specs import TableSpec, by_day, by_month, month_of_day
 from wattledger.sources.tables import Progress, StoredTable
 from wattledger.streaming.runs import has_batch, run_into_table
 from wattledger.streaming.sinks import append_distinct_stream, upsert
@@ -46,7 +46,7 @@ _METERED_HOURS = TableSpec(
         plant_name string, value_date timestamp_ntz, modification_date timestamp_ntz,
         record_source string, value double, resource string
     """,
-    partition_by=by_month("value_date"),
+    partition_by=by_day("value_date"),
     primary_key=tuple(PLANT_HOUR),
 )
 
@@ -78,7 +78,8 @@ def track_monthly_energy(readings: DataFrame, table: StoredTable) -> None:
             table.replace(monthly_energy(hours.read()), progress)
             return
         with cached(batch.select(*_plant_month()).distinct()) as touched:
-            totals = monthly_energy(hours.read(table.partitions_of(touched)))
+            days = hours.partitions_within(table.partitions_of(touched), month_of_day)
+            totals = monthly_energy(hours.read(days))
             upsert(table, totals.join(touched, _PLANT_MONTH), progress)
 
     run_into_table(usable(readings).select(*PLANT_HOUR, *PRECEDENCE), table, write_batch)

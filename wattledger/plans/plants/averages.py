@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import NEGLIGIBLE, mean_or_zero, to_hundredths
+from wattledger.functions.times import day_of
 from wattledger.plans.plants.hubs import PER_FILE_AND_HOUR
 from wattledger.plans.plants.measures import read_satellite
-from wattledger.sources.specs import UNDATED, TableSpec, by_month
+from wattledger.sources.specs import UNDATED, TableSpec, by_day
 from wattledger.sources.tables import publish
 
 _AVERAGES = """
@@ -27,6 +29,7 @@ MONTHLY = TableSpec(
     comment="Average real, reduced and planned output per measure key and month.",
     columns=f"hash_measure_key string, date_ string, {_AVERAGES}",
     partition_by=f"coalesce({_LABEL_YEAR} * 100 + {_LABEL_PERIOD}, {UNDATED})",
+    primary_key=("hash_measure_key", "date_"),
 )
 
 WEEKLY = TableSpec(
@@ -34,7 +37,19 @@ WEEKLY = TableSpec(
     layer="gold",
     comment="Rounded average output per measure key, ISO week number and calendar year.",
     columns=MONTHLY.columns,
-    partition_by=f"coalesce({_LABEL_YEAR}, {UNDATED})",
+    partition_by=MONTHLY.partition_by,
+    primary_key=MONTHLY.primary_key,
+)
+
+_VALUES = ("plant_value", "reduction_value", "coordinated_value")
+
+DAY_TOTALS = TableSpec(
+    name="_day_totals",
+    layer="gold",
+    comment="Sums and counts per measure key and day, from which weeks and months are rolled up.",
+    columns="hash_measure_key string, day date, "
+    + ", ".join(f"{name}_sum double, {name}_count bigint" for name in _VALUES),
+    partition_by=by_day("day"),
 )
 
 DAILY = TableSpec(
@@ -42,7 +57,8 @@ DAILY = TableSpec(
     layer="gold",
     comment="Average real, reduced and planned output per measure key and hourly record date.",
     columns=f"hash_measure_key string, record_date timestamp_ntz, {_AVERAGES}",
-    partition_by=by_month("record_date"),
+    partition_by=by_day("record_date"),
+    primary_key=("hash_measure_key", "record_date"),
 )
 
 DEVIATION = TableSpec(
@@ -52,7 +68,8 @@ DEVIATION = TableSpec(
     columns="""
         hash_link_key string, record_date timestamp_ntz, value_ double, value_percentage double
     """,
-    partition_by=by_month("record_date"),
+    partition_by=by_day("record_date"),
+    primary_key=("hash_link_key", "record_date"),
 )
 
 HOURLY_PLAN_DEVIATION = replace(DEVIATION, name="hourly_plan_deviation")
@@ -60,42 +77,56 @@ HOURLY_PLAN_DEVIATION = replace(DEVIATION, name="hourly_plan_deviation")
 
 def average_columns(real: str, rounded: bool = False) -> list[Column]:
     """Aggregates: mean real, reduced and planned output, 0 for none, and real minus planned."""
-    sources = {
-        "avg_real": real,
-        "avg_reductions": "reduction_value",
-        "avg_coordinated": "coordinated_value",
-    }
-    means = {name: mean_or_zero(source) for name, source in sources.items()}
-    if rounded:
-        means = {name: to_hundredths(mean) for name, mean in means.items()}
-    means["diff_real_coordinated"] = means["avg_real"] - means["avg_coordinated"]
-    return [mean.alias(name) for name, mean in means.items()]
+    return _named_means([mean_or_zero(name) for name in (real, *_VALUES[1:])], rounded)
+
+
+def _named_means(means: Sequence[Column], rounded: bool) -> list[Column]:
+    real, reductions, coordinated = map(to_hundredths, means) if rounded else means
+    return [
+        real.alias("avg_real"),
+        reductions.alias("avg_reductions"),
+        coordinated.alias("avg_coordinated"),
+        (real - coordinated).alias("diff_real_coordinated"),
+    ]
+
+
+def day_totals(satellite: DataFrame) -> DataFrame:
+    """The sum and the count of each value per measure key and day."""
+    return satellite.groupBy("hash_measure_key", day_of("record_date").alias("day")).agg(
+        *(F.sum(name).alias(f"{name}_sum") for name in _VALUES),
+        *(F.count(name).alias(f"{name}_count") for name in _VALUES),
+    )
 
 
-def monthly_averages(satellite: DataFrame) -> DataFrame:
-    """Averages per measure key and month, labelled as in '1/2025'."""
-    return _labelled_averages(satellite, F.month("record_date"), rounded=False)
+def monthly_averages(totals: DataFrame) -> DataFrame:
+    """From ``day_totals``: averages per measure key and month, labelled as in '1/2025'."""
+    return _labelled_averages(totals, F.month("day"), rounded=False)
 
 
-def weekly_averages(satellite: DataFrame) -> DataFrame:
-    """Rounded averages per measure key, ISO week number and calendar year.
+def weekly_averages(totals: DataFrame) -> DataFrame:
+    """From ``day_totals``: rounded averages per measure key, ISO week number and calendar year.
 
     The year is not the ISO year, so 2024-12-30 shares the label '1/2024' with 2024-01-02. For whole
     ISO weeks see ``iso_week_measure``.
     """
-    return _labelled_averages(satellite, F.weekofyear("record_date"), rounded=True)
-
-
-def _labelled_averages(satellite: DataFrame, period: Column, rounded: bool) -> DataFrame:
-    """Rows without an hour get the empty label."""
-    calendar = {"date_": period, "year": F.year("record_date")}
-    return (
-        satellite.withColumns(calendar)
-        .groupBy("hash_measure_key", *calendar)
-        .agg(*average_columns("plant_value", rounded))
-        .withColumn("date_", F.concat_ws("/", *calendar))
-        .drop("year")
-    )
+    return _labelled_averages(totals, F.weekofyear("day"), rounded=True)
+
+
+def week_of_day(day: int) -> int:
+    """The partition of the weekly table that a ``by_day`` partition belongs to."""
+    if day == UNDATED:
+        return UNDATED
+    year, month_and_day = divmod(day, 10_000)
+    # The calendar repeats every 400 years, and Spark knows years that Python does not.
+    return year * 100 + date(2000 + year % 400, *divmod(month_and_day, 100)).isocalendar().week
+
+
+def _labelled_averages(totals: DataFrame, period: Column, rounded: bool) -> DataFrame:
+    """Rows without a day get the empty label."""
+    means = (F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in _VALUES)
+    label = F.concat_ws("/", period, F.year("day")).alias("date_")
+    averages = _named_means([F.coalesce(mean, F.lit(0.0)) for mean in means], rounded)
+    return totals.groupBy("hash_measure_key", label).agg(*averages)
 
 
 def record_date_averages(satellite: DataFrame) -> DataFrame:
@@ -119,14 +150,16 @@ def gold_monthly_measure(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store monthly average real, reduced and planned output per measure key."""
-    return publish(monthly_averages(read_satellite(spark, data_dir)), MONTHLY, location)
+    totals = day_totals(read_satellite(spark, data_dir))
+    return publish(monthly_averages(totals), MONTHLY, location)
 
 
 def gold_weekly_measure(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store weekly average real, reduced and planned output per measure key, to two decimals."""
-    return publish(weekly_averages(read_satellite(spark, data_dir)), WEEKLY, location)
+    totals = day_totals(read_satellite(spark, data_dir))
+    return publish(weekly_averages(totals), WEEKLY, location)
 
 
 def gold_daily_measure(

@@ -29,7 +29,7 @@ from wattledger.plans.plants.readings import (
     reading_outcomes,
 )
 from wattledger.session import materialize
-from wattledger.sources.specs import TableSpec, by_month
+from wattledger.sources.specs import TableSpec, by_day
 from wattledger.sources.tables import Progress, StoredTable
 from wattledger.streaming.runs import run_into_table
 from wattledger.streaming.sinks import upsert, with_outcomes
@@ -64,9 +64,10 @@ class Hub:
             layer="silver",
             comment=f"The last delivered {self.feed} reading per {', '.join(self.key)}.",
             columns=READING_COLUMNS,
-            partition_by=by_month("value_date") if "value_date" in self.key else None,
+            partition_by=by_day("value_date") if "value_date" in self.key else None,
             primary_key=tuple(self.key),
             rules=READING_RULES,
+            bookkeeping=("modification_date",),
         )
 
     def of(self, raw: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -89,6 +90,13 @@ class Hub:
         run_into_table(raw, table, write_batch)
         return table
 
+    def rebuild(
+        self, table: StoredTable, raw: DataFrame, progress: Progress, run_time: datetime
+    ) -> None:
+        """Make the stored hub that of these raw rows alone."""
+        counted = with_outcomes(progress, reading_outcomes(raw, run_time))
+        table.replace(self.of(raw, run_time), counted)
+
 
 PLANT_HUB = Hub("silver_hub_plant", REAL, PER_FILE_AND_HOUR)
 REDUCTIONS_HUB = Hub("silver_hub_reductions", REDUCTIONS, PER_FILE_AND_HOUR)

@@ -22,7 +22,7 @@ from wattledger.plans.plants.readings import (
     REDUCTIONS,
     read_raw,
 )
-from wattledger.sources.specs import TableSpec, by_month
+from wattledger.sources.specs import TableSpec, by_day
 from wattledger.sources.tables import publish
 
 PLANT_HOUR = ["plant_name", "value_date"]
@@ -47,7 +47,7 @@ SATELLITE = TableSpec(
         coordinated_name string, record_date timestamp_ntz, plant_value double,
         reduction_value double, coordinated_value double
     """,
-    partition_by=by_month("record_date"),
+    partition_by=by_day("record_date"),
 )
 
 
@@ -78,12 +78,16 @@ def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) ->
     hashes the names of the hubs present, so one plant has up to three keys.
 
     Each hub is reduced to its distinct values before the joins. So a plant that every sender
-    repeats is spread by the hour, its copies never multiply, and the result has no repeats.
+    repeats is spread by the hour, its copies never multiply, and the result has no repeats. Rows
+    without an hour match nothing, and are spread by their value.
     """
+    keys = [*PLANT_HOUR, "spread"]
+    spread = F.when(F.col("value_date").isNull(), F.hash("value")).otherwise(0).alias("spread")
 
     def values(hub: DataFrame, name: str, value: str) -> DataFrame:
-        distinct = hub.select(*PLANT_HOUR, F.col("value").alias(value)).distinct()
-        return distinct.withColumn(f"has_{name}", F.lit(True))
+        rows = hub.select(*PLANT_HOUR, spread, F.col("value").alias(value))
+        # One shuffle serves both the distinct and the join.
+        return rows.repartition(*keys).distinct().withColumn(f"has_{name}", F.lit(True))
 
     # Every full join shuffles its inputs anew, so the largest hub goes last.
     sides = [
@@ -92,7 +96,7 @@ def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) ->
         values(real, "real_name", "plant_value"),
     ]
     names = ["real_name", "reduction_name", "coordinated_name"]
-    combined = join_all(sides, PLANT_HOUR, "full").withColumns(
+    combined = join_all(sides, keys, "full").withColumns(
         {name: F.when(F.col(f"has_{name}"), F.col("plant_name")) for name in names}
     )
     hour = F.col("value_date")

@@ -11,9 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.times import day_of
 from wattledger.plans.plants.hubs import PLANT_HUB
 from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, REAL, read_raw
-from wattledger.session import cached, materialize
+from wattledger.session import materialize
 from wattledger.sources.datasets import LINEAGE_COLUMNS
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import StoredTable
@@ -35,29 +36,34 @@ _LATEST_DELIVERIES = TableSpec(
     primary_key=("file_path",),
 )
 
+_FILE_DAYS = TableSpec(
+    name="file_days",
+    layer="silver",
+    comment="The days of the hub in which any delivery of each file has had rows.",
+    columns="record_source string, value_date date",
+)
+
 
 def apply_deliveries(hub: StoredTable, raw: DataFrame, run_time: datetime) -> None:
     """Merge whole deliveries into the hub, inserting, updating and deleting rows of their files.
 
     The order of deliveries does not matter, and applying one again changes nothing, so a call that
-    was interrupted is simply repeated. Only months that hold rows of these files are rewritten.
+    was interrupted is simply repeated. Only days that hold rows of these files are rewritten.
     """
     ledger = StoredTable(hub.spark, _LATEST_DELIVERIES, hub.path)
     newest = F.max("modification_date").alias("modification_date")
     offered = materialize(raw.groupBy("file_path").agg(newest))
     upsert(ledger, offered, order=["modification_date"])
     accepted = offered.join(ledger.read(), _DELIVERY, "left_semi")
-    fresh = PLANT_HUB.of(raw.join(accepted, _DELIVERY, "left_semi"), run_time)
-    if not hub.has_files():
-        hub.replace(fresh)
-        return
+    fresh = materialize(PLANT_HUB.of(raw.join(accepted, _DELIVERY, "left_semi"), run_time))
 
+    file_days = StoredTable(hub.spark, _FILE_DAYS, hub.path)
+    fresh_days = fresh.select("record_source", day_of("value_date").alias("value_date"))
+    file_days.append(fresh_days.distinct().subtract(file_days.read()))
     files = accepted.select(F.col("file_path").alias("record_source"))
-    with cached(fresh):
-        outdated = hub.read().join(files, "record_source", "left_semi")
-        months = hub.partitions_of(outdated.unionByName(fresh))
-        other_files = hub.read(months).join(files, "record_source", "left_anti")
-        hub.replace(other_files.unionByName(fresh), partitions=months)
+    days = hub.partitions_of(file_days.read().join(files, "record_source", "left_semi"))
+    other_files = hub.read(days).join(files, "record_source", "left_anti")
+    hub.replace(other_files.unionByName(fresh), partitions=days)
 
 
 def redelivered_file_replace(

@@ -11,11 +11,10 @@ from wattledger.functions.names import reduced_name
 from wattledger.operators.expectations import keep_passing, rule_outcomes
 from wattledger.operators.frames import computed_once, union_all
 from wattledger.plans.yearly.feeds import stream_feeds
-from wattledger.session import cached
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import Progress, StoredTable
 from wattledger.streaming.runs import run_into_table
-from wattledger.streaming.sinks import upsert, with_outcomes
+from wattledger.streaming.sinks import remember, upsert, with_outcomes
 
 # The quality rule for reduced names. A null name fails it, too.
 ENTITY_RULES = {"valid_values": "NOT entity RLIKE '[0-9]'"}
@@ -30,6 +29,13 @@ DIMENSION = TableSpec(
     rules=ENTITY_RULES,
 )
 
+_TESTED_NAMES = TableSpec(
+    name="names",
+    layer="silver",
+    comment="Every reduced name that the rule has counted, also those that failed it.",
+    columns="hash_key string, entity string",
+)
+
 
 def raw_entities(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The ``entity`` of every row of the feeds."""
@@ -42,11 +48,6 @@ def keyed_entities(entities: DataFrame) -> DataFrame:
     return computed_once(names, ["entity"]).select(sha1_key("entity").alias("hash_key"), "entity")
 
 
-def country_dimension(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The dimension of these feeds, computed in one batch and not stored."""
-    return keep_passing(keyed_entities(raw_entities(feeds)), ENTITY_RULES)
-
-
 def in_dimension(rows: DataFrame) -> DataFrame:
     """The rows whose entity the dimension keeps, with ``entity`` reduced.
 
@@ -57,19 +58,32 @@ def in_dimension(rows: DataFrame) -> DataFrame:
 
 
 def update_dimension(streams: Mapping[str, DataFrame], location: str | None) -> StoredTable:
-    """Upsert the entities that are new in the streams into the stored dimension."""
+    """Upsert the entities that are new in the streams. The rule counts each name once."""
     entities = raw_entities(streams)
     table = StoredTable(entities.sparkSession, DIMENSION, location)
+    tested = StoredTable(table.spark, _TESTED_NAMES, table.path)
 
     def write_batch(batch: DataFrame, progress: Progress) -> None:
-        with cached(keyed_entities(batch)) as names:
-            counted = with_outcomes(progress, rule_outcomes(names, ENTITY_RULES))
-            upsert(table, keep_passing(names, ENTITY_RULES), counted)
+        names = remember(tested, keyed_entities(batch), progress, distinct=True)
+        upsert(table, keep_passing(names, ENTITY_RULES), _counted(names, progress))
 
     run_into_table(entities, table, write_batch)
     return table
 
 
+def rebuild_dimension(
+    table: StoredTable, feeds: Mapping[str, DataFrame], progress: Progress
+) -> None:
+    """Make the stored dimension that of these rows alone."""
+    tested = StoredTable(table.spark, _TESTED_NAMES, table.path)
+    tested.replace(keyed_entities(raw_entities(feeds)), progress)
+    table.replace(keep_passing(tested.read(), ENTITY_RULES), _counted(tested.read(), progress))
+
+
+def _counted(names: DataFrame, progress: Progress) -> Progress:
+    return with_outcomes(progress, rule_outcomes(names, ENTITY_RULES))
+
+
 def silver_dim_country(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

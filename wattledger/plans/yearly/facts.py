@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.keys import sha1_key
+from wattledger.functions.names import reduced_name
 from wattledger.operators.expectations import keep_passing
-from wattledger.operators.frames import union_labelled
+from wattledger.operators.frames import computed_once, union_labelled
 from wattledger.operators.joins import join_all
-from wattledger.plans.yearly.dimension import DIMENSION, in_dimension
+from wattledger.plans.yearly.dimension import ENTITY_RULES, in_dimension
 from wattledger.plans.yearly.feeds import (
     HYDROPOWER,
     INSTALLED_SOLAR,
@@ -31,8 +32,8 @@ from wattledger.plans.yearly.feeds import (
     stream_feeds,
 )
 from wattledger.sources.specs import TableSpec
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.sinks import join_streams
+from wattledger.sources.tables import Progress, StoredTable
+from wattledger.streaming.sinks import StreamJoin
 
 ENTITY_YEAR = ["entity", "year"]
 
@@ -40,16 +41,21 @@ ENTITY_YEAR = ["entity", "year"]
 YEAR_RULES = {"valid_year": f"year < {YEAR_LIMIT}"}
 
 
-def rows_per_entity_year(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Per entity of the dimension and non-null year, each feed's number of rows under its name."""
+def feed_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per reduced name and year, nulls included, each feed's number of rows under its name."""
     keys = union_labelled({feed: rows.select(*ENTITY_YEAR) for feed, rows in feeds.items()}, "feed")
     return (
-        in_dimension(keys.where(F.col("year").isNotNull()))
+        computed_once(keys.withColumn("entity", reduced_name("entity")), ["entity"])
         .groupBy(*ENTITY_YEAR)
         .agg(*(F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds))
     )
 
 
+def matchable(counts: DataFrame) -> DataFrame:
+    """Of ``feed_counts``, those with an entity of the dimension and a year."""
+    return keep_passing(counts, ENTITY_RULES).where(F.col("year").isNotNull())
+
+
 @dataclass(frozen=True)
 class Fact:
     """The fact about ``subject`` that has one row per match of a row from each of ``feeds``."""
@@ -71,7 +77,6 @@ class Fact:
             columns=f"{keys}, {double_columns(self.measures)}",
             cluster_by=("hash_key",),
             primary_key=("hash_key",),
-            foreign_keys={"hash_key": DIMENSION.name},
             rules={**YEAR_RULES, "storable_year": "year >= -32768"},
         )
 
@@ -82,22 +87,28 @@ class Fact:
         matches = self._keyed(join_all(sides, ENTITY_YEAR))
         return self.table.conform(keep_passing(matches, self.table.rules))
 
-    def match_counts(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
-        """Per matched entity-year, before the rules: its keys and its number of ``matches``.
+    def match_counts(self, counts: DataFrame) -> DataFrame:
+        """From ``feed_counts``: each matched entity-year, with its keys and number of ``matches``.
 
-        The matches are counted by multiplying the feeds' rows, not formed.
+        The matches are counted before the rules, by multiplying the feeds' rows, and not formed.
         """
-        counts = rows_per_entity_year({feed: feeds[feed] for feed in self.feeds})
-        counts = counts.withColumn("matches", reduce(mul, map(F.col, self.feeds)))
+        counts = matchable(counts).withColumn("matches", reduce(mul, map(F.col, self.feeds)))
         return self._keyed(counts.where(F.col("matches") > 0))
 
     def update(self, streams: Mapping[str, DataFrame], location: str | None) -> StoredTable:
         """Append the matches that the new rows of the streams complete to the stored fact."""
         table = StoredTable(streams[self.feeds[0]].sparkSession, self.table, location)
+        self._join(table).update(self._sides(streams))
+        return table
+
+    def rebuild(self, table: StoredTable, feeds: Mapping[str, DataFrame], progress: Progress) -> None:
+        """Make the stored fact that of these rows alone."""
+        self._join(table).rebuild(self._sides(feeds), progress)
+
+    def _join(self, table: StoredTable) -> StreamJoin:
         # Placeholder and stray years share the outermost decades, so the partitions stay few.
         decade = f"least(greatest(year, 1800), {YEAR_LIMIT}) div 10"
-        join_streams(self._sides(streams), ENTITY_YEAR, table, self._keyed, decade)
-        return table
+        return StreamJoin(ENTITY_YEAR, table, self._keyed, decade)
 
     def _sides(self, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return {

@@ -1,5 +1,11 @@
 """All queries in one place. Each is a function of ``(spark, data_dir)`` that gives a DataFrame."""
 
+from wattledger.jobs.operations import (
+    delivery_withdrawal_run,
+    job_rule_counts,
+    published_table_catalog,
+    stored_key_report,
+)
 from wattledger.jobs.replay import (
     daily_full_run,
     plant_measures_resume,
@@ -102,6 +108,7 @@ __all__ = [
     "daily_full_run",
     "decade_growth",
     "decimal_comma_values",
+    "delivery_withdrawal_run",
     "entity_name_keys",
     "entity_year_current",
     "expectation_metrics",
@@ -119,6 +126,7 @@ __all__ = [
     "hourly_plan_deviation",
     "hydro_feed_reconciliation",
     "iso_week_measure",
+    "job_rule_counts",
     "late_delivery_report",
     "monthly_restatement",
     "outlier_clipping",
@@ -138,6 +146,7 @@ __all__ = [
     "plant_schema_evolution",
     "primary_key_violations",
     "pseudonymized_readings",
+    "published_table_catalog",
     "reading_gaps",
     "reading_revision_history",
     "reading_row_distance",
@@ -157,6 +166,7 @@ __all__ = [
     "silver_link_measure",
     "silver_sat_measure",
     "solar_capacity_factor",
+    "stored_key_report",
     "stream_daily_feed_health",
     "stream_distinct_readings",
     "stream_monthly_energy",

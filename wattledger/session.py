@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Left alone, Spark spends a whole task on looking up each file of a stream's batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A few months of daily folders are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
     # With these two, the streams and batches of a run share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -22,9 +22,8 @@ from wattledger.functions.fields import common_type, field_at, split_fields, typ
 from wattledger.functions.parsing import parse_as
 from wattledger.operators.frames import computed_once
 from wattledger.session import cached
-from wattledger.sources.landing import lineage_columns
+from wattledger.sources.landing import delivered_bytes, lineage_columns
 
-LARGE_FILE_BYTES = 1024 * 1024
 SLICE_LINES = 10_000
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -32,10 +31,22 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """A family of CSV feeds: their separator, and the types of the columns that jobs rely on."""
+    """A family of CSV feeds: their separator, and the types of the columns that jobs rely on.
+
+    With ``infer_all``, even these columns take the types that their values need.
+    """
 
     separator: str
     known_types: Mapping[str, str]
+    infer_all: bool = False
+
+    @property
+    def fixed_types(self) -> Mapping[str, str]:
+        return {} if self.infer_all else self.known_types
+
+    def has_header(self) -> Column:
+        """Whether a record's file names a known column. If not, its first line may well be data."""
+        return F.arrays_overlap("header", F.lit(list(self.known_types)))
 
 
 def with_values(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -44,7 +55,7 @@ def with_values(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     A value is null if its field is empty, absent or unreadable. Of a name that a header repeats,
     the first field counts. ``problem`` says why a record does not fit, and is null if it does.
     """
-    texts, values, unreadable = {}, {}, []
+    texts, values, unreadable = {}, {}, ["false"]
     for number, (name, type_name) in enumerate(types.items()):
         text, value = f"_text_{number}", f"value_{number}"
         texts[text] = field_at("fields", f"array_position(header, {quoted_text(name)})")
@@ -85,16 +96,12 @@ def column_profiles(records: DataFrame, uninferred: Sequence[str] = ()) -> DataF
     )
 
 
-def archived_records(
-    archive: DataFrame, separator: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def archived_records(archive: DataFrame, separator: str) -> DataFrame:
     """The records of files held as rows of ``file_path``, ``modification_date``, ``csv_text``.
 
-    A large file is dealt out in slices of lines, so that no task has to parse it alone.
+    Files are dealt out in slices of lines, so that no task has to parse a large one alone.
     """
-    is_large = F.octet_length("csv_text") > large_file_bytes
-    dealt = _slices(archive.where(is_large), separator).repartition("file_path", "first_line")
-    slices = _slices(archive.where(~is_large), separator).unionByName(dealt)
+    slices = _slices(archive, separator).repartition("file_path", "first_line")
     lines = slices.select("*", F.posexplode("lines").alias("index", "raw_line"))
     line_number = F.col("first_line") + F.col("index")
     return _records(lines.withColumn("line_number", line_number), separator)
@@ -125,8 +132,13 @@ def _slices(archive: DataFrame, separator: str) -> DataFrame:
 
 
 @contextmanager
-def landed_records(lines: DataFrame, root: str, separator: str) -> Iterator[DataFrame]:
-    """The records of one batch of ``stream_landed_lines``, for use within the block.
+def landed_records(
+    lines: DataFrame, root: str, separator: str
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The records of one batch of ``stream_landed_lines``, and the pieces of its files.
+
+    Both are cached for the length of the block, so each line is split once. A piece has its number
+    of ``records``, and its file's lineage, ``file_bytes`` and ``header_line``.
 
     No file has to fit into one task. Each piece of a file is summed up in one row, these rows tell
     each other the header and the line numbers, and the lines look both up. The summaries are
@@ -142,14 +154,20 @@ def landed_records(lines: DataFrame, root: str, separator: str) -> Iterator[Data
         pieces.count()
         numbered = lines.join(pieces, ["file_uri", "block_start"])
         line_number = F.col("position") + F.col("offset")
-        yield _records(numbered.withColumn("line_number", line_number), separator)
+        records = _records(numbered.withColumn("line_number", line_number), separator)
+        with cached(records):
+            yield records, pieces
 
 
 def _pieces(lines: DataFrame, root: str, separator: str) -> DataFrame:
     """Per piece of a file: the file's lineage and header, and the ``offset`` of line numbers."""
     first_filled = F.min(F.when(F.col("raw_line") != "", F.struct("position", "raw_line")))
     pieces = lines.groupBy("file_uri", "modified_micros", "block_start").agg(
-        F.min("position").alias("start"), F.count("*").alias("size"), first_filled.alias("first")
+        F.min("position").alias("start"),
+        F.count("*").alias("size"),
+        F.count_if(F.col("raw_line") != "").alias("records"),
+        F.max("file_size").alias("file_size"),
+        first_filled.alias("first"),
     )
     in_file = Window.partitionBy("file_uri")
     lines_before = F.sum("size").over(in_file.orderBy("block_start")) - F.col("size")
@@ -165,6 +183,9 @@ def _pieces(lines: DataFrame, root: str, separator: str) -> DataFrame:
             "offset",
             "file_path",
             "modification_date",
+            "records",
+            delivered_bytes().alias("file_bytes"),
+            F.col("top.raw_line").alias("header_line"),
             F.col("top.number").alias("header_number"),
             _header(F.col("top.raw_line"), separator).alias("header"),
         )

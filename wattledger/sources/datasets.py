@@ -12,6 +12,9 @@ from wattledger.sources.filesystem import FileSystem
 # The file that a row came in, and when it was delivered.
 LINEAGE_COLUMNS = "file_path string, modification_date timestamp_ntz"
 
+BYTES_PER_BATCH_SETTING = "spark.wattledger.bytesPerBatch"
+DEFAULT_BYTES_PER_BATCH = 16 << 30
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -35,10 +38,16 @@ class Dataset:
         return file_stream(spark).schema(self.columns).parquet(path)
 
 
+def bounded_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for file streams that takes a backlog in batches of bounded size."""
+    limit = spark.conf.get(BYTES_PER_BATCH_SETTING, str(DEFAULT_BYTES_PER_BATCH))
+    return spark.readStream.options(maxBytesPerTrigger=limit, maxCachedFiles=0)
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for file streams that skips no file.
+    """A ``bounded_stream`` for files that can turn up long after their modification time.
 
     By default Spark ignores files that are a week older than the newest it has seen, which would
     lose late deliveries.
     """
-    return spark.readStream.option("maxFileAge", "3650000d")
+    return bounded_stream(spark).option("maxFileAge", "3650000d")

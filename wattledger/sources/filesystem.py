@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -41,10 +42,21 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name among the files that match a glob pattern."""
-        matches = self._hadoop.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def walk(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """URI, modification time in milliseconds and size of all files below, hidden ones too."""
+        folders = [self._path(folder)] if self.exists(folder) else []
+        while folders:
+            entries = self._hadoop.listStatusIterator(folders.pop())
+            while entries.hasNext():
+                entry = entries.next()
+                path = entry.getPath()
+                if entry.isDirectory():
+                    folders.append(path)
+                else:
+                    yield path.toUri().toString(), entry.getModificationTime(), entry.getLen()
+
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
 
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:

@@ -21,8 +21,8 @@ UNDATED = 0
 
 PARTITION_COLUMN = "part"
 
-# Up to this many tasks may each write a file of their own into every partition.
-_MAX_SCATTERED_WRITERS = 200
+# A map with the original text of a row's undeclared columns, from which wider types are read.
+TEXT_COLUMN = "other_fields"
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ class TableSpec:
         primary_key: The declared key. Upserts go by it; other writes do not check it.
         foreign_keys: Columns, each with the name of the table whose primary key it refers to.
         rules: Conditions by which streams into the table drop and count rows.
+        bookkeeping: Columns that only later writes need. Readers by name do not see them.
     """
 
     name: str
@@ -53,6 +54,7 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     rules: Rules = field(default_factory=dict)
+    bookkeeping: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -89,10 +91,7 @@ class TableSpec:
             # The source partition as the last range column spreads a hot value over many files.
             ranged = rows.repartitionByRange(*order, F.spark_partition_id())
             return ranged.sortWithinPartitions(*order)
-        writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if partitioning and writers > _MAX_SCATTERED_WRITERS:
-            return rows.hint("rebalance", PARTITION_COLUMN)
-        return rows
+        return rows.hint("rebalance", PARTITION_COLUMN) if partitioning else rows
 
 
 def by_month(column: str) -> str:
@@ -100,6 +99,16 @@ def by_month(column: str) -> str:
     return f"coalesce(year({column}) * 100 + month({column}), {UNDATED})"
 
 
+def by_day(column: str) -> str:
+    """A ``partition_by`` expression that numbers the days of a date or timestamp as yyyymmdd."""
+    return f"coalesce(year({column}) * 10000L + month({column}) * 100 + day({column}), {UNDATED})"
+
+
+def month_of_day(day: int) -> int:
+    """The ``by_month`` partition that a ``by_day`` partition lies in."""
+    return day // 100
+
+
 def widened(types: Mapping[str, str], incoming: Mapping[str, str]) -> dict[str, str]:
     """``types`` with the incoming columns added, each in the wider of its two types."""
     merged = dict(types)

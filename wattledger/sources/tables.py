@@ -16,18 +16,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions import quoted
+from wattledger.functions import quoted, quoted_text
 from wattledger.operators.frames import union_all
 from wattledger.session import new_workspace
-from wattledger.sources.datasets import file_stream
+from wattledger.sources.datasets import bounded_stream
 from wattledger.sources.filesystem import FileSystem
-from wattledger.sources.specs import PARTITION_COLUMN, TableSpec, widened
+from wattledger.sources.specs import PARTITION_COLUMN, TEXT_COLUMN, TableSpec, widened
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,15 @@ class Progress:
         sources: By the name of an input, the version of it that the rows were built from.
         passed: The number of rows that passed each quality rule.
         failed: The number of rows that failed each quality rule.
+        generation: Rises when rows are taken out of an append-only table or out of a table's
+            inputs. A higher one voids all earlier progress.
     """
 
     batches: dict[str, int] = field(default_factory=dict)
     sources: dict[str, int] = field(default_factory=dict)
     passed: dict[str, int] = field(default_factory=dict)
     failed: dict[str, int] = field(default_factory=dict)
+    generation: int = 0
 
     def then(self, later: Progress) -> Progress:
         """The progress of both writes together."""
@@ -52,11 +55,14 @@ class Progress:
         def total(first: dict[str, int], second: dict[str, int]) -> dict[str, int]:
             return {rule: first.get(rule, 0) + second.get(rule, 0) for rule in first | second}
 
+        if later.generation > self.generation:
+            return later
         return Progress(
             self.batches | later.batches,
             self.sources | later.sources,
             total(self.passed, later.passed),
             total(self.failed, later.failed),
+            self.generation,
         )
 
 
@@ -103,11 +109,18 @@ class StoredTable:
         self.path = f"{(location or new_workspace(spark)).rstrip('/')}/{spec.name}"
         self.data_path = f"{self.path}/data"
         self._files = FileSystem(spark, self.path)
+        self._known_version = 0
 
     def version(self) -> int:
-        """The number of writes published so far."""
-        newest = self._files.last_name(f"{self.path}/versions/[0-9]*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        """The number of writes published so far, found in a few lookups and without a listing."""
+        version, stride = self._known_version, 1
+        while stride:
+            if self._files.exists(self._note_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._known_version = version
+        return version
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest snapshot, or that of an earlier version."""
@@ -135,14 +148,16 @@ class StoredTable:
         snapshot, earlier = self.snapshot(), set(self.snapshot(version).parts)
         return self._read((part for part in snapshot.parts if part not in earlier), snapshot.types)
 
-    def read_stream(self) -> DataFrame:
-        """For a table that is only appended to: the declared columns of its rows so far.
+    def read_stream(self, since: int = 0) -> DataFrame:
+        """For a table that is only appended to: the declared columns of the writes after ``since``.
 
         A query on this stream that starts from its checkpoint gets just the rows appended since.
+        Naming a version that it has finished spares it from listing the older writes.
         """
-        published = ",".join(part.write for part in self.snapshot().parts) or "none"
-        reader = file_stream(self.spark).schema(self.spec.schema)
-        return reader.parquet(f"{self.data_path}/{{{published}}}", recursiveFileLookup=True)
+        finished = set(self.snapshot(since).parts)
+        writes = ",".join(part.write for part in self.snapshot().parts if part not in finished)
+        reader = bounded_stream(self.spark).schema(self.spec.schema)
+        return reader.parquet(f"{self.data_path}/{{{writes or 'none'}}}", recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
         """The partitions into which the rows fall; ``None``, meaning all, without partitioning."""
@@ -150,6 +165,10 @@ class StoredTable:
             return None
         return {row[0] for row in rows.selectExpr(self.spec.partition_by).distinct().collect()}
 
+    def partitions_within(self, units: Collection[int], unit_of: Callable[[int], int]) -> set[int]:
+        """The stored partitions that belong to some larger units, such as the days of months."""
+        return {part.partition for part in self.snapshot().parts if unit_of(part.partition) in units}
+
     def partitions_changed_since(self, version: int) -> set[int]:
         """The partitions that were written or emptied after ``version``."""
         changed = set(self.snapshot().parts) ^ set(self.snapshot(version).parts)
@@ -169,6 +188,11 @@ class StoredTable:
         if self.version() == 0:
             self._publish(Snapshot(1, self.spec.types, [], Progress()))
 
+    def record(self, progress: Progress) -> None:
+        """Publish progress that changes no row."""
+        base = self.snapshot()
+        self._publish(Snapshot(base.version + 1, base.types, base.parts, base.progress.then(progress)))
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows to the table."""
         base = self.snapshot()
@@ -188,19 +212,35 @@ class StoredTable:
             rows = rows.where(F.expr(self.spec.partition_by).isin(*partitions))
         self._write(rows, base, kept, progress)
 
-    def _read(self, parts: Iterable[Part], types: dict[str, str]) -> DataFrame:
-        frames = []
+    def remove(self, condition: Column) -> None:
+        """Take rows out of an append-only table, rewriting only the writes that hold any.
+
+        If there are any, the table starts a new generation, by which its consumers can tell.
+        """
+        base, holding = self.snapshot(), set()
+        write = F.regexp_extract("_metadata.file_path", r".*/data/(\d+-\w+)/", 1)
+        for rows in self._scans(base.parts):
+            holding |= {row[0] for row in rows.where(condition).select(write).distinct().collect()}
+        if holding:
+            rows = self._read((part for part in base.parts if part.write in holding), base.types)
+            kept = [part for part in base.parts if part.write not in holding]
+            progress = Progress(base.progress.batches, generation=base.progress.generation + 1)
+            self._write(rows.where(~condition.eqNullSafe(True)), base, kept, progress)
+
+    def _scans(self, parts: Iterable[Part]) -> Iterator[DataFrame]:
         for stored_types, folders in folders_by_types(parts):
             paths = (f"{self.data_path}/{folder}" for folder in folders)
-            frames.append(self.spark.read.schema(_ddl(stored_types)).parquet(*paths))
-        frames = frames or [self.spark.range(0).where(F.lit(False)).select()]
+            yield self.spark.read.schema(_ddl(stored_types)).parquet(*paths)
+
+    def _read(self, parts: Iterable[Part], types: dict[str, str]) -> DataFrame:
+        frames = list(self._scans(parts)) or [self.spark.range(0).where(F.lit(False)).select()]
         return union_all(_in_types(rows, types) for rows in frames)
 
     def _write(
         self, rows: DataFrame, base: Snapshot, kept: list[Part], progress: Progress | None
     ) -> None:
         rows = self.spec.conform(rows)
-        types = widened(base.types, dict(rows.dtypes))
+        types = self.spec.types | dict(sorted(widened(base.types, dict(rows.dtypes)).items()))
         write = f"{base.version + 1}-{uuid.uuid4().hex}"
         partitioning = [PARTITION_COLUMN] if self.spec.partition_by else []
         writer = self.spec.arrange(rows).write.partitionBy(partitioning)
@@ -229,15 +269,24 @@ def publish(rows: DataFrame, spec: TableSpec, location: str | None = None) -> Da
     return table.read()
 
 
+def column_in_type(name: str, wanted: str, stored_types: dict[str, str]) -> str:
+    """SQL that reads a column in today's type from files that have ``stored_types``.
+
+    A wider type is read from the original text where there is one, so "007" does not become "7".
+    """
+    value = quoted(name) if name in stored_types else "NULL"
+    if stored_types.get(name) != wanted and TEXT_COLUMN in stored_types:
+        value = f"{TEXT_COLUMN}[{quoted_text(name)}]"
+    return f"try_cast({value} AS {wanted}) AS {quoted(name)}"
+
+
 def _ddl(types: dict[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {type_name}" for name, type_name in types.items())
 
 
 def _in_types(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     """Bring rows from before a schema change to today's columns."""
-    if rows.dtypes == list(types.items()):
+    stored = dict(rows.dtypes)
+    if list(stored.items()) == list(types.items()):
         return rows
-    stored = {name: F.col(quoted(name)) for name in rows.columns}
-    return rows.select(
-        *(stored.get(name, F.lit(None)).cast(wanted).alias(name) for name, wanted in types.items())
-    )
+    return rows.selectExpr(*(column_in_type(name, wanted, stored) for name, wanted in types.items()))

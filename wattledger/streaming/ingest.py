@@ -1,31 +1,41 @@
 """Loading landed CSV files into append-only bronze tables, each file once.
 
 Columns of a known type keep that type for good, so that the streams out of the tables never break.
-A value that does not fit becomes null, and its whole line is kept in ``rescued_line``. Every other
-column is added when a header first names it, with the type that its values need, and is widened
-when later values need more. A *column log* beside the tables records what each file brought.
+A value that does not fit becomes null, and its whole line is kept in ``rescued_line``.
+
+All other fields are kept as text in the map ``other_fields``. They also become columns, of the type
+that their values need, and when later values need a wider one it is read from that text. Only a
+header that names a known column adds columns, so files without a header never widen a table.
+
+Beside the tables lie a *file ledger*, a *column log* of what each file brought, and the periods
+whose deliveries were withdrawn.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import quoted, quoted_text
+from wattledger.functions.times import moment
+from wattledger.operators.frames import union_all
 from wattledger.session import cached, concurrently
 from wattledger.sources.csv_records import CsvFormat, column_profiles, landed_records, with_values
 from wattledger.sources.datasets import LINEAGE_COLUMNS
-from wattledger.sources.landing import folder_of, stream_landed_lines
-from wattledger.sources.specs import WIDENING_ORDER, TableSpec, widened
+from wattledger.sources.landing import files_of_batch, folder_of, stream_landed_lines
+from wattledger.sources.specs import TEXT_COLUMN, WIDENING_ORDER, TableSpec, widened
 from wattledger.sources.tables import Progress, StoredTable
 from wattledger.streaming.runs import checkpoint_of, has_batch, run_stream
 
+_LINEAGE = ("file_path", "modification_date")
+_ADDED_COLUMNS = (*_LINEAGE, "line_number", "rescued_line", TEXT_COLUMN)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -54,42 +64,91 @@ class FeedGroup:
 
     def column_log(self, spark: SparkSession, location: str) -> StoredTable:
         """The log of loaded columns. ``needed_type`` is null for known and for empty ones."""
-        spec = TableSpec(
-            name=f"_{self.name}_columns",
-            layer="bronze",
-            comment="Each column of each loaded file: how full it is, and the type that it needs.",
-            columns=f"""
-                folder string, {LINEAGE_COLUMNS}, column_name string, data_lines bigint,
-                filled_fields bigint, needed_type string
-            """,
-        )
-        return StoredTable(spark, spec, location)
+        columns = f"""
+            folder string, {LINEAGE_COLUMNS}, column_name string, data_lines bigint,
+            filled_fields bigint, needed_type string
+        """
+        comment = "Each column of each loaded file: how full it is, and the type that it needs."
+        return StoredTable(spark, self._side_table("columns", comment, columns), location)
+
+    def file_ledger(self, spark: SparkSession, location: str) -> StoredTable:
+        columns = f"{LINEAGE_COLUMNS}, file_bytes bigint, loaded_rows bigint, header_line string"
+        comment = "Each file as it was when it was loaded, also if it gave no rows."
+        return StoredTable(spark, self._side_table("ledger", comment, columns), location)
+
+    def withdrawals(self, spark: SparkSession, location: str) -> StoredTable:
+        columns = "start timestamp_ntz, end timestamp_ntz"
+        comment = "The periods whose deliveries are not to be loaded, each without its end."
+        return StoredTable(spark, self._side_table("withdrawals", comment, columns), location)
+
+    def _side_table(self, name: str, comment: str, columns: str) -> TableSpec:
+        return TableSpec(f"_{self.name}_{name}", "bronze", comment, columns)
 
 
 def ingest(spark: SparkSession, group: FeedGroup, landing_root: str, location: str) -> None:
     """Append the files that landed since the last call to the group's tables in ``location``."""
     tables, log = group.tables(spark, location), group.column_log(spark, location)
+    ledger, checkpoint = group.file_ledger(spark, location), checkpoint_of(log)
+    is_withdrawn = _delivered_in(*_periods(group.withdrawals(spark, location)))
 
     def write_batch(lines: DataFrame, progress: Progress) -> None:
+        (batch,) = progress.batches.values()
+        taken = files_of_batch(spark, landing_root, checkpoint, batch)
         with (
-            landed_records(lines, landing_root, group.csv.separator) as records,
-            cached(_log_entries(records, group)) as entries,
+            landed_records(lines, landing_root, group.csv.separator) as (landed, pieces),
+            cached(_log_entries(records := landed.where(~is_withdrawn), group)) as entries,
         ):
-            types = _column_types(entries, group.csv)
-            writes = [] if has_batch(log, progress) else [partial(log.append, entries, progress)]
-            writes += [
-                partial(_append, table, records, feed, types[feed.folder], progress)
-                for feed, table in zip(group.feeds, tables.values(), strict=True)
-                if feed.folder in types and not has_batch(table, progress)
-            ]
-            concurrently(spark, *writes)
-
-    lines = stream_landed_lines(spark, landing_root, group.folders)
-    run_stream(lines, checkpoint_of(log), write_batch)
+            types = _inferred_types(entries, group)
+            writes = {
+                log: partial(log.append, entries),
+                ledger: partial(ledger.append, _ledger_entries(taken, pieces, is_withdrawn)),
+            }
+            for feed, table in zip(group.feeds, tables.values(), strict=True):
+                if feed.folder in types:
+                    writes[table] = partial(_append, table, records, group, feed, types[feed.folder])
+            due = (write for table, write in writes.items() if not has_batch(table, progress))
+            concurrently(spark, *(partial(write, progress) for write in due))
+
+    run_stream(stream_landed_lines(spark, landing_root, group.folders), checkpoint, write_batch)
     for table in tables.values():
         table.create()
 
 
+def withdraw(
+    spark: SparkSession, group: FeedGroup, location: str, start: datetime, end: datetime
+) -> None:
+    """Take the files delivered from ``start`` to before ``end`` out of the group's tables for good.
+
+    Columns that they added stay, and so do their entries in the ledger and the log.
+    """
+    withdrawals = group.withdrawals(spark, location)
+    if (start, end) not in _periods(withdrawals):
+        period = spark.range(1, numPartitions=1).select(moment(start), moment(end))
+        withdrawals.append(period.toDF("start", "end"))
+    tables = group.tables(spark, location).values()
+    concurrently(spark, *(partial(table.remove, _delivered_in((start, end))) for table in tables))
+
+
+def _periods(withdrawals: StoredTable) -> list[tuple[datetime, datetime]]:
+    return withdrawals.read().collect() if withdrawals.has_files() else []
+
+
+def _delivered_in(*periods: tuple[datetime, datetime]) -> Column:
+    time, inside = F.col("modification_date"), F.lit(False)
+    for start, end in periods:
+        inside |= (time >= moment(start)) & (time < moment(end))
+    return inside
+
+
+def _ledger_entries(taken: DataFrame, pieces: DataFrame, is_withdrawn: Column) -> DataFrame:
+    files = union_all([taken, pieces]).groupBy(*_LINEAGE)
+    return files.agg(
+        F.coalesce(F.max("file_bytes"), F.lit(0)).alias("file_bytes"),
+        F.greatest(F.sum(F.when(~is_withdrawn, F.col("records"))) - 1, F.lit(0)).alias("loaded_rows"),
+        F.max("header_line").alias("header_line"),
+    )
+
+
 def type_width(type_name: str) -> Column:
     """The place of a type's name in the order of widening, counted from 1."""
     return F.array_position(F.lit(list(WIDENING_ORDER)), F.col(type_name)).cast("int")
@@ -106,44 +165,66 @@ def _log_entries(records: DataFrame, group: FeedGroup) -> DataFrame:
     )
 
 
-def _column_types(entries: DataFrame, csv: CsvFormat) -> dict[str, dict[str, str]]:
-    """By folder, the columns that the headers name and the types in which to store them.
+def _inferred_types(entries: DataFrame, group: FeedGroup) -> dict[str, dict[str, str]]:
+    """For each folder with files, the columns that its headers add and the types that they need.
 
     A column without any value starts with the narrowest type, from which it can still widen.
     """
+    name = F.col("column_name")
+    has_header = F.bool_or(name.isin(*group.csv.known_types)).over(Window.partitionBy("file_path"))
+    added = F.when(has_header & ~name.isin(*group.csv.fixed_types), _column_name(name, group))
     widest = F.coalesce(F.max(type_width("needed_type")), F.lit(1))
-    columns = entries.groupBy("folder", "column_name").agg(widest)
+    columns = entries.withColumn("added", added).groupBy("folder", "added").agg(widest)
     types = defaultdict(dict)
-    for folder, name, width in sorted(columns.collect()):
-        types[folder][name] = csv.known_types.get(name, WIDENING_ORDER[width - 1])
+    for folder, column, width in columns.collect():
+        types[folder] |= {column: WIDENING_ORDER[width - 1]} if column else {}
     return dict(types)
 
 
 def _append(
     table: StoredTable,
     records: DataFrame,
+    group: FeedGroup,
     feed: Feed,
     needed: Mapping[str, str],
     progress: Progress,
 ) -> None:
-    """Append the feed's data records, whose headers name the columns ``needed``."""
-    added = {
-        **{name: name for name in ("file_path", "modification_date", "line_number")},
-        "rescued_line": "CASE WHEN problem IS NOT NULL THEN raw_line END",
+    """Append the feed's data records, whose further columns need the types ``needed``."""
+    fixed = group.csv.fixed_types
+    own = records.where(F.col("file_path").startswith(f"{feed.folder}/") & ~F.col("is_header"))
+    fits = F.col("problem").isNull() & group.csv.has_header()
+    fits &= F.size(F.array_distinct("header")) == F.size("header")
+    rows = with_values(own, fixed).withColumns(
+        {"rescued_line": F.when(~fits, F.col("raw_line")), TEXT_COLUMN: _other_fields(group, feed)}
+    )
+
+    types = widened(table.snapshot().types, needed)
+    columns = {
+        **{name: f"value_{number}" for number, name in enumerate(fixed) if name in types},
         **{name: quoted_text(value) for name, value in feed.constants.items()},
+        **{name: name for name in _ADDED_COLUMNS},
     }
-    stored_as = {name: _column_name(name, added) for name in needed}
-    types = widened(table.snapshot().types, {stored_as[name]: needed[name] for name in needed})
+    for name in sorted(needed):
+        columns[name] = f"try_cast({TEXT_COLUMN}[{quoted_text(name)}] AS {types[name]})"
+    selected = (f"{value} AS {quoted(name)}" for name, value in columns.items())
+    table.append(rows.selectExpr(*selected), progress)
 
-    own = records.where(F.col("file_path").startswith(f"{feed.folder}/") & ~F.col("is_header"))
-    typed = with_values(own, {name: types[stored_as[name]] for name in needed})
-    parsed = {stored_as[name]: f"value_{number}" for number, name in enumerate(needed)}
-    columns = dict.fromkeys(table.spec.types, "NULL") | parsed | added
-    rows = typed.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
-    table.append(rows, progress)
+
+def _other_fields(group: FeedGroup, feed: Feed) -> Column:
+    """The text of a record's fields that the feed's table does not declare, by column name."""
+
+    def entry(name: Column) -> Column:
+        text = F.get("fields", F.array_position("header", name).cast("int") - 1)
+        return F.struct(_column_name(name, group), F.when(text != "", text))
+
+    declared = [name for name in group.csv.fixed_types if name in feed.table.types]
+    others = F.array_except("header", F.lit(declared).cast("array<string>"))
+    return F.map_from_entries(F.transform(others, entry))
 
 
-def _column_name(header_field: str, taken: Collection[str]) -> str:
+def _column_name(header_field: Column, group: FeedGroup) -> Column:
     """An underscore sets apart a field that is empty or taken, or that SQL takes for a variable."""
-    name = re.sub(r"(\$_*)\{", r"\1_{", header_field)
-    return f"{name}_" if name.rstrip("_") in ("", *taken) else name
+    taken = {"", *_ADDED_COLUMNS}.union(*(feed.constants for feed in group.feeds))
+    name = F.regexp_replace(header_field, r"(\$_*)\{", "$1_{")
+    is_taken = F.rtrim(header_field, F.lit("_")).isin(*sorted(taken))
+    return F.concat(name, F.when(is_taken, "_").otherwise(""))

@@ -60,8 +60,9 @@ def run_into_table(
 
 
 def checkpoint_of(table: StoredTable) -> str:
-    """Where the stream into the table remembers what it has read."""
-    return f"{table.path}/checkpoint"
+    """Where the stream into the table remembers what it has read. Each generation starts anew."""
+    generation = table.snapshot().progress.generation
+    return f"{table.path}/checkpoint{generation or ''}"
 
 
 def has_batch(table: StoredTable, progress: Progress) -> bool:

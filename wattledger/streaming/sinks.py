@@ -8,18 +8,19 @@ only the partitions it touches, and adaptive execution can split a hot key.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.expectations import keep_passing, rule_outcomes
 from wattledger.operators.frames import union_labelled
-from wattledger.operators.joins import new_matches, without_keys_of
+from wattledger.operators.joins import join_all, new_matches, without_keys_of
 from wattledger.operators.latest import merge_by_key
 from wattledger.session import cached
 from wattledger.sources.specs import TableSpec
 from wattledger.sources.tables import Progress, StoredTable
-from wattledger.streaming.runs import has_batch, run_into_table
+from wattledger.streaming.runs import WriteBatch, has_batch, run_into_table
 
 
 def with_outcomes(progress: Progress, outcomes: DataFrame) -> Progress:
@@ -71,18 +72,13 @@ def aggregate_stream(aggregates: DataFrame, table: StoredTable) -> None:
     run_into_table(aggregates, table, write_batch, "update")
 
 
-def join_streams(
-    sides: Mapping[str, DataFrame],
-    keys: Sequence[str],
-    table: StoredTable,
-    finish: Callable[[DataFrame], DataFrame],
-    partition_by: str,
-    distinct: bool = False,
-) -> None:
-    """Append each match of an inner join of streams once, however far apart its rows arrive.
+@dataclass(frozen=True)
+class StreamJoin:
+    """An inner join that appends each match once, however far apart its rows arrive.
 
-    Args:
-        sides: The streams by name. They share no columns but the keys.
+    Its sides are given by name, and share no columns but the keys.
+
+    Attributes:
         keys: The columns that must be equal.
         table: The target. Finished rows that fail its rules are dropped and counted.
         finish: Turns matches into rows of the table, each on its own.
@@ -90,33 +86,64 @@ def join_streams(
             table partitioned by it, of which a batch reads only its own partitions.
         distinct: Whether to ignore rows that their side has delivered before.
     """
-    stream = union_labelled(sides, "side").dropna(subset=list(keys))
-    spec = TableSpec(
-        name="partners",
-        layer=table.spec.layer,
-        comment=f"Rows that later arrivals to {table.spec.name} can still match.",
-        columns=stream.schema.toNullable().toDDL(),
-        partition_by=partition_by,
-    )
-    partners = StoredTable(table.spark, spec, table.path)
-
-    def by_side(rows: DataFrame) -> list[DataFrame]:
-        return [rows.where(F.col("side") == name).select(sides[name].columns) for name in sides]
 
-    def write_batch(batch: DataFrame, progress: Progress) -> None:
-        # The batch becomes the partners' last write first, so a repeat finds the same two halves.
-        if not has_batch(partners, progress):
-            fresh = _unseen(batch, _stored_near(partners, batch)) if distinct else batch
-            partners.append(fresh, progress)
-        before = partners.version() - 1
-        earlier = partners.read(partners.partitions_changed_since(before), before)
-        arrived = partners.read_added_since(before)
-        matches = finish(new_matches(by_side(earlier), by_side(arrived), keys))
-        if rules := table.spec.rules:
-            progress = with_outcomes(progress, rule_outcomes(matches, rules))
-        table.append(keep_passing(matches, rules), progress)
+    keys: Sequence[str]
+    table: StoredTable
+    finish: Callable[[DataFrame], DataFrame]
+    partition_by: str
+    distinct: bool = False
+
+    def update(self, sides: Mapping[str, DataFrame]) -> None:
+        """Append the matches that the new rows of these streams complete."""
+        stream, partners = self._stacked(sides)
+
+        def write_batch(batch: DataFrame, progress: Progress) -> None:
+            arrived = remember(partners, batch, progress, self.distinct)
+            before = partners.version() - 1
+            earlier = partners.read(partners.partitions_changed_since(before), before)
+            matches = new_matches(_by_side(earlier, sides), _by_side(arrived, sides), self.keys)
+            self._write(self.table.append, matches, progress)
+
+        run_into_table(stream, self.table, write_batch)
+
+    def rebuild(self, sides: Mapping[str, DataFrame], progress: Progress) -> None:
+        """Start over from these batches, as if they were all that ever arrived."""
+        rows, partners = self._stacked(sides)
+        partners.replace(rows.distinct() if self.distinct else rows, progress)
+        matches = join_all(_by_side(partners.read(), sides), self.keys)
+        self._write(self.table.replace, matches, progress)
+
+    def _stacked(self, sides: Mapping[str, DataFrame]) -> tuple[DataFrame, StoredTable]:
+        rows = union_labelled(sides, "side").dropna(subset=list(self.keys))
+        spec = TableSpec(
+            name="partners",
+            layer=self.table.spec.layer,
+            comment=f"Rows that later arrivals to {self.table.spec.name} can still match.",
+            columns=rows.schema.toNullable().toDDL(),
+            partition_by=self.partition_by,
+        )
+        return rows, StoredTable(self.table.spark, spec, self.table.path)
+
+    def _write(self, write: WriteBatch, matches: DataFrame, progress: Progress) -> None:
+        if not (rules := self.table.spec.rules):
+            write(self.finish(matches), progress)
+            return
+        with cached(self.finish(matches)) as rows:
+            write(keep_passing(rows, rules), with_outcomes(progress, rule_outcomes(rows, rules)))
+
+
+def remember(memory: StoredTable, batch: DataFrame, progress: Progress, distinct: bool) -> DataFrame:
+    """Append the batch, or only its unseen ``distinct`` rows, and return what was appended.
+
+    A batch that is repeated after a stop returns the same rows again.
+    """
+    if not has_batch(memory, progress):
+        memory.append(_unseen(batch, _stored_near(memory, batch)) if distinct else batch, progress)
+    return memory.read_added_since(memory.version() - 1)
 
-    run_into_table(stream, table, write_batch)
+
+def _by_side(rows: DataFrame, sides: Mapping[str, DataFrame]) -> list[DataFrame]:
+    return [rows.where(F.col("side") == name).select(sides[name].columns) for name in sides]
 
 
 def _stored_near(table: StoredTable, rows: DataFrame) -> DataFrame:
