@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import merged_spans
-from wattledger.llm.corpus import read_table
-from wattledger.llm.tasks import bytes_of, per_row, with_results
+from wattledger.llm.corpus import bytes_of, read_table
+from wattledger.llm.tasks import per_row, with_results
 from wattledger.llm.words import SPACE, word_bounds, words_of
 from wattledger.session import materialize
 

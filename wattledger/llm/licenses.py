@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm.corpus import read_table
+from wattledger.llm.corpus import bytes_of, read_table
 from wattledger.llm.license_templates import MENTIONS, TEMPLATES
-from wattledger.llm.tasks import bytes_of, per_row, with_results
+from wattledger.llm.tasks import per_row, with_results
 from wattledger.llm.token_automaton import TokenAutomaton
 from wattledger.llm.words import word_bounds, words_of
 

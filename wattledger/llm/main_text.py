@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm.corpus import read_table
+from wattledger.llm.corpus import bytes_of, read_table, text_of
 from wattledger.llm.page_layout import PageLayout
-from wattledger.llm.tasks import bytes_of, per_row, text_of, with_results
+from wattledger.llm.tasks import per_row, with_results
 from wattledger.session import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import binary_array, changes, chunks, flat_bytes, merged_spans, runs
-from wattledger.llm.corpus import read_table
+from wattledger.llm.corpus import bytes_of, read_table
 from wattledger.llm.segments import COPY, CROWDED, SEGMENT, compare, cut, joined_copies
 from wattledger.llm.suffix_array import suffix_arrays
-from wattledger.llm.tasks import bytes_of, map_batches, map_groups, per_row, with_results
+from wattledger.llm.tasks import map_batches, map_groups, per_row, with_results
 from wattledger.operators.frames import union_all
 from wattledger.session import materialize
 

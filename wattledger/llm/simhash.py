@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wattledger.llm.arrays import chunks, ranges, runs, spanning_stars
-from wattledger.llm.corpus import read_table
-from wattledger.llm.tasks import bytes_of, in_tiles, map_groups, per_row, with_results
+from wattledger.llm.corpus import bytes_of, read_table
+from wattledger.llm.tasks import in_tiles, map_groups, per_row, with_results
 from wattledger.operators.components import component_roots
 from wattledger.session import materialize
 

@@ -19,16 +19,6 @@ from wattledger.llm.arrays import changes, chunks
 SLICE_BYTES = 1 << 20
 
 
-def text_of(column: str) -> Column:
-    """The column as a string, with null read as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
-
-
-def bytes_of(column: str) -> Column:
-    """The column's text as UTF-8 bytes, with null read as none."""
-    return text_of(column).cast("binary")
-
-
 def with_results(
     rows: DataFrame, compute: Callable[..., Iterable], columns: str, *inputs: Column
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import chunks
-from wattledger.llm.tasks import SLICE_BYTES, text_of
+from wattledger.llm.corpus import text_of
+from wattledger.llm.tasks import SLICE_BYTES
 from wattledger.session import materialize
 
 # A score from here upwards predicts label 1.

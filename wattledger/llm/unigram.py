@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wattledger.llm.arrays import binary_array, changes, chunks, flat_bytes, offsets_of, runs
-from wattledger.llm.corpus import read_table
+from wattledger.llm.corpus import read_table, text_of
 from wattledger.llm.double_array import DoubleArrayTrie
-from wattledger.llm.tasks import SLICE_BYTES, text_of, with_results
+from wattledger.llm.tasks import SLICE_BYTES, with_results
 from wattledger.llm.words import SPACE, continues_character
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
