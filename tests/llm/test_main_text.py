@@ -66,6 +66,12 @@ def test_the_hosts_other_pages_correct_a_misleading_one(spark):
     )
 
 
+def test_a_path_of_another_template_does_not_displace_the_headline():
+    layout = PageLayout(f"<div>Notice</div><main><article>{STORY}</article><div>More</div></main>")
+    for paths in (["body div"], ["body main", "body main article"]):
+        assert layout.extract(paths) == ("Title One fine day. The end.", "body main article")
+
+
 def test_tied_paths_both_win_in_order_of_name(spark):
     rows = [(0, "//h", f"<{tag}>Text</{tag}>") for tag in ("main", "article") * 2]
     found = winning_paths(frame_of(spark, "pages", rows))

@@ -38,7 +38,7 @@ _GRID_NAME = re.compile(r"(?:col|grid|span)(?![a-z])")
 # Text counts less for each container between it and the one that is scored.
 _DECAY = 0.7
 _ARTICLE_BONUS = 3.0
-_HEADLINE_BONUS = 2.5
+_HEADLINE_BONUS = 3.0
 _CONTENT_BONUS = 1.5
 
 _MENU_LINKS = 3
@@ -52,7 +52,7 @@ class _Node:
     is_hidden = False
     chars = link_chars = links = 0
     weight = 0.0
-    has_headline = False
+    holds_headline = owns_headline = False
     is_furniture = in_header = in_heading = False
 
     def __init__(self, element: Element) -> None:
@@ -83,7 +83,7 @@ class _Node:
     def score(self) -> float:
         bonus = _CONTENT_BONUS if self.tag == "main" or self.words & _CONTENT_WORDS else 1
         bonus = _ARTICLE_BONUS if self.tag == "article" else bonus
-        return self.weight * bonus * (_HEADLINE_BONUS if self.has_headline else 1)
+        return self.weight * bonus * (_HEADLINE_BONUS if self.owns_headline else 1)
 
 
 class PageLayout:
@@ -99,29 +99,35 @@ class PageLayout:
         self._count(own_chars)
         self._mark_furniture()
         self._weigh(own_chars)
+        self.best = self._best(range(len(self.nodes)))
 
     def best_path(self) -> str | None:
         """The path of the container with the best score, the first in a tie; None without text."""
         if not self.nodes[0].weight:
             return None
-        steps, number = [], self._best(range(len(self.nodes)))
+        steps, number = [], self.best
         while number:
             node = self.nodes[number]
-            steps += [node.step] * (node.tag in _CONTAINER_TAGS)
+            if node.tag in _CONTAINER_TAGS:
+                steps.append(node.step)
             number = node.parent
         return " ".join(["body", *reversed(steps)])
 
     def extract(self, paths: Sequence[str]) -> tuple[str, str | None]:
-        """The content under the first of ``paths`` that the page has, and that path.
+        """The content under the first of ``paths`` that fits the page, and that path.
 
-        If it has none of them, its own best container stands in. Containers that share a path
-        ending in a class are parts of one text. Of those without a class, the best one counts.
+        If the page's own best container holds its headline, a path fits only if it does too, and
+        the own path goes first: the others are from other templates. If none fits, the own path
+        stands in. Containers that share a path ending in a class are parts of one text. Of those
+        without a class, the best one counts.
         """
-        for path in paths:
-            if found := self._containers_at(path):
+        own_path, is_sure = self.best_path(), self.nodes[self.best].holds_headline
+        for path in [own_path] if is_sure and own_path in paths else paths:
+            found = self._containers_at(path)
+            if found and (not is_sure or any(self.nodes[one].holds_headline for one in found)):
                 is_named = self.nodes[found[0]].step not in _CONTAINER_TAGS
                 return self._text(found if is_named else [self._best(found)]), path
-        return self._text([self._best(range(len(self.nodes)))]), self.best_path()
+        return self._text([self.best]), own_path
 
     def _count(self, own_chars: list[int]) -> None:
         for number in range(len(self.nodes) - 1, 0, -1):
@@ -163,8 +169,9 @@ class PageLayout:
                 continue
             is_container = node.tag in _CONTAINER_TAGS
             if loose_headline[number] or node.tag == "h1":
-                node.has_headline = is_container and has_prose[number]
-                loose_headline[node.parent] |= not node.has_headline
+                node.owns_headline = is_container and has_prose[number]
+                loose_headline[node.parent] |= not node.owns_headline
+            self.nodes[node.parent].holds_headline |= node.holds_headline or node.tag == "h1"
             has_prose[node.parent] |= has_prose[number]
             self.nodes[node.parent].weight += node.weight * (_DECAY if is_container else 1)
         self.nodes[0].weight += own_chars[0]
@@ -183,7 +190,8 @@ class PageLayout:
                 steps_taken[number] = taken
             elif taken < len(steps) and node.step == steps[taken] and not node.is_furniture:
                 steps_taken[number] = taken + 1
-                found += [number] * (taken + 1 == len(steps))
+                if taken + 1 == len(steps):
+                    found.append(number)
         return found
 
     def _text(self, containers: Sequence[int]) -> str:
