@@ -38,14 +38,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row of each group of near duplicates: the one with the smallest ``doc_id``.
 
     Null and wordless texts form one group. Of rows that repeat the kept id, the one with the least
-    text stays. A row without an id cannot stand for a group, and goes.
+    text stays. Rows without an id belong to no group, and all stay.
     """
     groups = near_duplicate_groups(docs)
     firsts = materialize(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
     place = f"place_{uuid.uuid4().hex}"
     kept = docs.join(firsts, "doc_id", "semi")
     kept = kept.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return kept.where(F.col(place) == 1).select(*map(quoted, docs.columns))
+    kept = kept.where(F.col(place) == 1).select(*map(quoted, docs.columns))
+    return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
