@@ -41,7 +41,7 @@ def test_a_stage_takes_odd_rows_and_keeps_clashing_columns(spark, corpus, all_ca
 
     def check(name):
         result = dict(STAGES)[name](spark, documents, data_dir)
-        kept = [rows[0], rows[2], rows[5]] if name == "simhash_near_dedup" else rows
+        kept = [rows[0], *rows[3:]] if name == "simhash_near_dedup" else rows
         result = result.drop("token_ids", "n_tokens", "round_trip")
         assert result.dtypes == documents.dtypes
         assert_same_rows(result, [(*row, None, None, None, *["own"] * len(clashing)) for row in kept])
