@@ -43,7 +43,8 @@ def assert_slopes(arrays, gradients, scores):
 
 
 def randomised(model):
-    model.weights = {name: model.random.normal(0, 0.3, w.shape) for name, w in model.weights.items()}
+    for name, values in model.weights.items():
+        model.weights[name] = model.random.normal(0, 0.3, values.shape)
     return model
 
 
@@ -74,7 +75,7 @@ def test_held_out_labels_are_predicted_and_never_learnt(
             return crc32(str(doc_id).encode()) % folds == remainder
 
         def results(data_dir):
-            return rows_of(query(spark, data_dir).select("doc_id", "held_out", "score", "predicted"))
+            return [row[:4] for row in rows_of(query(spark, data_dir))]
 
         labels, rows = dict(stored_rows(medium_dir, "labels", "doc_id", label)), results(medium_dir)
         assert all(held == is_held_out(i) and (s >= 0.3) == p for i, held, s, p in rows)
@@ -84,15 +85,18 @@ def test_held_out_labels_are_predicted_and_never_learnt(
 
         flipped = [(i, *[value ^ is_held_out(i)] * 2) for i, value in labels.items()]
         bare = reversed(stored_rows(medium_dir, "documents", "doc_id", "text"))
+        again = results(corpus(documents=bare, labels=flipped))
         assert_same_rows(
-            [(i, round(score, 2)) for i, _, score, _ in results(corpus(documents=bare, labels=flipped))],
+            [(i, round(score, 2)) for i, _, score, _ in again],
             [(i, round(score, 2)) for i, _, score, _ in rows],
         )
 
     all_cases_at_once(check)
 
 
-@pytest.mark.parametrize(("model", "score"), [(GatedAttention, with_quality), (TextCnn, with_toxicity)])
+@pytest.mark.parametrize(
+    ("model", "score"), [(GatedAttention, with_quality), (TextCnn, with_toxicity)]
+)
 def test_the_end_of_a_very_long_text_counts_and_odd_texts_get_scores(spark, model, score):
     random = Random(2)
     marked = " ZORK!!" * 200
@@ -117,7 +121,8 @@ def test_without_labels_quality_is_open_and_nothing_is_toxic(spark, corpus):
 
 def test_the_sample_keeps_its_bounds_and_counts_an_id_once(spark):
     documents = frame_of(spark, "documents", [(i % 20, "ten bytes.") for i in range(40)])
-    labels = known_labels(frame_of(spark, "labels", [(i // 3, i % 3) for i in range(90)]), "quality")
+    conflicting = frame_of(spark, "labels", [(i // 3, i % 3) for i in range(90)])
+    labels = known_labels(conflicting, "quality")
     for bound, size in [(SampleBound(), 20), (SampleBound(7), 7), (SampleBound(7, 35), 3)]:
         assert labelled_sample(documents, labels, bound)[1].tolist() == [1] * size
 

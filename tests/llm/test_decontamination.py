@@ -16,7 +16,8 @@ def test_every_cut_of_an_item_matches_the_definition(spark, corpus):
     cuts = [" ".join(["x", *WORDS[i : i + size]]) for i in range(20) for size in (12, 13, 14)]
     shares = ["short ítem" + " x" * count for count in (38, 39)]
     others = ["SHORT -- ítem!", "short Ítem", "ashort ítem", prose(Random(3), 50_000) + ITEMS[0][1]]
-    data_dir = corpus(documents=enumerate([*ODD_TEXTS, *cuts, *shares, *others]), benchmark=ITEMS * 2)
+    texts = [*ODD_TEXTS, *cuts, *shares, *others]
+    data_dir = corpus(documents=enumerate(texts), benchmark=ITEMS * 2)
     found = benchmark_contamination(spark, data_dir)
     assert_matches_definition(found, "benchmark_contamination", data_dir)
 

@@ -36,7 +36,7 @@ def test_only_optional_and_replaceable_regions_may_differ(text, spans):
 
 @pytest.mark.parametrize(
     "template",
-    ["", "<<beginOptional>>a<<endOptional>>", "a <<endOptional>>", "<<beginOptional>> a", "<<b>> a"],
+    ["", "<<beginOptional>>a<<endOptional>>", "a<<endOptional>>", "<<beginOptional>>a", "<<b>>a"],
 )
 def test_a_broken_template_is_refused(template):
     with pytest.raises(ValueError, match="template"):

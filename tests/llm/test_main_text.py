@@ -22,12 +22,12 @@ CHATTER = "<p>" + "Readers say many things. " * 20
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{STORY}</main><footer>c</footer>",
         f"<div>{LINKS}</div><div id=content>{STORY}</div><div class=sideBar-widget>{CHATTER}</div>",
         f"<article>{STORY}<section id='comments'><article>{CHATTER}</article></section></article>",
-        f'<div class="cookie-notice">Accept</div><ARTICLE>{STORY}<div class="ad">Buy</div></ARTICLE>',
+        f'<div class="cookie-notice">OK</div><ARTICLE>{STORY}<div class="ad">Buy</div></ARTICLE>',
         f"<form><div class='content-sidebar-wrap has-ads'>{STORY}<aside>More</aside></div></form>",
         f"<article>{STORY}<form><label>Mail</label><input>Sign up</form><p hidden>No</article>",
         f'<script>x = "</p><p>no"</script><!-- <p>no --><div title="a > b">{STORY}<style>p{{}}',
-        "<article><header><h1>Title</h1>By Ann</header><div>One fine day.<br>The end.</div></article>",
-        "<div class=post><h1>Title</h1><div class=text><p><b>One f<i>in</i>e\n day.<p>The end.</div>",
+        "<article><header><h1>Title</h1>By Ann</header><div>One fine day.<br>The end.</article>",
+        "<div class=post><h1>Title</h1><div class=text><p><b>One f<i>in</i>e\n day.<p>The end.",
         "<table><tr><td class=menu>Home<td><h1>Title</h1><ul><li>One fine day.<li>The end.</table>",
         "<div>" * 20_000 + STORY + "</span>" * 20_000,
     ],

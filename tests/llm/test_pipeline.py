@@ -44,6 +44,7 @@ def test_a_stage_takes_odd_rows_and_keeps_clashing_columns(spark, corpus, all_ca
         kept = [rows[0], *rows[3:]] if name == "simhash_near_dedup" else rows
         result = result.drop("token_ids", "n_tokens", "round_trip")
         assert result.dtypes == documents.dtypes
-        assert_same_rows(result, [(*row, None, None, None, *["own"] * len(clashing)) for row in kept])
+        others = (None, None, None, *["own"] * len(clashing))
+        assert_same_rows(result, [row + others for row in kept])
 
     all_cases_at_once(check)

@@ -80,8 +80,9 @@ def test_crowded_anchors_change_no_result(spark, all_cases_at_once, window, max_
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(1, "abcdef"), (1, "abcdef"), (None, "xabcdey"), (2, "uvwxyz"), (2, "bcdef!")]
+    kept = b"abcdef abcdef xy uvwxyz !".split()
     documents = frame_of(spark, "documents", rows, "kept_bytes", "data", "start")
     assert_same_rows(
         without_repeats(documents, window=4).select("doc_id", "kept_bytes", "data"),
-        [(doc_id, kept, "own") for (doc_id, _), kept in zip(rows, b"abcdef abcdef xy uvwxyz !".split())],
+        [(doc_id, data, "own") for (doc_id, _), data in zip(rows, kept)],
     )

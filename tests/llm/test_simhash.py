@@ -9,7 +9,11 @@ from xxhash import xxh64_intdigest
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, frame_of, made_up_words, prose
 from tests.llm.graphs import smallest_reachable
-from wattledger.llm.simhash import fingerprint_groups, near_duplicate_groups, simhash_near_duplicates
+from wattledger.llm.simhash import (
+    fingerprint_groups,
+    near_duplicate_groups,
+    simhash_near_duplicates,
+)
 
 
 def plain_fingerprint(text):
@@ -20,7 +24,8 @@ def plain_fingerprint(text):
 
 
 def plain_groups(prints, distance):
-    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
     return smallest_reachable(prints, links)
 
 
@@ -45,7 +50,8 @@ def test_no_link_is_missed_and_none_invented(spark, all_cases_at_once, distance,
     def check(distance, block_rows):
         random, values = Random(distance), [0, 2**64 - 1]
         while len(values) < 400:
-            flips = sum(1 << bit for bit in random.sample(range(64), random.randint(0, distance + 1)))
+            bits = random.sample(range(64), random.randint(0, distance + 1))
+            flips = sum(1 << bit for bit in bits)
             values.append(random.choice([*values[-9:], random.getrandbits(64)]) ^ flips)
         signed = [(i, value - (value >> 63 << 64)) for i, value in enumerate(values)]
         prints = spark.createDataFrame(signed, "doc_id long, fingerprint long")

@@ -101,7 +101,7 @@ class GatedAttention:
         return np.tanh(features @ self.weights["encoder"] + self.weights["encoder_bias"])
 
     def _attend(self, encoded: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Both halves of the gate, each passage's share of its bag, and the bags' weighted means."""
+        """Both halves of the gate, each passage's share of its bag, and the bags' means."""
         starts = offsets_of(counts)[:-1]
         content = np.tanh(encoded @ self.weights["content"])
         gate = sigmoid(encoded @ self.weights["gate"])

@@ -46,7 +46,7 @@ class CapFilters:
             left, right = np.delete(left, met, axis=0), np.delete(right, met, axis=0)
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the filters that each unit vector passes, end to end, and their offsets."""
+        """The filters that each unit vector passes, end to end, and the offsets between them."""
         rows, found = zip(*(self.list_decode(units, code) for code in self.codes))
         filters = np.concatenate([some * len(found) + code for code, some in enumerate(found)])
         rows = np.concatenate(rows)

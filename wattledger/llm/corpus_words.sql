@@ -11,5 +11,7 @@ split AS (
     ) AS words
     FROM texts
 )
-SELECT kind, id, version, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word
+SELECT
+    kind, id, version, len(words) AS n_words,
+    unnest(range(len(words))) AS place, unnest(words) AS word
 FROM split

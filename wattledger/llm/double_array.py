@@ -59,7 +59,7 @@ class DoubleArrayTrie:
 
 
 def _claim_slots(taken: bytearray, labels: list[int]) -> int:
-    """Find the first base at which the slots of all ascending ``labels`` are free, and take them."""
+    """Take the slots of the ascending ``labels`` at the first base where all are free."""
     taken.extend(bytes(max(taken.rindex(1) + 513 - len(taken), 0)))
     base = taken.index(0, labels[0]) - labels[0]
     while any(taken[base + label] for label in labels):

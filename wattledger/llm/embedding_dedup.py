@@ -31,6 +31,8 @@ _CHANCE_LOAD = 0.1
 _MIN_CLIQUE = 16
 _ROUNDING_MARGIN = 1e-9
 
+_TILE = ["filter", "low_block", "high_block"]
+
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near duplicates, and the one of its group that is kept."""
@@ -59,8 +61,8 @@ def near_duplicate_vectors(
     sharing = materialize(vectors.join(_shared_filters(vectors, filters), "vec_id"))
     sharing = materialize(_with_cliques(sharing, min_cosine))
     verify = partial(_verify_tiles, min_cosine=min_cosine)
-    keys, columns = ["filter", "low_block", "high_block"], "vec_id long, star long, links long"
-    verified = map_groups(_tiles(sharing, block_rows), keys, verify, columns)
+    columns = "vec_id long, star long, links long"
+    verified = map_groups(_tiles(sharing, block_rows), _TILE, verify, columns)
     stars = materialize(verified.unionByName(_clique_stars(sharing)))
 
     counts = stars.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
@@ -101,14 +103,18 @@ def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
 
 
 def _shared_filters(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    """Per vector, the sorted ``filters`` that others pass too, and ``crowd``, the fullest if full."""
+    """Per vector, the sorted ``filters`` that others pass too.
+
+    Its ``crowd`` is the fullest of them, if that could hold a clique worth counting.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator:
         for ids, units in _matrices(batches):
             passed, offsets = filters.passed(units)
             yield ids, np.full(len(ids), units.shape[1]), pa.ListArray.from_arrays(offsets, passed)
 
-    decoded = materialize(map_batches(vectors, decode, "vec_id long, length int, passed array<long>"))
+    columns = "vec_id long, length int, passed array<long>"
+    decoded = materialize(map_batches(vectors, decode, columns))
     passes = decoded.withColumn("filter", F.explode("passed")).select(
         "vec_id", (F.col("filter") * filters.dimensions + F.col("length")).alias("filter")
     )
@@ -151,7 +157,7 @@ def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
     """Deal each filter's vectors into blocks, and copy them to the tiles in which blocks meet.
 
     The filter's largest clique gets blocks of its own, which meet only the other, open blocks.
-    ``counted_at`` lists where else a vector's pairs are counted: its earlier filters and its clique.
+    ``counted_at`` lists where else a vector's pairs count: at its earlier filters and its clique.
     """
     passes = vectors.select("*", F.posexplode("filters").alias("earlier", "filter"))
     counts = passes.groupBy("filter", "clique").agg(
@@ -171,7 +177,7 @@ def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
     partners = F.when(in_largest, open_blocks).otherwise(open_blocks + F.col("clique_blocks"))
     counted_at = F.array_compact(F.array_append(F.slice("filters", 1, "earlier"), F.col("clique")))
     return in_tiles(placed, block, partners).select(
-        "filter", "low_block", "high_block", "block", "vec_id", "unit", counted_at.alias("counted_at")
+        *_TILE, "block", "vec_id", "unit", counted_at.alias("counted_at")
     )
 
 
@@ -198,7 +204,7 @@ def _verify_tiles(batch: pa.RecordBatch, is_first: np.ndarray, min_cosine: float
 
 
 def _incidence(lists: pa.ListArray) -> np.ndarray:
-    """A row for each list and a column for each value in several, with 1 where the list holds it."""
+    """Which lists (rows) hold which of the values that occur more than once (columns)."""
     rows = np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
     _, columns, counts = np.unique(lists.flatten(), return_inverse=True, return_counts=True)
     is_shared = counts > 1

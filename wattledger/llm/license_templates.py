@@ -56,8 +56,8 @@ specific prior written permission."""
 
 _BSD_DISCLAIMER = f'THIS SOFTWARE IS PROVIDED BY {_variable("holder")} "AS IS"'
 
-_APACHE_TERMS = """(the "License"); you may not use this file except in compliance with the
-License."""
+_APACHE = f"""{_UNDER} Apache License, {_optional("Version")} 2.0 <<beginOptional>> (the "License");
+you may not use this file except in compliance with the License. <<endOptional>>"""
 
 _MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 
@@ -93,7 +93,7 @@ TEMPLATES = (
     ("isc", _ISC),
     ("bsd-2-clause", f"{_BSD_CLAUSES} {_BSD_DISCLAIMER}"),
     ("bsd-3-clause", f"{_BSD_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
-    ("apache-2.0", f"{_UNDER} Apache License, {_optional('Version')} 2.0 {_optional(_APACHE_TERMS)}"),
+    ("apache-2.0", _APACHE),
     ("mpl-2.0", _MPL),
     ("unlicense", _UNLICENSE),
     ("cc0-1.0", f"{_UNDER} CC0 {_optional('1.0')}"),

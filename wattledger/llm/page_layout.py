@@ -11,7 +11,8 @@ from wattledger.llm.html_tree import HEADINGS, Element, HtmlTree
 _CONTAINER_TAGS = frozenset("body main article section div td center form".split())
 _LIST_TAGS = frozenset("div section ul ol table".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
 )
 _COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(

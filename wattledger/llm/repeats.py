@@ -67,11 +67,11 @@ def without_repeats(documents: DataFrame, window: int = 100, max_rivals: int = 2
 
     Null texts are empty. Null ids come last, different texts with one id are ordered by their
     hashes, and rows equal in id and text are one document. Whole segments are taken as equal if two
-    64-bit hashes agree. ``max_rivals`` bounds the segments in a suffix array, and changes no result.
+    64-bit hashes agree. ``max_rivals`` bounds the segments per suffix array, and changes no result.
     """
     if window < 1:
         raise ValueError("window must be positive.")
-    pieces = documents.select(*_text_key(), F.lit(0).alias("origin"), bytes_of("text").alias("data"))
+    pieces = documents.select(*_text_key(), F.lit(0), bytes_of("text")).toDF(*_PIECE, "data")
     key, spans = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "spans"))
     found = union_all(_repeats(pieces, window, max_rivals)).groupBy(F.struct(*_TEXT).alias(key))
     found = found.agg(F.collect_list(F.array("start", F.col("start") + F.col("size"))).alias(spans))
@@ -201,7 +201,8 @@ def _repeats_by_suffix_array(batch: pa.RecordBatch, is_first: np.ndarray, window
         places, rows = np.sort(places[is_repeat]), np.sort(rows[is_repeat])
         firsts, counts = runs(changes(rows, places - np.arange(len(places))))
         places, rows = places[firsts], rows[firsts]
-        yield document[rows], version[rows], start[rows] + places - offsets[rows], counts + window - 1
+        starts = start[rows] + places - offsets[rows]
+        yield document[rows], version[rows], starts, counts + window - 1
 
 
 def _cut_out(text: bytes, spans: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes]:

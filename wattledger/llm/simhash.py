@@ -114,7 +114,8 @@ def _at_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
         return F.bit_count(F.col("word").bitwiseAND(mask)) % 2
 
     def bit_at(position: Column) -> Column:
-        return F.shiftrightunsigned(F.call_function("shiftleft", F.lit(1).cast("long"), position), 1)
+        one_too_high = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+        return F.shiftrightunsigned(one_too_high, 1)
 
     words = [
         F.shiftrightunsigned("fingerprint", band * length).bitwiseAND(2**length - 1)

@@ -16,7 +16,7 @@ from wattledger.llm.arrays import changes, offsets_of, ranges, runs
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each text between ``offsets``, its positions in ``data`` in the order of their suffixes."""
+    """For each text between ``offsets``, its positions in ``data``, ordered by their suffixes."""
     offsets = np.unique(offsets)
     groups = _Groups(data, offsets)
     next_smaller = _group_by_lyndon_prefix(groups, offsets)
@@ -96,7 +96,9 @@ def _group_by_lyndon_prefix(groups: _Groups, offsets: np.ndarray) -> np.ndarray:
     return after[:total]
 
 
-def _order_groups(group_of: np.ndarray, next_smaller: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _order_groups(
+    group_of: np.ndarray, next_smaller: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
     """Fill each group from the front.
 
     Suffixes with the same Lyndon prefix are ordered as their next smaller suffixes are. So visiting

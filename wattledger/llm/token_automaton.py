@@ -25,7 +25,7 @@ States = frozenset[int]
 class TokenAutomaton:
     """A nondeterministic automaton without empty moves, in which a state reads one word.
 
-    State ``i`` accepts template ``i``. Every later state expects a word and has a set of successors.
+    State ``i`` accepts template ``i``. Every later state expects a word and has successors.
     """
 
     def __init__(self, templates: Sequence[str], max_replaced_words: int = 20) -> None:

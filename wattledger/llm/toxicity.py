@@ -56,7 +56,9 @@ def with_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
 
     It depends on the row's whole ``text`` and nothing else. Null scores like the empty text.
     """
-    return with_results(documents, lambda texts: [model.scores(texts)], "score double", model_input())
+    return with_results(
+        documents, lambda texts: [model.scores(texts)], "score double", model_input()
+    )
 
 
 def language_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int = 10) -> DataFrame:
@@ -65,7 +67,8 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int = 1
     A tie goes to the threshold nearest the default, then to the lower. Null is a language too. A
     language with fewer than ``min_toxic`` toxic documents gets no row.
     """
-    labelled = scored.select("doc_id", "lang", "score").join(known_labels(labels, "toxic"), "doc_id")
+    known = known_labels(labels, "toxic")
+    labelled = scored.select("doc_id", "lang", "score").join(known, "doc_id")
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
     histogram = labelled.groupBy("lang", step).agg(
         F.sum("label").alias("toxic"), F.count("*").alias("documents")

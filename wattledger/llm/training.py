@@ -89,7 +89,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Updates ``weights`` in place (Kingma and Ba, 2015), at a rate that falls to 0 in ``steps``."""
+    """Updates ``weights`` in place (Kingma and Ba, 2015), at a rate that falls to 0."""
 
     def __init__(self, weights: Weights, rate: float, steps: int, decay: float = 0.0) -> None:
         self.weights, self.rate, self.steps, self.decay = weights, rate, steps, decay

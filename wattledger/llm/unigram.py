@@ -80,8 +80,9 @@ def load_model(path: str | None = None) -> UnigramModel:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     file = SentencePieceProcessor(model_file=path)
     ids = range(file.get_piece_size())
+    silent = {i for i in ids if file.is_control(i) or file.is_unused(i)}
     return UnigramModel(
-        pieces=["" if file.is_control(i) or file.is_unused(i) else file.id_to_piece(i) for i in ids],
+        pieces=["" if i in silent else file.id_to_piece(i) for i in ids],
         scores=[file.get_score(i) for i in ids],
         unknown_id=file.unk_id(),
         prefix=" " if file.normalize("a").startswith(MARKER) else "",
