@@ -172,7 +172,8 @@ def test_files_without_headers_lose_no_value_and_add_no_column(spark, load, tmp_
 
 def test_the_audit_shows_what_became_of_each_file(spark, load, stops, tmp_path):
     with stops.at(f"{tmp_path}/_meters_ledger", published=False):
-        load(same="n\n1", longer="n\n1", newer="n\n1", moved="n\n1\n2", void="", blank="\n", top="n")
+        filled = dict.fromkeys(["same", "longer", "newer"], "n\n1")
+        load(**filled, moved="n\n1\n2", void="", blank="\n", top="n")
     load(_unseen="n\n1")
     folder = tmp_path / "landing" / "in"
     delivered = (folder / "longer").stat().st_mtime_ns

@@ -225,7 +225,8 @@ def test_small_deliveries_rewrite_only_the_days_that_they_touch(spark, odd_dir):
         "gold_weekly_measure": {202436, 202501, 202506},
         "gold_monthly_measure": {202409, 202501, 202502},
     }
-    assert {one: tables[one].partitions_changed_since(before[one]) for one in rewritten} == rewritten
+    for name, partitions in rewritten.items():
+        assert tables[name].partitions_changed_since(before[name]) == partitions, name
     plans = tables["silver_sat_measure"].read().where("coordinated_name = 'AB'")
     assert_same_rows(plans.select("coordinated_value"), [(1,)])
 
@@ -257,7 +258,8 @@ def test_withdrawn_files_leave_no_trace_and_later_ones_still_load(spark, tmp_pat
 
     counts = job_rule_counts(spark, write_tables(tables_with(**late), raw), location, waves=1)
     for tables in (odd_tables(), tables_with(**late)):
-        kept = {one: rows.filter(pc.field("modification_date") != start) for one, rows in tables.items()}
+        is_kept = pc.field("modification_date") != start
+        kept = {name: rows.filter(is_kept) for name, rows in tables.items()}
         remaining = write_tables(kept, tmp_path / "remaining")
     assert_derived_tables_are_right(Replay(spark, remaining, location))
     assert_matches_definition(counts, "job_rule_counts", remaining)

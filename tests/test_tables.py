@@ -148,7 +148,8 @@ def test_a_repeated_preview_shows_the_new_rows_and_adds_no_schema(spark, small_d
     catalog.table_preview(spark, small_dir, schema="chosen")
     schemas = spark.catalog.listDatabases()
     assert catalog.table_preview(spark, empty_dir, schema="chosen").isEmpty()
-    assert spark.catalog.listDatabases() == schemas and spark.catalog.tableExists("chosen.plant_real")
+    assert spark.catalog.listDatabases() == schemas
+    assert spark.catalog.tableExists("chosen.plant_real")
 
 
 def test_a_stream_is_offered_only_the_writes_after_a_finished_version(spark, tmp_path):

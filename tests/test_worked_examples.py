@@ -30,7 +30,10 @@ RAW = {
         ("Sol", DAY, 24, "s/i", "solar", *FILE),
         (None, DAY, 10, "9", "solar", *FILE),
     ],
-    "plant_coordinated": [("Sol", ELEVEN, "7", "solar", *FILE), ("Sol", TEN, "3", "solar", "g", LATE)],
+    "plant_coordinated": [
+        ("Sol", ELEVEN, "7", "solar", *FILE),
+        ("Sol", TEN, "3", "solar", "g", LATE),
+    ],
     "plant_reductions": [("Aire", TEN.replace(minute=45), ",5", "eolic", *FILE)],
     "hydropower_consumption": [
         ("Perú", 2000, 1.0, *FILE),
@@ -140,6 +143,7 @@ def test_rounding_goes_to_six_decimals_first(spark, tmp_path, all_cases_at_once,
     data_dir = write_tables(hourly_tables([(x, TEN, x, None, None) for x in rounded]), tmp_path)
 
     def check(name, column):
-        assert_same_rows(getattr(queries, name)(spark, data_dir).select(column), zip(rounded.values()))
+        result = getattr(queries, name)(spark, data_dir)
+        assert_same_rows(result.select(column), zip(rounded.values()))
 
     all_cases_at_once(check)

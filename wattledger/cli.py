@@ -39,12 +39,13 @@ def _utc_time(text: str) -> datetime:
 
 
 _LAYERS = {"nargs": 3, "metavar": ("BRONZE", "SILVER", "GOLD")}
+_SCHEMAS = {**_LAYERS, "help": "the schemas to publish the tables in (default: %(default)s)"}
 _OPTIONS = {
     "--landing": {"help": "the root of the landing folders"},
     "--yearly": {**_LAYERS, "help": "the folders of the yearly tables"},
     "--plants": {**_LAYERS, "help": "the folders of the plant tables"},
-    "--yearly-schemas": {**_LAYERS, "default": astuple(Names.yearly), "help": "default: %(default)s"},
-    "--plant-schemas": {**_LAYERS, "default": astuple(Names.plants), "help": "default: %(default)s"},
+    "--yearly-schemas": {**_SCHEMAS, "default": astuple(Names.yearly)},
+    "--plant-schemas": {**_SCHEMAS, "default": astuple(Names.plants)},
     "--run-time": {"type": _utc_time, "help": "the load date in ISO form (default: now, in UTC)"},
     "--start": {"type": _utc_time, "help": "the first delivery time to withdraw, in ISO form"},
     "--end": {"type": _utc_time, "help": "the first delivery time after those to withdraw"},
@@ -59,7 +60,7 @@ _OPTIONS = {
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
-    """Run the yearly job and, if it succeeded, the plant job. With a catalog, publish the tables."""
+    """Run the yearly job and, if it succeeded, the plant job. With a catalog, publish them."""
     names = _names(args) if args.catalog else None
     run_daily(spark, args.landing, *_layers(args), _run_time(args), names)
 

@@ -29,7 +29,7 @@ _WEATHER_PRIOR_PLANTS = 3
 
 @dataclass(frozen=True)
 class FaultLimits:
-    """Where normal behaviour ends. *Full output* is the 99th percentile of a plant's sound readings.
+    """Where normal behaviour ends. *Full output* is the 99th percentile of a plant's sound hours.
 
     Attributes:
         outage_share: An outage delivers at most this share of what was expected.
@@ -58,7 +58,8 @@ def with_soundness(metered: DataFrame, limits: FaultLimits) -> DataFrame:
     available = F.col("real_value") + F.greatest("reduction_value", F.lit(0.0))
     produces = available > limits.outage_share * F.greatest("coordinated_value", F.lit(0.0))
     is_repeat = F.col("repeat").isNotNull()
-    marks = {"available_value": available, "is_repeat": is_repeat, "is_sound": produces & ~is_repeat}
+    is_sound = produces & ~is_repeat
+    marks = {"available_value": available, "is_repeat": is_repeat, "is_sound": is_sound}
     return metered.join(materialize(repeats), PLANT_HOUR, "left").withColumns(marks).drop("repeat")
 
 

@@ -101,7 +101,9 @@ class Fact:
         self._join(table).update(self._sides(streams))
         return table
 
-    def rebuild(self, table: StoredTable, feeds: Mapping[str, DataFrame], progress: Progress) -> None:
+    def rebuild(
+        self, table: StoredTable, feeds: Mapping[str, DataFrame], progress: Progress
+    ) -> None:
         """Make the stored fact that of these rows alone."""
         self._join(table).rebuild(self._sides(feeds), progress)
 

@@ -167,7 +167,8 @@ class StoredTable:
 
     def partitions_within(self, units: Collection[int], unit_of: Callable[[int], int]) -> set[int]:
         """The stored partitions that belong to some larger units, such as the days of months."""
-        return {part.partition for part in self.snapshot().parts if unit_of(part.partition) in units}
+        stored = {part.partition for part in self.snapshot().parts}
+        return {partition for partition in stored if unit_of(partition) in units}
 
     def partitions_changed_since(self, version: int) -> set[int]:
         """The partitions that were written or emptied after ``version``."""
@@ -191,7 +192,8 @@ class StoredTable:
     def record(self, progress: Progress) -> None:
         """Publish progress that changes no row."""
         base = self.snapshot()
-        self._publish(Snapshot(base.version + 1, base.types, base.parts, base.progress.then(progress)))
+        progress = base.progress.then(progress)
+        self._publish(Snapshot(base.version + 1, base.types, base.parts, progress))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows to the table."""
@@ -289,4 +291,4 @@ def _in_types(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     stored = dict(rows.dtypes)
     if list(stored.items()) == list(types.items()):
         return rows
-    return rows.selectExpr(*(column_in_type(name, wanted, stored) for name, wanted in types.items()))
+    return rows.selectExpr(*(column_in_type(name, types[name], stored) for name in types))

@@ -105,7 +105,8 @@ def ingest(spark: SparkSession, group: FeedGroup, landing_root: str, location: s
             }
             for feed, table in zip(group.feeds, tables.values(), strict=True):
                 if feed.folder in types:
-                    writes[table] = partial(_append, table, records, group, feed, types[feed.folder])
+                    needed = types[feed.folder]
+                    writes[table] = partial(_append, table, records, group, feed, needed)
             due = (write for table, write in writes.items() if not has_batch(table, progress))
             concurrently(spark, *(partial(write, progress) for write in due))
 
@@ -142,9 +143,10 @@ def _delivered_in(*periods: tuple[datetime, datetime]) -> Column:
 
 def _ledger_entries(taken: DataFrame, pieces: DataFrame, is_withdrawn: Column) -> DataFrame:
     files = union_all([taken, pieces]).groupBy(*_LINEAGE)
+    records = F.sum(F.when(~is_withdrawn, F.col("records")))
     return files.agg(
         F.coalesce(F.max("file_bytes"), F.lit(0)).alias("file_bytes"),
-        F.greatest(F.sum(F.when(~is_withdrawn, F.col("records"))) - 1, F.lit(0)).alias("loaded_rows"),
+        F.greatest(records - 1, F.lit(0)).alias("loaded_rows"),
         F.max("header_line").alias("header_line"),
     )
 

@@ -132,7 +132,9 @@ class StreamJoin:
             write(keep_passing(rows, rules), with_outcomes(progress, rule_outcomes(rows, rules)))
 
 
-def remember(memory: StoredTable, batch: DataFrame, progress: Progress, distinct: bool) -> DataFrame:
+def remember(
+    memory: StoredTable, batch: DataFrame, progress: Progress, distinct: bool
+) -> DataFrame:
     """Append the batch, or only its unseen ``distinct`` rows, and return what was appended.
 
     A batch that is repeated after a stop returns the same rows again.
