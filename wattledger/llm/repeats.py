@@ -102,7 +102,7 @@ def _text_key() -> list[Column]:
 
 
 def _repeats(pieces: DataFrame, window: int, max_rivals: int) -> Iterator[DataFrame]:
-    """Spans that cover the repeated windows. The last round's anchors are whole windows."""
+    """Spans that cover the repeated windows. The last pass's anchors are whole windows."""
     for anchor_bytes in sorted({math.ceil(share * window) for share in (0.4, 0.75, 1)}):
         if not (size := pieces.agg(F.sum(F.length("data"))).first()[0]):
             break

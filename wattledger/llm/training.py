@@ -55,8 +55,11 @@ def labelled_sample(
     ``labels`` is as from ``known_labels``. The draw does not depend on how rows are partitioned.
     Rows that repeat an id count once, with their least text.
     """
-    present = labels.join(documents.select("doc_id"), "doc_id", "semi")
-    drawn = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(bound.rows)
+    present = materialize(labels.join(documents.select("doc_id"), "doc_id", "semi"))
+    # Hashes are uniform, so the least ones lie in this share of their range. Only it is sorted.
+    share = (2 * bound.rows + 100) / max(present.count(), 1)
+    drawn = present.withColumn("draw", F.xxhash64("doc_id"))
+    drawn = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(bound.rows)
     texts = documents.select("doc_id", model_input().alias("text"))
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label")
     sample = materialize(sample.agg(F.min("text").alias("text")))
