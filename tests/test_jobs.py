@@ -201,6 +201,8 @@ def test_runs_over_waves_with_a_stop_equal_one_run(
         counts = daily_full_run(spark, replay.data_dir, str(location))
         assert_matches_definition(counts, "daily_full_run", replay.data_dir)
         assert_derived_tables_are_right(replay)
+        rules = job_rule_counts(spark, replay.data_dir, str(location), waves=1)
+        assert_matches_definition(rules, "job_rule_counts", replay.data_dir)
 
     all_cases_at_once(check)
 
