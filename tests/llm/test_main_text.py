@@ -29,9 +29,12 @@ CHATTER = "<p>" + "Readers say many things. " * 20
         "<article><header><h1>Title</h1>By Ann</header><div>One fine day.<br>The end.</article>",
         "<div class=post><h1>Title</h1><div class=text><p><b>One f<i>in</i>e\n day.<p>The end.",
         "<table><tr><td class=menu>Home<td><h1>Title</h1><ul><li>One fine day.<li>The end.</table>",
+        f"<main><article>{STORY}<div class=adbox>Buy</div></article><section>{CHATTER}</section>",
+        f"<div class=layout-sidebar><div>{STORY}</div></div><div class=commentlist>{CHATTER}</div>",
+        f"<form><div class=logo>Site</div><div class=content>{STORY.replace('h1', 'h2')}</form>",
         "<div>" * 20_000 + STORY + "</span>" * 20_000,
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_only_the_article_is_left(page):
     assert PageLayout(page).extract([])[0] == "Title One fine day. The end."

@@ -14,19 +14,22 @@ _FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer label menu nav object select svg template
     video""".split()
 )
-_COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply".split())
+_COMMENT_WORDS = frozenset(
+    "comment comments discussion disqus replies reply respond responses".split()
+)
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
-    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    paywall popup promo promoted recommended related search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner brand
+    breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer foot footer gdpr legal login logo masthead menu modal nav navigation newsletter
+    notice pager pagination paywall popup promo promoted recommended related search share sharing
+    side signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WORD_TAIL = re.compile(r"(?:area|bar|block|box|container|form|links|list|slot|wrap|wrapper)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Names that tell of one page or one state rather than of the layout, and names of grid columns,
@@ -39,6 +42,7 @@ _GRID_NAME = re.compile(r"(?:col|grid|span)(?![a-z])")
 # Text counts less for each container between it and the one that is scored.
 _DECAY = 0.7
 _ARTICLE_BONUS = 3.0
+_LEAD_ARTICLE_BONUS = 16.0
 _HEADLINE_BONUS = 3.0
 _CONTENT_BONUS = 1.5
 
@@ -53,7 +57,7 @@ class _Node:
     is_hidden = False
     chars = link_chars = links = 0
     weight = 0.0
-    holds_headline = owns_headline = False
+    holds_headline = owns_headline = owns_only_headline = False
     is_furniture = in_header = in_heading = False
 
     def __init__(self, element: Element) -> None:
@@ -62,6 +66,7 @@ class _Node:
         if element.attributes:
             self._read_attributes(element.attributes)
         self.holds_article = self.tag in ("main", "article", "h1")
+        self.holds_content = bool(self.words & _CONTENT_WORDS and not self.words & _FURNITURE_WORDS)
         self.in_article = self.tag in ("main", "article") or bool(self.words & _ARTICLE_WORDS)
 
     def _read_attributes(self, source: str) -> None:
@@ -72,7 +77,8 @@ class _Node:
             for key in ("class", "id", "role")
         )
         if names := classes + ids + roles:
-            self.words = frozenset(map(str.lower, _NAME_WORD.findall(" ".join(names))))
+            words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
+            self.words = frozenset(words + [_WORD_TAIL.sub("", word) for word in words])
             self.step = ".".join([self.tag, *sorted(set(map(_generalised, classes or ids)))])
 
     @property
@@ -83,7 +89,8 @@ class _Node:
     @property
     def score(self) -> float:
         bonus = _CONTENT_BONUS if self.tag == "main" or self.words & _CONTENT_WORDS else 1
-        bonus = _ARTICLE_BONUS if self.tag == "article" else bonus
+        if self.tag == "article":
+            bonus = _LEAD_ARTICLE_BONUS if self.owns_only_headline else _ARTICLE_BONUS
         return self.weight * bonus * (_HEADLINE_BONUS if self.owns_headline else 1)
 
 
@@ -135,22 +142,26 @@ class PageLayout:
             node = self.nodes[number]
             parent = self.nodes[node.parent]
             node.chars += own_chars[number]
+            if node.tag in _FURNITURE_TAGS or node.words & _COMMENT_WORDS:
+                continue
             parent.chars += node.chars
             parent.link_chars += node.chars if node.tag == "a" else node.link_chars
             parent.links += 1 if node.tag == "a" else node.links
             parent.holds_article |= node.holds_article
+            parent.holds_content |= node.holds_content
         self.nodes[0].chars += own_chars[0]
 
     def _mark_furniture(self) -> None:
         """Names can mislead: an element around the article and most of the text is a wrapper."""
-        half = self.nodes[0].chars / 2
+        body = self.nodes[0]
         for node in self.nodes[1:]:
             parent = self.nodes[node.parent]
             node.in_article |= parent.in_article
             node.in_heading = parent.in_heading or node.tag in HEADINGS
             node.in_header = parent.in_header or node.tag == "header"
             node.is_furniture = parent.is_furniture or node.is_hidden or node.tag in _FURNITURE_TAGS
-            if node.holds_article and node.chars > half and not node.words & _COMMENT_WORDS:
+            is_around = node.holds_article if body.holds_article else node.holds_content
+            if is_around and 2 * node.chars > body.chars and not node.words & _COMMENT_WORDS:
                 continue
             node.in_header |= "header" in node.words
             node.is_furniture |= node.tag == "form" or bool(node.words & _FURNITURE_WORDS)
@@ -176,6 +187,8 @@ class PageLayout:
             has_prose[node.parent] |= has_prose[number]
             self.nodes[node.parent].weight += node.weight * (_DECAY if is_container else 1)
         self.nodes[0].weight += own_chars[0]
+        if len(owners := [node for node in self.nodes if node.owns_headline]) == 1:
+            owners[0].owns_only_headline = True
 
     def _best(self, numbers: Sequence[int]) -> int:
         containers = (number for number in numbers if self.nodes[number].tag in _CONTAINER_TAGS)
