@@ -66,8 +66,10 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 
 def withdraw(spark: SparkSession, args: Namespace) -> None:
-    """Take the files delivered in a period back out of all tables."""
+    """Take a period's deliveries back out of all tables. With a catalog, publish them."""
     withdraw_deliveries(spark, *_layers(args), args.start, args.end, _run_time(args))
+    if args.catalog:
+        register(spark, args)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -178,7 +180,7 @@ def _parser() -> ArgumentParser:
     add(daily, "--landing --yearly --plants", f"--run-time --catalog {schemas}")
     add(yearly, "--landing --yearly")
     add(plants, "--landing --plants", "--run-time")
-    add(withdraw, "--yearly --plants --start --end", "--run-time")
+    add(withdraw, "--yearly --plants --start --end", f"--run-time --catalog {schemas}")
     add(audit, "--landing --yearly --plants", "--output")
     add(report, "--yearly --plants")
     add(unused, "--yearly --plants")

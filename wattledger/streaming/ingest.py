@@ -33,8 +33,7 @@ from wattledger.sources.specs import TEXT_COLUMN, WIDENING_ORDER, TableSpec, wid
 from wattledger.sources.tables import Progress, StoredTable
 from wattledger.streaming.runs import checkpoint_of, has_batch, run_stream
 
-_LINEAGE = ("file_path", "modification_date")
-_ADDED_COLUMNS = (*_LINEAGE, "line_number", "rescued_line", TEXT_COLUMN)
+_ADDED_COLUMNS = ("file_path", "modification_date", "line_number", "rescued_line", TEXT_COLUMN)
 
 
 @dataclass(frozen=True)
@@ -142,9 +141,11 @@ def _delivered_in(*periods: tuple[datetime, datetime]) -> Column:
 
 
 def _ledger_entries(taken: DataFrame, pieces: DataFrame, is_withdrawn: Column) -> DataFrame:
-    files = union_all([taken, pieces]).groupBy(*_LINEAGE)
+    """Each file as it was read or, if it is empty and so has no pieces, as it was listed."""
+    files = union_all([taken, pieces]).groupBy("file_path")
     records = F.sum(F.when(~is_withdrawn, F.col("records")))
     return files.agg(
+        F.max_by("modification_date", F.col("records").isNotNull()).alias("modification_date"),
         F.coalesce(F.max("file_bytes"), F.lit(0)).alias("file_bytes"),
         F.greatest(records - 1, F.lit(0)).alias("loaded_rows"),
         F.max("header_line").alias("header_line"),
