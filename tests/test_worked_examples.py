@@ -147,3 +147,18 @@ def test_rounding_goes_to_six_decimals_first(spark, tmp_path, all_cases_at_once,
         assert_same_rows(result.select(column), zip(rounded.values()))
 
     all_cases_at_once(check)
+
+
+def test_availability_leaves_out_cuts_unplanned_and_unmetered_hours(spark, tmp_path):
+    figures = [(5, 6, None), (0, 4, None), (0, 3, 3), (0, 0, None), (None, 9, None), (-1, 2, 0)]
+    hours = [("A", TEN.replace(hour=hour), *row) for hour, row in enumerate(figures)]
+    found = queries.plant_availability(spark, write_tables(hourly_tables(hours), tmp_path))
+    assert_same_rows(found, [("A", date(2024, 12, 1), 5, 1, 2, 0.5, 6)])
+
+
+def test_wind_that_falls_as_the_sun_rises_smooths_the_sum(spark, tmp_path):
+    readings = [("solar", 10, "1"), ("solar", 11, "7"), ("eolic", 10, "5"), ("eolic", 11, "3")]
+    rows = [(kind, DAY, hour, value, kind, *FILE) for kind, hour, value in readings]
+    data_dir = write_tables(tables_with(plant_real=rows), tmp_path)
+    found = queries.solar_wind_complement(spark, data_dir)
+    assert_same_rows(found, [(date(2024, 12, 1), 2, 8, 6, 0.5)])

@@ -58,6 +58,7 @@ from wattledger.plans.output.periods import (
     iso_week_measure,
     plant_hourly_profile,
 )
+from wattledger.plans.output.reliability import plant_availability, solar_wind_complement
 from wattledger.plans.output.revisions import monthly_restatement, reading_revision_history
 from wattledger.plans.output.series import (
     outlier_clipping,
@@ -134,6 +135,7 @@ __all__ = [
     "plan_accuracy_monthly",
     "plan_calibration",
     "plant_alias_groups",
+    "plant_availability",
     "plant_fault_detection",
     "plant_hour_current",
     "plant_hourly_profile",
@@ -166,6 +168,7 @@ __all__ = [
     "silver_link_measure",
     "silver_sat_measure",
     "solar_capacity_factor",
+    "solar_wind_complement",
     "stored_key_report",
     "stream_daily_feed_health",
     "stream_distinct_readings",
