@@ -20,13 +20,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import binary_array, changes, chunks, flat_bytes, merged_spans, runs
 from wattledger.llm.corpus import bytes_of, read_table
-from wattledger.llm.segments import COPY, CROWDED, SEGMENT, compare, cut, joined_copies
+from wattledger.llm.segments import COPY, CROWDED, SEGMENT, compare, cut, gathered, joined_copies
 from wattledger.llm.suffix_array import suffix_arrays
 from wattledger.llm.tasks import map_batches, map_groups, per_row, with_results
 from wattledger.operators.frames import union_all
@@ -38,7 +37,6 @@ _VERDICT_FIELDS = [*_PIECE, "start", "size", "anchor", "rivals"]
 _VERDICT = "document long, version long, origin int, start int, size int, anchor long, rivals int"
 _SPAN = "document long, version long, start int, size int"
 
-_BYTES_CUT_AT_ONCE = 4 << 20
 _BYTES_SORTED_AT_ONCE = 1 << 20
 _SEGMENTS_PER_BUCKET = 100_000
 
@@ -64,6 +62,7 @@ def without_repeats(documents: DataFrame, window: int = 100, max_rivals: int = 2
     A byte of ``text``, as UTF-8, is removed if it lies in a string of ``window`` bytes that also
     starts earlier: in a document with a smaller integer ``doc_id``, or earlier in the same one. The
     spans are the maximal removed runs, ends exclusive. They can cut through a character.
+    ``documents`` is read several times, and should be a stored table.
 
     Null texts are empty. Null ids come last, different texts with one id are ordered by their
     hashes, and rows equal in id and text are one document. Whole segments are taken as equal if two
@@ -128,12 +127,9 @@ def _verdicts(
     buckets = max(expected // _SEGMENTS_PER_BUCKET, 8 * partitions)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator:
-        for batch in batches:
-            for part in chunks(pc.binary_length(batch["data"]).to_numpy(), _BYTES_CUT_AT_ONCE):
-                rows = zip(*batch[part].to_pydict().values())
-                if segments := [some for row in rows for some in cut(*row, window, anchor_bytes)]:
-                    compared = compare(np.frombuffer(b"".join(segments), SEGMENT), max_rivals)
-                    yield _in_buckets(joined_copies(compared), buckets)
+        rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+        for segments in gathered(some for row in rows for some in cut(*row, window, anchor_bytes)):
+            yield _in_buckets(joined_copies(compare(segments, max_rivals)), buckets)
 
     def judge(batch: pa.RecordBatch, is_first: np.ndarray) -> Iterator:
         for first, count in zip(*runs(is_first)):

@@ -7,7 +7,7 @@ share one occurrence of their anchor. Every window belongs to exactly one segmen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -32,6 +32,7 @@ COPY = -1
 CROWDED = -2
 
 _WINDOWS_AT_ONCE = 1 << 18
+_SEGMENTS_AT_ONCE = 1 << 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,6 +56,18 @@ def cut(
         yield segments
 
 
+def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same segments in arrays of bounded size, however many a long text or a batch has."""
+    waiting = bytearray()
+    for part in parts:
+        waiting += part.tobytes()
+        if len(waiting) >= _SEGMENTS_AT_ONCE * SEGMENT.itemsize:
+            yield np.frombuffer(waiting, SEGMENT)
+            waiting = bytearray()
+    if waiting:
+        yield np.frombuffer(waiting, SEGMENT)
+
+
 def compare(segments: np.ndarray, max_rivals: float) -> np.ndarray:
     """The segments in their order, with ``rivals`` set from those that share their anchor.
 
