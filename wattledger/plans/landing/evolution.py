@@ -69,7 +69,7 @@ def without_known_types(group: FeedGroup) -> FeedGroup:
     feeds = tuple(
         replace(feed, table=replace(feed.table, columns=LINEAGE_COLUMNS)) for feed in group.feeds
     )
-    return replace(group, csv=replace(group.csv, known_types={}), feeds=feeds)
+    return replace(group, csv=replace(group.csv, infer_all=True), feeds=feeds)
 
 
 def plant_schema_evolution(
