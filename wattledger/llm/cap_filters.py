@@ -16,7 +16,6 @@ from wattledger.llm.arrays import offsets_of
 
 _MIN_DIMENSIONS = 48
 _MAX_WORDS = 256
-_PASSES_PER_CODE = 2
 _TRIAL_PAIRS = 2000
 
 
@@ -31,7 +30,8 @@ class CapFilters:
         self, dimensions: int, cap_share: float, cosine: float, recall: float, seed: int = 0
     ) -> None:
         random = np.random.default_rng(seed)
-        directions = _PASSES_PER_CODE / cap_share
+        # A vector passes one filter per code on average. More would be too alike to help.
+        directions = 1 / cap_share
         self.dimensions = max(dimensions, _MIN_DIMENSIONS)
         self.blocks = max(math.ceil(math.log(directions, _MAX_WORDS)), 2)
         self.words = math.ceil(directions ** (1 / self.blocks))

@@ -27,7 +27,7 @@ from wattledger.operators.components import component_roots
 from wattledger.session import materialize
 
 # How many of all vectors would pass one filter if they were spread evenly.
-_CHANCE_LOAD = 0.1
+_CHANCE_LOAD = 0.02
 _MIN_CLIQUE = 16
 _ROUNDING_MARGIN = 1e-9
 
@@ -159,7 +159,7 @@ def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
     The filter's largest clique gets blocks of its own, which meet only the other, open blocks.
     ``counted_at`` lists where else a vector's pairs count: at its earlier filters and its clique.
     """
-    passes = vectors.select("*", F.posexplode("filters").alias("earlier", "filter"))
+    passes = vectors.select("vec_id", "clique", F.posexplode("filters").alias("earlier", "filter"))
     counts = passes.groupBy("filter", "clique").agg(
         F.count("*").alias("vectors"), F.count("clique").alias("members")
     )
@@ -169,6 +169,7 @@ def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
         F.ceil((F.sum("vectors") - F.max("members")) / block_rows).alias("open_blocks"),
     )
     placed = passes.join(materialize(layouts.where(F.col("open_blocks") > 0)), "filter")
+    placed = placed.join(vectors.drop("clique"), "vec_id")
 
     draw, open_blocks = F.xxhash64("vec_id"), F.col("open_blocks")
     in_largest = F.col("clique") == F.col("largest")
