@@ -162,7 +162,7 @@ def _log_entries(records: DataFrame, group: FeedGroup) -> DataFrame:
     inferred = F.col("inferred_type")
     storable = F.when(~inferred.isin(*WIDENING_ORDER), "string").otherwise(inferred)
     return (
-        column_profiles(records, uninferred=list(group.csv.known_types))
+        column_profiles(records, uninferred=list(group.csv.fixed_types))
         .where(~F.col("repeated"))
         .withColumns({"folder": folder_of("file_path", group.folders), "needed_type": storable})
     )
