@@ -37,8 +37,9 @@ _VERDICT_FIELDS = [*_PIECE, "start", "size", "anchor", "rivals"]
 _VERDICT = "document long, version long, origin int, start int, size int, anchor long, rivals int"
 _SPAN = "document long, version long, start int, size int"
 
-_BYTES_SORTED_AT_ONCE = 1 << 20
+_BYTES_SORTED_AT_ONCE = 1 << 19
 _SEGMENTS_PER_BUCKET = 100_000
+_MIN_BUCKETS = 2048
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -123,8 +124,7 @@ def _verdicts(
 ) -> DataFrame:
     """The segments that share their anchor with another, compared in buckets of bounded size."""
     expected = 2 * size // (window - anchor_bytes + 2)
-    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(expected // _SEGMENTS_PER_BUCKET, 8 * partitions)
+    buckets = max(expected // _SEGMENTS_PER_BUCKET, _MIN_BUCKETS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator:
         rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))

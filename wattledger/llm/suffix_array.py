@@ -31,7 +31,7 @@ class _Groups:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
         keys = (np.arange(len(offsets) - 1) << 8).repeat(np.diff(offsets)) | data
-        self.members = np.argsort(keys)
+        self.members = _order_by(keys)
         firsts, sizes = runs(changes(keys[self.members]))
         self.of, self.slot, self.size = np.empty((3, len(data)), np.int64)
         self.of[self.members] = firsts.repeat(sizes)
@@ -41,7 +41,7 @@ class _Groups:
     def promote(self, suffixes: np.ndarray, heights: np.ndarray) -> None:
         """Move suffixes to new groups right above their own, one for each height, in its order."""
         keys = self.of[suffixes] << 32 | heights
-        order = keys.argsort()
+        order = keys.argsort(kind="stable")
         suffixes, keys = suffixes[order], keys[order]
         old = keys >> 32
 
@@ -83,7 +83,7 @@ def _group_by_lyndon_prefix(groups: _Groups, offsets: np.ndarray) -> np.ndarray:
     while len(floors):
         highest = groups.of[groups.members[ceilings - 1]]
         members = groups.members[ranges(highest, ceilings - highest)]
-        members.sort()
+        members.sort(kind="stable")
         neighbours = before[members]
         firsts, copies = runs(np.concatenate(([True], neighbours[1:] != members[:-1])))
         previous_smaller, following = neighbours[firsts], after[members[firsts + copies - 1]]
@@ -105,7 +105,7 @@ def _order_groups(
     the suffixes in ascending order, each one places those whose next smaller suffix it is.
     """
     total, sizes = offsets[-1], np.diff(offsets)
-    waiting = np.argsort(next_smaller)
+    waiting = _order_by(next_smaller)
     counts = np.bincount(next_smaller, minlength=total + len(sizes))
     firsts = offsets_of(counts)
 
@@ -119,3 +119,8 @@ def _order_groups(
         ordered[slots], free_slot[groups] = placed, slots + 1
         visited = ordered[floors[:live] + rank]
     return ordered
+
+
+def _order_by(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` for 31-bit keys. Sorting them with their positions attached is much faster."""
+    return np.sort(keys << 32 | np.arange(len(keys))) & 0xFFFFFFFF
