@@ -51,7 +51,11 @@ _MENU_LINK_SHARE = 0.8
 
 
 class _Node:
-    """What an element's own markup says about it, and what is counted beneath it."""
+    """What an element's own markup says about it, and what is counted beneath it.
+
+    Flags named ``in_`` pass down from the elements around it, and those named ``holds_`` pass up
+    from the ones inside it. ``step`` is its part of a path, and ``words`` are those of its names.
+    """
 
     words: frozenset[str] = frozenset()
     is_hidden = False
@@ -138,6 +142,7 @@ class PageLayout:
         return self._text([self.best]), own_path
 
     def _count(self, own_chars: list[int]) -> None:
+        """Add up text and links from the inside out, leaving out what is plainly furniture."""
         for number in range(len(self.nodes) - 1, 0, -1):
             node = self.nodes[number]
             parent = self.nodes[node.parent]

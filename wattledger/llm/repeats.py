@@ -33,8 +33,8 @@ from wattledger.session import materialize
 
 _TEXT = ["document", "version"]
 _PIECE = [*_TEXT, "origin"]
-_VERDICT_FIELDS = [*_PIECE, "start", "size", "anchor", "rivals"]
-_VERDICT = "document long, version long, origin int, start int, size int, anchor long, rivals int"
+_OUTCOME_FIELDS = [*_PIECE, "start", "size", "anchor", "rivals"]
+_OUTCOME = "document long, version long, origin int, start int, size int, anchor long, rivals int"
 _SPAN = "document long, version long, start int, size int"
 
 _BYTES_SORTED_AT_ONCE = 1 << 19
@@ -107,10 +107,10 @@ def _repeats(pieces: DataFrame, window: int, max_rivals: int) -> Iterator[DataFr
         if not (size := pieces.agg(F.sum(F.length("data"))).first()[0]):
             break
         limit = max_rivals if anchor_bytes < window else math.inf
-        verdicts = _stored(_verdicts(pieces, size, window, anchor_bytes, limit))
-        yield verdicts.where(F.col("rivals") == COPY).select(*_TEXT, "start", "size")
+        outcomes = _stored(_outcomes(pieces, size, window, anchor_bytes, limit))
+        yield outcomes.where(F.col("rivals") == COPY).select(*_TEXT, "start", "size")
 
-        fetched = _stored(_with_bytes(verdicts.where(F.col("rivals") != COPY), pieces))
+        fetched = _stored(_with_bytes(outcomes.where(F.col("rivals") != COPY), pieces))
         sort = partial(_repeats_by_suffix_array, window=window)
         yield map_groups(fetched.where(F.col("rivals") > 1), ["rivals", "anchor"], sort, _SPAN)
 
@@ -119,7 +119,7 @@ def _repeats(pieces: DataFrame, window: int, max_rivals: int) -> Iterator[DataFr
     yield pieces.sparkSession.createDataFrame([], _SPAN).limit(0)
 
 
-def _verdicts(
+def _outcomes(
     pieces: DataFrame, size: int, window: int, anchor_bytes: int, max_rivals: float
 ) -> DataFrame:
     """The segments that share their anchor with another, compared in buckets of bounded size."""
@@ -131,28 +131,28 @@ def _verdicts(
         for segments in gathered(some for row in rows for some in cut(*row, window, anchor_bytes)):
             yield _in_buckets(joined_copies(compare(segments, max_rivals)), buckets)
 
-    def judge(batch: pa.RecordBatch, is_first: np.ndarray) -> Iterator:
+    def settle(batch: pa.RecordBatch, is_first: np.ndarray) -> Iterator:
         for first, count in zip(*runs(is_first)):
             packed, _ = flat_bytes(batch["segments"].slice(first, count))
             segments = compare(packed.view(SEGMENT), max_rivals)
             shared = segments[segments["rivals"] != 1]
-            yield [shared[name].copy() for name in _VERDICT_FIELDS]
+            yield [shared[name].copy() for name in _OUTCOME_FIELDS]
 
     dealt = map_batches(pieces, deal, "bucket long, segments binary")
-    return map_groups(dealt, ["bucket"], judge, _VERDICT)
+    return map_groups(dealt, ["bucket"], settle, _OUTCOME)
 
 
 def _in_buckets(segments: np.ndarray, buckets: int) -> tuple[np.ndarray, pa.Array]:
     """Pack the segments by the bucket of their anchor.
 
-    Those that have their verdict go to any bucket instead, so that common text makes none large.
-    Only one segment of each crowded anchor goes to its bucket, to pass the verdict on.
+    Those that have their outcome go to any bucket instead, so that common text makes none large.
+    Only one segment of each crowded anchor goes to its bucket, to pass the outcome on.
     """
-    has_verdict = segments["rivals"] < 0
+    has_outcome = segments["rivals"] < 0
     crowded = np.flatnonzero(segments["rivals"] == CROWDED)
-    has_verdict[crowded[np.unique(segments["anchor"][crowded], return_index=True)[1]]] = False
+    has_outcome[crowded[np.unique(segments["anchor"][crowded], return_index=True)[1]]] = False
     anywhere = segments["version"] + segments["document"] + segments["start"]
-    bucket = np.where(has_verdict, anywhere, segments["anchor"]) % buckets
+    bucket = np.where(has_outcome, anywhere, segments["anchor"]) % buckets
     order = np.argsort(bucket)
     firsts, _ = runs(changes(bucket[order]))
     offsets = np.append(firsts, len(order)) * SEGMENT.itemsize

@@ -15,7 +15,8 @@ from xxhash import xxh3_64_intdigest
 from wattledger.llm.arrays import changes, runs, scrambled
 
 # ``document`` and ``version`` name a text, and ``origin`` is where the piece of it starts that the
-# segment was cut from. ``rivals`` counts the different segments with this anchor, or is a verdict.
+# segment was cut from. ``rivals`` counts the different segments with this anchor, or is one of the
+# outcomes ``COPY`` and ``CROWDED``.
 SEGMENT = np.dtype(
     [
         ("anchor", "<i8"),
@@ -86,12 +87,12 @@ def compare(segments: np.ndarray, max_rivals: float) -> np.ndarray:
     is_original = changes(*keys[:2])
     rivals = np.bincount(anchor, is_original)
     crowded = (rivals > max_rivals) | (np.bincount(anchor, segments["rivals"][rows] == CROWDED) > 0)
-    verdicts = segments["rivals"].copy()
-    verdicts[rows] = np.where(is_original, np.where(crowded, CROWDED, rivals)[anchor], COPY)
+    outcomes = segments["rivals"].copy()
+    outcomes[rows] = np.where(is_original, np.where(crowded, CROWDED, rivals)[anchor], COPY)
 
     twins = rows[~changes(*keys)]
     compared = np.delete(segments, twins)
-    compared["rivals"] = np.delete(verdicts, twins)
+    compared["rivals"] = np.delete(outcomes, twins)
     return compared
 
 
