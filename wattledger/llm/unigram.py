@@ -7,6 +7,7 @@ pieces in the text, and the Viterbi algorithm picks the best path through them.
 
 from __future__ import annotations
 
+import operator
 import os
 import re
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -33,6 +34,8 @@ BYTE_PIECE = "<0x{:02X}>"
 UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
+_ENCODED = "token_ids array<int>, n_tokens long, n_byte_tokens long"
+
 
 def sentencepiece_round_trip(
     spark: SparkSession, data_dir: str, model_path: str | None = None
@@ -43,9 +46,18 @@ def sentencepiece_round_trip(
 
 
 def with_round_trip(documents: DataFrame, model: UnigramModel) -> DataFrame:
-    """Encode and decode, and add ``round_trip``: whether that gave the text back."""
-    decoded = decode(encode(documents, model), model)
-    return decoded.withColumn("round_trip", F.col("decoded_text") == text_of("text"))
+    """``encode``, and add ``round_trip``: whether decoding the tokens gives the text back.
+
+    Both directions run in one Python worker, so the tokens cross to the JVM only once.
+    """
+
+    def both_ways(texts: pa.Array) -> tuple:
+        token_ids, *counts = model.encode(texts)
+        (decoded,) = model.decode(token_ids)
+        originals = (text.decode().removeprefix(model.prefix) for text in texts.to_pylist())
+        return token_ids, *counts, list(map(operator.eq, decoded, originals))
+
+    return with_results(documents, both_ways, f"{_ENCODED}, round_trip boolean", _prefixed(model))
 
 
 def encode(documents: DataFrame, model: UnigramModel) -> DataFrame:
@@ -56,10 +68,7 @@ def encode(documents: DataFrame, model: UnigramModel) -> DataFrame:
     white-space marker, which therefore survives decoding. Invalid UTF-8 reads as U+FFFD. Of two
     paths with equal scores, the one with the longer last piece wins.
     """
-    text = F.make_valid_utf8(text_of("text"))
-    prefixed = F.when(text == "", text).otherwise(F.concat(F.lit(model.prefix), text))
-    columns = "token_ids array<int>, n_tokens long, n_byte_tokens long"
-    return with_results(documents, model.encode, columns, prefixed.cast("binary"))
+    return with_results(documents, model.encode, _ENCODED, _prefixed(model))
 
 
 def decode(rows: DataFrame, model: UnigramModel) -> DataFrame:
@@ -89,6 +98,11 @@ def load_model(path: str | None = None) -> UnigramModel:
     )
 
 
+def _prefixed(model: UnigramModel) -> Column:
+    text = F.make_valid_utf8(text_of("text"))
+    return F.when(text == "", text).otherwise(F.concat(F.lit(model.prefix), text)).cast("binary")
+
+
 class UnigramModel:
     """Pieces and their log scores by id. Control pieces are given as empty strings.
 
