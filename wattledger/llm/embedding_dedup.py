@@ -163,10 +163,13 @@ def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
     counts = passes.groupBy("filter", "clique").agg(
         F.count("*").alias("vectors"), F.count("clique").alias("members")
     )
+    others = F.sum("vectors") - F.max("members")
+    # Clique blocks as large as the open ones cost no more copies than the clique has members.
+    clique_block_rows = F.least(F.greatest(others, F.lit(_MIN_CLIQUE)), F.lit(block_rows))
     layouts = counts.groupBy("filter").agg(
         F.max_by("clique", F.struct("members", "clique")).alias("largest"),
-        F.ceil(F.max("members") / block_rows).alias("clique_blocks"),
-        F.ceil((F.sum("vectors") - F.max("members")) / block_rows).alias("open_blocks"),
+        F.ceil(F.max("members") / clique_block_rows).alias("clique_blocks"),
+        F.ceil(others / block_rows).alias("open_blocks"),
     )
     placed = passes.join(materialize(layouts.where(F.col("open_blocks") > 0)), "filter")
     placed = placed.join(vectors.drop("clique"), "vec_id")
