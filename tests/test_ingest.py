@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 from datetime import datetime
+from threading import Lock
 
 import pytest
 
@@ -96,11 +97,12 @@ def test_a_large_archived_file_keeps_its_header_and_line_numbers_across_slices(s
 
 def test_losing_cached_lines_as_with_an_executor_changes_nothing(spark, load, monkeypatch):
     append, context = StoredTable.append, spark.sparkContext._jsc
-    before = set(context.getPersistentRDDs())
+    before, one_at_a_time = set(context.getPersistentRDDs()), Lock()
 
     def lose_lines_and_append(*arguments):
-        lines = min(set(context.getPersistentRDDs()) - before)
-        context.env().blockManager().master().removeRdd(lines, True)
+        with one_at_a_time:
+            lines = min(set(context.getPersistentRDDs()) - before)
+            context.env().blockManager().master().removeRdd(lines, True)
         append(*arguments)
 
     monkeypatch.setattr(StoredTable, "append", lose_lines_and_append)
