@@ -2,8 +2,10 @@
 
 import os
 import struct
+import tracemalloc
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, frame_of, made_up_words, prose
+from wattledger.llm import unigram
 from wattledger.llm.double_array import DoubleArrayTrie
 from wattledger.llm.unigram import (
     BYTE_PIECE,
@@ -80,6 +83,31 @@ def test_the_best_path_is_found_also_in_ties(scores, texts):
     assert ids_of(small, *texts) == [plain_viterbi(text, scores) for text in texts]
 
 
+@quickly
+@given(
+    st.dictionaries(st.text("aé風▁", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
+    st.lists(st.text("aé風 🙂", max_size=40), min_size=1, max_size=3),
+    st.integers(1, 9),
+)
+def test_the_blocks_of_a_long_word_do_not_change_its_path(scores, texts, block_bytes):
+    pieces = [*map(BYTE_PIECE.format, range(256)), "<unk>", *scores]
+    small = UnigramModel(pieces, [0] * FIRST_PIECE + list(scores.values()), unknown_id=256)
+    with patch.multiple(unigram, _SHORT_WORD_BYTES=3, _LATTICE_BYTES=block_bytes):
+        assert ids_of(small, *texts) == [plain_viterbi(text, scores) for text in texts]
+
+
+def test_one_very_long_word_takes_little_memory(model, monkeypatch):
+    monkeypatch.setattr(unigram, "_LATTICE_BYTES", 4096)
+    word = pa.array([bytes(Random(8).choices(b"0123456789", k=100_000))])
+    tracemalloc.start()
+    try:
+        model.encode(word)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * word.nbytes
+
+
 def test_words_are_cut_as_sentencepiece_cuts_them_in_unigram_mode(tmp_path):
     proto = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE).read_bytes()
     # That library adds scores in single precision, where those of -1e9 would drown all others.

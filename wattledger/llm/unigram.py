@@ -7,9 +7,11 @@ pieces in the text, and the Viterbi algorithm picks the best path through them.
 
 from __future__ import annotations
 
+import math
 import operator
 import os
 import re
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from wattledger.llm.arrays import binary_array, changes, chunks, flat_bytes, offsets_of, runs
 from wattledger.llm.corpus import read_table, text_of
 from wattledger.llm.double_array import DoubleArrayTrie
-from wattledger.llm.tasks import SLICE_BYTES, with_results
+from wattledger.llm.tasks import with_results
 from wattledger.llm.words import SPACE, continues_character
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -36,6 +38,11 @@ UNKNOWN_PENALTY = 10.0
 
 _ENCODED = "token_ids array<int>, n_tokens long, n_byte_tokens long"
 
+# A lattice takes up to some hundred bytes for each byte of text, so it is built for this many.
+_LATTICE_BYTES = 1 << 16
+_SHORT_WORD_BYTES = 1 << 11
+_CHARACTER_BYTES = 4
+
 
 def sentencepiece_round_trip(
     spark: SparkSession, data_dir: str, model_path: str | None = None
@@ -125,6 +132,8 @@ class UnigramModel:
         self.unknown_id = unknown_id
         self.byte_ids = np.array(byte_ids, np.int32)
         self.surfaces = pa.array(surfaces, pa.large_binary())
+        self.sizes = list(map(len, surfaces))
+        self.reach = max(*self.sizes, _CHARACTER_BYTES)
         self.scores = np.array(scores, np.float64)
         self.unknown_score = self.scores[list(ids.values())].min(initial=0) - UNKNOWN_PENALTY
         self.trie = DoubleArrayTrie({surfaces[i]: i for i in ids.values()})
@@ -140,9 +149,7 @@ class UnigramModel:
         word_offsets = np.flatnonzero(is_cut)
         words = binary_array(data, word_offsets).dictionary_encode()
 
-        parts = chunks(pc.binary_length(words.dictionary).to_numpy(), SLICE_BYTES)
-        paths = [self._best_paths(words.dictionary[part]) for part in parts]
-        tokens = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        tokens = self._best_paths(words.dictionary).take(words.indices)
         offsets = tokens.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
         fallbacks = np.flatnonzero(np.isin(tokens.values.to_numpy(), self.byte_ids))
         return (
@@ -160,11 +167,50 @@ class UnigramModel:
         return ([text.removeprefix(self.prefix) for text in decoded],)
 
     def _best_paths(self, words: pa.Array) -> pa.ListArray:
+        """Short words are solved side by side, at a numpy step per byte. Long ones go alone."""
+        sizes = pc.binary_length(words).to_numpy()
+        is_short = sizes <= _SHORT_WORD_BYTES
+        short, long = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+        parts = chunks(sizes[short], _LATTICE_BYTES)
+        paths = [self._short_paths(words.take(short[part])) for part in parts]
+        long_paths = [self._long_path(word) for word in words.take(long).to_pylist()]
+        paths.append(pa.array(long_paths, pa.list_(pa.int32())))
+        return pa.concat_arrays(paths).take(np.concatenate((short, long)).argsort(kind="stable"))
+
+    def _short_paths(self, words: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(words)
         starts, ends, ids, scores = self._lattice(data, offsets)
         path = _viterbi(starts, ends, scores, len(data))
         return pa.ListArray.from_arrays(np.searchsorted(starts[path], offsets), ids[path])
 
+    def _long_path(self, word: bytes) -> np.ndarray:
+        last_pieces, path, end = self._last_pieces(word), array("i"), len(word)
+        while end:
+            path.append(last_pieces[end])
+            end -= self.sizes[path[-1]]
+        return np.array(path, np.int32)[::-1]
+
+    def _last_pieces(self, word: bytes) -> array:
+        """For each position, the last piece of the best path to it, found block by block.
+
+        A block starts with the end of the one before and its totals, so pieces can span the two.
+        """
+        last_pieces, totals = array("i", [0]), [0.0]
+        for first in range(0, len(word), _LATTICE_BYTES):
+            known, new = min(first, self.reach), min(len(word) - first, _LATTICE_BYTES)
+            data = np.frombuffer(word[first - known : first + new + _CHARACTER_BYTES], np.uint8)
+            _, ends, _, _ = lattice = self._lattice(data, np.array([0, len(data)]))
+            edges = np.flatnonzero((ends > known) & (ends <= known + new))
+            edges = edges[ends[edges].argsort(kind="stable")]
+
+            totals = totals[-known - 1 :] + [-math.inf] * new
+            pieces = [0] * len(totals)
+            for start, end, piece, score in zip(*(column[edges].tolist() for column in lattice)):
+                if (total := totals[start] + score) >= totals[end]:
+                    totals[end], pieces[end] = total, piece
+            last_pieces.extend(pieces[-new:])
+        return last_pieces
+
     def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, id and score of all pieces, and of the bytes of characters that are none."""
         starts, ends, ids = self.trie.occurrences(data, offsets[1:].repeat(np.diff(offsets)))
