@@ -33,8 +33,15 @@ CHATTER = "<p>" + "Readers say many things. " * 20
         f"<div class=layout-sidebar><div>{STORY}</div></div><div class=commentlist>{CHATTER}</div>",
         f"<form><div class=logo>Site</div><div class=content>{STORY.replace('h1', 'h2')}</form>",
         "<div>" * 20_000 + STORY + "</span>" * 20_000,
+        f"<article class='post topic-social'>{STORY}</article><div>{CHATTER}</div>",
+        f"<header><h1>Site</h1></header><article class='post comments-enabled'>{STORY}</article>",
+        f"<div class=comments-open><main>{STORY}</main><div class=comments>{CHATTER}</div></div>",
+        f"<form><article>{STORY}</article></form><div>{CHATTER}</div>",
+        f"<article>{STORY}<div aria-label=Advertisement>Buy</div><ins data-ad-slot=1>Buy</ins>",
+        f"<div class=post>{STORY}<div class=related><article><h1>Other</h1>Teaser</article></div>",
+        f"<article>{STORY}<h2 id=comments>One comment</h2><ol class=commentlist>{CHATTER}</ol>",
     ],
-    ids=range(15),
+    ids=range(22),
 )
 def test_only_the_article_is_left(page):
     assert PageLayout(page).extract([])[0] == "Title One fine day. The end."
@@ -45,6 +52,12 @@ def test_references_are_decoded_once_and_nothing_else_is_dropped():
     assert PageLayout(page).extract([])[0] == "a <b> &amp; 1 < 2 🙂� link ."
 
 
+def test_anchors_of_headings_and_syntax_classes_drop_nothing():
+    page = f"""<article>{STORY}<h2 id=related-work>Related work</h2>
+        <pre><code>x = 1 <span class="hljs-comment"># note</span></code></pre></article>"""
+    assert PageLayout(page).extract([])[0].endswith("The end. Related work x = 1 # note")
+
+
 def test_the_hosts_other_pages_correct_a_misleading_one(spark):
     def page(number, story, talk):
         return f"<div class='a a-{number}'><p>{story}</div><div class=b><p>{talk}</div>"

@@ -9,6 +9,8 @@ from wattledger.llm.html_tree import HEADINGS, Element, HtmlTree
 
 # Tags, and words in class names, ids and roles, by what they say about an element.
 _CONTAINER_TAGS = frozenset("body main article section div td center form".split())
+_ARTICLE_TAGS = frozenset(["main", "article"])
+_CODE_TAGS = frozenset(["pre", "code"])
 _LIST_TAGS = frozenset("div section ul ol table".split())
 _FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer label menu nav object select svg template
@@ -31,6 +33,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _WORD_TAIL = re.compile(r"(?:area|bar|block|box|container|form|links|list|slot|wrap|wrapper)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_ATTRIBUTES = frozenset("data-ad data-ad-client data-ad-slot data-ad-unit".split())
+
+# The id of a heading usually just repeats its wording. These mark the readers' part instead.
+_COMMENT_HEADING_ID = re.compile(r"(?:comments|reply|respond)(?:[-_](?:title|heading))?")
 
 # Names that tell of one page or one state rather than of the layout, and names of grid columns,
 # whose numbers do tell of the layout.
@@ -61,17 +67,17 @@ class _Node:
     is_hidden = False
     chars = link_chars = links = 0
     weight = 0.0
-    holds_headline = owns_headline = owns_only_headline = False
-    is_furniture = in_header = in_heading = False
+    holds_headline = holds_lead = owns_headline = owns_only_headline = False
+    is_furniture = in_header = in_heading = in_code = False
 
     def __init__(self, element: Element) -> None:
         self.tag = self.step = element.tag
         self.parent = element.parent
         if element.attributes:
             self._read_attributes(element.attributes)
-        self.holds_article = self.tag in ("main", "article", "h1")
+        self.holds_article = self.tag in _ARTICLE_TAGS or self.tag == "h1"
         self.holds_content = bool(self.words & _CONTENT_WORDS and not self.words & _FURNITURE_WORDS)
-        self.in_article = self.tag in ("main", "article") or bool(self.words & _ARTICLE_WORDS)
+        self.in_article = self.tag in _ARTICLE_TAGS or bool(self.words & _ARTICLE_WORDS)
 
     def _read_attributes(self, source: str) -> None:
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
@@ -80,6 +86,12 @@ class _Node:
             [name for name in given.get(key, "").split() if not _PASSING_NAME.fullmatch(name)]
             for key in ("class", "id", "role")
         )
+        if self.tag in HEADINGS:
+            ids = list(filter(_COMMENT_HEADING_ID.fullmatch, ids))
+        if self.tag in _CONTAINER_TAGS and given.get("aria-label", "").isalpha():
+            roles.append(given["aria-label"])
+        if not _ADVERT_ATTRIBUTES.isdisjoint(given):
+            roles.append("advert")
         if names := classes + ids + roles:
             words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
             self.words = frozenset(words + [_WORD_TAIL.sub("", word) for word in words])
@@ -108,6 +120,7 @@ class PageLayout:
         own_chars = [0] * len(self.nodes)
         for number, text in self.runs:
             own_chars[number] += len(text.strip())
+        self._mark_lead()
         self._count(own_chars)
         self._mark_furniture()
         self._weigh(own_chars)
@@ -141,13 +154,28 @@ class PageLayout:
                 return self._text(found if is_named else [self._best(found)]), path
         return self._text([self.best]), own_path
 
+    def _mark_lead(self) -> None:
+        """If one article holds all headlines but the site's own, mark it and all around it."""
+        article_of, leads = {0: 0}, set()
+        for number, node in enumerate(self.nodes[1:], 1):
+            if node.parent in article_of and node.tag not in _FURNITURE_TAGS:
+                article = number if node.tag in _ARTICLE_TAGS else article_of[node.parent]
+                if node.tag == "h1":
+                    leads.add(article)
+                elif article or node.tag != "header":
+                    article_of[number] = article
+        number = leads.pop() if len(leads) == 1 else 0
+        while number:
+            self.nodes[number].holds_lead = True
+            number = self.nodes[number].parent
+
     def _count(self, own_chars: list[int]) -> None:
         """Add up text and links from the inside out, leaving out what is plainly furniture."""
         for number in range(len(self.nodes) - 1, 0, -1):
             node = self.nodes[number]
             parent = self.nodes[node.parent]
             node.chars += own_chars[number]
-            if node.tag in _FURNITURE_TAGS or node.words & _COMMENT_WORDS:
+            if node.tag in _FURNITURE_TAGS or (node.words & _COMMENT_WORDS and not node.holds_lead):
                 continue
             parent.chars += node.chars
             parent.link_chars += node.chars if node.tag == "a" else node.link_chars
@@ -157,7 +185,11 @@ class PageLayout:
         self.nodes[0].chars += own_chars[0]
 
     def _mark_furniture(self) -> None:
-        """Names can mislead: an element around the article and most of the text is a wrapper."""
+        """Names can mislead, and some are passed over.
+
+        An element around the lead article, or around an article and most of the text, is a wrapper.
+        Within code, names tell of its syntax.
+        """
         body = self.nodes[0]
         for node in self.nodes[1:]:
             parent = self.nodes[node.parent]
@@ -165,6 +197,9 @@ class PageLayout:
             node.in_heading = parent.in_heading or node.tag in HEADINGS
             node.in_header = parent.in_header or node.tag == "header"
             node.is_furniture = parent.is_furniture or node.is_hidden or node.tag in _FURNITURE_TAGS
+            node.in_code = parent.in_code or parent.tag in _CODE_TAGS
+            if node.holds_lead or (node.in_code and node.tag == "span"):
+                continue
             is_around = node.holds_article if body.holds_article else node.holds_content
             if is_around and 2 * node.chars > body.chars and not node.words & _COMMENT_WORDS:
                 continue
