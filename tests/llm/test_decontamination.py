@@ -22,6 +22,19 @@ def test_every_cut_of_an_item_matches_the_definition(spark, corpus):
     assert_matches_definition(found, "benchmark_contamination", data_dir)
 
 
+def test_densely_overlapping_windows_of_all_widths_match_the_definition(spark, corpus):
+    random = Random(5)
+
+    def babble(count):
+        return " ".join(random.choices("ab", k=count))
+
+    items = [*map(babble, (6, 7, 9, 12, 13, 13, 14, 20, 60, 200)), "a " * 20]
+    texts = [*map(babble, range(0, 600, 3)), "a " * 5000]
+    data_dir = corpus(documents=enumerate(texts), benchmark=enumerate(items))
+    found = benchmark_contamination(spark, data_dir)
+    assert_matches_definition(found, "benchmark_contamination", data_dir)
+
+
 @pytest.mark.parametrize("automaton_bytes", [1000, 20])
 def test_spans_point_into_the_original_text(spark, automaton_bytes):
     items = [(10, "Who built it?", "the año team"), (9, "built it first", None), (None, "end", "")]

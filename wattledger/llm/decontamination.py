@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import merged_spans
 from wattledger.llm.corpus import bytes_of, read_table
 from wattledger.llm.tasks import per_row, with_results
-from wattledger.llm.words import SPACE, word_bounds, words_of
+from wattledger.llm.words import word_bounds, words_of
 from wattledger.session import materialize
 
 _SPANS = "array<struct<first_word long, end_word long, start long, end long>>"
@@ -132,6 +132,8 @@ class _Scanner:
         windows = set()
         for first, end in self._candidates(words):
             if (window := b" ".join(words[first:end])) in self.items_by_window:
+                if hits and hits[-1][0] <= first <= hits[-1][1] <= end:
+                    first, _ = hits.pop()
                 hits.append((first, end))
                 windows.add(window)
         if not hits:
@@ -144,16 +146,19 @@ class _Scanner:
         return len(words), int((ends - firsts).sum()), list(map(tuple, spans)), sorted(items)
 
     def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """The first word and the end of each window that contains a match of the automaton."""
-        normalised = _spaced(words)
-        matches = list(self.automaton.iter(normalised.decode("latin-1"))) if self.automaton else []
-        if not matches:
-            return
-        spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == SPACE)
-        ends = np.searchsorted(spaces, [position for position, _ in matches]).tolist()
-        for end, (_, (size, widths)) in zip(ends, matches):
+        """The first word and the end of each window that contains a match of the automaton.
+
+        Matches come in the order of their ends, so a window that holds several is given once.
+        """
+        normalised = _spaced(words).decode("latin-1")
+        unseen = [0] * (self.window_words + 1)
+        end = counted = 0
+        for position, (size, widths) in self.automaton.iter(normalised) if self.automaton else ():
+            end, counted = end + normalised.count(" ", counted, position), position
             for width in widths:
-                for first in range(max(end - width, 0), min(end - size, len(words) - width) + 1):
+                last = min(end - size, len(words) - width)
+                for first in range(max(end - width, unseen[width]), last + 1):
+                    unseen[width] = first + 1
                     yield first, first + width
 
 
