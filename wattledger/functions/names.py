@@ -29,6 +29,11 @@ def upper_first_name(name: ColumnOrName) -> Column:
     return _with_plain_n(F.upper(name))
 
 
+def repeated_unit(name: ColumnOrName) -> Column:
+    """The shortest text of which the name is a repetition: "ABAB" and "AB" both give "AB"."""
+    return F.left(name, F.position(name, F.concat(name, name), F.lit(2)) - 1)
+
+
 def _with_plain_n(name: Column) -> Column:
     for variant in N_VARIANTS:
         name = F.replace(name, F.lit(variant), F.lit("N"))

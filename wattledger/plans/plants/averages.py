@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import NEGLIGIBLE, mean_or_zero, to_hundredths
 from wattledger.functions.times import day_of
+from wattledger.operators.blocks import BLOCK, block_column, in_day_blocks
 from wattledger.plans.plants.hubs import PER_FILE_AND_HOUR
 from wattledger.plans.plants.measures import read_satellite
 from wattledger.sources.specs import UNDATED, TableSpec, by_day
@@ -130,8 +131,9 @@ def _labelled_averages(totals: DataFrame, period: Column, rounded: bool) -> Data
 
 
 def record_date_averages(satellite: DataFrame) -> DataFrame:
-    """Averages per measure key and record date, which is an hour."""
-    return satellite.groupBy("hash_measure_key", "record_date").agg(*average_columns("plant_value"))
+    """Averages per measure key and record date, which is an hour, in day blocks."""
+    key = ("hash_measure_key", "record_date")
+    return in_day_blocks(satellite, *key).groupBy(*key, BLOCK).agg(*average_columns("plant_value"))
 
 
 def plan_deviation(averages: DataFrame) -> DataFrame:
@@ -143,6 +145,7 @@ def plan_deviation(averages: DataFrame) -> DataFrame:
         "record_date",
         to_hundredths(difference).alias("value_"),
         to_hundredths(percentage).alias("value_percentage"),
+        *block_column(averages),
     )
 
 

@@ -12,6 +12,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.functions.names import plant_name, repeated_unit
+from wattledger.operators.blocks import BLOCK, DayBlocks
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.sequences import row_distance
 from wattledger.plans.plants.readings import (
@@ -70,14 +72,23 @@ class Hub:
             bookkeeping=("modification_date",),
         )
 
-    def of(self, raw: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    def of(
+        self, raw: DataFrame, run_time: datetime = DEFAULT_RUN_TIME, blocks: DayBlocks | None = None
+    ) -> DataFrame:
         """What the hub would hold after these raw rows, computed in one batch and not stored.
 
-        The hash and the name follow from the spelling, so only the spelling is shuffled.
+        The hash and the name follow from the spelling, so only the spelling is shuffled. With
+        ``blocks``, the winners are found block by block, and an hourly hub stays in its blocks.
+        Without, each task sorts all that it scans, which suits few rows or mostly copies.
         """
         key = ["nombre", *(name for name in self.key if name not in ("hash_key", "plant_name"))]
-        winners = latest_per_key(parse_rows(raw, self.feed), key, self.order)
-        return admitted(identify(winners, run_time))
+        rows = parse_rows(raw, self.feed)
+        if blocks:
+            gathered = blocks.gather(rows, repeated_unit(plant_name("nombre")))
+            rows = latest_per_key(gathered, [*key, BLOCK], self.order)
+        if not blocks or "value_date" not in key:
+            rows = latest_per_key(rows.drop(BLOCK), key, self.order)
+        return admitted(identify(rows, run_time))
 
     def update(self, raw: DataFrame, location: str | None, run_time: datetime) -> StoredTable:
         """Upsert what is new in a stream of raw rows into the stored hub."""

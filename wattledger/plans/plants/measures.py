@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.keys import sha256_key
-from wattledger.functions.names import plant_name
+from wattledger.functions.names import plant_name, repeated_unit
+from wattledger.operators.blocks import BLOCK, DayBlocks, block_column
 from wattledger.operators.frames import union_all
-from wattledger.operators.joins import join_all
 from wattledger.plans.plants.hubs import COORDINATED_HUB, PER_SPELLING, PLANT_HUB, REDUCTIONS_HUB
 from wattledger.plans.plants.readings import (
     COORDINATED,
@@ -20,6 +20,7 @@ from wattledger.plans.plants.readings import (
     RAW_TABLES,
     REAL,
     REDUCTIONS,
+    parse_rows,
     read_raw,
 )
 from wattledger.sources.specs import TableSpec, by_day
@@ -71,35 +72,39 @@ def link(
     )
 
 
-def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) -> DataFrame:
-    """Every distinct combination of the hubs' values per plant and hour.
+def satellite(
+    real: DataFrame, reductions: DataFrame, coordinated: DataFrame, blocks: DayBlocks | None = None
+) -> DataFrame:
+    """Every distinct combination of the hubs' values per plant and hour, in day blocks.
 
     A hub that lacks the hour gives nulls, and rows without an hour stand alone. The measure key
-    hashes the names of the hubs present, so one plant has up to three keys.
+    hashes the names of the hubs present, so one plant has up to three keys. Plant "A" in two hubs
+    has the key of plant "AA" in one, so such plants share their blocks.
 
-    Each hub is reduced to its distinct values before the joins. So a plant that every sender
-    repeats is spread by the hour, its copies never multiply, and the result has no repeats. Rows
-    without an hour match nothing, and are spread by their value.
+    Each hub gives only its distinct values to a plant-hour. So the copies of a plant that every
+    sender repeats never multiply, and the result has no repeats. Hubs that were computed in
+    ``blocks`` are not shuffled again.
     """
-    keys = [*PLANT_HOUR, "spread"]
-    spread = F.when(F.col("value_date").isNull(), F.hash("value")).otherwise(0).alias("spread")
-
-    def values(hub: DataFrame, name: str, value: str) -> DataFrame:
-        rows = hub.select(*PLANT_HOUR, spread, F.col("value").alias(value))
-        # One shuffle serves both the distinct and the join.
-        return rows.repartition(*keys).distinct().withColumn(f"has_{name}", F.lit(True))
-
-    # Every full join shuffles its inputs anew, so the largest hub goes last.
-    sides = [
-        values(coordinated, "coordinated_name", "coordinated_value"),
-        values(reductions, "reduction_name", "reduction_value"),
-        values(real, "real_name", "plant_value"),
-    ]
+    hubs = (real, reductions, coordinated)
     names = ["real_name", "reduction_name", "coordinated_name"]
-    combined = join_all(sides, keys, "full").withColumns(
-        {name: F.when(F.col(f"has_{name}"), F.col("plant_name")) for name in names}
-    )
-    hour = F.col("value_date")
+    values = ["plant_value", "reduction_value", "coordinated_value"]
+    blocks = blocks or DayBlocks.fitting(hubs)
+
+    def side(number: int, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*PLANT_HOUR, "value", *block_column(rows))
+        return blocks.gather(rows, repeated_unit("plant_name")).withColumn("hub", F.lit(number))
+
+    # Adding zero turns -0.0 into 0.0, and a set keeps a null only inside a struct.
+    hub, hour, value = F.col("hub"), F.col("value_date"), F.col("value") + 0.0
+    reading = F.struct(value.alias("value"))
+    sets = (F.collect_set(F.when(hub == i, reading)).alias(one) for i, one in enumerate(values))
+    alone = (F.when(hour.isNull(), column) for column in (hub, value))
+    stacked = union_all(side(number, rows) for number, rows in enumerate(hubs))
+    combined = stacked.groupBy(*PLANT_HOUR, *alone, BLOCK).agg(*sets)
+    for name, one in zip(names, values, strict=True):
+        present = F.when(F.col(one).isNotNull(), F.col("plant_name"))
+        combined = combined.withColumn(one, F.explode_outer(one))
+        combined = combined.withColumns({name: present, one: F.col(one)["value"]})
     return combined.select(
         sha256_key(*names).alias("hash_measure_key"),
         F.when(hour.isNotNull(), sha256_key(*names, hour)).alias("diff_key"),
@@ -108,6 +113,7 @@ def satellite(real: DataFrame, reductions: DataFrame, coordinated: DataFrame) ->
         "plant_value",
         "reduction_value",
         "coordinated_value",
+        BLOCK,
     )
 
 
@@ -116,7 +122,9 @@ def read_satellite(
 ) -> DataFrame:
     """The satellite of the raw tables, with the coordinated hub kept per ``coordinated_key``."""
     hubs = (PLANT_HUB, REDUCTIONS_HUB, replace(COORDINATED_HUB, key=coordinated_key))
-    return satellite(*(hub.of(read_raw(spark, data_dir, hub.feed)) for hub in hubs))
+    raw = {hub.feed: read_raw(spark, data_dir, hub.feed) for hub in hubs}
+    blocks = DayBlocks.fitting(parse_rows(rows, feed) for feed, rows in raw.items())
+    return satellite(*(hub.of(raw[hub.feed], blocks=blocks) for hub in hubs), blocks)
 
 
 def silver_link_measure(
