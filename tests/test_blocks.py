@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from threading import Lock
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ HUB_COLUMNS = "plant_name string, value_date timestamp_ntz, value double"
 def shuffles_of(capsys, configure):
     """Gives the first column of each shuffle when no input is small enough to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    printing = Lock()
 
     def shuffles(rows):
-        rows.explain()
-        return re.findall(r"Exchange \w+\((\w+)", capsys.readouterr().out)
+        with printing:
+            rows.explain()
+            return re.findall(r"Exchange \w+\((\w+)", capsys.readouterr().out)
 
     return shuffles
 
@@ -67,3 +70,10 @@ def test_plants_that_share_a_measure_key_are_averaged_together(spark):
     frames = (spark.createDataFrame(rows, HUB_COLUMNS) for rows in hubs)
     averages = record_date_averages(satellite(*frames, DayBlocks(4, 1000, 1000)))
     assert_same_rows(averages.select("avg_real", "avg_reductions"), [(2.0, 5.0), (4.0, 0.0)])
+
+
+def test_a_later_run_shuffles_each_input_of_an_hourly_table_once(spark, odd_dir, shuffles_by_table):
+    queries.plant_measures_resume(spark, odd_dir, waves=1)
+    assert set(shuffles_by_table["silver_hub_plant"]) == {BLOCK}
+    assert shuffles_by_table["silver_sat_measure"] == [BLOCK] * 3
+    assert shuffles_by_table["gold_daily_measure"] == [BLOCK]
