@@ -77,3 +77,9 @@ def test_a_later_run_shuffles_each_input_of_an_hourly_table_once(spark, odd_dir,
     assert set(shuffles_by_table["silver_hub_plant"]) == {BLOCK}
     assert shuffles_by_table["silver_sat_measure"] == [BLOCK] * 3
     assert shuffles_by_table["gold_daily_measure"] == [BLOCK]
+
+
+def test_replaced_files_are_stored_from_their_blocks(spark, odd_dir, shuffles_by_table):
+    queries.redelivered_file_replace(spark, odd_dir)
+    shuffles = shuffles_by_table["redelivered_file_replace"]
+    assert [one for one in shuffles if one not in ("file_path", "record_source")] == [BLOCK] * 2

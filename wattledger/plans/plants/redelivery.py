@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import day_of
+from wattledger.operators.blocks import DayBlocks
 from wattledger.plans.plants.hubs import PLANT_HUB
-from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, REAL, read_raw
+from wattledger.plans.plants.readings import DEFAULT_RUN_TIME, REAL, read_raw, reading_hour
 from wattledger.session import materialize
 from wattledger.sources.datasets import LINEAGE_COLUMNS
 from wattledger.sources.specs import TableSpec
@@ -44,28 +45,49 @@ _FILE_DAYS = TableSpec(
 )
 
 
-def apply_deliveries(hub: StoredTable, raw: DataFrame, run_time: datetime) -> None:
+def apply_deliveries(
+    hub: StoredTable, raw: DataFrame, run_time: datetime, chosen: DataFrame | None = None
+) -> None:
     """Merge whole deliveries into the hub, inserting, updating and deleting rows of their files.
 
-    The order of deliveries does not matter, and applying one again changes nothing, so a call that
-    was interrupted is simply repeated. Only days that hold rows of these files are rewritten.
+    These are all deliveries in ``raw``, or the ``chosen`` ones among them. Their order does not
+    matter, and applying one again changes nothing, so a call that was interrupted is simply
+    repeated. Only days that hold rows of these files are rewritten.
     """
+    dated = raw.select(*_DELIVERY, day_of(reading_hour(REAL)).alias("value_date"))
+    delivery_days = materialize(dated.distinct())
     ledger = StoredTable(hub.spark, _LATEST_DELIVERIES, hub.path)
     newest = F.max("modification_date").alias("modification_date")
-    offered = materialize(raw.groupBy("file_path").agg(newest))
+    chosen = delivery_days if chosen is None else chosen
+    offered = materialize(chosen.groupBy("file_path").agg(newest))
     upsert(ledger, offered, order=["modification_date"])
-    accepted = offered.join(ledger.read(), _DELIVERY, "left_semi")
-    fresh = materialize(PLANT_HUB.of(raw.join(accepted, _DELIVERY, "left_semi"), run_time))
+    accepted = materialize(offered.join(ledger.read(), _DELIVERY, "left_semi"))
 
     file_days = StoredTable(hub.spark, _FILE_DAYS, hub.path)
-    fresh_days = fresh.select("record_source", day_of("value_date").alias("value_date"))
-    file_days.append(fresh_days.distinct().subtract(file_days.read()))
-    files = accepted.select(F.col("file_path").alias("record_source"))
+    source = F.col("file_path").alias("record_source")
+    fresh_days = delivery_days.join(accepted, _DELIVERY, "left_semi").select(source, "value_date")
+    file_days.append(fresh_days.subtract(file_days.read()))
+    files = accepted.select(source)
     days = hub.partitions_of(file_days.read().join(files, "record_source", "left_semi"))
-    other_files = hub.read(days).join(files, "record_source", "left_anti")
+
+    stored = hub.read(days)
+    blocks = DayBlocks.fitting([stored, dated])
+    fresh = PLANT_HUB.of(_rows_of(raw, accepted, delivery_days), run_time, blocks)
+    other_files = blocks.gather(stored.join(files, "record_source", "left_anti"))
     hub.replace(other_files.unionByName(fresh), partitions=days)
 
 
+def _rows_of(raw: DataFrame, wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """The raw rows of the ``wanted`` deliveries, given all that are ``present``.
+
+    Mostly either few are wanted or nearly all. Spark can send the shorter list to the rows.
+    """
+    unwanted = materialize(present.select(*_DELIVERY).subtract(wanted))
+    if unwanted.count() < wanted.count():
+        return raw.dropna(subset=_DELIVERY).join(unwanted, _DELIVERY, "left_anti")
+    return raw.join(wanted, _DELIVERY, "left_semi")
+
+
 def redelivered_file_replace(
     spark: SparkSession,
     data_dir: str,
@@ -75,8 +97,9 @@ def redelivered_file_replace(
     """Store each file's first delivery as a hub, then merge the later ones as full replacements."""
     raw = read_raw(spark, data_dir, REAL)
     earliest = F.min("modification_date").alias("modification_date")
-    first = materialize(raw.groupBy("file_path").agg(earliest))
+    deliveries = materialize(raw.select(*_DELIVERY).distinct())
+    first = deliveries.groupBy("file_path").agg(earliest)
     hub = StoredTable(spark, FILE_HUB, location)
-    apply_deliveries(hub, raw.join(first, _DELIVERY, "left_semi"), run_time)
-    apply_deliveries(hub, raw.join(first, _DELIVERY, "left_anti"), run_time)
+    apply_deliveries(hub, raw, run_time, first)
+    apply_deliveries(hub, raw, run_time, deliveries.subtract(first))
     return hub.read().drop("modification_date")
