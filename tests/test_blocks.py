@@ -18,6 +18,9 @@ from wattledger.sources.specs import TableSpec
 NOON = datetime(2025, 1, 5, 12)
 HUB_COLUMNS = "plant_name string, value_date timestamp_ntz, value double"
 
+# One for each feed. The plans' winners, one per spelling and day, meet and return to their blocks.
+SATELLITE_SHUFFLES = [BLOCK, BLOCK, BLOCK, "nombre", BLOCK]
+
 
 @pytest.fixture
 def shuffles_of(capsys, configure):
@@ -83,3 +86,11 @@ def test_replaced_files_are_stored_from_their_blocks(spark, odd_dir, shuffles_by
     queries.redelivered_file_replace(spark, odd_dir)
     shuffles = shuffles_by_table["redelivered_file_replace"]
     assert [one for one in shuffles if one not in ("file_path", "record_source")] == [BLOCK] * 2
+
+
+def test_the_satellite_is_stored_in_less_than_the_length_of_its_keys(
+    spark, medium_dir, shuffles_by_table, tmp_path
+):
+    rows = queries.silver_sat_measure(spark, medium_dir, str(tmp_path))
+    assert shuffles_by_table["silver_sat_measure"] == SATELLITE_SHUFFLES
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 64 * rows.count()
