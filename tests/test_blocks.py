@@ -96,7 +96,7 @@ def test_the_satellite_is_stored_in_less_than_the_length_of_its_keys(
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 64 * rows.count()
 
 
-@pytest.mark.parametrize("name", ["gold_daily_measure"])
+@pytest.mark.parametrize("name", ["gold_daily_measure", "gold_different_real_coordinated"])
 def test_an_hourly_gold_table_adds_no_shuffle(spark, small_dir, shuffles_by_table, name):
     getattr(queries, name)(spark, small_dir)
     assert shuffles_by_table[name] == SATELLITE_SHUFFLES
