@@ -100,3 +100,9 @@ def test_the_satellite_is_stored_in_less_than_the_length_of_its_keys(
 def test_an_hourly_gold_table_adds_no_shuffle(spark, small_dir, shuffles_by_table, name):
     getattr(queries, name)(spark, small_dir)
     assert shuffles_by_table[name] == SATELLITE_SHUFFLES
+
+
+@pytest.mark.parametrize("name", ["gold_weekly_measure"])
+def test_days_are_totalled_within_their_blocks(spark, small_dir, shuffles_by_table, name):
+    getattr(queries, name)(spark, small_dir)
+    assert shuffles_by_table[name] == ["part", "hash_measure_key", *SATELLITE_SHUFFLES]

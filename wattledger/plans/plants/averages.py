@@ -93,10 +93,12 @@ def _named_means(means: Sequence[Column], rounded: bool) -> list[Column]:
 
 def day_totals(satellite: DataFrame) -> DataFrame:
     """The sum and the count of each value per measure key and day."""
-    return satellite.groupBy("hash_measure_key", day_of("record_date").alias("day")).agg(
+    day = day_of("record_date").alias("day")
+    totals = satellite.groupBy("hash_measure_key", day, *block_column(satellite)).agg(
         *(F.sum(name).alias(f"{name}_sum") for name in _VALUES),
         *(F.count(name).alias(f"{name}_count") for name in _VALUES),
     )
+    return totals.drop(BLOCK)
 
 
 def monthly_averages(totals: DataFrame) -> DataFrame:
