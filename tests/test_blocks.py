@@ -102,7 +102,7 @@ def test_an_hourly_gold_table_adds_no_shuffle(spark, small_dir, shuffles_by_tabl
     assert shuffles_by_table[name] == SATELLITE_SHUFFLES
 
 
-@pytest.mark.parametrize("name", ["gold_weekly_measure"])
+@pytest.mark.parametrize("name", ["gold_weekly_measure", "gold_monthly_measure"])
 def test_days_are_totalled_within_their_blocks(spark, small_dir, shuffles_by_table, name):
     getattr(queries, name)(spark, small_dir)
     assert shuffles_by_table[name] == ["part", "hash_measure_key", *SATELLITE_SHUFFLES]
