@@ -4,7 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from wattledger.session import cached, concurrently, materialize, shared_folder
+from wattledger.session import (
+    LISTING_TASKS_SETTING,
+    batched_listing,
+    cached,
+    concurrently,
+    materialize,
+    shared_folder,
+)
 
 
 def session_without_shared_folder(master):
@@ -42,3 +49,14 @@ def test_a_failing_step_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_listing_is_batched_only_within_the_block_and_a_chosen_number_stands(spark, configure):
+    configure({LISTING_TASKS_SETTING: "777"})
+    with batched_listing(spark):
+        assert spark.conf.get(LISTING_TASKS_SETTING) == "777"
+    spark.conf.unset(LISTING_TASKS_SETTING)
+    with pytest.raises(KeyError), batched_listing(spark):
+        assert int(spark.conf.get(LISTING_TASKS_SETTING)) == spark.sparkContext.defaultParallelism
+        raise KeyError
+    assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
