@@ -76,7 +76,7 @@ def hydro_disagreements(years: DataFrame) -> DataFrame:
 
 def satellite_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the plant-hours that multiply in the satellite, and so weigh more in its averages."""
-    return satellite_fanout(*(hub.of(read_raw(spark, data_dir, hub.feed)) for hub in HUBS))
+    return satellite_fanout(*(hub.in_blocks(read_raw(spark, data_dir, hub.feed)) for hub in HUBS))
 
 
 def fact_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:

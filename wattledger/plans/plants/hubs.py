@@ -160,5 +160,5 @@ def _updated(
 def reading_row_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of the plant hub, with its difference from the plant's previous one."""
     order = ["value_date", "record_source", "hash_key"]
-    hub = PLANT_HUB.of(read_raw(spark, data_dir, REAL)).select("plant_name", *order, "value")
+    hub = PLANT_HUB.in_blocks(read_raw(spark, data_dir, REAL)).select("plant_name", *order, "value")
     return row_distance(materialize(hub), ["plant_name"], order, {"distance": "value"})
