@@ -1,7 +1,7 @@
 """Hourly rows travel once, in day blocks of bounded size, and no result depends on the blocks."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from threading import Lock
 
 import pytest
@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows
 from wattledger import queries
 from wattledger.operators import blocks
 from wattledger.operators.blocks import BLOCK, DayBlocks, in_day_blocks
+from wattledger.plans.models.faults import FaultLimits, with_possible_repeats, with_soundness
 from wattledger.plans.plants.averages import record_date_averages
 from wattledger.plans.plants.measures import satellite
 from wattledger.sources.specs import TableSpec
@@ -112,3 +113,16 @@ def test_days_are_totalled_within_their_blocks(spark, small_dir, shuffles_by_tab
 def test_readings_reach_their_table_in_one_shuffle(spark, small_dir, shuffles_by_table, name):
     getattr(queries, name)(spark, small_dir)
     assert shuffles_by_table[name] == [BLOCK]
+
+
+def test_only_possible_repeats_are_searched_and_a_run_across_midnight_is_found(spark):
+    stuck = range(11, 15)
+    rows = [(n, NOON + timedelta(hours=n), 0.5 if n in stuck else n + 1.0) for n in range(30)]
+    hours = spark.createDataFrame(rows, "n int, value_date timestamp_ntz, real_value double")
+    hours = hours.withColumns(
+        {"plant_name": F.lit("A"), "coordinated_value": F.lit(1.0), "reduction_value": F.lit(0.0)}
+    )
+    marked = with_possible_repeats(hours, FaultLimits())
+    expected = [(n,) for n in stuck]
+    assert_same_rows(marked.where("may_repeat").select("n"), expected)
+    assert_same_rows(with_soundness(marked, FaultLimits()).where("is_repeat").select("n"), expected)

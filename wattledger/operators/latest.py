@@ -32,17 +32,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def latest_side_by_side(
-    sources: Mapping[str, DataFrame], keys: Sequence[str], order: Sequence[str]
+    sources: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    order: Sequence[str],
+    gather: Gather | None = None,
 ) -> DataFrame:
     """One row per key of any source, with each source's winner in a struct named after it.
 
     A source that lacks the key gives a null struct. This is a full outer join of the sources'
-    ``latest_per_key`` rows at the price of a single shuffle.
+    ``latest_per_key`` rows at the price of a single shuffle, which ``gather`` does if given.
     """
     stacked = union_all(
         rows.select(*keys, _ranked(rows, keys, order).alias(name)) for name, rows in sources.items()
     )
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in sources))
+    if gather:
+        stacked = gather(stacked)
+    winners = (F.max(name).alias(name) for name in sources)
+    return stacked.groupBy(*keys, *block_column(stacked)).agg(*winners)
 
 
 def merge_by_key(

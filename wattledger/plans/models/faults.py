@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import add_hours
+from wattledger.functions.times import HOURS_PER_DAY, add_hours, day_of
+from wattledger.operators.blocks import BLOCK, block_column
 from wattledger.plans.models.yields import refine_yield, to_step, typical_yield, yield_histogram
-from wattledger.plans.output.current import read_current
+from wattledger.plans.output.current import read_current_in_blocks
 from wattledger.plans.output.series import stuck_runs
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.session import materialize
@@ -48,19 +49,37 @@ class FaultLimits:
     ceiling_support: float = 0.6
 
 
+def with_possible_repeats(metered: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Add ``may_repeat``, which is false where a reading's own day shows that the meter moved."""
+    in_day = Window.partitionBy("plant_name", day_of("value_date"), *block_column(metered))
+    real, in_order = F.col("real_value"), in_day.orderBy("value_date")
+    has_twin = real.isin(F.lag(real).over(in_order), F.lead(real).over(in_order)).eqNullSafe(True)
+    at_edge = F.hour("value_date").isin(0, HOURS_PER_DAY - 1)
+    may_repeat = has_twin | at_edge | F.lit(limits.stuck_hours < 2)
+    return metered.withColumn("may_repeat", may_repeat).drop(BLOCK)
+
+
 def with_soundness(metered: DataFrame, limits: FaultLimits) -> DataFrame:
-    """Add ``available_value``, the reading plus its cut, ``is_repeat`` and ``is_sound``."""
+    """Add ``available_value``, the reading plus its cut, ``is_repeat`` and ``is_sound``.
+
+    It takes the rows of ``with_possible_repeats``. They look up their stuck hours in one row per
+    plant and day, with a bit for each hour.
+    """
+    day = day_of("value_date").alias("day")
     repeats = (
-        stuck_runs(metered, limits.stuck_hours)
+        stuck_runs(metered.where("may_repeat"), limits.stuck_hours)
         .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("hour_count") - 1)))
-        .select("plant_name", add_hours("run_start", F.col("repeat")).alias("value_date"), "repeat")
+        .select("plant_name", add_hours("run_start", F.col("repeat")).alias("value_date"))
+        .groupBy("plant_name", day)
+        .agg(F.bit_or(F.expr("shiftleft(1, hour(value_date))")).alias("repeats"))
     )
     available = F.col("real_value") + F.greatest("reduction_value", F.lit(0.0))
     produces = available > limits.outage_share * F.greatest("coordinated_value", F.lit(0.0))
-    is_repeat = F.col("repeat").isNotNull()
+    is_repeat = F.getbit(F.zeroifnull("repeats"), F.hour("value_date")) == 1
     is_sound = produces & ~is_repeat
     marks = {"available_value": available, "is_repeat": is_repeat, "is_sound": is_sound}
-    return metered.join(materialize(repeats), PLANT_HOUR, "left").withColumns(marks).drop("repeat")
+    joined = metered.select("*", day).join(materialize(repeats), ["plant_name", "day"], "left")
+    return joined.withColumns(marks).drop("day", "repeats", "may_repeat")
 
 
 def with_expected_output(hours: DataFrame) -> DataFrame:
@@ -93,7 +112,8 @@ def full_outputs(hours: DataFrame) -> DataFrame:
 
 def faults(hours: DataFrame, limits: FaultLimits = FaultLimits()) -> DataFrame:
     """The current plant-hours with a ``fault``: 'outage', 'spike' or 'stuck_meter'."""
-    metered = materialize(with_soundness(materialize(hours.dropna(subset="real_value")), limits))
+    metered = materialize(with_possible_repeats(hours.dropna(subset="real_value"), limits))
+    metered = materialize(with_soundness(metered, limits))
 
     real, expected, full = F.col("real_value"), F.col("expected_value"), F.col("full_output")
     at_ceiling = (real >= limits.ceiling_share * full) & (
@@ -117,4 +137,4 @@ def plant_fault_detection(
     spark: SparkSession, data_dir: str, limits: FaultLimits = FaultLimits()
 ) -> DataFrame:
     """Flag hours of outage or meter fault that the weather and ordered cuts do not explain."""
-    return faults(read_current(spark, data_dir), limits)
+    return faults(read_current_in_blocks(spark, data_dir), limits)

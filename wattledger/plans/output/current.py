@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.operators.blocks import BLOCK, DayBlocks
 from wattledger.operators.latest import latest_side_by_side
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import (
@@ -50,22 +51,29 @@ def current_hours(readings: Mapping[str, DataFrame]) -> DataFrame:
     """From cleaned readings by feed: each plant-hour with its resource and each feed's value.
 
     A correction replaces the earlier figure whatever its file, unless it is unreadable. The
-    resource is that of the first feed that has the hour.
+    resource is that of the first feed that has the hour. The result lies in day blocks.
     """
     feeds = list(readings)
     sources = {feed: usable(readings[feed]).select(*PLANT_HOUR, *PRECEDENCE) for feed in feeds}
-    return latest_side_by_side(sources, PLANT_HOUR, PRECEDENCE).select(
+    blocks = DayBlocks.fitting(readings.values())
+    return latest_side_by_side(sources, PLANT_HOUR, PRECEDENCE, blocks.gather).select(
         *PLANT_HOUR,
         F.coalesce(*(F.col(feed)["resource"] for feed in feeds)).alias("resource"),
         *(F.col(feed)["value"].alias(VALUE_COLUMNS[feed]) for feed in feeds),
+        BLOCK,
     )
 
 
-def read_current(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+def read_current_in_blocks(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """``current_hours`` of the named raw feeds, or of all three."""
     return current_hours({feed: read_readings(spark, data_dir, feed) for feed in feeds or FEEDS})
 
 
+def read_current(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    """``read_current_in_blocks`` without the column of the blocks."""
+    return read_current_in_blocks(spark, data_dir, *feeds).drop(BLOCK)
+
+
 def read_planned_and_metered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current plant-hours that have both a plan and a reading."""
     hours = read_current(spark, data_dir, REAL, COORDINATED)
