@@ -11,9 +11,11 @@ from tests.comparing import assert_same_rows
 from wattledger import queries
 from wattledger.operators import blocks
 from wattledger.operators.blocks import BLOCK, DayBlocks, in_day_blocks
+from wattledger.plans.audits.deliveries import deliveries
 from wattledger.plans.models.faults import FaultLimits, with_possible_repeats, with_soundness
 from wattledger.plans.plants.averages import record_date_averages
 from wattledger.plans.plants.measures import satellite
+from wattledger.plans.plants.readings import REAL, read_raw
 from wattledger.sources.specs import TableSpec
 
 NOON = datetime(2025, 1, 5, 12)
@@ -51,6 +53,15 @@ def shuffles_by_table(shuffles_of, monkeypatch):
     return seen
 
 
+def held_by_scans(rows, capsys):
+    """The sorts and aggregations that are done on scanned rows before any shuffle."""
+    rows.explain()
+    stages = capsys.readouterr().out.split("Exchange")
+    scans = "".join(stage.split("FileScan")[0] for stage in stages if "FileScan" in stage)
+    assert scans
+    return re.findall("Sort|Aggregate", scans)
+
+
 def test_a_full_day_and_undated_rows_are_split_into_blocks_of_whole_plants(spark, monkeypatch):
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 100)
     monkeypatch.setattr(blocks, "ROWS_PER_TASK", 400)
@@ -126,3 +137,7 @@ def test_only_possible_repeats_are_searched_and_a_run_across_midnight_is_found(s
     expected = [(n,) for n in stuck]
     assert_same_rows(marked.where("may_repeat").select("n"), expected)
     assert_same_rows(with_soundness(marked, FaultLimits()).where("is_repeat").select("n"), expected)
+
+
+def test_repeated_rows_are_counted_after_the_shuffle(spark, small_dir, capsys):
+    assert held_by_scans(deliveries(read_raw(spark, small_dir, REAL)), capsys) == []

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import day_of, hours_between, month_start
+from wattledger.operators.blocks import tasks_for
 from wattledger.operators.frames import union_labelled
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import FEEDS, RAW_TABLES, read_readings, usable
@@ -16,10 +17,16 @@ SKETCH_SIZE_LOG2 = 14
 
 
 def deliveries(rows: DataFrame) -> DataFrame:
-    """Per file and delivery time in a bronze table: its rows, repeats and place among versions."""
+    """Per file and delivery time in a bronze table: its rows, repeats and place among versions.
+
+    Few rows repeat, so they are compared only after the shuffle. It keeps a file's rows of one
+    plant or entity, named in the first column, side by side, where they compress well.
+    """
+    tasks = tasks_for(rows.sparkSession, rows.count())
     versions = Window.partitionBy("file_path").orderBy("modification_date")
     return (
-        rows.groupBy(*rows.columns)
+        rows.repartition(tasks, "file_path", "modification_date", rows.columns[0])
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy("file_path", "modification_date")
         .agg(
