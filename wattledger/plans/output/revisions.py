@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import sum_or_zero
 from wattledger.functions.times import moment, month_start
+from wattledger.operators.blocks import BLOCK, DayBlocks
 from wattledger.operators.latest import latest_per_key
 from wattledger.plans.output.current import PRECEDENCE
 from wattledger.plans.plants.measures import PLANT_HOUR
@@ -35,12 +36,14 @@ def value_versions(readings: DataFrame) -> DataFrame:
     """One row each time that a delivery changed the value of a plant-hour, the first included.
 
     Copies are merged first, so the window holds one row per time at which the hour was delivered.
+    Both steps work in day blocks, in which the result stays.
     """
     delivery = [*PLANT_HOUR, "modification_date"]
     order = ["record_source", "value"]
-    in_time = Window.partitionBy(*PLANT_HOUR).orderBy("modification_date")
+    gathered = DayBlocks.fitting([readings]).gather(usable(readings).select(*delivery, *order))
+    in_time = Window.partitionBy(*PLANT_HOUR, BLOCK).orderBy("modification_date")
     return (
-        latest_per_key(usable(readings).select(*delivery, *order), delivery, order)
+        latest_per_key(gathered, [*PLANT_HOUR, BLOCK, "modification_date"], order)
         .withColumn("unchanged", F.col("value").eqNullSafe(F.lag("value").over(in_time)))
         .where(~F.col("unchanged"))
         .select(
@@ -50,6 +53,7 @@ def value_versions(readings: DataFrame) -> DataFrame:
             "record_source",
             F.col("modification_date").alias("valid_from"),
             F.lead("modification_date").over(in_time).alias("valid_to"),
+            BLOCK,
         )
     )
 
