@@ -141,3 +141,13 @@ def test_only_possible_repeats_are_searched_and_a_run_across_midnight_is_found(s
 
 def test_repeated_rows_are_counted_after_the_shuffle(spark, small_dir, capsys):
     assert held_by_scans(deliveries(read_raw(spark, small_dir, REAL)), capsys) == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "iso_week_measure",
+    ],
+)
+def test_no_task_sorts_all_the_readings_that_it_scans(spark, small_dir, capsys, name):
+    assert held_by_scans(getattr(queries, name)(spark, small_dir), capsys) == []
