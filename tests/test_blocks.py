@@ -148,6 +148,7 @@ def test_repeated_rows_are_counted_after_the_shuffle(spark, small_dir, capsys):
     [
         "iso_week_measure",
         "calendar_day_measure",
+        "short_gap_fill",
     ],
 )
 def test_no_task_sorts_all_the_readings_that_it_scans(spark, small_dir, capsys, name):
