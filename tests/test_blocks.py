@@ -12,7 +12,9 @@ from wattledger import queries
 from wattledger.operators import blocks
 from wattledger.operators.blocks import BLOCK, DayBlocks, in_day_blocks
 from wattledger.plans.audits.deliveries import deliveries
+from wattledger.plans.models.clusters import day_shapes
 from wattledger.plans.models.faults import FaultLimits, with_possible_repeats, with_soundness
+from wattledger.plans.output.current import read_current
 from wattledger.plans.plants.averages import record_date_averages
 from wattledger.plans.plants.measures import satellite
 from wattledger.plans.plants.readings import REAL, read_raw
@@ -154,3 +156,7 @@ def test_repeated_rows_are_counted_after_the_shuffle(spark, small_dir, capsys):
 )
 def test_no_task_sorts_all_the_readings_that_it_scans(spark, small_dir, capsys, name):
     assert held_by_scans(getattr(queries, name)(spark, small_dir), capsys) == []
+
+
+def test_day_shapes_need_no_sort_of_scanned_readings(spark, small_dir, capsys):
+    assert held_by_scans(day_shapes(read_current(spark, small_dir, REAL)), capsys) == []
