@@ -122,7 +122,9 @@ def test_days_are_totalled_within_their_blocks(spark, small_dir, shuffles_by_tab
     assert shuffles_by_table[name] == ["part", "hash_measure_key", *SATELLITE_SHUFFLES]
 
 
-@pytest.mark.parametrize("name", ["silver_hub_plant", "reading_revision_history"])
+@pytest.mark.parametrize(
+    "name", ["silver_hub_plant", "reading_revision_history", "plant_hour_current"]
+)
 def test_readings_reach_their_table_in_one_shuffle(spark, small_dir, shuffles_by_table, name):
     getattr(queries, name)(spark, small_dir)
     assert shuffles_by_table[name] == [BLOCK]

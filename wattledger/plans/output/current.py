@@ -84,4 +84,4 @@ def plant_hour_current(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store the latest delivered real, planned and reduced output of each plant and hour."""
-    return publish(read_current(spark, data_dir), CURRENT_HOURS, location)
+    return publish(read_current_in_blocks(spark, data_dir), CURRENT_HOURS, location)
