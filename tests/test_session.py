@@ -4,6 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from wattledger.jobs import daily, plants, yearly
+from wattledger.jobs.layers import Layers
+from wattledger.plans.plants.readings import DEFAULT_RUN_TIME
 from wattledger.session import (
     LISTING_TASKS_SETTING,
     batched_listing,
@@ -60,3 +63,18 @@ def test_listing_is_batched_only_within_the_block_and_a_chosen_number_stands(spa
         assert int(spark.conf.get(LISTING_TASKS_SETTING)) == spark.sparkContext.defaultParallelism
         raise KeyError
     assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
+
+
+def test_no_step_of_the_daily_run_spends_a_task_per_file(spark, configure, monkeypatch, tmp_path):
+    configure({LISTING_TASKS_SETTING: "1"})
+    spark.conf.unset(LISTING_TASKS_SETTING)
+    seen, layers = [], Layers.under(str(tmp_path))
+
+    def step(*_):
+        seen.append(int(spark.conf.get(LISTING_TASKS_SETTING)))
+
+    for job, refresh in ((yearly, "refresh_yearly_tables"), (plants, "refresh_plant_tables")):
+        monkeypatch.setattr(job, "ingest", step)
+        monkeypatch.setattr(job, refresh, step)
+    daily.run_daily(spark, str(tmp_path), layers, layers, DEFAULT_RUN_TIME)
+    assert seen == [spark.sparkContext.defaultParallelism] * 4
