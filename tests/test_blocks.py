@@ -163,3 +163,8 @@ def test_no_task_sorts_all_the_readings_that_it_scans(spark, small_dir, capsys,
 
 def test_day_shapes_need_no_sort_of_scanned_readings(spark, small_dir, capsys):
     assert held_by_scans(day_shapes(read_current(spark, small_dir, REAL)), capsys) == []
+
+
+def test_a_batch_reaches_the_metered_hours_in_one_shuffle(spark, small_dir, shuffles_by_table):
+    queries.stream_monthly_energy(spark, small_dir)
+    assert shuffles_by_table["hours"] == [BLOCK]

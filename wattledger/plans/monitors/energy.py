@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import month_start
+from wattledger.operators.blocks import BLOCK, in_day_blocks
 from wattledger.operators.latest import latest_per_key
 from wattledger.plans.output.current import PRECEDENCE
 from wattledger.plans.plants.measures import PLANT_HOUR
@@ -73,7 +74,8 @@ def track_monthly_energy(readings: DataFrame, table: StoredTable) -> None:
 
     def write_batch(batch: DataFrame, progress: Progress) -> None:
         if not has_batch(hours, progress):
-            upsert(hours, latest_per_key(batch, PLANT_HOUR, PRECEDENCE), progress, PRECEDENCE)
+            latest = latest_per_key(in_day_blocks(batch), [*PLANT_HOUR, BLOCK], PRECEDENCE)
+            upsert(hours, latest, progress, PRECEDENCE, in_day_blocks)
         if not table.has_files():
             table.replace(monthly_energy(hours.read()), progress)
             return
