@@ -21,7 +21,6 @@ from wattledger.plans.plants.readings import (
     REAL,
     REDUCTIONS,
     parse_rows,
-    read_raw,
 )
 from wattledger.sources.specs import TableSpec, by_day
 from wattledger.sources.tables import publish
@@ -122,7 +121,7 @@ def read_satellite(
 ) -> DataFrame:
     """The satellite of the raw tables, with the coordinated hub kept per ``coordinated_key``."""
     hubs = (PLANT_HUB, REDUCTIONS_HUB, replace(COORDINATED_HUB, key=coordinated_key))
-    raw = {hub.feed: read_raw(spark, data_dir, hub.feed) for hub in hubs}
+    raw = {hub.feed: RAW_TABLES[hub.feed].read_spread(spark, data_dir) for hub in hubs}
     blocks = DayBlocks.fitting(parse_rows(rows, feed) for feed, rows in raw.items())
     return satellite(*(hub.of(raw[hub.feed], blocks=blocks) for hub in hubs), blocks)
 
