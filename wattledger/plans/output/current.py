@@ -17,9 +17,10 @@ from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import (
     COORDINATED,
     FEEDS,
+    RAW_TABLES,
     REAL,
     REDUCTIONS,
-    read_readings,
+    clean_readings,
     usable,
 )
 from wattledger.sources.specs import TableSpec, by_month
@@ -66,7 +67,8 @@ def current_hours(readings: Mapping[str, DataFrame]) -> DataFrame:
 
 def read_current_in_blocks(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """``current_hours`` of the named raw feeds, or of all three."""
-    return current_hours({feed: read_readings(spark, data_dir, feed) for feed in feeds or FEEDS})
+    raw = {feed: RAW_TABLES[feed].read_spread(spark, data_dir) for feed in feeds or FEEDS}
+    return current_hours({feed: clean_readings(rows, feed) for feed, rows in raw.items()})
 
 
 def read_current(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
