@@ -168,3 +168,7 @@ def test_day_shapes_need_no_sort_of_scanned_readings(spark, small_dir, capsys):
 def test_a_batch_reaches_the_metered_hours_in_one_shuffle(spark, small_dir, shuffles_by_table):
     queries.stream_monthly_energy(spark, small_dir)
     assert shuffles_by_table["hours"] == [BLOCK]
+
+
+def test_calendar_days_are_averaged_within_their_blocks(spark, odd_dir, shuffles_of):
+    assert shuffles_of(queries.calendar_day_measure(spark, odd_dir)) == [BLOCK]

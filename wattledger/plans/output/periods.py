@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import sum_or_zero
 from wattledger.functions.times import add_hours, day_of
+from wattledger.operators.blocks import BLOCK, block_column
 from wattledger.operators.sequences import hour_block, with_previous_by_block
-from wattledger.plans.output.current import read_current
+from wattledger.plans.output.current import read_current, read_current_in_blocks
 from wattledger.plans.plants.averages import average_columns
 from wattledger.plans.plants.readings import REAL
 
@@ -18,7 +19,8 @@ PROFILE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def daily_averages(hours: DataFrame) -> DataFrame:
     """Each plant's average output per calendar day, with the number of hours behind each mean."""
     day = day_of("value_date").alias("record_day")
-    return hours.groupBy("plant_name", day).agg(*average_columns("real_value"), *_hour_counts())
+    days = hours.groupBy("plant_name", day, *block_column(hours))
+    return days.agg(*average_columns("real_value"), *_hour_counts()).drop(BLOCK)
 
 
 def iso_week_averages(hours: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def fleet_balance(hours: DataFrame) -> DataFrame:
 
 def calendar_day_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """True daily averages of each plant's real, reduced and planned output."""
-    return daily_averages(read_current(spark, data_dir))
+    return daily_averages(read_current_in_blocks(spark, data_dir))
 
 
 def iso_week_measure(spark: SparkSession, data_dir: str) -> DataFrame:
