@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from wattledger import queries
+from wattledger.operators import blocks
 from wattledger.plans.plants.readings import RAW_TABLES, REAL
 from wattledger.sources import datasets
 from wattledger.sources.specs import TableSpec
@@ -93,3 +94,19 @@ def test_large_feeds_are_scanned_in_parts(run, monkeypatch, name, feeds):
     assert len(re.findall(r"FileScan parquet \[nombre", plans)) == feeds * FILES
     assert expected
     assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "short_gap_fill",
+        "reading_gaps",
+    ],
+)
+def test_plants_are_spread_over_as_many_tasks_as_their_hours_need(run, monkeypatch, name):
+    expected = [tuple(row) for row in run(name)[0].collect()]
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", HOURS - 1)
+    rows, plans = run(name)
+    assert re.search(rf"hashpartitioning\(plant_name[^)]*, {FILES * PLANTS}\)", plans)
+    assert expected
+    assert_same_rows(rows, expected)

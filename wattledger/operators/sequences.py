@@ -64,11 +64,13 @@ def with_previous_by_block(
     order: Sequence[str],
     columns: Sequence[str],
     block: Column,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``with_previous`` for keys that ``block`` cuts into pieces of bounded size.
 
     ``block`` must never decrease along the order, as the week of a timestamp does. Only the first
-    and the last row of each block meet those of the key's other blocks.
+    and the last row of each block meet those of the key's other blocks. The blocks are spread over
+    ``tasks``, or else over the session's shuffle partitions, however many rows that gives each.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(*_total_order(rows, keys, order))
     across_blocks = Window.partitionBy(*keys).orderBy("_block", "_position")
@@ -76,7 +78,10 @@ def with_previous_by_block(
         "_position": F.row_number().over(in_block),
         "_is_last": F.lead(F.lit(False), default=True).over(in_block),
     }
-    inside = rows.withColumn("_block", block).withColumns(marks | _previous(columns, in_block))
+    blocks = rows.withColumn("_block", block)
+    if tasks:
+        blocks = blocks.repartition(tasks, *keys, "_block")
+    inside = blocks.withColumns(marks | _previous(columns, in_block))
     edges = inside.where("_position = 1 OR _is_last").withColumns(_previous(columns, across_blocks))
     linked = inside.where("_position > 1").unionByName(edges.where("_position = 1"))
     return linked.drop("_block", *marks)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators.blocks import BLOCK, DayBlocks
+from wattledger.operators.blocks import BLOCK, DayBlocks, tasks_for
 from wattledger.operators.latest import latest_side_by_side
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import (
@@ -21,6 +21,7 @@ from wattledger.plans.plants.readings import (
     REAL,
     REDUCTIONS,
     clean_readings,
+    read_raw,
     usable,
 )
 from wattledger.sources.specs import TableSpec, by_month
@@ -76,6 +77,11 @@ def read_current(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     return read_current_in_blocks(spark, data_dir, *feeds).drop(BLOCK)
 
 
+def metered_tasks(spark: SparkSession, data_dir: str) -> int:
+    """The number of tasks for a step that holds the metered hours, at most one per raw row."""
+    return tasks_for(spark, read_raw(spark, data_dir, REAL).count())
+
+
 def read_planned_and_metered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current plant-hours that have both a plan and a reading."""
     hours = read_current(spark, data_dir, REAL, COORDINATED)

@@ -13,12 +13,12 @@ from wattledger.operators.sequences import (
     trailing_totals,
     with_previous_by_block,
 )
-from wattledger.plans.output.current import read_current
+from wattledger.plans.output.current import metered_tasks, read_current
 from wattledger.plans.plants.measures import PLANT_HOUR
 from wattledger.plans.plants.readings import REAL, read_readings, usable
 
 
-def _with_missing_hours(hours: DataFrame, *values: str) -> DataFrame:
+def _with_missing_hours(hours: DataFrame, *values: str, tasks: int | None) -> DataFrame:
     """Add the previous hour, its ``values``, and the number of ``missing_hours`` since then."""
     neighbours = with_previous_by_block(
         hours.select(*PLANT_HOUR, *values),
@@ -26,16 +26,17 @@ def _with_missing_hours(hours: DataFrame, *values: str) -> DataFrame:
         order=["value_date"],
         columns=["value_date", *values],
         block=hour_block("value_date"),
+        tasks=tasks,
     )
     missing = hour_number("value_date") - hour_number("previous_value_date") - 1
     return neighbours.withColumn("missing_hours", missing)
 
 
-def gaps(readings: DataFrame) -> DataFrame:
+def gaps(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each stretch of hours without a usable reading between two readings of a plant."""
     present = usable(readings).select(*PLANT_HOUR).distinct()
     return (
-        _with_missing_hours(present)
+        _with_missing_hours(present, tasks=tasks)
         .where(F.col("missing_hours") > 0)
         .select(
             "plant_name",
@@ -46,14 +47,14 @@ def gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def fill_short_gaps(metered: DataFrame, max_gap_hours: int) -> DataFrame:
+def fill_short_gaps(metered: DataFrame, max_gap_hours: int, tasks: int | None = None) -> DataFrame:
     """The metered hours, plus ``estimated`` ones on a straight line across each short gap."""
     missing, back = F.col("missing_hours"), F.col("hours_back")
     to_fill = F.when(missing <= max_gap_hours, missing).otherwise(0)
     start, end = F.col("previous_real_value"), F.col("real_value")
     on_line = start + (end - start) * (missing + 1 - back) / (missing + 1)
     return (
-        _with_missing_hours(metered, "real_value")
+        _with_missing_hours(metered, "real_value", tasks=tasks)
         .withColumn("hours_back", F.explode(F.sequence(F.lit(0), to_fill)))
         .select(
             "plant_name",
@@ -115,12 +116,13 @@ def clipped_outliers(metered: DataFrame, deviations: float, max_passes: int) ->
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every stretch of hours in which a plant has no usable metered reading."""
-    return gaps(read_readings(spark, data_dir, REAL))
+    return gaps(read_readings(spark, data_dir, REAL), metered_tasks(spark, data_dir))
 
 
 def short_gap_fill(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) -> DataFrame:
     """Complete each plant's series by estimating the readings in short gaps, and mark them."""
-    return fill_short_gaps(read_current(spark, data_dir, REAL), max_gap_hours)
+    metered = read_current(spark, data_dir, REAL)
+    return fill_short_gaps(metered, max_gap_hours, metered_tasks(spark, data_dir))
 
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str, min_hours: int = 4) -> DataFrame:
