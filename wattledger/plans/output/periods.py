@@ -9,7 +9,7 @@ from wattledger.functions.numbers import sum_or_zero
 from wattledger.functions.times import add_hours, day_of
 from wattledger.operators.blocks import BLOCK, block_column
 from wattledger.operators.sequences import hour_block, with_previous_by_block
-from wattledger.plans.output.current import read_current, read_current_in_blocks
+from wattledger.plans.output.current import metered_tasks, read_current, read_current_in_blocks
 from wattledger.plans.plants.averages import average_columns
 from wattledger.plans.plants.readings import REAL
 
@@ -37,13 +37,17 @@ def _hour_counts() -> list[Column]:
     return [F.count(f"{kind}_value").alias(f"{kind}_hours") for kind in kinds]
 
 
-def hourly_profiles(metered: DataFrame) -> DataFrame:
+def hourly_profiles(metered: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per plant and hour of the day: the mean and exact quantiles of the metered values.
 
-    A group holds one value per day of history, however often the plant was delivered.
+    A group holds one value per day of history, however often the plant was delivered. Quantiles
+    need every value, so with ``tasks`` the plants are spread over that many before any grouping.
     """
+    values = metered.select("plant_name", F.hour("value_date").alias("hour_of_day"), "real_value")
+    if tasks:
+        values = values.repartition(tasks, "plant_name")
     quantiles = F.percentile("real_value", list(PROFILE_QUANTILES.values()))
-    return metered.groupBy("plant_name", F.hour("value_date").alias("hour_of_day")).agg(
+    return values.groupBy("plant_name", "hour_of_day").agg(
         F.count("real_value").alias("day_count"),
         F.avg("real_value").alias("mean_value"),
         *(quantiles[position].alias(name) for position, name in enumerate(PROFILE_QUANTILES)),
@@ -79,7 +83,7 @@ def iso_week_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's typical day: mean, median and usual range of its output at every hour."""
-    return hourly_profiles(read_current(spark, data_dir, REAL))
+    return hourly_profiles(read_current(spark, data_dir, REAL), metered_tasks(spark, data_dir))
 
 
 def fleet_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
