@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from wattledger import queries
 from wattledger.operators import blocks
+from wattledger.plans.models import clusters
 from wattledger.plans.plants.readings import RAW_TABLES, REAL
+from wattledger.session import materialize
 from wattledger.sources import datasets
 from wattledger.sources.specs import TableSpec
 
@@ -62,6 +64,7 @@ def run(spark, feeds_dir, capsys, monkeypatch):
         return rows, capsys.readouterr().out
 
     monkeypatch.setattr(TableSpec, "arrange", watched)
+    monkeypatch.setattr(clusters, "materialize", lambda rows: rows.explain() or materialize(rows))
     return rows_and_plans
 
 
@@ -102,6 +105,7 @@ def test_large_feeds_are_scanned_in_parts(run, monkeypatch, name, feeds):
         "short_gap_fill",
         "reading_gaps",
         "plant_hourly_profile",
+        "plant_profile_clusters",
     ],
 )
 def test_plants_are_spread_over_as_many_tasks_as_their_hours_need(run, monkeypatch, name):

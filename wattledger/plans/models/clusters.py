@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import NEGLIGIBLE
 from wattledger.functions.times import HOURS_PER_DAY
-from wattledger.plans.output.current import read_current
+from wattledger.plans.output.current import metered_tasks, read_current
 from wattledger.plans.output.periods import hourly_profiles
 from wattledger.plans.plants.readings import REAL
 from wattledger.session import cached, materialize
@@ -23,12 +23,12 @@ _MAX_ITERATIONS = 1000
 _SEED = 7
 
 
-def day_shapes(metered: DataFrame) -> DataFrame:
+def day_shapes(metered: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per plant that produces and has all 24 hours: its hourly means as shares of the greatest."""
     means = F.array_sort(F.collect_list(F.struct("hour_of_day", "mean_value")))["mean_value"]
     peak = F.col("peak_mean")
     return (
-        hourly_profiles(metered)
+        hourly_profiles(metered, tasks)
         .groupBy("plant_name")
         .agg(F.max("mean_value").alias("peak_mean"), means.alias("means"))
         .where((F.size("means") == HOURS_PER_DAY) & (peak > NEGLIGIBLE))
@@ -69,4 +69,5 @@ def _assigned(shapes: DataFrame, clusters: int) -> DataFrame:
 
 def plant_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group plants by the shape of their average day, whatever their size, to find their peers."""
-    return shape_clusters(day_shapes(read_current(spark, data_dir, REAL)), clusters)
+    shapes = day_shapes(read_current(spark, data_dir, REAL), metered_tasks(spark, data_dir))
+    return shape_clusters(shapes, clusters)
