@@ -89,6 +89,7 @@ def test_a_spread_table_has_the_same_rows_in_tasks_of_bounded_size(spark, tmp_pa
         ("iso_week_measure", 3),
         ("calendar_day_measure", 3),
         ("solar_wind_complement", 1),
+        ("gold_monthly_measure", 3),
     ],
 )
 def test_large_feeds_are_scanned_in_parts(run, monkeypatch, name, feeds):
