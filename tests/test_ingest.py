@@ -11,6 +11,7 @@ from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.odd_rows import archive_table
 from wattledger.plans.landing.audit import audit_landing
 from wattledger.plans.landing.bronze import bronze_plant_ingest
+from wattledger.session import OPEN_COST_SETTING
 from wattledger.sources.csv_records import SLICE_LINES, CsvFormat, archived_records
 from wattledger.sources.datasets import BYTES_PER_BATCH_SETTING, LINEAGE_COLUMNS
 from wattledger.sources.landing import land_files
@@ -111,6 +112,16 @@ def test_losing_cached_lines_as_with_an_executor_changes_nothing(spark, load, mo
     assert_same_rows(rows.select("line_number", "name", "n"), expected)
 
 
+def test_many_small_files_are_loaded_by_a_task_per_core(spark, load, configure):
+    configure({OPEN_COST_SETTING: "1"})
+    spark.conf.unset(OPEN_COST_SETTING)
+    cores = spark.sparkContext.defaultParallelism
+    rows = load(**{f"file{number}": f"n\n{number}" for number in range(64 * cores)}).read()
+    assert_same_rows(rows.select("n"), [(number,) for number in range(64 * cores)])
+    assert len(rows.inputFiles()) <= cores + 1
+    assert spark.conf.get(OPEN_COST_SETTING, None) is None
+
+
 def test_a_backlog_is_taken_in_batches(load, configure):
     configure({BYTES_PER_BATCH_SETTING: "6"})
     table = load(**{f"file{number}": f"n\n{number}" for number in range(3)})
