@@ -13,7 +13,7 @@ from wattledger import queries
 from wattledger.operators import blocks
 from wattledger.plans.models import clusters
 from wattledger.plans.plants.readings import RAW_TABLES, REAL
-from wattledger.session import materialize
+from wattledger.session import OPEN_COST_SETTING, materialize
 from wattledger.sources import datasets
 from wattledger.sources.specs import TableSpec
 
@@ -68,6 +68,10 @@ def run(spark, feeds_dir, capsys, monkeypatch):
     return rows_and_plans
 
 
+def largest_task(rows):
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def test_a_spread_table_has_the_same_rows_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(datasets, "ROWS_PER_SCAN_TASK", 10)
     files = 3 * spark.sparkContext.defaultParallelism
@@ -117,3 +121,48 @@ def test_plants_are_spread_over_as_many_tasks_as_their_hours_need(run, monkeypat
     assert re.search(rf"hashpartitioning\(plant_name[^)]*, {FILES * PLANTS}\)", plans)
     assert expected
     assert_same_rows(rows, expected)
+
+
+def test_one_large_file_is_spread_without_changing_the_session(
+    spark, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr(datasets, "ROWS_PER_SCAN_TASK", 1000)
+    configure({OPEN_COST_SETTING: "1k"})
+    numbers = range(4000 * spark.sparkContext.defaultParallelism)
+    pq.write_table(pa.table({"n": numbers}), tmp_path / "numbers.parquet", row_group_size=250)
+    settings = spark.conf.getAll
+    rows = datasets.Dataset("numbers", "n bigint").read_spread(spark, str(tmp_path))
+
+    assert sorted(row.n for row in rows.collect()) == list(numbers)
+    assert largest_task(rows) <= 1500
+    assert rows.sparkSession is spark and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    ("name", "feeds"),
+    [
+        ("solar_wind_complement", 1),
+    ],
+)
+def test_a_feed_in_one_file_is_scanned_in_tasks_of_bounded_size(
+    spark, feeds_dir, tmp_path, monkeypatch, configure, name, feeds
+):
+    for dataset in RAW_TABLES.values():
+        copies = [pq.read_table(dataset.path(feeds_dir))] * spark.sparkContext.defaultParallelism
+        pq.write_table(pa.concat_tables(copies * 4), dataset.path(tmp_path), row_group_size=200)
+    query, read_spread, sizes = getattr(queries, name), datasets.Dataset.read_spread, []
+    expected = [tuple(row) for row in query(spark, feeds_dir).collect()]
+
+    def watched(*arguments):
+        rows = read_spread(*arguments)
+        sizes.append(largest_task(rows))
+        return rows
+
+    monkeypatch.setattr(datasets.Dataset, "read_spread", watched)
+    monkeypatch.setattr(datasets, "ROWS_PER_SCAN_TASK", 500)
+    configure({OPEN_COST_SETTING: "1k"})
+
+    assert expected
+    assert_same_rows(query(spark, str(tmp_path)), expected)
+    # Splits go by bytes, and the footer takes up to half of so small a file.
+    assert len(sizes) == feeds and max(sizes) <= 1200
